@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.jobs.inputs import Inputs
 from wardlake.operators import diagnoses
 from wardlake.plans import outputs
-from wardlake.schemas import CHAPTER_CODES, CHAPTER_PREFIXES, DIAGNOSES
+from wardlake.schemas import CHAPTER_CODES, CHAPTER_PREFIXES, CHAPTER_RANGES, DIAGNOSES
 from wardlake.storage.lake import CONSUMPTION, Lake
 
 
@@ -18,6 +18,17 @@ def diagnosis_frequency(
     return outputs.DIAGNOSIS_FREQUENCY.store(Lake(spark, lake_root), report)
 
 
+def patients_per_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the distinct patients of every chapter, however rare."""
+    data = Inputs(spark, data_dir)
+    return diagnoses.patients_per_chapter(data.events(DIAGNOSES, keep_repeats=True), data.chapters)
+
+
+def chapter_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each diagnosis the chapter whose range of codes encloses it."""
+    return _labelled(Inputs(spark, data_dir), CHAPTER_RANGES)
+
+
 def chapter_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each diagnosis the chapter of the first matching line of a prefix lookup."""
     return _labelled(Inputs(spark, data_dir), CHAPTER_PREFIXES)

@@ -14,6 +14,26 @@ def filter_genomics(spark: SparkSession, data_dir: str, lake_root: str | None =
     return outputs.GENOMICS.store(Lake(spark, lake_root), Inputs(spark, data_dir).retained())
 
 
+def reliable_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the calls of any significance that have enough reads and signal."""
+    return genomics.reliable_calls(Inputs(spark, data_dir).events(VARIANTS))
+
+
+def pathogenic_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the pathogenic and likely pathogenic calls, also weak ones worth sequencing again."""
+    return genomics.pathogenic_calls(Inputs(spark, data_dir).events(VARIANTS))
+
+
+def significance_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List how labs spell significance, to spot pathogenic labels that the filter misses."""
+    return genomics.significance_spellings(Inputs(spark, data_dir).events(VARIANTS))
+
+
+def gene_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give allele frequency statistics of every gene with a retained call."""
+    return genomics.gene_statistics(Inputs(spark, data_dir).retained())
+
+
 def variant_hotspots(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store allele frequency statistics of the five genes with the most retained calls."""
     hotspots = genomics.variant_hotspots(Inputs(spark, data_dir).retained())

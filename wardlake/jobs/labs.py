@@ -40,6 +40,23 @@ def lab_statistics(spark: SparkSession, data_dir: str, lake_root: str | None = N
     return outputs.LAB_STATISTICS.store(Lake(spark, lake_root), report)
 
 
+def lab_value_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each test's mean, median, deviation and number of abnormal readings."""
+    data = Inputs(spark, data_dir)
+    values = checkpoint(data.readings().select("test_name", "test_value"))
+    return labs.value_statistics(values, data.limits)
+
+
+def patient_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each patient's first and last HbA1c and creatinine."""
+    return labs.patient_trends(Inputs(spark, data_dir).readings())
+
+
+def episodes_of_testing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each patient's readings into visits and stays: runs without a three-day gap."""
+    return labs.episodes_of_testing(Inputs(spark, data_dir).readings(keep_repeats=True))
+
+
 def flag_lab_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every reading as inside or outside its normal and its critical range."""
     data = Inputs(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.jobs.inputs import Inputs
 from wardlake.operators import identity, patients, wide
 from wardlake.plans import outputs
-from wardlake.schemas import DIAGNOSES, MEDICATIONS
+from wardlake.schemas import DIAGNOSES, EVENT_DATASETS, LABS, MEDICATIONS, VARIANTS
 from wardlake.storage.lake import Lake
 
 
@@ -14,6 +14,11 @@ def unify_patients(spark: SparkSession, data_dir: str, lake_root: str | None = N
     return outputs.PATIENTS.store(Lake(spark, lake_root), Inputs(spark, data_dir).patients)
 
 
+def patient_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the master with each patient's age."""
+    return patients.with_age(Inputs(spark, data_dir).patients)
+
+
 def patient_summary(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the master's age statistics and its split by gender and by site."""
     summary = patients.patient_summary(Inputs(spark, data_dir).patients)
@@ -24,12 +29,30 @@ def patient_wide_table(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store every combination of each patient's labs, variants, diagnoses and medications."""
-    data = Inputs(spark, data_dir)
-    counts = wide.event_counts(data.registrations(), data.event_tables(keep_repeats=True))
-    joined = wide.join_events(data.patients, data.event_tables(), counts)
+    joined = _joined(Inputs(spark, data_dir), *EVENT_DATASETS)
     return outputs.WIDE_TABLE.store(Lake(spark, lake_root), joined)
 
 
+def patients_with_labs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each lab result beside its patient's details; untested patients keep one row."""
+    return _joined(Inputs(spark, data_dir), LABS)
+
+
+def patients_with_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each variant call beside its patient's details; unsequenced patients keep one row."""
+    return _joined(Inputs(spark, data_dir), VARIANTS)
+
+
+def patients_with_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each diagnosis beside its patient's details; undiagnosed patients keep one row."""
+    return _joined(Inputs(spark, data_dir), DIAGNOSES)
+
+
+def patients_with_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each prescription beside its patient's details; untreated patients keep one row."""
+    return _joined(Inputs(spark, data_dir), MEDICATIONS)
+
+
 def wide_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the wide table per patient before paying for it."""
     data = Inputs(spark, data_dir)
@@ -62,3 +85,9 @@ def duplicate_patient_candidates(spark: SparkSession, data_dir: str) -> DataFram
 def link_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids of one person by following shared names, birth dates and phones."""
     return identity.link_identities(Inputs(spark, data_dir).registrations("phone"))
+
+
+def _joined(data: Inputs, *datasets: str) -> DataFrame:
+    with_repeats = {name: data.events(name, keep_repeats=True) for name in datasets}
+    counts = wide.event_counts(data.registrations(), with_repeats)
+    return wide.join_events(data.patients, {name: data.events(name) for name in datasets}, counts)

@@ -40,6 +40,26 @@ def anomaly_flags(spark: SparkSession, data_dir: str, lake_root: str | None = No
     return outputs.ANOMALY_FLAGS.store(Lake(spark, lake_root), flags)
 
 
+def invalid_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the birth dates that each site has to correct."""
+    flagged = anomalies.invalid_ages(Inputs(spark, data_dir).patients)
+    return flagged.select("patient_id", "site", "birth_date", "age")
+
+
+def critical_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the critical readings with the unit, time and bench needed to follow them up."""
+    data = Inputs(spark, data_dir)
+    return anomalies.critical_lab_values(data.readings(), data.limits).select(
+        "record_id", "patient_id", "test_name", "test_value", "unit", "collected_at", "site"
+    )
+
+
+def invalid_medication_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the prescriptions that end before they start, with their dates as entered."""
+    flagged = anomalies.invalid_medication_dates(Inputs(spark, data_dir).events(MEDICATIONS))
+    return flagged.select("record_id", "patient_id", "medication_name", "start_date", "end_date")
+
+
 def validate_and_quarantine(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:

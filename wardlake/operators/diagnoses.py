@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from wardlake.functions.clinical import code_category
 from wardlake.functions.parsing import to_day, typed_column
 from wardlake.functions.text import UNKNOWN, or_unknown
-from wardlake.scaling.frames import shuffle_width
 from wardlake.scaling.joins import broadcast_if_small
 from wardlake.scaling.scratch import checkpoint
+from wardlake.scaling.settings import shuffle_width
 from wardlake.schemas import WHOLE
 
 TOP_CHAPTERS = 15

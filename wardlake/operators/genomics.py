@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import typed_column
-from wardlake.functions.text import folded, or_unknown
+from wardlake.functions.text import folded, or_unknown, title_cased
 from wardlake.scaling.joins import broadcast_if_small
 from wardlake.scaling.quantiles import quantiles, value_counts
 from wardlake.schemas import NUMBER, WHOLE
@@ -62,6 +62,17 @@ def filter_genomics(
     return pathogenic_calls(reliable_calls(variants, min_depth, min_frequency))
 
 
+def significance_spellings(variants: DataFrame) -> DataFrame:
+    """The calls under each exact spelling of significance, and whether the filter accepts it."""
+    counts = variants.groupBy("clinical_significance").count()
+    return counts.select(
+        F.col("clinical_significance").alias("spelling"),
+        title_cased("clinical_significance").alias("standard_spelling"),
+        significance_among(PATHOGENIC).isNotNull().alias("is_pathogenic"),
+        F.col("count").alias("variant_count"),
+    )
+
+
 def gene_statistics(retained: DataFrame, top: int | None = None) -> DataFrame:
     """Calls, mean frequency and exact quartiles per gene, or for the ``top`` genes by calls."""
     counts = value_counts(retained, ["gene"], "allele_frequency")

@@ -9,9 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.scaling.frames import SMALL_GROUP_ROWS, has_more_rows_than
+from wardlake.scaling.frames import has_more_rows_than
 from wardlake.scaling.joins import join_hot_keys
 from wardlake.scaling.scratch import checkpoint
+from wardlake.scaling.settings import small_group_rows
 
 _Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
@@ -27,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
-    join = join_hot_keys if has_more_rows_than(edges, SMALL_GROUP_ROWS) else DataFrame.join
+    may_have_hubs = has_more_rows_than(edges, small_group_rows(links.sparkSession))
+    join = join_hot_keys if may_have_hubs else DataFrame.join
     while True:
         moved = checkpoint(_small_star(checkpoint(_large_star(edges, join)), join))
         edges = moved.drop("moved")

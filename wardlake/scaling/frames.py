@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# A group of at most this many rows is never worth splitting over several tasks.
-SMALL_GROUP_ROWS = 10_000
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -34,12 +32,6 @@ def has_more_rows_than(rows: DataFrame, limit: int) -> bool:
     return not rows.select().offset(limit).isEmpty()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with in this session."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -5,20 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.scaling.frames import SMALL_GROUP_ROWS, has_more_rows_than, shuffle_width
-
-MAX_BROADCAST_ROWS = 200_000
+from wardlake.scaling.frames import has_more_rows_than
+from wardlake.scaling.settings import (
+    max_broadcast_rows,
+    most_pieces,
+    shuffle_width,
+    small_group_rows,
+)
 
 PIECE = "_piece"
 PIECES = "_pieces"
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast after checking its size; a larger one is joined by shuffle.
 
     The check runs the lookup's plan, so pass a stored or checkpointed frame.
     """
-    return lookup if has_more_rows_than(lookup, max_rows) else F.broadcast(lookup)
+    too_large = has_more_rows_than(lookup, max_broadcast_rows(lookup.sparkSession))
+    return lookup if too_large else F.broadcast(lookup)
 
 
 def heaviest_keys(weights: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
@@ -27,10 +32,11 @@ def heaviest_keys(weights: DataFrame, keys: Sequence[str], weight: Column) -> Da
     There is at most one per shuffle partition, which bounds the frame for broadcast. A key that
     does not make the list weighs less than an average partition.
     """
-    width = shuffle_width(weights.sparkSession)
-    pieces = F.ceil(F.least(weight / SMALL_GROUP_ROWS, F.lit(width))).cast("int")
-    heavy = weights.where(weight > SMALL_GROUP_ROWS).orderBy(weight.desc(), *keys).limit(width)
-    return heavy.withColumn(PIECES, pieces)
+    spark = weights.sparkSession
+    small = small_group_rows(spark)
+    heavy = weights.where(weight > small).orderBy(weight.desc(), *keys).limit(shuffle_width(spark))
+    pieces = F.least(weight / small, F.lit(most_pieces(spark)))
+    return heavy.withColumn(PIECES, F.ceil(pieces).cast("int"))
 
 
 def join_hot_keys(

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import nulls_last
-from wardlake.scaling.frames import SMALL_GROUP_ROWS, has_more_rows_than, shuffle_width
+from wardlake.scaling.frames import has_more_rows_than
 from wardlake.scaling.scratch import checkpoint
+from wardlake.scaling.settings import most_pieces, small_group_rows
 
-_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 
@@ -42,7 +42,6 @@ def with_position(
     order: Sequence[str],
     weight: str | None = None,
     sample_from: DataFrame | None = None,
-    min_slice_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """Place every row within its group, sorted ascending by ``order`` with nulls last.
 
@@ -52,9 +51,7 @@ def with_position(
     frame with about the same rows, such as the same table before repeats are removed.
     """
     size = F.col(weight) if weight else F.lit(1)
-    cuts, most_cuts = _cut_points(
-        rows if sample_from is None else sample_from, keys, order, min_slice_rows
-    )
+    cuts, most_cuts = _cut_points(rows if sample_from is None else sample_from, keys, order)
     if not most_cuts:
         return _positioned(rows, keys, order, size, F.struct(*order))
 
@@ -103,16 +100,16 @@ def _positioned(
 
 
 def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
     """The sorted cuts of every large group, and the length of the longest such list.
 
     All groups together have only a few cuts per shuffle partition, whatever the number of rows.
     """
+    min_slice_rows = small_group_rows(rows.sparkSession)
     if not has_more_rows_than(rows, min_slice_rows):
         return None, 0
-    most_slices = _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    slice_rows = max(min_slice_rows, rows.count() // most_slices)
+    slice_rows = max(min_slice_rows, rows.count() // most_pieces(rows.sparkSession))
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = checkpoint(
         rows.sample(stride / slice_rows, seed=0)

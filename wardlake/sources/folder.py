@@ -24,7 +24,8 @@ from wardlake.sources.files import dataset_of, format_of, is_hidden, list_files
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headed CSV file as text columns, with the usual spellings of a missing value as null.
 
-    Turn ``multi_line`` off if no field holds a line break: a large file is then read in splits.
+    Spark reads a quoted line break like the file's own line end as a plain line feed. Turn
+    ``multi_line`` off if no field holds a line break: a large file is then read in splits.
     """
     rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
     return rows.select(*(csv_value(exact_column(name)).alias(name) for name in rows.columns))
@@ -72,11 +73,13 @@ def load_folder(
     parts = defaultdict(list)
     for entry in sorted(report.where(F.col("row_count").isNotNull()).collect()):
         rows = READERS[entry.file_format](spark, f"{folder}/{entry.file_path}")
-        parts[entry.dataset].append(_with_declared_types(normalize_columns(rows), entry.dataset))
+        parts[entry.dataset].append(with_declared_types(rows, entry.dataset))
     return LoadedDatasets({name: stack(frames) for name, frames in parts.items()}, report)
 
 
-def _with_declared_types(rows: DataFrame, dataset: str) -> DataFrame:
+def with_declared_types(rows: DataFrame, dataset: str) -> DataFrame:
+    """Standardise the column names, and give a declared dataset's plain columns their types."""
+    rows = normalize_columns(rows)
     declared = DATASET_SCHEMAS.get(dataset)
     if declared is None:
         return rows

@@ -13,12 +13,15 @@ def keyed_json(files: DataFrame, key: str, fields: StructType) -> DataFrame:
 
     A file that is not one UTF-8 object of objects gives no rows; a mistyped field is null.
     """
-    text = F.regexp_replace(F.try_validate_utf8(F.col("file_bytes").cast("string")), r"^\x{FEFF}", "")
-    entries = F.try_variant_get(F.try_parse_json(text), "$", "map<string,map<string,variant>>")
-    all_objects = F.forall(F.map_values("entries"), lambda entry: entry.isNotNull())
+    utf8 = F.try_validate_utf8(F.col("file_bytes").cast("string"))
+    text = F.regexp_replace(utf8, r"^\x{FEFF}", "")
+    # Spark's parser overlooks text after a document, but not after an element of an array.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", {}]")))
+    entries = F.when(F.size("pair") == 2, F.get("pair", 0))
+    all_objects = F.forall(F.map_values(entries), lambda entry: entry.isNotNull())
     return (
-        files.select("file_path", entries.alias("entries"))
-        .select("file_path", F.explode(F.when(all_objects, F.col("entries"))).alias(key, "entry"))
+        files.withColumn("pair", pair.try_cast("array<map<string,map<string,variant>>>"))
+        .select("file_path", F.explode(F.when(all_objects, entries)).alias(key, "entry"))
         .select(
             "file_path",
             key,

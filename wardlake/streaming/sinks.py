@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake.scaling.frames import shuffle_width
+from wardlake.scaling.settings import shuffle_width
 from wardlake.storage.batches import KeyedTable
 from wardlake.storage.lake import OPERATIONS, Lake, read_table
 
