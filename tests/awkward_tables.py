@@ -3,6 +3,7 @@
 All people, phone numbers and damaged files here are made up for the tests.
 """
 
+import codecs
 import csv
 import io
 import json
@@ -21,7 +22,8 @@ IDS = [f"P{number:09d}" for number in range(60)] + ["unknown", "", " P000000003
 NOTE_WITH_CRLF = "two\nlines\r\nor three"
 LONG_NAME = "Abracadabra" * 4
 GIVEN = ["Ann", " ANN\t", "Anna", "Anne", "Bo", "B", "Zoë", "Zoe", "", "unknown", "\U0001d49cnn"]
-SURNAMES = ["Lee", "lee\xa0", "Leigh", "Li", "Lie", 'O"Neil, Jr', LONG_NAME, LONG_NAME[2:], "UNKNOWN"]
+SURNAMES = ["Lee", "lee\xa0", "Leigh", "Li", "Lie", 'O"Neil, Jr']
+SURNAMES += [LONG_NAME, LONG_NAME[2:], "UNKNOWN"]
 BIRTH_DATES = ["1900-01-01", "01/01/1900", "1980-05-17", "1980-05-17T23:59:59", "1906-12-31"]
 BIRTH_DATES += ["1905-12-31", "2026-12-31", "2027-01-01", "1980-02-30", "17/05/1980", ""]
 JUNK_NUMBERS = ["pending", "", "NaN", "inf", "1e999", "7d", "7,2", "<0.5", "0x1p3", "\u0667"]
@@ -99,10 +101,16 @@ def write(folder: Path, size: int = 100, seed: int = 1) -> str:
 def csv_bytes(table: pa.Table, **dialect: object) -> bytes:
     """A table as a CSV file."""
     text = io.StringIO(newline="")
-    csv.writer(text, **dialect).writerows([table.column_names, *map(dict.values, table.to_pylist())])
+    records = [table.column_names, *map(dict.values, table.to_pylist())]
+    csv.writer(text, **dialect).writerows(records)
     return text.getvalue().encode()
 
 
+def quoted_csv_bytes(table: pa.Table) -> bytes:
+    """A table as a CSV file with a byte order mark and every field in quotes."""
+    return codecs.BOM_UTF8 + csv_bytes(table, quoting=csv.QUOTE_ALL)
+
+
 def json_bytes(table: pa.Table, indent: int | None = None) -> bytes:
     """A table as a JSON array."""
     return json.dumps(table.to_pylist(), default=str, indent=indent).encode()
@@ -132,31 +140,34 @@ class _Maker(Random):
             )
             if delivery == "d1":
                 alpha = alpha.select(alpha.column_names[::-1]).drop_columns("sex")
-                alpha = alpha.rename_columns([n.replace("_", " ").title() for n in alpha.column_names])
+                titles = [name.replace("_", " ").title() for name in alpha.column_names]
+                alpha = alpha.rename_columns(titles)
                 variants = variants.rename_columns({"consequence": "run_code"})
             beta = beta.rename_columns({"patientid": "patientID", "birthdate": "birthDate"})
             files |= {
-                f"{delivery}/site_alpha_patients.csv": b"\xef\xbb\xbf" + csv_bytes(alpha, quoting=1),
+                f"{delivery}/site_alpha_patients.csv": quoted_csv_bytes(alpha),
                 f"{delivery}/site_beta_patients.json": json_bytes(beta, indent=1),
                 f"{delivery}/site_gamma_lab_results.v2.csv": csv_bytes(labs),
                 f"{delivery}/genomics_variants.parquet": parquet_bytes(variants),
                 f"{delivery}/diagnoses_icd10.csv": csv_bytes(diagnoses),
                 f"{delivery}/medications_log.json": json_bytes(medications),
             }
-        variants, labs = files["d0/genomics_variants.parquet"], files["d0/site_gamma_lab_results.v2.csv"]
+        variants = files["d0/genomics_variants.parquet"]
+        labs = files["d0/site_gamma_lab_results.v2.csv"]
+        limits = b'{"A b": {"unit": "u", "normal_low": 1}, "c": {}}'
         return files | {
             "again/site_gamma_lab_results.csv": labs,
             "again/medications_log.json": b"[]",
-            "again/site_delta_patients.csv": b"patient_id,Sex,site\n\nP000000900,F,beta\nP000000901\nNA",
+            "again/site_delta_patients.csv": b"patient_id,Sex,site\n\nP900,F,beta\nP901\nNA",
             "again/zeta_beta_patients.json": b'[{"patientID": 5, "name": {"Given": "Al"}}, {}]',
             "again/header_only.csv": b"a,b\r\n",
             "again/manifest.json": b'[{"sender": "x"}]',
             "again/census.CSV": b"a\n1\n",
             "again/readme": b"",
             "again/old/site_alpha_patients.csv": b"patient_id\nP000000999\n",
-            "again/reference/lab_test_ranges.json": b'{"A b": {"unit": "u", "normal_low": 1}, "c": {}}',
+            "again/reference/lab_test_ranges.json": limits,
             "broken/reference/lab_test_ranges.json": b'{"cut": {"unit": ',
-            "broken/site_alpha_patients.csv": b"patient_id,sex\nP000000998,F\nP000000997,M,surplus\n",
+            "broken/site_alpha_patients.csv": b"patient_id,sex\nP998,F\nP997,M,surplus\n",
             "broken/site_gamma_lab_results.csv": labs + b"\xff\n",
             "broken/diagnoses_icd10.csv": b'patient_id,note\nP000000998,"never closed\n',
             "broken/site_beta_patients.json": b'[{"patientID": "P000000998"}, {"pat',

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pytest
 
+from tests.awkward_tables import parquet_bytes
 from tests.plain_reader import rows_of, top_level_files
 from tests.support import assert_same_table, bag, values
 from wardlake import schemas
@@ -31,7 +32,9 @@ def file_table(spark, contents):
 def test_load_datasets_reports_each_file_and_stores_each_dataset(spark, data_dir, lake):
     files = top_level_files(data_dir)
     report = deliveries.load_datasets(spark, data_dir, str(lake.root))
-    assert bag(report) == Counter((f.path, f.dataset, f.format, f.status, f.row_count) for f in files)
+    assert bag(report) == Counter(
+        (file.path, file.dataset, file.format, file.status, file.row_count) for file in files
+    )
     for dataset in {file.dataset for file in files if file.status == "loaded"}:
         assert FileIngest(lake, "loaded").table(dataset).count() == len(rows_of(data_dir, dataset))
 
@@ -65,7 +68,8 @@ def test_patient_files_of_any_site_are_conformed(spark, data_dir):
             [row.get("date_of_birth"), row.get("birthdate")],
             [site for site in ("alpha", "beta") if site in dataset],
         )
-        return dataset, *(next((str(v) for v in found if v is not None), "unknown") for found in details)
+        present = ([str(value) for value in found if value is not None] for found in details)
+        return dataset, *(found[0] if found else "unknown" for found in present)
 
     files = [file for file in top_level_files(data_dir) if "patients" in file.dataset]
     assert bag(deliveries.conform_site_patients(spark, data_dir)) == Counter(
@@ -103,9 +107,10 @@ def test_incremental_ingest_takes_each_content_once(spark, data_dir):
 
 def test_streamed_lab_files_are_stored_exactly_once(spark, data_dir):
     stored = streams.stream_lab_files(spark, data_dir)
-    columns = ["file_path", "record_id", "patient_ref", "test_name", "test_value", "collection_date"]
+    columns = "file_path record_id patient_ref test_name test_value collection_date".split()
     rows = [[row.get(name) for name in columns] for row in rows_of(data_dir, schemas.LABS)]
-    assert bag(stored) == bag(readings(prepare(spark.createDataFrame(rows, columns))), *stored.columns)
+    expected = readings(prepare(spark.createDataFrame(rows, columns)))
+    assert bag(stored) == bag(expected, *stored.columns)
 
 
 def test_unusual_but_readable_files_load(spark):
@@ -128,6 +133,36 @@ def test_unusual_but_readable_files_load(spark):
     )
 
 
+def test_parquet_columns_of_other_types_are_converted(spark):
+    moment = datetime(2024, 1, 1, 12, 0, 0, 5)
+    typed = {
+        "Patient Ref": pa.array(["P1"]).dictionary_encode(),
+        "allele_frequency": pa.array([float("inf")], pa.float32()),
+        "read_depth": [30.0],
+        "received_at": pa.array([moment], pa.timestamp("ns", "Asia/Tokyo")),
+        "blob": [b"\xff"],
+    }
+    as_text = {"patient_ref": [2], "allele_frequency": ["7d"], "received_at": ["01/02/2024"]}
+    contents = {
+        f"{delivery}/{schemas.VARIANTS}.parquet": parquet_bytes(pa.table(columns))
+        for delivery, columns in enumerate([typed, as_text, {}])
+    }
+    variants = load_deliveries(file_table(spark, contents)).tables[schemas.VARIANTS]
+    assert bag(variants.drop("blob")) == Counter(
+        [("P1", float("inf"), 30, moment), ("2", None, None, datetime(2024, 1, 2))]
+    )
+
+
+def test_any_dataset_and_column_name_can_be_stored(spark, lake):
+    datasets = ["", "é *[x]" * 60, "Labs", "labs"]
+    ingest = FileIngest(lake, "loaded")
+    ingest.run(file_table(spark, {f"d/{name}.csv": b",`x`;{y} =,A,a\n1,2,,4" for name in datasets}))
+    for name in datasets:
+        assert [row.asDict() for row in ingest.table(name).collect()] == [
+            {"_source_file": f"d/{name}.csv", "": "1", "`x`;{y}_=": "2", "a": "4"}
+        ]
+
+
 def test_json_must_be_one_array_of_objects(spark):
     # Deliberately malformed documents, made up for the test.
     documents = [b"[1]", b"[null]", b"[{}][{}]", b'{"a": 1}\n{"a": 2}', b"[{},]", b"[" * 200_000]

@@ -1,12 +1,13 @@
 """Approximate and iterative jobs, against exact answers computed the slow way."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import open_database
+from tests.support import bag, open_database
 from wardlake.jobs import diagnoses, genomics, labs
 from wardlake.jobs.inputs import Inputs
 from wardlake.jobs.sql import statement
@@ -45,7 +46,7 @@ def assert_trimmed_like_a_loop(ranges, numbers):
 
 def assert_ranks_are_close(estimates, numbers):
     rows = sorted(estimates.collect())
-    assert [row[:2] for row in rows] == [(t, p) for t in sorted(numbers) for p in (1, 25, 50, 75, 99)]
+    assert [row[:2] for row in rows] == list(product(sorted(numbers), (1, 25, 50, 75, 99)))
     for test, percentile, count, estimate in rows:
         assert count == len(numbers[test]) and estimate in numbers[test]
         assert (numbers[test] < estimate).sum() <= (percentile / 100 + 0.001) * count + 1
@@ -61,7 +62,8 @@ def assert_frequent_alleles_are_found(reported, counts):
 
 
 def test_normal_ranges(spark, data_dir):
-    assert_trimmed_like_a_loop(labs.estimate_reference_ranges(spark, data_dir), numbers_by_test(data_dir))
+    ranges = labs.estimate_reference_ranges(spark, data_dir)
+    assert_trimmed_like_a_loop(ranges, numbers_by_test(data_dir))
 
 
 def test_normal_ranges_of_tests_too_large_for_a_task(spark, awkward_dir):
@@ -91,11 +93,11 @@ def test_recurrent_variants_among_more_alleles_than_counters(spark):
     locus = F.when(step < 10, -1).when(step < 17, -2).when(step < 600, -3).otherwise(F.col("id"))
     calls = spark.range(200_000).select(F.lit("G"), locus, F.lit("A"), F.lit("T"))
     calls = calls.toDF("gene", "locus", "ref_allele", "alt_allele")
-    assert_frequent_alleles_are_found(recurrent_alleles(calls), Counter(map(tuple, calls.collect())))
+    assert_frequent_alleles_are_found(recurrent_alleles(calls), bag(calls))
 
 
 def test_patients_over_all_years(spark, data_dir):
-    exact = {row["chapter"]: row["patient_count"] for row in stated_rows(data_dir, "patients_per_chapter")}
+    exact = dict(row.values() for row in stated_rows(data_dir, "patients_per_chapter"))
     estimates = diagnoses.approx_chapter_patients(spark, data_dir).where("period = 'all'")
     assert dict(estimates.drop("period").collect()) == pytest.approx(exact, rel=0.05, abs=2)
 

@@ -12,7 +12,7 @@ from wardlake.functions.spelling import edit_signatures
 JANUARY_5 = datetime(2024, 1, 5)
 
 CASES = {
-    text.stripped: {"\t a b\xa0　\n": "a b", "​a": "​a", " ": "", None: None},
+    text.stripped: {"\t a b\xa0\u3000\n": "a b", "\u200ba": "\u200ba", " ": "", None: None},
     text.folded: {" HbA1c\t": "hba1c", "ÉA": "éa"},
     text.title_cased: {
         spelling: spelling.strip().title()
@@ -20,9 +20,10 @@ CASES = {
     },
     text.is_absent: {None: True, "": True, "\xa0": True, "unknown": True, " unknown": False},
     text.informative: {" UNKNOWN": None, "\t": None, None: None, " Al": "al"},
-    text.phone_digits: {"+1 (020) 3": "10203", "000-000": None, "none": None, "٧": None},
+    text.phone_digits: {"+1 (020) 3": "10203", "000-000": None, "none": None, "\u0667": None},
     parsing.to_number: {"+7.1": 7.1, ".5": 0.5, "5.": 5.0, "-7.1E-1": -0.71, "\xa07\n": 7.0}
-    | dict.fromkeys(["", ".", "7d", "7f", "0x1p3", "NaN", "inf", "1e999", "7,2", "<1", "7 1", "1e"]),
+    | dict.fromkeys(["", ".", "7d", "7f", "0x1p3", "NaN", "inf", "1e999"])
+    | dict.fromkeys(["7,2", "<1", "7 1", "1e"]),
     parsing.to_whole_number: {"9007199254740993": 9007199254740993, " 30.0": 30, "-1e3": -1000}
     | dict.fromkeys(["10.5", "9223372036854775808", "x", "", "1e400"]),
     parsing.to_datetime: {
@@ -59,9 +60,10 @@ def test_texts_within_two_edits_share_a_signature(spark):
 
     def edited(word):
         place = random.randrange(len(word) + 1)
-        return word[:place] + random.choice(["", *letters[:2]]) + word[place + random.randrange(2) :]
+        inserted = random.choice(["", *letters[:2]])
+        return word[:place] + inserted + word[place + random.randrange(2) :]
 
-    words = ["".join(random.choices(letters, k=length)) for length in range(1, 45) for _ in range(60)]
+    words = ["".join(random.choices(letters, k=length)) for length in [*range(1, 45)] * 60]
     pairs = spark.createDataFrame([(word, edited(edited(word))) for word in words], ["a", "b"])
     meet = F.arrays_overlap(edit_signatures(F.col("a")), edit_signatures(F.col("b")))
     assert pairs.where(~meet).collect() == []

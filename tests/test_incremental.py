@@ -23,7 +23,10 @@ LAB_ROW = (
 
 
 def lab_rows(spark, *rows):
-    full = [(record, "P", "hba1c", value, day, datetime(2024, 6, at)) for record, value, day, at in rows]
+    full = [
+        (record, "P", "hba1c", value, collected, datetime(2024, 6, arrival))
+        for record, value, collected, arrival in rows
+    ]
     return spark.createDataFrame(full, LAB_ROW)
 
 
@@ -41,7 +44,7 @@ def test_only_a_newer_version_replaces_a_result(spark, lake):
     current.merge(lab_rows(spark, (1, "5", "", 5), (2, "10", "", 5), (3, "5", "", 5)))
     current.merge(corrections)
     current.merge(corrections)
-    assert bag(current.read(), "record_id", "test_value") == Counter([(1, None), (2, 9.0), (3, 5.0)])
+    assert bag(current.read(), "record_id", "test_value") == Counter([(1, None), (2, 9), (3, 5)])
 
 
 def test_a_refresh_leaves_other_months_alone(spark, awkward_dir, lake, tmp_path):

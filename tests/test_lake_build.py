@@ -8,7 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.awkward_tables import NOTE_WITH_CRLF, csv_bytes, json_bytes
+from tests.awkward_tables import (
+    NOTE_WITH_CRLF,
+    csv_bytes,
+    json_bytes,
+    parquet_bytes,
+    quoted_csv_bytes,
+)
 from tests.plain_reader import rows_of, top_level_files
 from tests.support import assert_same_table, open_database
 from wardlake import cli, schemas
@@ -69,10 +75,11 @@ def test_a_stopped_build_resumes_to_the_full_lake(spark, awkward_dir, lake, tmp_
         outputs.GENOMICS,
     }
     assert master_files() == before
-    assert_stored_as_stated(lake, open_database(awkward_dir), outputs.TABLES + outputs.CHARTS)
+    assert_stored_as_stated(lake, open_database(awkward_dir), outputs.OUTPUTS.values())
     for dataset in schemas.CLINICAL_DATASETS:
         name = f"{dataset}.parquet"
-        assert (tmp_path / "lake/raw/files" / name).read_bytes() == Path(awkward_dir, name).read_bytes()
+        copy = tmp_path / "lake/raw/files" / name
+        assert copy.read_bytes() == Path(awkward_dir, name).read_bytes()
     for zone in (REFINED, CONSUMPTION):
         stored = sum(lake.read(zone, o.table).count() for o in actions if o.zone == zone)
         assert sum(entry.row_count for entry in read_manifest(lake, zone).collect()) == stored
@@ -88,7 +95,8 @@ def test_a_build_from_deliveries_equals_one_from_their_stacked_rows(request, spa
     data_dir = request.getfixturevalue(folder)
     data, database = Inputs(spark, data_dir), open_database(data_dir)
     for dataset, schema in schemas.DATASET_SCHEMAS.items():
-        database.register(dataset, pa.Table.from_pylist(rows_of(data_dir, dataset), to_arrow_schema(schema)))
+        stacked = pa.Table.from_pylist(rows_of(data_dir, dataset), to_arrow_schema(schema))
+        database.register(dataset, stacked)
     two_sites = data.landing.where("file_path NOT RLIKE '(delta|zeta).*patients'")
     build_lake_from_deliveries(two_sites, data.lookups, lake)
 
@@ -101,14 +109,17 @@ def test_a_build_from_deliveries_equals_one_from_their_stacked_rows(request, spa
 def test_a_landing_folder_may_hold_only_new_sites(spark, awkward_dir, lake, tmp_path):
     files = {
         "one/b_patients.csv": "patient_id,sex,received_at\nP1,undated,\nP1,later,01/01/2025\nP2,b,",
-        "two/b_patients.json": '[{"patientID": "P1", "gender": "first", "received_at": "2024-06-01"}]',
+        "two/b_patients.json": json.dumps(
+            [{"patientID": "P1", "gender": "first", "received_at": "2024-06-01"}]
+        ),
         "two/a_patients.csv": "Patient Id,Gender\nP2,a",
         "two/visits.json": "[]",
     }
     for name, text in files.items():
         (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "landing" / name).write_text(text)
-    built = build_lake_from_deliveries(str(tmp_path / "landing"), Inputs(spark, awkward_dir).lookups, lake)
+    lookups = Inputs(spark, awkward_dir).lookups
+    built = build_lake_from_deliveries(str(tmp_path / "landing"), lookups, lake)
     master = lake.read(REFINED, "patients").select("patient_id", "gender")
     assert dict(master.collect()) == {"P1": "first", "P2": "a"}
     assert dict(built.inventory().select("table_name", "row_count").collect()) == {
@@ -128,13 +139,13 @@ def mixed_folder(awkward_dir, tmp_path):
 
     limits = {row.pop("test_name"): row for row in table(schemas.LAB_LIMITS).to_pylist()}
     contents = {
-        "site_alpha_patients.csv": b"\xef\xbb\xbf" + csv_bytes(table(schemas.ALPHA_PATIENTS), quoting=1),
+        "site_alpha_patients.csv": quoted_csv_bytes(table(schemas.ALPHA_PATIENTS)),
         "site_beta_patients.json": json_bytes(table(schemas.BETA_PATIENTS), indent=2),
         "site_gamma_lab_results.v2.csv": csv_bytes(table(schemas.LABS)),
         "site_gamma_lab_results.csv": b"Patient Ref,Test Name,note\n\nP1,hba1c\nP2,NA,a\\b\n",
         "diagnoses_icd10.csv": csv_bytes(table(schemas.DIAGNOSES), lineterminator="\n"),
         "medications_log.json": b"[]",
-        "genomics_variants.parquet": Path(awkward_dir, "genomics_variants.parquet").read_bytes()[:-9],
+        "genomics_variants.parquet": parquet_bytes(table(schemas.VARIANTS))[:-9],
         "notes.txt": b"not a table",
         "lookups/limits.json": json.dumps(limits).encode(),
         "lookups/chapters.csv": csv_bytes(table(schemas.CHAPTER_RANGES)),
@@ -150,12 +161,15 @@ def test_both_readers_agree_but_for_quoted_carriage_returns(spark, mixed_folder)
     files = list_files(spark, mixed_folder, lambda name: name != "lookups")
     by_file = load_deliveries(files).tables
     assert set(natively) == set(by_file) == set(schemas.CLINICAL_DATASETS) - {schemas.VARIANTS}
-    by_file[schemas.LABS] = by_file[schemas.LABS].replace(NOTE_WITH_CRLF, NOTE_WITH_CRLF.replace("\r", ""))
+    line_feeds_only = {NOTE_WITH_CRLF: NOTE_WITH_CRLF.replace("\r", "")}
+    by_file[schemas.LABS] = by_file[schemas.LABS].replace(line_feeds_only)
     for dataset, rows in by_file.items():
         assert_same_table(natively[dataset].to(rows.schema).toArrow(), rows.toArrow())
 
 
-def test_the_command_line_builds_what_it_can(mixed_folder, awkward_dir, lake, tmp_path, capsys, caplog):
+def test_the_command_line_builds_what_it_can(
+    mixed_folder, awkward_dir, lake, tmp_path, capsys, caplog
+):
     root = str(tmp_path / "lake")
     lookups = [f"--lab-limits={mixed_folder}/lookups/limits.json"]
     lookups += [f"--chapters={mixed_folder}/lookups/chapters.csv"]
@@ -165,7 +179,8 @@ def test_the_command_line_builds_what_it_can(mixed_folder, awkward_dir, lake, tm
     assert "final_dataset" in shown and "variant_hotspots" not in shown
     assert "genomics_variants.parquet" in caplog.text and "variant_hotspots" in caplog.text
     assert "gene" not in lake.read(REFINED, "final_dataset").columns
-    assert_stored_as_stated(lake, open_database(awkward_dir), [outputs.CHARTS[3]])
+    histograms = outputs.OUTPUTS["charts/lab_histograms"]
+    assert_stored_as_stated(lake, open_database(awkward_dir), [histograms])
     assert lake.read(CONSUMPTION, "diagnosis_frequency").count() == 6
     copied = {path.name for path in (tmp_path / "lake/raw/files").iterdir()}
     assert copied == {path.name for path in mixed_folder.iterdir()} - {"lookups"}
@@ -188,7 +203,8 @@ def test_the_command_line_runs_a_job(spark, awkward_dir, lake, tmp_path, capsys)
 def test_the_refined_manifest_adds_up_to_its_tables(spark, awkward_dir):
     expected = open_database(awkward_dir).sql(
         f"""
-        SELECT 'lab_results' AS table_name, test_name, count(*) AS row_count, true AS checksums_match
+        SELECT 'lab_results' AS table_name, test_name, count(*) AS row_count,
+               true AS checksums_match
         FROM ({statement("refine_lab_results")}) GROUP BY test_name
         UNION ALL SELECT 'patients', NULL, count(*), true FROM ({statement("unify_patients")})
         UNION ALL

@@ -53,7 +53,8 @@ def test_significance_is_predicted_for_unseen_loci(spark, sample_dir):
 def test_an_alleles_label_is_the_majority_of_its_calls(spark, awkward_dir):
     votes = {"pathogenic": 1, "likely pathogenic": 1, "benign": -1, "likely benign": -1}
     margins = Counter()
-    for call in Inputs(spark, awkward_dir).events("genomics_variants").dropna(subset="locus").collect():
+    calls = Inputs(spark, awkward_dir).events("genomics_variants")
+    for call in calls.dropna(subset="locus").collect():
         allele = (call.gene, call.locus, call.ref_allele, call.alt_allele)
         margins[allele] += votes.get(call.clinical_significance.strip().lower(), 0)
     scored = models.predict_variant_significance(spark, awkward_dir).collect()
@@ -66,7 +67,8 @@ def test_an_alleles_label_is_the_majority_of_its_calls(spark, awkward_dir):
 def test_held_out_labels_never_reach_the_classifier(spark):
     def probabilities(training_labels, test_label):
         rows = [("train", label, [trait]) for trait, label in enumerate(training_labels)] * 10
-        examples = spark.createDataFrame(rows + [("test", test_label, [0])] * 50, ["split", "label", "traits"])
+        rows += [("test", test_label, [0])] * 50
+        examples = spark.createDataFrame(rows, ["split", "label", "traits"])
         return sorted(row.probability for row in with_probability(examples).collect())
 
     assert probabilities([0, 1], 0) == pytest.approx(probabilities([0, 1], 1))
@@ -81,7 +83,8 @@ def test_the_forecast_beats_the_training_mean(spark, sample_dir):
     assert forecasts.actual.to_dict() == last.to_dict()
     train, test = (forecasts[forecasts.split == split] for split in ("train", "test"))
     assert len(test) >= 200
-    error, naive_error = ((test.actual - guess).abs().mean() for guess in (test.forecast, train.actual.mean()))
+    error = (test.actual - test.forecast).abs().mean()
+    naive_error = (test.actual - train.actual.mean()).abs().mean()
     assert error <= 0.6 * naive_error
 
 
@@ -101,7 +104,8 @@ def test_the_forecast_does_not_see_a_held_out_target(spark):
 
 
 def test_clusters_are_tight_and_settled(spark, sample_dir):
-    found = models.cluster_lab_profiles(spark, sample_dir).toPandas().set_index("patient_id").sort_index()
+    found = models.cluster_lab_profiles(spark, sample_dir).toPandas()
+    found = found.set_index("patient_id").sort_index()
     labs = stated(sample_dir, "flag_lab_readings")
     medians = labs.pivot_table("test_value", "patient_id", "test_name", "median")
     medians = medians[["hba1c", "creatinine"]].dropna()
@@ -130,17 +134,19 @@ def test_an_odd_combination_outranks_extreme_values(spark):
 
 def test_unusual_patients_break_no_fixed_rule(spark, sample_dir):
     ranked = models.detect_unusual_patients(spark, sample_dir).toPandas().sort_values("rank")
-    ruled_out = {"unknown"}.union(
-        *(stated(sample_dir, job).patient_id for job in ("anomaly_flags", "flag_unfiltered_variants"))
-    )
-    assert sorted(ranked.patient_id) == sorted(set(stated(sample_dir, "unify_patients").patient_id) - ruled_out)
+    eligible = set(stated(sample_dir, "unify_patients").patient_id) - {"unknown"}
+    for rules in ("anomaly_flags", "flag_unfiltered_variants"):
+        eligible -= set(stated(sample_dir, rules).patient_id)
+    assert sorted(ranked.patient_id) == sorted(eligible)
     assert ranked.unusualness.is_monotonic_decreasing and np.isfinite(ranked.unusualness).all()
 
 
 def test_matching_finds_the_ids_that_both_sites_share(spark, sample_dir):
     matches = models.probabilistic_patient_matching(spark, sample_dir).toPandas()
     matches = matches[matches.match_probability >= 0.5]
-    both = "SELECT patient_id FROM site_alpha_patients JOIN site_beta_patients ON patient_id = patientid"
+    both = """
+        SELECT patient_id FROM site_alpha_patients JOIN site_beta_patients ON patient_id = patientid
+    """
     shared = {row[0] for row in open_database(sample_dir).sql(both).fetchall()}
     checkable = matches[matches.alpha_id.isin(shared) & matches.beta_id.isin(shared)]
     right = (checkable.alpha_id == checkable.beta_id).sum()
@@ -149,7 +155,8 @@ def test_matching_finds_the_ids_that_both_sites_share(spark, sample_dir):
 
 def test_matching_equals_comparing_every_pair(strained, awkward_dir):
     registered = Inputs(strained, awkward_dir).registrations("phone", "city")
-    profiles = comparable_details(registered).select("site", "patient_id", *matching.FIELDS).distinct()
+    details = comparable_details(registered)
+    profiles = details.select("site", "patient_id", *matching.FIELDS).distinct()
     alpha, beta = (profiles.where(F.col("site") == site).collect() for site in ("alpha", "beta"))
 
     def pattern(a, b):

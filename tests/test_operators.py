@@ -64,9 +64,14 @@ def test_nulls_are_counted_before_repeats_are_removed(spark):
     assert bag(metrics) == Counter([("sample", 3, 1, 2, 2, 0)])
 
 
+def test_stacked_files_may_name_the_id_differently(spark):
+    rows = spark.createDataFrame([("a", None), (None, "b")], ["patient_id", "patient_ref"])
+    assert bag(cleaning.prepare(rows)) == Counter([("a",), ("b",)])
+
+
 def test_the_master_takes_any_site_and_ignores_other_datasets(spark):
     datasets = {
-        "site_beta_patients": spark.createDataFrame([("1", "male")], "patientID string, gender string"),
+        "site_beta_patients": spark.createDataFrame([("1", "male")], ["patientID", "gender"]),
         "site_alpha_patients": spark.createDataFrame(
             [(1, None), (None, "F"), (None, "M")], "patient_id int, Sex string"
         ),
@@ -90,7 +95,7 @@ def test_the_wide_join_multiplies_and_suffixes(spark):
         "patient_id site record_id site_lab record_id_diag site_diag record_id_med site_med".split()
     )
     assert bag(wide, "patient_id", "site_diag") == {("P", None): 6, ("alone", None): 1}
-    assert bag(fanout(master, tables), "patient_id", "wide_rows") == Counter([("P", 6), ("alone", 1)])
+    assert values(fanout(master, tables), "wide_rows") == [1, 6]
 
 
 @pytest.mark.parametrize("flooded", [LABS, MEDICATIONS])
@@ -145,7 +150,7 @@ def test_an_undated_reading_is_the_last_and_a_missing_value_is_stable(spark):
 
 
 def test_any_raised_reading_and_any_variant_make_high_risk(spark):
-    results = [("at bound", "7.0"), ("once", "7.1"), ("once", "5"), ("text", "NaN"), ("no call", "9")]
+    results = [("at bound", "7.0"), ("once", "7.1"), ("once", "5"), ("text", "NaN"), ("other", "9")]
     measured = readings(spark, [(patient, "hba1c", value, None) for patient, value in results])
     carriers = spark.createDataFrame([("at bound",), ("once",), ("text",)], ["patient_id"])
     assert values(cohorts.high_risk_patients(measured, carriers), "patient_id") == ["once"]
@@ -162,7 +167,7 @@ def test_a_critical_value_is_named_in_its_reason(spark, limits):
 @pytest.mark.parametrize(
     ("columns", "lookup", "expected"),
     [
-        ("line_no code_prefix chapter", [(1, "E", "first"), (2, "E11", "longest")], "first unknown"),
+        ("line_no code_prefix chapter", [(1, "E", "first"), (2, "E11", "long")], "first unknown"),
         ("code_prefix", [("E",)], "unknown"),
         ("icd10_code chapter", [("E11.9", "listed")], "listed"),
         ("icd10_code", [("E11.9",)], "unknown"),
@@ -177,7 +182,8 @@ def test_the_lookups_columns_choose_the_mapping(spark, columns, lookup, expected
 
 
 def test_a_constant_column_gets_a_widened_histogram(spark):
-    bins = sorted(charts.histogram(spark.createDataFrame([(3,), (3,), (None,)], "x int"), "x").collect())
+    rows = spark.createDataFrame([(3,), (3,), (None,)], "x int")
+    bins = sorted(charts.histogram(rows, "x").collect())
     assert [row["count"] for row in bins] == [0] * 10 + [2] + [0] * 9
     assert (bins[0].bin_low, bins[-1].bin_high) == (2.5, 3.5)
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import executed_plan
-from wardlake.jobs import cohorts, diagnoses, genomics, labs, medications, patients, quality
+from wardlake.jobs import cohorts, diagnoses, labs, medications, patients, quality
 from wardlake.jobs.inputs import Inputs
 
 

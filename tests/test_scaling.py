@@ -69,12 +69,13 @@ def test_salted_join_equals_a_plain_one(strained, how):
     facts = strained.createDataFrame(list(enumerate(keys)), "fact int, key string")
     labels = [("hot", "a"), ("hot", "b"), ("key 1", "c"), ("unused", "d"), (None, "e")]
     dimension = strained.createDataFrame(labels, ["key", "label"])
-    assert bag(join_hot_keys(facts, dimension, ["key"], how)) == bag(facts.join(dimension, "key", how))
+    salted = join_hot_keys(facts, dimension, ["key"], how)
+    assert bag(salted) == bag(facts.join(dimension, "key", how))
 
 
-def test_a_hot_key_is_joined_by_many_tasks(uncoalesced):
-    facts = uncoalesced.range(20_000).withColumn("key", F.col("id") * 0)
-    dimension = uncoalesced.range(3).toDF("key").withColumn("label", F.col("key") + 1)
+def test_a_hot_key_is_joined_to_a_large_dimension_by_many_tasks(uncoalesced):
+    facts = uncoalesced.range(20_000, numPartitions=1).withColumn("key", F.col("id") * 0)
+    dimension = uncoalesced.range(300_000).toDF("key").withColumn("label", F.col("key") + 1)
     assert largest_task_share(join_hot_keys(facts, dimension, ["key"])) < 0.35
 
 
@@ -90,7 +91,7 @@ def test_only_a_small_lookup_is_broadcast(strained):
 def test_merged_spans_equal_a_sweep(spark):
     random = Random(4)
     starts = [(key, random.randrange(-300, 1500)) for key in skewed_keys(random, 600)]
-    spans = [(key, start, start + random.randrange(6), random.randrange(9)) for key, start in starts]
+    spans = [(key, at, at + random.randrange(6), random.randrange(9)) for key, at in starts]
     episodes = []
     for key, start, end, member in sorted(spans):
         if not episodes or episodes[-1][0] != key or start - episodes[-1][2] >= 3:
@@ -108,7 +109,8 @@ def test_components_follow_long_chains_and_hubs(request, session):
     chain, star, ring = nodes[:70], nodes[70:150], nodes[150:]
     links = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star)]
     links += [*zip(ring, ring[1:] + ring[:1]), (2000, 2000), links[0]]
-    found = connected_components(request.getfixturevalue(session).createDataFrame(links, ["a", "b"]))
+    edges = request.getfixturevalue(session).createDataFrame(links, ["a", "b"])
+    found = connected_components(edges)
     assert bag(found) == Counter(
         (node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)
     )

@@ -59,7 +59,8 @@ def test_a_zone_is_checked_against_its_manifest(spark, lake, tmp_path):
     entries = write_manifest(lake, REFINED).collect()
     zone = tmp_path / "lake" / REFINED
     for entry in entries:
-        assert entry.sha256_checksum == hashlib.sha256((zone / entry.file_path).read_bytes()).hexdigest()
+        content = (zone / entry.file_path).read_bytes()
+        assert entry.sha256_checksum == hashlib.sha256(content).hexdigest()
     changed, lost, _ = sorted(zone / entry.file_path for entry in entries)
     changed.write_bytes(changed.read_bytes() + b"\n")
     lost.unlink()
@@ -76,7 +77,7 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, lake):
     ):
         rows, gone = ([(name, batch) for name in names] for names in (changed, removed))
         table.upsert(spark.createDataFrame(rows, PAIR), removed=spark.createDataFrame(gone, PAIR))
-        expected = {name: value for name, value in expected.items() if name not in removed} | dict(rows)
+        expected = {name: expected[name] for name in expected if name not in removed} | dict(rows)
         states.append((table.read(), expected))
     for frame, content in states:
         assert bag(frame) == Counter(content.items())

@@ -75,7 +75,8 @@ def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     if options.lake and "lake_root" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} stores no table; use --output to keep its result")
-    result = job(open_session(), options.data, **({"lake_root": options.lake} if options.lake else {}))
+    lake = {"lake_root": options.lake} if options.lake else {}
+    result = job(open_session(), options.data, **lake)
     if options.output:
         result.write.parquet(options.output)
     else:

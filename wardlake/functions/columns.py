@@ -11,9 +11,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """How to refer to the top-level column ``name``, even if that holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_column(name: str) -> Column:
-    """The top-level column called ``name``, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column called ``name``, whatever characters that holds."""
+    return F.col(quoted(name))
 
 
 def standard_name(name: str) -> str:
@@ -23,5 +28,4 @@ def standard_name(name: str) -> str:
 
 def nulls_last(*columns: ColumnOrName) -> Column:
     """A struct that compares like an ascending sort on ``columns`` with missing values last."""
-    parts = [part for column in map(as_column, columns) for part in (column.isNull(), column)]
-    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
+    return F.struct(*(part for column in columns for part in (F.isnull(column), column)))

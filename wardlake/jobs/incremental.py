@@ -65,7 +65,7 @@ def merge_lab_corrections(
 def refresh_monthly_lab_report(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoff: str = "2025-10-01"
 ) -> DataFrame:
-    """Store the monthly lab report as of a cutoff, then redo only the months that later rows touch."""
+    """Store the monthly lab report as of a cutoff, then redo the months that later rows touch."""
     data = Inputs(spark, data_dir)
     labs = data.events(LABS, keep_repeats=True)
     report = MonthlyLabReport(Lake(spark, lake_root), data.limits)

@@ -12,6 +12,7 @@ from wardlake.operators.genomics import filter_genomics
 from wardlake.operators.labs import readings
 from wardlake.operators.patients import registrations, unify_patients
 from wardlake.plans.outputs import Lookups
+from wardlake.scaling.frames import concurrently
 from wardlake.sources.folder import read_parquet
 
 
@@ -31,7 +32,7 @@ class Inputs:
 
     def raw_tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables as they are stored, by name."""
-        return {name: self.raw(name) for name in names}
+        return concurrently(self._spark, self.raw, names)
 
     def events(self, name: str, keep_repeats: bool = False) -> DataFrame:
         """A cleaned event table. Keeping repeats saves a shuffle where they change nothing."""
@@ -40,7 +41,8 @@ class Inputs:
 
     def event_tables(self, keep_repeats: bool = False) -> dict[str, DataFrame]:
         """The four cleaned event tables, by name."""
-        return {name: self.events(name, keep_repeats) for name in schemas.EVENT_DATASETS}
+        opened = self.raw_tables(schemas.EVENT_DATASETS)
+        return {name: self.events(name, keep_repeats) for name in opened}
 
     def readings(self, keep_repeats: bool = False) -> DataFrame:
         """The lab results, parsed for analysis."""
@@ -62,7 +64,8 @@ class Inputs:
     @cached_property
     def cohort(self) -> DataFrame:
         """The high-risk cohort."""
-        return high_risk_patients(self.readings(keep_repeats=True), self.retained(keep_repeats=True))
+        measured, retained = self.readings(keep_repeats=True), self.retained(keep_repeats=True)
+        return high_risk_patients(measured, retained)
 
     @property
     def limits(self) -> DataFrame:

@@ -22,8 +22,8 @@ def build_lake_from_deliveries(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Build all three zones from the landing folder, and count what each table holds."""
-    data = Inputs(spark, data_dir)
-    built = lake_build.build_lake_from_deliveries(data.landing, data.lookups, Lake(spark, lake_root))
+    data, lake = Inputs(spark, data_dir), Lake(spark, lake_root)
+    built = lake_build.build_lake_from_deliveries(data.landing, data.lookups, lake)
     return built.inventory().drop("action")
 
 

@@ -42,7 +42,8 @@ def statement(name: str) -> str:
         definitions = ",\n".join(f"{table} AS (\n{query})" for table, query in shared.items())
         body = f"WITH {definitions}\nSELECT * FROM (\n{body})"
     for function, template in _FUNCTIONS.items():
-        body = re.sub(rf"\b{function}\(([\w.]+)\)", lambda call: template.replace("@", call[1]), body)
+        replacement = template.replace("\\", "\\\\").replace("@", r"\g<column>")
+        body = re.sub(rf"\b{function}\((?P<column>[\w.]+)\)", replacement, body)
     return body
 
 

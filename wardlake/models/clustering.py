@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.models.training import standard_scores
 from wardlake.operators.labs import TREND_TESTS
 from wardlake.scaling.frames import concurrently
 from wardlake.scaling.quantiles import quantiles, value_counts
@@ -32,15 +33,14 @@ def cluster_lab_profiles(
     A start that spends a centre on a few extreme patients ends badly, so the best of several wins.
     """
     profiles = checkpoint(median_levels(measured, tests))
-    levels = [profiles[index] for index in range(1, len(profiles.columns))]
-    scales = profiles.agg(*(F.struct(F.avg(level), F.stddev_pop(level)) for level in levels)).first()
-    if scales[0][0] is None:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    standardised = ((level - mean) / (std or 1.0) for level, (mean, std) in zip(levels, scales))
-    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+    levels = standard_scores(profiles, profiles.columns[1:])
+    points = profiles.withColumn("features", array_to_vector(levels))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster").fit(points)
+        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster")
+        return learner.fit(points)
 
     fitted = concurrently(measured.sparkSession, fit, range(starts)).values()
     best = min(fitted, key=lambda model: model.summary.trainingCost)

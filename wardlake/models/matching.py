@@ -63,10 +63,14 @@ def match_registrations(registered: DataFrame, min_probability: float = 0.05) ->
     )
     likely = [mask for mask in _PATTERNS[1:] if model.probabilities()[mask] >= min_probability]
 
-    partners = groups.where(F.col("mask").isin(likely)).select("mask", "key", *_IDS)
+    group = ["mask", "key"]
+    promising = groups.where(F.col("mask").isin(likely)).select(*group)
+    members = checkpoint(join_hot_keys(_keyed(profiles, likely), promising, group))
     own = F.col("patient_id")
-    offers = join_hot_keys(_keyed(profiles, likely), partners, ["mask", "key"]).withColumns(
-        {f"{s}_id": F.when(F.col("site") == s, own).otherwise(F.col(f"{s}_id")) for s in SITES}
+    at_site = {f"{site}_id": F.col("site") == site for site in SITES}
+    least_ids = (F.min(F.when(here, own)).alias(name) for name, here in at_site.items())
+    offers = join_hot_keys(members, members.groupBy(*group).agg(*least_ids), group).withColumns(
+        {name: F.when(here, own).otherwise(F.col(name)) for name, here in at_site.items()}
     )
     strongest = F.struct(-weight, -F.col("mask"), *_IDS)
     best = first_per_key(first_per_key(offers, ["site", "patient_id"], strongest), _IDS, strongest)
@@ -79,14 +83,12 @@ def match_registrations(registered: DataFrame, min_probability: float = 0.05) ->
 
 
 def shared_groups(profiles: DataFrame) -> DataFrame:
-    """For each set of fields, the values that both sites have, with their pairs and least ids."""
-    at_site = [F.col("site") == site for site in SITES]
-    left, right = (F.count_if(here).cast("decimal(18,0)") for here in at_site)
-    least = (F.min(F.when(here, F.col("patient_id"))).alias(n) for here, n in zip(at_site, _IDS))
+    """For each set of fields, the values that both sites have, with their number of pairs."""
+    left, right = (F.count_if(F.col("site") == site).cast("decimal(18,0)") for site in SITES)
     return (
         _keyed(profiles, _PATTERNS)
         .groupBy("mask", "key")
-        .agg((left * right).alias("pairs"), *least)
+        .agg((left * right).alias("pairs"))
         .where(F.col("pairs") > 0)
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.clinical import code_category
 from wardlake.functions.text import informative
+from wardlake.models.training import standard_scores
 from wardlake.operators.labs import TREND_TESTS
 from wardlake.operators.patients import with_age
 from wardlake.scaling.frames import stack
@@ -42,11 +43,7 @@ def rank_unusual(features: DataFrame) -> DataFrame:
     """
     features = checkpoint(features)
     names = features.columns[1:]
-    scales = features.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)).first()
-    deviations = (
-        F.zeroifnull((F.col(name) - mean) / (std or 1.0)) for name, (mean, std) in zip(names, scales)
-    )
-    standard = features.select("patient_id", F.array(*deviations).alias("z"))
+    standard = features.select("patient_id", standard_scores(features, names).alias("z"))
 
     weighted = F.transform(F.lit(_precision(standard, len(names)).tolist()), _dot_with_z)
     shares = standard.select("patient_id", F.zip_with("z", weighted, lambda a, b: a * b).alias("z"))
@@ -107,7 +104,8 @@ def _history_features(
 
     def summary(kind: str) -> list[Column]:
         rarity = F.when(F.col("kind") == kind, -F.log("count"))
-        return [F.log1p(F.count(rarity)).alias(f"{kind}_volume"), F.avg(rarity).alias(f"{kind}_rarity")]
+        volume = F.log1p(F.count(rarity))
+        return [volume.alias(f"{kind}_volume"), F.avg(rarity).alias(f"{kind}_rarity")]
 
     return (
         items.join(prevalence, ["kind", "item"])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
-from wardlake.functions.columns import exact_column, standard_name
+from wardlake.functions.columns import quoted, standard_name
 from wardlake.functions.parsing import nan_to_null
 from wardlake.functions.text import UNKNOWN
 from wardlake.scaling.frames import stack
@@ -21,9 +21,17 @@ class ColumnClash(ValueError):
     """Two columns would get the same name."""
 
 
+def unique_names(names: Iterable[str]) -> list[str]:
+    """The names as a list; raises :class:`ColumnClash` if one comes twice."""
+    counts = Counter(names)
+    if clashing := sorted(name for name, count in counts.items() if count > 1):
+        raise ColumnClash(f"Several columns would be named {', '.join(map(repr, clashing))}")
+    return list(counts)
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Strip and lower-case the column names, and turn each space into an underscore."""
-    names = _without_clash(map(standard_name, rows.columns))
+    names = unique_names(map(standard_name, rows.columns))
     return rows if names == rows.columns else rows.toDF(*names)
 
 
@@ -32,16 +40,16 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
     fields = sorted(rows.schema, key=lambda field: isinstance(field.dataType, StructType))
     if not fields or not isinstance(fields[-1].dataType, StructType):
         return rows
-    leaves = [leaf for f in fields for leaf in _leaves(f.name, exact_column(f.name), f.dataType)]
-    _without_clash(name for name, _ in leaves)
-    return rows.select(*(column.alias(name) for name, column in leaves))
+    leaves = [leaf for f in fields for leaf in _leaves(f.name, quoted(f.name), f.dataType)]
+    unique_names(name for name, _ in leaves)
+    return rows.selectExpr(*(f"{path} AS {quoted(name)}" for name, path in leaves))
 
 
 def standardize(rows: DataFrame) -> DataFrame:
     """Flat columns with standard names, in which every missing value is null rather than NaN."""
     flat = flatten_structs(normalize_columns(rows))
     floats = [f.name for f in flat.schema if isinstance(f.dataType, (DoubleType, FloatType))]
-    return flat.withColumns({name: nan_to_null(exact_column(name)) for name in floats})
+    return flat.withColumns({name: nan_to_null(quoted(name)) for name in floats})
 
 
 def fill_unknown(rows: DataFrame) -> DataFrame:
@@ -61,11 +69,11 @@ def clean(rows: DataFrame) -> DataFrame:
 
 def null_cells(rows: DataFrame) -> Column:
     """The number of null cells in a row."""
-    flags = [exact_column(name).isNull().cast("int") for name in rows.columns] or [F.lit(0)]
-    while len(flags) > 1:
+    terms = [f"int({quoted(name)} IS NULL)" for name in rows.columns] or ["0"]
+    while len(terms) > 1:
         # Adding in pairs keeps the expression shallow for tables with many columns.
-        flags = [*flags[2:], flags[0] + flags[1]]
-    return flags[0]
+        terms = [*terms[2:], f"({terms[0]} + {terms[1]})"]
+    return F.expr(terms[0])
 
 
 def clean_with_counters(rows: DataFrame) -> DataFrame:
@@ -77,27 +85,24 @@ def clean_with_counters(rows: DataFrame) -> DataFrame:
 
 def quality_metrics(counted: Mapping[str, DataFrame]) -> DataFrame:
     """What cleaning did to each dataset, from the results of :func:`clean_with_counters`."""
-
-    def metrics(dataset: str, rows: DataFrame) -> DataFrame:
-        rows_in, rows_out = F.zeroifnull(F.sum(COPIES)), F.count_if(F.col(COPIES) > 0)
-        return rows.agg(
-            F.lit(dataset).alias("dataset"),
-            rows_in.alias("rows_in"),
-            rows_out.alias("rows_out"),
-            F.zeroifnull(F.sum(NULL_CELLS)).alias("nulls_handled"),
-            (rows_in - rows_out).alias("duplicates_removed"),
-            # A file in another encoding is rejected as a whole; none is ever repaired.
-            F.lit(0).cast("bigint").alias("encoding_fixed"),
-        )
-
-    return stack(metrics(dataset, rows) for dataset, rows in counted.items())
+    rows_in, rows_out = F.zeroifnull(F.sum(COPIES)), F.count_if(F.col(COPIES) > 0)
+    metrics = (
+        rows_in.alias("rows_in"),
+        rows_out.alias("rows_out"),
+        F.zeroifnull(F.sum(NULL_CELLS)).alias("nulls_handled"),
+        (rows_in - rows_out).alias("duplicates_removed"),
+        # A file in another encoding is rejected as a whole; none is ever repaired.
+        F.lit(0).cast("bigint").alias("encoding_fixed"),
+    )
+    return stack(rows.agg(F.lit(name).alias("dataset"), *metrics) for name, rows in counted.items())
 
 
 def alias_patient_key(events: DataFrame) -> DataFrame:
-    """Call the patient's id ``patient_id`` where a feed calls it ``patient_ref``."""
-    if "patient_id" in events.columns:
-        return events
-    return events.withColumnRenamed("patient_ref", "patient_id")
+    """Call the id ``patient_id`` where a feed, or some of its files, call it ``patient_ref``."""
+    if not {"patient_id", "patient_ref"} <= set(events.columns):
+        return events.withColumnRenamed("patient_ref", "patient_id")
+    either = F.coalesce(F.nullif("patient_id", F.lit(UNKNOWN)), "patient_ref")
+    return events.withColumn("patient_id", either).drop("patient_ref")
 
 
 def prepare(events: DataFrame) -> DataFrame:
@@ -109,20 +114,14 @@ def prepare(events: DataFrame) -> DataFrame:
 
 
 def _grouped_by_all(rows: DataFrame, names: list[str], *further: Column) -> DataFrame:
-    return rows.groupBy(*map(exact_column, names)).agg(F.count("*").alias(COPIES), *further)
+    return rows.groupBy(*map(quoted, names)).agg(F.count("*").alias(COPIES), *further)
 
 
-def _leaves(name: str, column: Column, kind: DataType) -> Iterator[tuple[str, Column]]:
+def _leaves(name: str, path: str, kind: DataType) -> Iterator[tuple[str, str]]:
+    """The flat name and the path of each innermost field of a column."""
     if not isinstance(kind, StructType):
-        yield name, column
+        yield name, path
         return
     for field in kind:
         child = f"{name}_{standard_name(field.name)}"
-        yield from _leaves(child, column.getField(field.name), field.dataType)
-
-
-def _without_clash(names: Iterable[str]) -> list[str]:
-    counts = Counter(names)
-    if clashing := sorted(name for name, count in counts.items() if count > 1):
-        raise ColumnClash(f"Several columns would be named {', '.join(map(repr, clashing))}")
-    return list(counts)
+        yield from _leaves(child, f"{path}.{quoted(field.name)}", field.dataType)

@@ -154,7 +154,8 @@ def gene_chapter_association(
     a patient is added to every cell, so that an empty one still gives a finite ratio.
     """
     sequenced = variants.where(F.col("patient_id") != UNKNOWN).select("patient_id").distinct()
-    population = checkpoint(sequenced.join(patient_chapters(diagnoses, lookup), "patient_id", "left"))
+    chapters = patient_chapters(diagnoses, lookup)
+    population = checkpoint(sequenced.join(chapters, "patient_id", "left"))
     carriers = retained.select("patient_id", "gene").distinct().join(population, "patient_id")
 
     def patients_by_chapter(patients: DataFrame, *keys: str) -> DataFrame:

@@ -71,7 +71,7 @@ def chapter_by_prefix(diagnoses: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def chapter_by_code(diagnoses: DataFrame, codes: DataFrame) -> DataFrame:
-    """One row per diagnosis and lookup row of its exact code; an unlisted code's chapter is null."""
+    """One row per diagnosis and lookup row of its exact code; an unlisted code has no chapter."""
     if "chapter" not in codes.columns:
         return without_chapters(diagnoses)
     lookup = broadcast_if_small(codes.select(F.col("icd10_code").alias("_code"), "chapter"))
@@ -182,7 +182,7 @@ def frequent_category_sets(
 
 
 def chapter_sketches(diagnoses: DataFrame, lookup: DataFrame) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the patients of each chapter and ``period``: a year or undated."""
+    """A HyperLogLog ``sketch`` of the patients per chapter and ``period``: a year or undated."""
     year = F.lpad(F.year(to_day("diagnosis_date")).cast("string"), 4, "0")
     return (
         with_chapter(diagnoses.select("patient_id", "icd10_code", "diagnosis_date"), lookup)

@@ -9,6 +9,7 @@ from wardlake.functions.parsing import typed_column
 from wardlake.functions.text import folded, or_unknown, title_cased
 from wardlake.scaling.joins import broadcast_if_small
 from wardlake.scaling.quantiles import quantiles, value_counts
+from wardlake.scaling.scratch import checkpoint
 from wardlake.schemas import NUMBER, WHOLE
 
 # A call is reliable strictly above both of these.
@@ -82,8 +83,8 @@ def gene_statistics(retained: DataFrame, top: int | None = None) -> DataFrame:
         (F.sum(F.col("value") * F.col("occurrences")) / calls).alias("mean_allele_frequency"),
     )
     if top is not None:
-        genes = genes.orderBy(F.desc("variant_count"), "gene").limit(top)
-        counts = counts.join(genes, "gene", "left_semi")
+        genes = checkpoint(genes.orderBy(F.desc("variant_count"), "gene").limit(top))
+        counts = counts.join(F.broadcast(genes), "gene", "left_semi")
     quartiles = {"allele_frequency_25th": 0.25, "allele_frequency_75th": 0.75}
     return genes.join(quantiles(counts, ["gene"], quartiles), "gene")
 
@@ -94,7 +95,7 @@ def variant_hotspots(retained: DataFrame, top: int = 5) -> DataFrame:
 
 
 def carriers_by_cancer(retained: DataFrame, genes: DataFrame) -> DataFrame:
-    """Genes, calls and carriers per cancer of the gene lookup; ``unknown`` takes all other genes."""
+    """Genes, calls and carriers per cancer of the gene lookup; other genes go to ``unknown``."""
     cancers = genes.select(
         "gene", F.explode(F.array_distinct(F.array_compact("associated_cancers"))).alias("cancer")
     )

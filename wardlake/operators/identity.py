@@ -1,5 +1,7 @@
 """Finding the ids that belong to one person."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from wardlake.scaling.components import connected_components
 from wardlake.scaling.joins import join_hot_keys
 from wardlake.scaling.scratch import checkpoint
 
-PERSON = ("first_name", "last_name", "born_on")
+NAMES = ("first_name", "last_name")
+PERSON = (*NAMES, "born_on")
+# So few spellings have fewer pairs than signatures, and all get the same one.
+_HANDFUL = 16
 
 
 def comparable_details(registered: DataFrame) -> DataFrame:
@@ -37,11 +42,11 @@ def duplicate_candidates(patients: DataFrame) -> DataFrame:
     gather millions of them. Each distinct spelling gets signatures that any near spelling shares,
     only spellings with a common signature are measured, and ids come in last.
     """
-    people = checkpoint(comparable_details(patients).select("patient_id", *PERSON)).dropna()
-    people = people.select("patient_id", F.struct(*PERSON).alias("person"))
-    spellings = people.groupBy("person").count()
+    details = comparable_details(patients).select("patient_id", *PERSON)
+    people = checkpoint(details).dropna().select("patient_id", F.struct(*PERSON).alias("person"))
+    spellings = checkpoint(people.groupBy("person").count())
     namesakes = spellings.where(F.col("count") > 1).select("person", "person", F.lit(0))
-    matches = checkpoint(_near_spellings(spellings).union(namesakes))
+    matches = _near_spellings(spellings).union(namesakes)
 
     with_left = join_hot_keys(people.toDF("left_id", "left"), matches, ["left"])
     left_id, right_id = F.col("left_id"), F.col("right_id")
@@ -91,27 +96,35 @@ def link_identities(registered: DataFrame) -> DataFrame:
 
 
 def _near_spellings(spellings: DataFrame) -> DataFrame:
-    """``left``, ``right`` and ``name_distance`` of different spellings that match, each once."""
-    first, last = F.col("person.first_name"), F.col("person.last_name")
-    views = F.array(
-        *(
-            F.struct(F.lit(side).alias("side"), fixed.alias("fixed"), varied.alias("varied"))
-            for side, (fixed, varied) in enumerate([(first, last), (last, first)])
+    """``left``, ``right`` and ``name_distance`` of different spellings that match, each once.
+
+    Blocks and signatures are hashed to keep the shuffle narrow; every pair is then checked in full.
+    """
+    views = (
+        F.struct(
+            F.xxhash64(F.lit(fixed), "person.born_on", f"person.{fixed}").alias("block"),
+            F.col(f"person.{varied}").alias("varied"),
         )
+        for fixed, varied in permutations(NAMES)
+    )
+    named = spellings.select("person", F.inline(F.array(*views)))
+    shared = named.groupBy("block").count().where(F.col("count") > 1)
+    signatures = F.when(F.col("count") > _HANDFUL, edit_signatures(F.col("varied")))
+    signed = (
+        checkpoint(join_hot_keys(named, shared, ["block"]))
+        .withColumn("signature", F.explode_outer(signatures))
+        .select(F.xxhash64("block", "signature"), "person")
     )
-    block = ["born_on", "side", "fixed"]
-    named = checkpoint(spellings.select("person", "person.born_on", F.inline(views)))
-    crowded = named.groupBy(*block).count().where(F.col("count") > 1)
-    signed = checkpoint(join_hot_keys(named, crowded, block)).select(
-        *block, F.explode(edit_signatures(F.col("varied"))).alias("signature"), "person", "varied"
+    left, right = F.col("left"), F.col("right")
+    first, last = (F.levenshtein(left[name], right[name], MAX_EDITS) for name in NAMES)
+    distance = F.when(left.first_name == right.first_name, last).when(
+        left.last_name == right.last_name, first
     )
-    keys = [*block, "signature"]
-    distance = F.levenshtein("left_name", "right_name", MAX_EDITS).alias("name_distance")
     return (
-        signed.toDF(*keys, "left", "left_name")
-        .join(signed.toDF(*keys, "right", "right_name"), keys)
-        .where(F.col("left_name") < F.col("right_name"))
-        .select("left", "right", distance)
+        signed.toDF("key", "left")
+        .join(signed.toDF("key", "right").hint("merge"), "key")
+        .where((left < right) & (F.datediff(left.born_on, right.born_on) == 0))
+        .select(left, right, distance.alias("name_distance"))
         .where(F.col("name_distance") > 0)
         .distinct()
     )

@@ -9,7 +9,7 @@ from wardlake.functions.clinical import is_outside, trend
 from wardlake.functions.columns import nulls_last
 from wardlake.functions.parsing import epoch_seconds, typed_column
 from wardlake.functions.text import UNKNOWN, folded
-from wardlake.scaling.frames import stack
+from wardlake.scaling.frames import stack, where_parsed
 from wardlake.scaling.joins import broadcast_if_small
 from wardlake.scaling.ordering import with_position
 from wardlake.scaling.quantiles import quantiles, value_counts
@@ -58,7 +58,7 @@ def select_test(rows: DataFrame, test: str, above: float | None = None) -> DataF
 
 def dated_numbers(measured: DataFrame) -> DataFrame:
     """The readings that have a number and a date, with that date's ``day``."""
-    complete = measured.where(F.col("test_value").isNotNull() & F.col("collected_at").isNotNull())
+    complete = where_parsed(measured, F.isnotnull("test_value") & F.isnotnull("collected_at"))
     return complete.withColumn("day", F.col("collected_at").cast("date"))
 
 
@@ -192,8 +192,7 @@ def reading_timeline(measured: DataFrame, sample_from: DataFrame | None = None)
 def range_disagreement(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """How often each bench's printed units and ranges disagree with the lookup, per listed test."""
     unit = folded("unit")
-    comparable = F.col("test_value").isNotNull()
-    comparable &= F.col("reference_range_low").isNotNull() & F.col("reference_range_high").isNotNull()
+    comparable = F.least(*map(F.isnotnull, NUMERIC_COLUMNS))
     judged = with_limits(measured, limits, "inner").withColumns(
         {
             "other_unit": (unit != UNKNOWN) & (unit != folded("listed_unit")),
@@ -214,7 +213,7 @@ def range_disagreement(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
 def episodes_of_testing(measured: DataFrame, gap_hours: int = EPISODE_GAP_HOURS) -> DataFrame:
     """Runs of a patient's dated readings, each less than ``gap_hours`` after the one before."""
-    moments = measured.where(F.col("collected_at").isNotNull()).withColumns(
+    moments = where_parsed(measured, F.isnotnull("collected_at")).withColumns(
         {"start": F.col("collected_at"), "end": F.col("collected_at")}
     )
     merged = merge_spans(moments, ["patient_id"], epoch_seconds, gap_hours * 3600, "record_id")

@@ -20,7 +20,7 @@ from wardlake.operators.labs import (
     select_test,
     with_limits,
 )
-from wardlake.scaling.frames import stack
+from wardlake.scaling.frames import stack, where_parsed
 from wardlake.scaling.scratch import checkpoint
 from wardlake.scaling.spans import merge_spans
 
@@ -34,13 +34,14 @@ _PERIOD_DAYS = 92
 
 def prescriptions(medications: DataFrame) -> DataFrame:
     """Rows that have a ``start`` day, with the name folded and the ``end`` day, if any."""
-    return medications.withColumns(
+    parsed = medications.withColumns(
         {
             "medication_name": folded("medication_name"),
             "start": to_day("start_date"),
             "end": to_day("end_date"),
         }
-    ).where(F.col("start").isNotNull())
+    )
+    return where_parsed(parsed, F.isnotnull("start"))
 
 
 def medication_episodes(medications: DataFrame) -> DataFrame:
@@ -125,11 +126,9 @@ def readings_around_start(
 
 
 def _episodes(medications: DataFrame, member: str | None = None) -> DataFrame:
-    spans = (
-        prescriptions(medications)
-        .withColumn("end", F.coalesce("end", F.date_from_unix_date(F.lit(_NO_END))))
-        .where(F.col("start") <= F.col("end"))
-    )
+    end = F.coalesce("end", F.date_from_unix_date(F.lit(_NO_END)))
+    spans = prescriptions(medications).withColumn("end", end)
+    spans = where_parsed(spans, F.col("start") <= F.col("end"))
     return merge_spans(spans, _TREATMENT, F.unix_date, _BREAK_DAYS, member)
 
 

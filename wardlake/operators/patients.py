@@ -57,9 +57,9 @@ def site_of(dataset: Column) -> Column:
 def site_column(rows: DataFrame, name: str) -> Column:
     """A master column as text, from whichever of its spellings holds a value, else ``unknown``."""
     present = [spelling for spelling in (name, *SITE_SPELLINGS[name]) if spelling in rows.columns]
-    values = [F.col(spelling).cast("string") for spelling in present]
-    preferred = [F.nullif(value, F.lit(UNKNOWN)) for value in values[:-1]]
-    return F.coalesce(*preferred, *values[-1:], F.lit(UNKNOWN)).alias(name)
+    values = [f"nullif(string({spelling}), '{UNKNOWN}')" for spelling in present[:-1]]
+    values += [f"string({spelling})" for spelling in present[-1:]]
+    return F.expr(f"coalesce({', '.join([*values, repr(UNKNOWN)])}) AS {name}")
 
 
 def conform_patients(rows: DataFrame, dataset: Column, further: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +76,10 @@ def conform_patients(rows: DataFrame, dataset: Column, further: Sequence[str] =
 
 def conform_patient_records(rows: DataFrame, dataset: Column) -> DataFrame:
     """:func:`conform_patients` for rows of ``ANY_SITE_SCHEMA``, whose names are nested or flat."""
-    names = {f"name_{part}": F.coalesce(f"name_{part}", f"name.{part}") for part in ("given", "family")}
+    names = {
+        "name_given": F.coalesce("name_given", "name.given"),
+        "name_family": F.coalesce("name_family", "name.family"),
+    }
     return conform_patients(rows.withColumns(names).drop("name"), dataset)
 
 

@@ -2,38 +2,74 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructField
 
 from wardlake.functions.clinical import code_category, standard_code
-from wardlake.functions.columns import exact_column
+from wardlake.functions.columns import quoted
 from wardlake.functions.parsing import to_day, to_number
 from wardlake.functions.text import UNKNOWN, folded, is_absent, or_unknown, stripped
 from wardlake.operators.cleaning import standardize
 from wardlake.operators.diagnoses import category_chapters
 from wardlake.scaling.frames import stack
 from wardlake.scaling.joins import broadcast_if_small
-from wardlake.schemas import CHAPTER_RANGES, GENES, LAB_LIMITS, NUMBER, TEXT, TIME, WHOLE
+from wardlake.schemas import CHAPTER_RANGES, GENES, LAB_LIMITS, TEXT, TIME
 
 LATE_AFTER_DAYS = 3
 
-_CELL_TYPES = {"text": TEXT, "whole": WHOLE, "number": NUMBER, "time": TIME}
+_CELL_TYPES = {"text": "string", "whole": "bigint", "number": "double", "moment": "timestamp_ntz"}
 
 
 def column_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values and, for text, blanks and lengths of every raw column."""
-    return stack(
-        _profile(standardize(rows)).select(F.lit(name).alias("dataset"), "*")
-        for name, rows in datasets.items()
+    """Nulls, exact distinct values and, for text, blanks and lengths of every raw column.
+
+    Each table is scanned once: equal cells are counted together, then summed up per column.
+    """
+    columns, cells = [], []
+    for dataset, raw in datasets.items():
+        rows = standardize(raw)
+        cells.append(_cells(rows, first_place=len(columns)))
+        columns += [(dataset, field.name, field.dataType == TEXT) for field in rows.schema]
+    missing = F.least(*map(F.isnull, _CELL_TYPES))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
+    counts = {
+        "row_count": F.sum("count"),
+        "null_count": rows_where(missing),
+        "distinct_count": F.count_if(~missing),
+    }
+    text_counts = {
+        "unknown_count": rows_where(F.col("text") == UNKNOWN),
+        "blank_count": rows_where(stripped("text") == ""),
+    }
+    text_figures = text_counts | {"max_length": F.max(F.length("text"))}
+    figures = (
+        stack(cells)
+        .groupBy("place", *_CELL_TYPES)
+        .count()
+        .groupBy("place")
+        .agg(*(figure.alias(name) for name, figure in (counts | text_figures).items()))
+    )
+    names = pa.table(list(zip(*columns)), ["dataset", "column_name", "is_text"])
+    return (
+        figures.sparkSession.createDataFrame(names.append_column("place", [range(len(names))]))
+        .join(figures, "place", "left")
+        .fillna(0, [*counts, *text_counts])
+        .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in text_figures})
+        .drop("place", "is_text")
     )
 
 
 def orphan_events(patients: DataFrame, events: Mapping[str, DataFrame]) -> DataFrame:
     """The ids in each event table that no site knows, and whether tidying one would match it."""
     known = patients.select(F.col("patient_id").alias("known_id")).distinct()
+    ids = (rows.select(F.lit(name).alias("dataset"), "patient_id") for name, rows in events.items())
     return (
-        stack(rows.select(F.lit(name).alias("dataset"), "patient_id") for name, rows in events.items())
+        stack(ids)
         .groupBy("dataset", "patient_id")
         .agg(F.count("*").alias("row_count"))
         .join(known, F.col("patient_id") == F.col("known_id"), "left_anti")
@@ -96,46 +132,17 @@ def feed_quality(labs: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Dat
     )
 
 
-def _profile(rows: DataFrame) -> DataFrame:
-    """Profile all columns in one scan: count each (column, value), then sum up per column."""
-
-    def cell(name: str, kind: DataType, weight: int) -> Column:
-        own = _cell_slot(kind) if weight else None
-        values = (
-            (exact_column(name) if slot == own else F.lit(None)).cast(slot_type).alias(slot)
-            for slot, slot_type in _CELL_TYPES.items()
-        )
-        return F.struct(*values, F.lit(weight).alias("rows"))
-
-    def cells(source: DataFrame, weight: int) -> DataFrame:
-        row = F.array(*(cell(field.name, field.dataType, weight) for field in rows.schema))
-        return source.select(F.posexplode(row).alias("place", "cell")).select("place", "cell.*")
-
-    # A weightless null cell per column keeps the columns of an empty table in the report.
-    values = (
-        stack([cells(rows, 1), cells(rows.sparkSession.range(1, numPartitions=1), 0)])
-        .groupBy("place", *_CELL_TYPES)
-        .agg(F.sum("rows").alias("rows"))
-    )
-    missing = F.least(*map(F.isnull, _CELL_TYPES))
-    is_text = F.lit([field.dataType == TEXT for field in rows.schema])[F.col("place")]
+def _cells(rows: DataFrame, first_place: int) -> DataFrame:
+    """One row per cell, with its column's ``place`` and its value in one of ``_CELL_TYPES``."""
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+    def cell(place: int, field: StructField) -> str:
+        values = dict.fromkeys(_CELL_TYPES, "NULL")
+        values[_cell_slot(field.dataType)] = quoted(field.name)
+        slots = (f"cast({values[slot]} AS {kind}) AS {slot}" for slot, kind in _CELL_TYPES.items())
+        return f"struct({place} AS place, {', '.join(slots)})"
 
-    return (
-        values.groupBy("place")
-        .agg(
-            F.lit(rows.columns)[F.col("place")].alias("column_name"),
-            F.sum("rows").alias("row_count"),
-            rows_where(missing).alias("null_count"),
-            F.count_if(~missing).alias("distinct_count"),
-            F.when(is_text, rows_where(F.col("text") == UNKNOWN)).alias("unknown_count"),
-            F.when(is_text, rows_where(stripped("text") == "")).alias("blank_count"),
-            F.when(is_text, F.max(F.length("text"))).alias("max_length"),
-        )
-        .drop("place")
-    )
+    row = ", ".join(cell(place, field) for place, field in enumerate(rows.schema, first_place))
+    return rows.selectExpr(f"inline(array({row}))")
 
 
 def _cell_slot(kind: DataType) -> str:
@@ -144,4 +151,4 @@ def _cell_slot(kind: DataType) -> str:
         return "whole"
     if isinstance(kind, (DoubleType, FloatType)):
         return "number"
-    return "time" if kind == TIME else "text"
+    return "moment" if kind == TIME else "text"

@@ -1,7 +1,8 @@
 """Ingesting only the deliveries that earlier runs have not seen."""
 
+import hashlib
+import re
 import uuid
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,8 +108,10 @@ class FileIngest:
         )
 
     def _load_folder(self, dataset: str, load_id: str) -> str:
-        # The dataset's name comes from a file's, so it is escaped before it becomes a path.
-        return str(self._tables / f"dataset-{quote(dataset, safe='')}" / load_id)
+        # The name comes from a delivered file, so only a plain one may become part of a path.
+        is_plain = re.fullmatch(r"[a-z0-9][a-z0-9_]{0,99}", dataset)
+        folder = dataset if is_plain else f"dataset-{hashlib.sha256(dataset.encode()).hexdigest()}"
+        return str(self._tables / folder / load_id)
 
 
 def _by_path(files: DataFrame, listed: DataFrame, how: str) -> DataFrame:

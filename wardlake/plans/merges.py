@@ -44,7 +44,8 @@ def with_action(master: DataFrame, earlier: DataFrame) -> DataFrame:
     """Mark each row of a master as inserted, updated or unchanged since an earlier state of it."""
     row = F.struct(*MASTER_COLUMNS)
     action = F.when(F.isnull("before"), "inserted").when(row == F.col("before"), "unchanged")
-    return master.join(earlier.select("patient_id", row.alias("before")), "patient_id", "left").select(
+    before = earlier.select("patient_id", row.alias("before"))
+    return master.join(before, "patient_id", "left").select(
         *MASTER_COLUMNS, action.otherwise("updated").alias("action")
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from wardlake.storage.lake import CONSUMPTION, REFINED, Lake
 
 # Stands for any patient dataset in what an output needs.
 ANY_SITE = "patients"
+CHART_FOLDER = "charts/"
 
 # The text columns that reports read. If a feed lacks one, it is filled like a missing value.
 _REPORTED_TEXT = {
@@ -42,7 +44,9 @@ class Sources:
 
     def has(self, need: str) -> bool:
         """Whether a dataset, or for ``ANY_SITE`` any patient dataset, was loaded."""
-        return any(map(is_patient_dataset, self.counted)) if need == ANY_SITE else need in self.counted
+        if need == ANY_SITE:
+            return any(map(is_patient_dataset, self.counted))
+        return need in self.counted
 
     def events(self, dataset: str) -> DataFrame:
         """The cleaned rows of an event dataset."""
@@ -81,7 +85,8 @@ def _readings(sources: Sources) -> DataFrame:
 
 
 def _high_risk(sources: Sources) -> DataFrame:
-    return cohorts.high_risk_patients(_readings(sources), sources.stored(GENOMICS)).sort("patient_id")
+    cohort = cohorts.high_risk_patients(_readings(sources), sources.stored(GENOMICS))
+    return cohort.sort("patient_id")
 
 
 def _anomalies(sources: Sources) -> DataFrame:
@@ -96,13 +101,16 @@ def _anomalies(sources: Sources) -> DataFrame:
 
 def _chart(draw: Callable[..., DataFrame], *tables: Output) -> Output:
     needs = tuple(need for table in tables for need in table.needs)
-    name = f"charts/{draw.__name__}"
+    name = CHART_FOLDER + draw.__name__
     return Output(CONSUMPTION, name, needs, lambda sources: draw(*map(sources.stored, tables)))
 
 
 PATIENTS = Output(REFINED, "patients", (ANY_SITE,), lambda s: unify_patients(s.counted))
 GENOMICS = Output(
-    REFINED, "genomics_filtered", (VARIANTS,), lambda s: genomics.filter_genomics(s.events(VARIANTS))
+    REFINED,
+    "genomics_filtered",
+    (VARIANTS,),
+    lambda s: genomics.filter_genomics(s.events(VARIANTS)),
 )
 LAB_RESULTS = Output(
     REFINED, "lab_results", (LABS,), lambda s: labs.refine_labs(s.events(LABS)), "test_name"
@@ -138,26 +146,21 @@ QUALITY_METRICS = Output(
 )
 
 CORE_TABLES = (PATIENTS, GENOMICS, LAB_RESULTS)
-DERIVED_TABLES = (
-    WIDE_TABLE,
-    PATIENT_SUMMARY,
-    LAB_STATISTICS,
-    DIAGNOSIS_FREQUENCY,
-    VARIANT_HOTSPOTS,
-    HIGH_RISK,
-    ANOMALY_FLAGS,
-    QUALITY_METRICS,
-)
-CHARTS = (
-    _chart(charts.age_histogram, PATIENTS),
-    _chart(charts.gender_split, PATIENTS),
-    _chart(charts.diagnosis_ranking, DIAGNOSIS_FREQUENCY),
-    _chart(charts.lab_histograms, LAB_RESULTS),
-    _chart(charts.variant_scatter, GENOMICS),
-    _chart(charts.risk_cohort_summary, PATIENTS, HIGH_RISK),
-    _chart(charts.quality_overview, QUALITY_METRICS),
+# Once the core is stored, these lanes run side by side. An output may read those before it.
+LANES = (
+    (WIDE_TABLE,),
+    (LAB_STATISTICS,),
+    (ANOMALY_FLAGS, _chart(charts.lab_histograms, LAB_RESULTS)),
+    (
+        PATIENT_SUMMARY,
+        _chart(charts.age_histogram, PATIENTS),
+        _chart(charts.gender_split, PATIENTS),
+    ),
+    (DIAGNOSIS_FREQUENCY, _chart(charts.diagnosis_ranking, DIAGNOSIS_FREQUENCY)),
+    (VARIANT_HOTSPOTS, _chart(charts.variant_scatter, GENOMICS)),
+    (HIGH_RISK, _chart(charts.risk_cohort_summary, PATIENTS, HIGH_RISK)),
+    (QUALITY_METRICS, _chart(charts.quality_overview, QUALITY_METRICS)),
 )
 
-TABLES = CORE_TABLES + DERIVED_TABLES
-# An output reads only outputs of earlier stages.
-STAGES = (CORE_TABLES, DERIVED_TABLES, CHARTS)
+OUTPUTS = {output.table: output for output in chain(CORE_TABLES, *LANES)}
+TABLES = tuple(output for name, output in OUTPUTS.items() if not name.startswith(CHART_FOLDER))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.validation import ACCEPTED, with_outcome
-from wardlake.scaling.frames import concurrently, stack
+from wardlake.scaling.frames import concurrently, stack, where_parsed
 from wardlake.storage.lake import QUARANTINE, REFINED, Lake
 
 
@@ -22,9 +22,10 @@ def validate_and_quarantine(datasets: Mapping[str, DataFrame], lake: Lake) -> Da
     def store(target: tuple[str, str]) -> DataFrame:
         zone, name = target
         if zone == QUARANTINE:
-            stored = lake.write(zone, name, judged[name].where(~accepted))
+            stored = lake.write(zone, name, where_parsed(judged[name], ~accepted))
         else:
-            stored = lake.write(zone, f"accepted/{name}", judged[name].where(accepted).drop("outcome"))
+            rows = where_parsed(judged[name], accepted).drop("outcome")
+            stored = lake.write(zone, f"{ACCEPTED}/{name}", rows)
             stored = stored.withColumn("outcome", F.lit(ACCEPTED))
         return stored.select(F.lit(name).alias("dataset"), "outcome")
 

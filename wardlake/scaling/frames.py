@@ -6,7 +6,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +23,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(0).select().to(schema).limit(0)
+
+
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays above the projection it reads.
+
+    Pushing a filter down copies the expressions of its columns into it, so text would be parsed
+    once per mention and again for the output. That pays only if the filter drops most rows.
+    """
+    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
 def has_more_rows_than(rows: DataFrame, limit: int) -> bool:

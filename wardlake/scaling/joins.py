@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.scaling.frames import has_more_rows_than
+from wardlake.scaling.scratch import checkpoint
 from wardlake.scaling.settings import (
     max_broadcast_rows,
     most_pieces,
@@ -22,8 +23,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     The check runs the lookup's plan, so pass a stored or checkpointed frame.
     """
-    too_large = has_more_rows_than(lookup, max_broadcast_rows(lookup.sparkSession))
-    return lookup if too_large else F.broadcast(lookup)
+    return F.broadcast(lookup) if _can_broadcast(lookup) else lookup
 
 
 def heaviest_keys(weights: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
@@ -42,11 +42,14 @@ def heaviest_keys(weights: DataFrame, keys: Sequence[str], weight: Column) -> Da
 def join_hot_keys(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of many ``facts`` to few ``dimension`` rows per key, salting hot keys.
+    """Inner or left join of many ``facts`` to few ``dimension`` rows per key, safe from hot keys.
 
-    The facts of a hot key are dealt over several tasks by their content, and its dimension rows
-    are copied to each of them. The facts are read twice, once to count their keys.
+    A dimension that proves small is broadcast. Otherwise the facts' keys are counted first; the
+    facts of a hot key are dealt over several tasks, and its dimension rows copied to each.
     """
+    dimension = checkpoint(dimension)
+    if _can_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(heaviest_keys(counts, keys, F.col("_rows")).drop("_rows"))
     pieces = F.coalesce(PIECES, F.lit(1))
@@ -57,3 +60,7 @@ def join_hot_keys(
     dealt = with_piece(facts, F.pmod(F.hash(*facts.columns), pieces))
     copied = with_piece(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, PIECE], how).drop(PIECE)
+
+
+def _can_broadcast(rows: DataFrame) -> bool:
+    return not has_more_rows_than(rows, max_broadcast_rows(rows.sparkSession))

@@ -39,9 +39,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that readers of a wide frame can prune it."""
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that readers can skip columns and partitions."""
     spark = rows.sparkSession
     path = str(scratch_folder(spark, "stage") / "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,16 +18,26 @@ import pyarrow.parquet as pq
 
 from wardlake.functions.columns import standard_name
 
+# The CSV fields that mean "no value", quoted or not.
+CSV_NULLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+
 _ROWS_PER_CHUNK = 20_000
 _LONGEST_FIELD = 2**31 - 1
 
+# A number of rows and their columns, which may be built only as they are consumed.
+Chunk = tuple[int, Iterable[pa.Array]]
+
 
 class Contents(NamedTuple):
-    """What a file holds. A fault may surface only while ``chunks`` is being consumed."""
+    """What a file holds. A fault may surface only while ``chunks`` is being consumed.
+
+    ``columns`` pairs each name, as written, with its type. ``leaves`` are the innermost columns as
+    paths of standard names. ``stated_rows`` is the size, if it is known without reading on.
+    """
 
     columns: list[tuple[str, str]]
     leaves: list[tuple[str, ...]]
-    chunks: Iterable[tuple[int, list[pa.Array]]]
+    chunks: Iterable[Chunk]
     stated_rows: int | None = None
 
 
@@ -39,12 +49,12 @@ def _open_csv(stream: pa.NativeFile) -> Contents:
     if header is None:
         raise ValueError("the file is empty")
 
-    def chunks() -> Iterator[tuple[int, list[pa.Array]]]:
+    def chunks() -> Iterator[Chunk]:
         while rows := list(islice(records, _ROWS_PER_CHUNK)):
             columns = list(zip_longest(header, *rows))
             if len(columns) > len(header):
                 raise ValueError("a record is longer than the header")
-            yield len(rows), [pa.array(column[1:], pa.string()) for column in columns]
+            yield len(rows), (_csv_values(column[1:]) for column in columns)
 
     leaves = [(standard_name(name),) for name in header]
     return Contents([(name, "string") for name in header], leaves, chunks())
@@ -59,11 +69,8 @@ def _open_json(stream: pa.NativeFile) -> Contents:
         "|".join(sorted({type(value).__name__ for value in values if value is not None})) or "null"
         for values in columns.values()
     ]
-
-    def chunks() -> Iterator[tuple[int, list[pa.Array]]]:
-        yield len(rows), [_texts(values) for values in columns.values()]
-
-    return Contents(list(zip(columns, kinds)), _json_leaves(columns), chunks(), len(rows))
+    chunk = len(rows), map(_texts, columns.values())
+    return Contents(list(zip(columns, kinds)), _json_leaves(columns), [chunk], len(rows))
 
 
 def _open_parquet(stream: pa.NativeFile) -> Contents:
@@ -101,7 +108,15 @@ def text_columns(contents: Contents, wanted: list[str]) -> Iterator[tuple[int, l
         yield count, list(found.values())
 
 
+def _csv_values(fields: tuple[str | None, ...]) -> pa.Array:
+    texts = pa.array(fields, pa.string())
+    return pc.if_else(pc.is_in(texts, pa.array(CSV_NULLS)), None, texts)
+
+
 def _as_text(array: pa.Array) -> pa.Array:
+    if pa.types.is_timestamp(array.type):
+        # Without its zone, an instant reads as its time in UTC.
+        array = array.cast(pa.timestamp(array.type.unit))
     try:
         return array.cast(pa.string())
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):

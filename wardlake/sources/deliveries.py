@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
-from wardlake.functions.parsing import nan_to_null, parsed_as, to_datetime
-from wardlake.scaling.scratch import checkpoint
+from wardlake.functions.parsing import parsed_as, to_datetime
+from wardlake.scaling.scratch import checkpoint, stage
 from wardlake.schemas import DATASET_SCHEMAS, NUMBER, TEXT, TIME, WHOLE, record
 from wardlake.sources.decoding import CONTENT_ERRORS, OPENERS, describe_fault, text_columns
 from wardlake.sources.files import dataset_of, format_of, map_files, open_file, sha256_of
 
 log = logging.getLogger(__name__)
 
-# The CSV fields that mean "no value", quoted or not.
-CSV_NULLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+# How Arrow spells those typed values that would not be accepted as text.
+_TYPED_SPELLINGS = {NUMBER: r"^-?inf\z", TIME: r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d+\z"}
 
 _INSPECTION = record(
     file_path=TEXT,
@@ -100,7 +100,8 @@ def decode_files(
     def decode(file: dict) -> Iterator[pa.RecordBatch]:
         with open_file(file) as stream:
             try:
-                fault, chunks = None, list(text_columns(OPENERS[file["file_format"]](stream), names))
+                contents = OPENERS[file["file_format"]](stream)
+                fault, chunks = None, list(text_columns(contents, names))
             except CONTENT_ERRORS as error:
                 fault, chunks = describe_fault(error), [(1, [pa.nulls(1, "string")] * len(names))]
         labels = [pa.scalar(v, "string") for v in (file["file_path"], file["file_format"], fault)]
@@ -140,11 +141,6 @@ def warn_of(rejected: DataFrame) -> None:
         log.warning("Skipped %d unreadable file(s), such as %s (%s)", count, *example)
 
 
-def csv_value(text: Column) -> Column:
-    """A CSV field, with the usual spellings of a missing value as null."""
-    return F.when(~text.isin(*CSV_NULLS), text)
-
-
 def load_deliveries(files: DataFrame, inspected: DataFrame | None = None) -> LoadedDatasets:
     """Load every readable file into the table of its dataset.
 
@@ -170,13 +166,19 @@ def dataset_tables(
     leaves = defaultdict(list)
     for dataset, leaf in layouts.collect():
         leaves[dataset].append(leaf or [])
-
-    def table(dataset: str) -> DataFrame:
+    names = sorted(leaves)
+    position = F.array_position(F.lit(names).cast("array<string>"), dataset_of())
+    numbered = files.withColumn("part", position).where(F.col("part") > 0)
+    if "file_bytes" in files.columns and len(names) > 2:
+        # Sorting the files out once is cheaper than scanning all their bytes for every dataset.
+        numbered = stage(numbered, partition_by="part")
+
+    def table(part: int, dataset: str) -> DataFrame:
         declared = DATASET_SCHEMAS.get(dataset, StructType())
         schema = _schema_of(leaves[dataset], declared) or declared
-        return records(decode_files(files.where(dataset_of() == dataset), schema), path_column)
+        return records(decode_files(numbered.where(F.col("part") == part), schema), path_column)
 
-    return {dataset: table(dataset) for dataset in sorted(leaves)}
+    return {dataset: table(part, dataset) for part, dataset in enumerate(names, 1)}
 
 
 def _schema_of(leaves: Iterable[Sequence[str]], declared: DataType) -> StructType:
@@ -198,11 +200,12 @@ def _schema_of(leaves: Iterable[Sequence[str]], declared: DataType) -> StructTyp
 
 def _typed(text: Column, wanted: DataType, parse_time: Callable[[Column], Column]) -> Column:
     """Text from a file as the type ``wanted``. What Parquet held typed is restored unchanged."""
-    text = F.when(F.col("file_format") == "csv", csv_value(text)).otherwise(text)
     if wanted == TEXT:
         return text
     if isinstance(wanted, (StructType, ArrayType)):
         return F.from_json(text, wanted)
-    restored = nan_to_null(text.try_cast(wanted)) if wanted == NUMBER else text.try_cast(wanted)
     parsed = parse_time(text) if wanted == TIME else parsed_as(text, wanted)
-    return F.coalesce(F.when(F.col("file_format") == "parquet", restored), parsed)
+    if wanted not in _TYPED_SPELLINGS:
+        return parsed
+    was_typed = (F.col("file_format") == "parquet") & text.rlike(_TYPED_SPELLINGS[wanted])
+    return F.when(was_typed, text.try_cast(wanted)).otherwise(parsed)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.functions.columns import exact_column
 from wardlake.functions.parsing import typed_column
 from wardlake.operators.cleaning import normalize_columns
 from wardlake.scaling.frames import empty_frame, stack
 from wardlake.scaling.scratch import checkpoint
 from wardlake.schemas import DATASET_SCHEMAS
-from wardlake.sources.deliveries import LoadedDatasets, csv_value, inspect_files, load_status
+from wardlake.sources.decoding import CSV_NULLS
+from wardlake.sources.deliveries import LoadedDatasets, inspect_files, load_status
 from wardlake.sources.files import dataset_of, format_of, is_hidden, list_files
 
 
@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     ``multi_line`` off if no field holds a line break: a large file is then read in splits.
     """
     rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    return rows.select(*(csv_value(exact_column(name)).alias(name) for name in rows.columns))
+    return rows.replace(list(CSV_NULLS), None)
 
 
 def read_json(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:

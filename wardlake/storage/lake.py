@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.functions.columns import exact_column
+from wardlake.functions.columns import quoted
 from wardlake.scaling.scratch import scratch_folder
 from wardlake.storage.paths import StoragePath
 
@@ -98,4 +98,4 @@ def read_table(
     if partition_by is None:
         return rows
     restored = rows.withColumn(partition_by, F.coalesce(partition_by, F.lit("")))
-    return restored.select(*map(exact_column, schema.names))
+    return restored.select(*map(quoted, schema.names))

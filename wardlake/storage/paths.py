@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -10,16 +12,20 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: object):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
-        self._text = self._path.toString()
+        self._text = self._path.toString().rstrip("/")
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self._text}/{name}")
+        child = copy.copy(self)
+        child._text = f"{self._text}/{name}"
+        child._path = self._new_path(child._text)
+        return child
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.cleaning import prepare
 from wardlake.operators.labs import EPISODE_GAP_HOURS, episodes_of_testing, readings
+from wardlake.scaling.frames import where_parsed
 from wardlake.scaling.joins import join_hot_keys
 from wardlake.scaling.scratch import checkpoint
 from wardlake.schemas import TEXT, TIME, WHOLE, record
@@ -34,13 +35,16 @@ def live_episodes(feed: DataFrame, lake: Lake, gap_hours: int = EPISODE_GAP_HOUR
         inside = F.col("collected_at").between(F.col("episode_start"), F.col("episode_end"))
         affected = join_hot_keys(history.read(), spans, ["patient_id"]).where(inside)
         reworked = checkpoint(episodes_of_testing(affected, gap_hours))
-        episodes.upsert(reworked, batch, removed=outdated.join(reworked, episodes.keys, "left_anti"))
+        absorbed = outdated.join(reworked, episodes.keys, "left_anti")
+        episodes.upsert(reworked, batch, removed=absorbed)
 
-    dated = readings(prepare(feed)).select(*_MOMENT.names).dropna(subset="collected_at")
+    dated = where_parsed(readings(prepare(feed)), F.isnotnull("collected_at")).select(_MOMENT.names)
     return LiveTable(lake, _NAME, dated.writeStream.foreachBatch(store), episodes.read)
 
 
-def _reached(moments: DataFrame, episodes: DataFrame, gap_hours: int) -> tuple[DataFrame, DataFrame]:
+def _reached(
+    moments: DataFrame, episodes: DataFrame, gap_hours: int
+) -> tuple[DataFrame, DataFrame]:
     """The episodes that new readings may change, and per patient a span that covers both."""
     gap = F.make_dt_interval(hours=F.lit(gap_hours))
     arrived = moments.groupBy("patient_id").agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions.parsing import epoch_seconds
+from wardlake.scaling.frames import concurrently
 from wardlake.scaling.scratch import scratch_folder
 from wardlake.storage.paths import StoragePath
 from wardlake.streaming.sinks import LiveTable
@@ -51,17 +52,21 @@ class Replay:
         folder = scratch_folder(spark, "replay")
         self.batches = batches
         self._waiting, self._arrived = folder / "waiting", (folder / "arrived").make_folder()
-        moment = epoch_seconds(time_column)
-        first, last = (end or 0 for end in rows.agg(F.min(moment), F.max(moment)).first())
-        batch = F.zeroifnull(F.floor((moment - first) * batches / (last - first + 1)))
-        rows.withColumn("batch", batch).write.parquet(str(self._waiting), partitionBy="batch")
+        extent = rows.agg(epoch_seconds(F.min(time_column)), epoch_seconds(F.max(time_column)))
+        first, last = (seconds or 0 for seconds in extent.first())
+        share = (epoch_seconds(time_column) - first) / (last - first + 1)
+        own_batch = F.zeroifnull(F.floor(share * batches))
+
+        def set_aside(batch: int) -> None:
+            rows.where(own_batch == batch).write.parquet(str(self._waiting / str(batch)))
+
+        concurrently(spark, set_aside, range(batches))
         self.feed = read_feed(spark, self._arrived, schema)
 
     def deliver(self, batch: int) -> None:
         """Let one batch arrive in the feed."""
-        files = self._waiting / f"batch={batch}"
-        if files.exists():
-            files.move_to(self._arrived / str(batch))
+        if batch < self.batches:
+            (self._waiting / str(batch)).move_to(self._arrived / str(batch))
 
 
 def backfill(live: LiveTable, *replays: Replay) -> DataFrame:

@@ -1,10 +1,12 @@
 """Ways to store a stream exactly once, with its progress in the lake."""
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,17 +39,10 @@ class LiveTable:
         ``trigger`` is passed on to Spark, as in ``availableNow=True``. ``STATE_SETTINGS`` apply to
         this stream only, and only where the session has no setting of its own.
         """
-        settings = self.lake.spark.conf
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
-        try:
-            for key in unset:
-                settings.set(key, STATE_SETTINGS[key])
-            progress = self.lake.path(OPERATIONS, "streams", self.name)
+        progress = self.lake.path(OPERATIONS, "streams", self.name)
+        with _state_defaults(self.lake.spark):
             return writer.start(checkpointLocation=str(progress))
-        finally:
-            for key in unset:
-                settings.unset(key)
 
 
 def appended(
@@ -71,10 +67,25 @@ def upserted(rows: DataFrame, lake: Lake, zone: str, name: str, keys: Sequence[s
             # A batch that is replayed after a stop must still run, for its state to be committed.
             changed.write.save(format="noop", mode="append")
 
-    return LiveTable(lake, name, rows.writeStream.outputMode("update").foreachBatch(store), table.read)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    return LiveTable(lake, name, writer, table.read)
 
 
 def gathered_by(rows: DataFrame, partition_by: str, spread_by: str) -> DataFrame:
     """Send each partition's rows to a few tasks: not to all, nor a dominant partition to one."""
     writers = math.isqrt(shuffle_width(rows.sparkSession))
     return rows.repartition(F.col(partition_by), F.pmod(F.hash(spread_by), writers))
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are lent just for that."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

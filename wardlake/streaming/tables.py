@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.clinical import trend
+from wardlake.functions.text import folded, or_unknown
 from wardlake.operators import labs
 from wardlake.operators.cleaning import prepare
 from wardlake.operators.genomics import filter_genomics
 from wardlake.operators.quality import feed_quality
 from wardlake.scaling.frames import stack
-from wardlake.schemas import LABS, TEXT, WHOLE, record
+from wardlake.schemas import LABS, NUMBER, TEXT, TIME, WHOLE, record
 from wardlake.sources.deliveries import decode_files, rejections
 from wardlake.sources.files import files_of
 from wardlake.storage.lake import CONSUMPTION, REFINED, Lake, read_table
@@ -25,7 +26,7 @@ from wardlake.streaming.sinks import LiveTable, appended, gathered_by, upserted
 _DELIVERED_LABS = "delivered_lab_results"
 _EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _LAB_FILE = record(
-    record_id=WHOLE, patient_ref=TEXT, test_name=TEXT, test_value=TEXT, collection_date=TEXT
+    record_id=WHOLE, patient_ref=TEXT, test_name=TEXT, test_value=NUMBER, collection_date=TIME
 )
 
 
@@ -61,7 +62,8 @@ def lab_trends(feed: DataFrame, lake: Lake, tests: Sequence[str] = labs.TREND_TE
         .groupBy(*keys)
         .agg(*labs.first_and_last_values(), (F.min("digest") < F.max("digest")).alias("several"))
         .where("several")
-        .select(*keys, "first_value", "last_value", trend("first_value", "last_value").alias("trend"))
+        .drop("several")
+        .withColumn("trend", trend("first_value", "last_value"))
     )
     return upserted(trends, lake, CONSUMPTION, "lab_trends", keys)
 
@@ -73,12 +75,12 @@ def high_risk_cohort(
 
     The feeds are united and aggregated, not joined, so state is two times per patient.
     """
-    evidence = {
-        "lab_received_at": labs.select_test(labs.readings(prepare(lab_feed)), labs.HBA1C, threshold),
-        "variant_received_at": filter_genomics(prepare(variant_feed)),
-    }
+    raised = labs.select_test(labs.readings(prepare(lab_feed)), labs.HBA1C, threshold)
+    retained = filter_genomics(prepare(variant_feed))
+    evidence = {"lab_received_at": raised, "variant_received_at": retained}
+    arrival = F.col("received_at")
     cohort = (
-        stack(rows.select("patient_id", F.col("received_at").alias(name)) for name, rows in evidence.items())
+        stack(rows.select("patient_id", arrival.alias(name)) for name, rows in evidence.items())
         .groupBy("patient_id")
         .agg(*(F.min(name).alias(name) for name in evidence))
         .dropna()
@@ -94,12 +96,19 @@ def delivered_labs(files: DataFrame, lake: Lake) -> LiveTable:
     see :func:`rejected_lab_files`.
     """
     decoded = decode_files(files_of(files, LABS, "csv"), _LAB_FILE)
-    status = F.when(F.isnull("error"), "loaded").otherwise("unreadable").alias("status")
-    columns = ["file_path", "record_id", "patient_id", "test_name", "test_value", "collected_at"]
-    rows = labs.readings(prepare(decoded.select("file_path", "record.*", "error", status)))
-    error = F.when(F.col("status") != "loaded", F.col("error")).alias("error")
-    live = appended(rows.select(*columns, error, "status"), lake, REFINED, _DELIVERED_LABS, "status")
-    return replace(live, read=lambda: live.read().where(F.col("status") == "loaded").select(*columns))
+    rows = decoded.select(
+        "file_path",
+        "record.record_id",
+        or_unknown("record.patient_ref").alias("patient_id"),
+        or_unknown(folded("record.test_name")).alias("test_name"),
+        "record.test_value",
+        F.col("record.collection_date").alias("collected_at"),
+        "error",
+        F.when(F.isnull("error"), "loaded").otherwise("unreadable").alias("status"),
+    )
+    live = appended(rows, lake, REFINED, _DELIVERED_LABS, partition_by="status")
+    loaded = F.col("status") == "loaded"
+    return replace(live, read=lambda: live.read().where(loaded).drop("error", "status"))
 
 
 def rejected_lab_files(lake: Lake) -> DataFrame:
