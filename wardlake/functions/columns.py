@@ -1,6 +1,6 @@
 """Naming and addressing columns whose names come from outside."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -29,3 +29,8 @@ def standard_name(name: str) -> str:
 def nulls_last(*columns: ColumnOrName) -> Column:
     """A struct that compares like an ascending sort on ``columns`` with missing values last."""
     return F.struct(*(part for column in columns for part in (F.isnull(column), column)))
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash by which to deal rows out. Unlike a random number, a retried task repeats it."""
+    return F.hash(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))

@@ -26,8 +26,8 @@ def incremental_file_ingest(
     """Ingest the files delivered before a cutoff, then whatever is new, and return the ledger."""
     files = top_level(Inputs(spark, data_dir).landing).where(format_of().isNotNull())
     ingest = FileIngest(Lake(spark, lake_root), "ingested")
-    ingest.run(_arrived(files, (None, cutoff), "modified_at"))
-    ingest.run(files)
+    ingest.run(_arrived(files, (None, cutoff), "modified_at"), run_no=1)
+    ingest.run(files, run_no=2)
     return ingest.ledger().select("file_path", "dataset", "run_no", "status", "rows_added")
 
 

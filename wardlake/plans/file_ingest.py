@@ -54,8 +54,11 @@ class FileIngest:
         self._ledger = BatchLog(lake.path(OPERATIONS, f"{name}_files"), _LEDGER)
         self._skip_resent = skip_resent
 
-    def run(self, files: DataFrame) -> None:
-        """Handle the files of a file table whose paths are not in the ledger."""
+    def run(self, files: DataFrame, run_no: int | None = None) -> None:
+        """Handle the files of a file table whose paths are not in the ledger.
+
+        They are recorded under ``run_no``; by default, the runs that found any file are counted.
+        """
         fresh = inspect_files(_by_path(files, self.ledger(), "left_anti"))
         entries = checkpoint(fresh.withColumns({"dataset": dataset_of(), "status": load_status()}))
         if entries.isEmpty():
@@ -64,7 +67,7 @@ class FileIngest:
             entries = checkpoint(self._with_resent_marked(entries))
         warn_of(rejections(entries))
 
-        run_no, load_id = len(self._ledger.batches()) + 1, uuid.uuid4().hex
+        batch, load_id = len(self._ledger.batches()) + 1, uuid.uuid4().hex
         is_loaded = F.col("status") == "loaded"
         loaded = entries.where(is_loaded)
         tables = dataset_tables(_by_path(files, loaded, "left_semi"), loaded, SOURCE_FILE)
@@ -74,11 +77,11 @@ class FileIngest:
             tables,
         )
         outcome = {
-            "run_no": F.lit(run_no),
+            "run_no": F.lit(batch if run_no is None else run_no),
             "load_id": F.lit(load_id),
             "rows_added": F.when(is_loaded, F.col("row_count")).otherwise(0),
         }
-        self._ledger.append(entries.withColumns(outcome), run_no)
+        self._ledger.append(entries.withColumns(outcome), batch)
 
     def ledger(self) -> DataFrame:
         """Every handled file with its checksum, run, ``status``, ``error`` and ``rows_added``."""

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from wardlake.functions.parsing import to_day
 from wardlake.operators.cleaning import distinct_rows
 from wardlake.operators.labs import is_abnormal, readings, with_limits
+from wardlake.scaling.frames import where_parsed
+from wardlake.scaling.layout import gathered_by
 from wardlake.scaling.quantiles import quantiles, value_counts
 from wardlake.scaling.scratch import checkpoint
 from wardlake.schemas import NUMBER, TEXT, WHOLE, record
@@ -63,7 +65,7 @@ class MonthlyLabReport:
         months = sorted(dated.agg(F.collect_set(MONTH)).first()[0])
         if not months:
             return months
-        dated.dropna(subset=MONTH).hint("rebalance", MONTH).write.parquet(
+        gathered_by(where_parsed(dated, F.isnotnull(MONTH)), MONTH).write.parquet(
             str(self._rows), mode="append", partitionBy=MONTH
         )
         touched = read_table(self._rows, dated.schema).where(F.col(MONTH).isin(months))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import row_hash
 from wardlake.scaling.frames import has_more_rows_than
 from wardlake.scaling.scratch import checkpoint
 from wardlake.scaling.settings import (
@@ -57,7 +58,7 @@ def join_hot_keys(
     def with_piece(rows: DataFrame, piece: Column) -> DataFrame:
         return rows.join(hot, list(keys), "left").withColumn(PIECE, piece).drop(PIECES)
 
-    dealt = with_piece(facts, F.pmod(F.hash(*facts.columns), pieces))
+    dealt = with_piece(facts, F.pmod(row_hash(facts), pieces))
     copied = with_piece(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, PIECE], how).drop(PIECE)
 

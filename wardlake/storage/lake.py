@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions.columns import quoted
+from wardlake.scaling.layout import gathered_by
 from wardlake.scaling.scratch import scratch_folder
 from wardlake.storage.paths import StoragePath
 
@@ -50,8 +51,7 @@ class Lake:
         if partition_by is None:
             rows.write.parquet(str(folder), mode="overwrite")
         else:
-            # Rebalancing gives few files per partition, yet splits a large one over many tasks.
-            balanced = rows.hint("rebalance", partition_by)
+            balanced = gathered_by(rows, partition_by)
             balanced.write.parquet(str(folder), mode="overwrite", partitionBy=partition_by)
             if not folder.has_subfolder():
                 rows.limit(0).write.parquet(str(folder), mode="append")

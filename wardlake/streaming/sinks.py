@@ -1,16 +1,13 @@
 """Ways to store a stream exactly once, with its progress in the lake."""
 
-import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake.scaling.settings import shuffle_width
 from wardlake.storage.batches import KeyedTable
 from wardlake.storage.lake import OPERATIONS, Lake, read_table
 
@@ -71,12 +68,6 @@ def upserted(rows: DataFrame, lake: Lake, zone: str, name: str, keys: Sequence[s
     return LiveTable(lake, name, writer, table.read)
 
 
-def gathered_by(rows: DataFrame, partition_by: str, spread_by: str) -> DataFrame:
-    """Send each partition's rows to a few tasks: not to all, nor a dominant partition to one."""
-    writers = math.isqrt(shuffle_width(rows.sparkSession))
-    return rows.repartition(F.col(partition_by), F.pmod(F.hash(spread_by), writers))
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are lent just for that."""

@@ -17,11 +17,12 @@ from wardlake.operators.cleaning import prepare
 from wardlake.operators.genomics import filter_genomics
 from wardlake.operators.quality import feed_quality
 from wardlake.scaling.frames import stack
+from wardlake.scaling.layout import gathered_by
 from wardlake.schemas import LABS, NUMBER, TEXT, TIME, WHOLE, record
 from wardlake.sources.deliveries import decode_files, rejections
 from wardlake.sources.files import files_of
 from wardlake.storage.lake import CONSUMPTION, REFINED, Lake, read_table
-from wardlake.streaming.sinks import LiveTable, appended, gathered_by, upserted
+from wardlake.streaming.sinks import LiveTable, appended, upserted
 
 _DELIVERED_LABS = "delivered_lab_results"
 _EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -33,7 +34,7 @@ _LAB_FILE = record(
 def refined_labs(feed: DataFrame, lake: Lake) -> LiveTable:
     """The refined lab table, without repeats however far apart they arrive."""
     unique = prepare(feed).withColumn("digest", _row_digest()).dropDuplicates(["digest"])
-    rows = gathered_by(labs.refine_labs(unique.drop("digest")), "test_name", "record_id")
+    rows = gathered_by(labs.refine_labs(unique.drop("digest")), "test_name")
     return appended(rows, lake, REFINED, "live_lab_results", partition_by="test_name")
 
 
