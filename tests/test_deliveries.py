@@ -15,6 +15,7 @@ from wardlake.jobs import deliveries, incremental, streams
 from wardlake.operators.cleaning import prepare
 from wardlake.operators.labs import readings
 from wardlake.plans.file_ingest import FileIngest
+from wardlake.sources.decoding import ROWS_PER_CHUNK
 from wardlake.sources.deliveries import load_deliveries
 from wardlake.sources.lookups import lab_limits_of
 
@@ -153,6 +154,14 @@ def test_parquet_columns_of_other_types_are_converted(spark):
     )
 
 
+def test_a_long_file_is_read_in_chunks_but_judged_as_a_whole(spark):
+    size = 2 * ROWS_PER_CHUNK + 5
+    good = "\n".join(["n", *map(str, range(size))]).encode()
+    contents = {"good/long.csv": good, "bad/long.csv": good + b"\none,too many"}
+    rows = load_deliveries(file_table(spark, contents)).tables["long"]
+    assert sorted(map(int, values(rows, "n"))) == list(range(size))
+
+
 def test_any_dataset_and_column_name_can_be_stored(spark, lake):
     datasets = ["", "é *[x]" * 60, "Labs", "labs"]
     ingest = FileIngest(lake, "loaded")

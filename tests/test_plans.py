@@ -2,10 +2,11 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import executed_plan
-from wardlake.jobs import cohorts, diagnoses, labs, medications, patients, quality
+from wardlake.jobs import cohorts, diagnoses, genomics, labs, medications, patients, quality
 from wardlake.jobs.inputs import Inputs
 
 
@@ -54,3 +55,15 @@ def test_one_test_is_read_from_its_own_partitions(spark, awkward_dir, tmp_path):
         if "hba1c" not in path.parent.name.lower():
             path.write_bytes(b"reading this file would fail")
     assert {row.test_name for row in rows.collect()} == {"hba1c", " HbA1c "}
+
+
+def test_reports_are_stored_in_their_order(uncoalesced, sample_dir, tmp_path):
+    def stored(job, column):
+        job(uncoalesced, sample_dir, str(tmp_path))
+        files = sorted(tmp_path.glob(f"consumption/{job.__name__}/*.parquet"))
+        return [value for file in files for value in pq.read_table(file)[column].to_pylist()]
+
+    ids = stored(cohorts.high_risk_patients, "patient_id")
+    counts = stored(genomics.variant_hotspots, "variant_count")
+    assert len(ids) > 100 and ids == sorted(ids)
+    assert len(counts) == 5 and counts == sorted(counts, reverse=True)

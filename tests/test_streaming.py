@@ -3,10 +3,12 @@
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, bag, open_database, values
+from wardlake.jobs import streams
 from wardlake.jobs.inputs import Inputs
 from wardlake.jobs.sql import statement
 from wardlake.schemas import DATASET_SCHEMAS, LABS, VARIANTS
@@ -62,6 +64,16 @@ def test_arrival_order_repeats_and_a_replayed_batch_do_not_matter(
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_second_backfill_adds_only_newer_rows(spark, awkward_dir, lake, tmp_path):
+    table = pq.read_table(f"{awkward_dir}/{LABS}.parquet")
+    older = table.filter(pc.field("received_at") < datetime(2025, 1, 1))
+    pq.write_table(older, tmp_path / f"{LABS}.parquet")
+    for data_dir in (tmp_path, awkward_dir, awkward_dir):
+        counters = streams.stream_feed_quality(spark, str(data_dir), str(lake.root))
+    expected = open_database(awkward_dir).sql(statement("stream_feed_quality")).to_arrow_table()
+    assert_same_table(counters.toArrow(), expected)
+
+
 def test_a_late_reading_bridges_two_episodes(spark, lake, tmp_path):
     schema = "record_id long, patient_ref string, test_name string, collection_date string"
 

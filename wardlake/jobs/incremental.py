@@ -16,6 +16,7 @@ from wardlake.storage.lake import Lake
 # From the first day up to, but not including, the second. None leaves that side open.
 Period = tuple[str | None, str | None]
 
+# The default batches of a load. For lab results, the current ones go ahead of the year before.
 REGISTRATION_BATCHES = ((None, "2025-01-01"), ("2025-01-01", "2025-07-01"), ("2025-07-01", None))
 CORRECTION_BATCHES = ((None, "2024-01-01"), ("2025-01-01", None), ("2024-01-01", "2025-01-01"))
 

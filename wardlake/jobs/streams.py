@@ -1,22 +1,24 @@
-"""Jobs that backfill a live table by replaying stored history through its stream."""
+"""Jobs that bring a live table up to date by replaying stored rows through its stream."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.jobs.inputs import Inputs
-from wardlake.schemas import DATASET_SCHEMAS, LABS, LANDING_FILE_SCHEMA, VARIANTS
+from wardlake.schemas import DATASET_SCHEMAS, LABS, LANDING_FILE_SCHEMA, LANDING_FILES, VARIANTS
 from wardlake.sources.deliveries import warn_of
-from wardlake.storage.lake import Lake
+from wardlake.storage.lake import OPERATIONS, Lake
 from wardlake.streaming import tables
+from wardlake.streaming.backfill import Replay, backfill
 from wardlake.streaming.episodes import live_episodes
-from wardlake.streaming.feeds import Replay, backfill
+from wardlake.streaming.sinks import LiveTable
 
 
 def stream_refine_labs(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Clean arriving lab results into the partitioned table, dropping repeats across batches."""
-    labs = _replay(Inputs(spark, data_dir), LABS)
-    return backfill(tables.refined_labs(labs.feed, Lake(spark, lake_root)), labs)
+    return _catch_up(tables.refined_labs, Inputs(spark, data_dir), Lake(spark, lake_root), LABS)
 
 
 def stream_critical_lab_alerts(
@@ -24,32 +26,28 @@ def stream_critical_lab_alerts(
 ) -> DataFrame:
     """Alert once on each critical lab result, as soon as it arrives."""
     data = Inputs(spark, data_dir)
-    labs = _replay(data, LABS)
-    return backfill(tables.critical_alerts(labs.feed, data.limits, Lake(spark, lake_root)), labs)
+    return _catch_up(tables.critical_alerts, data, Lake(spark, lake_root), LABS, limits=data.limits)
 
 
 def stream_feed_quality(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Count the lab feed's missing ids, unusable values and late results per day and bench."""
-    labs = _replay(Inputs(spark, data_dir), LABS)
-    return backfill(tables.lab_feed_quality(labs.feed, Lake(spark, lake_root)), labs)
+    return _catch_up(tables.lab_feed_quality, Inputs(spark, data_dir), Lake(spark, lake_root), LABS)
 
 
 def stream_lab_trends(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Keep every patient's HbA1c and creatinine trend right while readings arrive out of order."""
-    labs = _replay(Inputs(spark, data_dir), LABS)
-    return backfill(tables.lab_trends(labs.feed, Lake(spark, lake_root)), labs)
+    return _catch_up(tables.lab_trends, Inputs(spark, data_dir), Lake(spark, lake_root), LABS)
 
 
 def stream_testing_episodes(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Group arriving readings into episodes of testing, which a late reading can join up."""
-    labs = _replay(Inputs(spark, data_dir), LABS)
-    return backfill(live_episodes(labs.feed, Lake(spark, lake_root)), labs)
+    return _catch_up(live_episodes, Inputs(spark, data_dir), Lake(spark, lake_root), LABS)
 
 
 def stream_high_risk_patients(
@@ -57,19 +55,31 @@ def stream_high_risk_patients(
 ) -> DataFrame:
     """Admit a patient to the high-risk cohort once both the lab and the variant feed show cause."""
     data = Inputs(spark, data_dir)
-    labs, variants = _replay(data, LABS), _replay(data, VARIANTS)
-    live = tables.high_risk_cohort(labs.feed, variants.feed, Lake(spark, lake_root))
-    return backfill(live, labs, variants)
+    return _catch_up(tables.high_risk_cohort, data, Lake(spark, lake_root), LABS, VARIANTS)
 
 
 def stream_lab_files(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Append each lab CSV file that reaches the landing folder to a typed table, exactly once."""
     lake = Lake(spark, lake_root)
-    files = Replay(Inputs(spark, data_dir).landing, LANDING_FILE_SCHEMA, "modified_at")
-    stored = backfill(tables.delivered_labs(files.feed, lake), files)
+    stored = _catch_up(tables.delivered_labs, Inputs(spark, data_dir), lake, LANDING_FILES)
     warn_of(tables.rejected_lab_files(lake))
     return stored
 
 
-def _replay(data: Inputs, dataset: str) -> Replay:
-    return Replay(data.raw(dataset), DATASET_SCHEMAS[dataset])
+def _catch_up(
+    live_table: Callable[..., LiveTable],
+    data: Inputs,
+    lake: Lake,
+    *sources: str,
+    **lookups: DataFrame,
+) -> DataFrame:
+    """Backfill a live table with one replayed feed for each of the named source tables."""
+
+    def replay(source: str) -> Replay:
+        folder = lake.path(OPERATIONS, "replays", live_table.__name__, source)
+        if source == LANDING_FILES:
+            return Replay(data.landing, LANDING_FILE_SCHEMA, folder, arrival="modified_at")
+        return Replay(data.raw(source), DATASET_SCHEMAS[source], folder)
+
+    replays = [replay(source) for source in sources]
+    return backfill(live_table(*(each.feed for each in replays), lake=lake, **lookups), *replays)

@@ -120,6 +120,7 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
     distance = F.when(left.first_name == right.first_name, last).when(
         left.last_name == right.last_name, first
     )
+    # Merging on the key alone lets both sides read one and the same shuffle.
     return (
         signed.toDF("key", "left")
         .join(signed.toDF("key", "right").hint("merge"), "key")

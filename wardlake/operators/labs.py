@@ -102,20 +102,18 @@ def critical_readings(measured: DataFrame, limits: DataFrame) -> DataFrame:
     return measured.join(broadcast_if_small(listed), matches, "left_semi")
 
 
-def critical_alerts(measured: DataFrame, limits: DataFrame) -> DataFrame:
-    """One alert per distinct critical result, with the limit crossed. Works on streams."""
+def crossed_limits(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """The critical readings, each with the limit it crosses and which way. Works on streams."""
     too_low = F.col("test_value") < F.col("critical_low")
     limit = F.when(too_low, F.col("critical_low")).otherwise(F.col("critical_high"))
-    result = ["record_id", "patient_id", "test_name", "test_value"]
-    return (
-        with_limits(measured, limits, "inner")
-        .where(is_critical())
-        .select(
-            *result,
-            F.when(too_low, "low").otherwise("high").alias("direction"),
-            limit.alias("critical_limit"),
-        )
-        .dropDuplicates(result)
+    return where_parsed(with_limits(measured, limits, "inner"), is_critical()).select(
+        "record_id",
+        "patient_id",
+        "test_name",
+        # Adding zero turns -0.0 into 0.0, so that equal values give identical rows.
+        (F.col("test_value") + 0.0).alias("test_value"),
+        F.when(too_low, "low").otherwise("high").alias("direction"),
+        limit.alias("critical_limit"),
     )
 
 

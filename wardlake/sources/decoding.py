@@ -2,13 +2,14 @@
 
 Spark's readers accept or reject single records, take one header for many files and need paths.
 A delivery is judged file by file, each with its own columns, and may exist only as bytes. So the
-standard parsers split a file into columns here; all typing is left to Spark.
+standard parsers split a file into columns here; reading text as values is left to Spark.
 """
 
 import csv
 import io
 import json
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import islice, zip_longest
 from typing import NamedTuple
 
@@ -17,17 +18,22 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from wardlake.functions.columns import standard_name
+from wardlake.sources.files import open_file
 
 # The CSV fields that mean "no value", quoted or not.
 CSV_NULLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-_ROWS_PER_CHUNK = 20_000
+ROWS_PER_CHUNK = 20_000
 _LONGEST_FIELD = 2**31 - 1
 
 # A number of rows and their columns, which may be built only as they are consumed.
 Chunk = tuple[int, Iterable[pa.Array]]
 
 
+class BrokenFile(Exception):
+    """A file's content cannot be read in the format of its suffix."""
+
+
 class Contents(NamedTuple):
     """What a file holds. A fault may surface only while ``chunks`` is being consumed.
 
@@ -41,6 +47,40 @@ class Contents(NamedTuple):
     stated_rows: int | None = None
 
 
+@contextmanager
+def opened(file: dict) -> Iterator[Contents]:
+    """The contents of a row of a file table, by its ``file_format``.
+
+    Bad content raises :class:`BrokenFile`. Trouble with storage or memory is not the file's fault
+    and is raised as it is, for Spark to retry the task.
+    """
+    with open_file(file) as stream:
+        try:
+            yield _OPENERS[file["file_format"]](stream)
+        except (ValueError, RecursionError, OSError, csv.Error, pa.ArrowException) as error:
+            if isinstance(error, MemoryError) or getattr(error, "errno", None) is not None:
+                raise
+            raise BrokenFile(f"{type(error).__name__}: {error}") from error
+
+
+def read_columns(file: dict, texts: list[str], values: pa.Schema) -> Iterator[Chunk]:
+    """A file's columns by standard name: first all ``texts``, then all ``values``.
+
+    A column that is stored with a type like the one in ``values`` is given there. Any other is
+    given as text, a nested one as JSON. A broken file raises before it has given a single row, so
+    one with more than a chunk of them is checked to its end first rather than held in memory.
+    """
+    with opened(file) as contents:
+        chunks = iter(contents.chunks)
+        first = [_picked(contents, chunk, texts, values) for chunk in islice(chunks, 1)]
+        further = sum(1 for _ in chunks)
+    yield from first
+    if further:
+        with opened(file) as contents:
+            for chunk in islice(contents.chunks, 1, None):
+                yield _picked(contents, chunk, texts, values)
+
+
 def _open_csv(stream: pa.NativeFile) -> Contents:
     csv.field_size_limit(_LONGEST_FIELD)
     text = io.TextIOWrapper(stream, "utf-8-sig", newline="")
@@ -50,7 +90,7 @@ def _open_csv(stream: pa.NativeFile) -> Contents:
         raise ValueError("the file is empty")
 
     def chunks() -> Iterator[Chunk]:
-        while rows := list(islice(records, _ROWS_PER_CHUNK)):
+        while rows := list(islice(records, ROWS_PER_CHUNK)):
             columns = list(zip_longest(header, *rows))
             if len(columns) > len(header):
                 raise ValueError("a record is longer than the header")
@@ -76,7 +116,7 @@ def _open_json(stream: pa.NativeFile) -> Contents:
 def _open_parquet(stream: pa.NativeFile) -> Contents:
     parquet = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
     fields = list(parquet.schema_arrow)
-    batches = parquet.iter_batches(_ROWS_PER_CHUNK, use_threads=False)
+    batches = parquet.iter_batches(ROWS_PER_CHUNK, use_threads=False)
     return Contents(
         [(field.name, str(field.type)) for field in fields],
         _arrow_leaves(fields),
@@ -85,27 +125,26 @@ def _open_parquet(stream: pa.NativeFile) -> Contents:
     )
 
 
-OPENERS = {"csv": _open_csv, "json": _open_json, "parquet": _open_parquet}
-
-CONTENT_ERRORS = (ValueError, RecursionError, OSError, csv.Error, pa.ArrowException)
+_OPENERS = {"csv": _open_csv, "json": _open_json, "parquet": _open_parquet}
 
 
-def describe_fault(error: Exception) -> str:
-    """The report on a broken file. Trouble with storage or memory is raised, for Spark to retry."""
-    if isinstance(error, MemoryError) or getattr(error, "errno", None) is not None:
-        raise error
-    return f"{type(error).__name__}: {error}"
+def _picked(contents: Contents, chunk: Chunk, texts: list[str], values: pa.Schema) -> Chunk:
+    """The wanted columns of a chunk. Of two with one standard name, the first value counts."""
+    count, arrays = chunk
+    as_text = dict.fromkeys(texts, pa.nulls(count, pa.string()))
+    typed = {field.name: pa.nulls(count, field.type) for field in values}
+    for (written, _), array in zip(contents.columns, arrays):
+        name = standard_name(written)
+        if name in typed and _are_alike(array.type, typed[name].type):
+            typed[name] = pc.coalesce(typed[name], array.cast(typed[name].type, safe=False))
+        elif name in as_text:
+            as_text[name] = pc.coalesce(as_text[name], _as_text(array))
+    return count, [*as_text.values(), *typed.values()]
 
 
-def text_columns(contents: Contents, wanted: list[str]) -> Iterator[tuple[int, list[pa.Array]]]:
-    """The ``wanted`` columns of each chunk as text, found by standard name; nested ones as JSON."""
-    names = [standard_name(name) for name, _ in contents.columns]
-    for count, arrays in contents.chunks:
-        found = dict.fromkeys(wanted, pa.nulls(count, pa.string()))
-        for name, array in zip(names, arrays):
-            if name in found:
-                found[name] = pc.coalesce(found[name], _as_text(array))
-        yield count, list(found.values())
+def _are_alike(stored: pa.DataType, wanted: pa.DataType) -> bool:
+    families = (pa.types.is_signed_integer, pa.types.is_floating, pa.types.is_timestamp)
+    return any(is_member(stored) and is_member(wanted) for is_member in families)
 
 
 def _csv_values(fields: tuple[str | None, ...]) -> pa.Array:
@@ -114,9 +153,6 @@ def _csv_values(fields: tuple[str | None, ...]) -> pa.Array:
 
 
 def _as_text(array: pa.Array) -> pa.Array:
-    if pa.types.is_timestamp(array.type):
-        # Without its zone, an instant reads as its time in UTC.
-        array = array.cast(pa.timestamp(array.type.unit))
     try:
         return array.cast(pa.string())
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
@@ -124,13 +160,17 @@ def _as_text(array: pa.Array) -> pa.Array:
 
 
 def _texts(values: list) -> pa.Array:
-    """Python values as text. Encoding first replaces lone surrogates, which JSON can spell."""
+    def text(value: object) -> str:
+        if isinstance(value, str):
+            return _well_formed(value)
+        return json.dumps(_standard_keys(value), default=str)
+
+    return pa.array([None if value is None else text(value) for value in values], pa.string())
 
-    def encoded(value: object) -> bytes:
-        text = value if isinstance(value, str) else json.dumps(_standard_keys(value), default=str)
-        return text.encode(errors="replace")
 
-    return pa.array([None if value is None else encoded(value) for value in values], pa.string())
+def _well_formed(text: str) -> str:
+    """Text without lone surrogates, which JSON can spell but UTF-8 cannot hold."""
+    return text if text.isascii() else text.encode(errors="replace").decode()
 
 
 def _standard_keys(value: object) -> object:
@@ -142,7 +182,7 @@ def _standard_keys(value: object) -> object:
 def _json_columns(values: list) -> dict[str, list]:
     objects = [value for value in values if isinstance(value, dict)]
     names = dict.fromkeys(name for item in objects for name in item)
-    return {name: [item.get(name) for item in objects] for name in names}
+    return {_well_formed(name): [item.get(name) for item in objects] for name in names}
 
 
 def _json_leaves(columns: dict[str, list]) -> list[tuple[str, ...]]:

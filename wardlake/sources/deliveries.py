@@ -13,19 +13,17 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
-from wardlake.functions.parsing import parsed_as, to_datetime
+from wardlake.functions.parsing import nan_to_null, parsed_as, to_datetime
 from wardlake.scaling.scratch import checkpoint, stage
 from wardlake.schemas import DATASET_SCHEMAS, NUMBER, TEXT, TIME, WHOLE, record
-from wardlake.sources.decoding import CONTENT_ERRORS, OPENERS, describe_fault, text_columns
-from wardlake.sources.files import dataset_of, format_of, map_files, open_file, sha256_of
+from wardlake.sources.decoding import BrokenFile, opened, read_columns
+from wardlake.sources.files import dataset_of, format_of, map_files, sha256_of
 
 log = logging.getLogger(__name__)
 
-# How Arrow spells those typed values that would not be accepted as text.
-_TYPED_SPELLINGS = {NUMBER: r"^-?inf\z", TIME: r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d+\z"}
-
 _INSPECTION = record(
     file_path=TEXT,
     modified_at=TIME,
@@ -55,18 +53,17 @@ def inspect_files(files: DataFrame, read_all_rows: bool = True) -> DataFrame:
     """
 
     def describe_contents(file: dict) -> dict:
-        with open_file(file) as stream:
-            try:
-                contents = OPENERS[file["file_format"]](stream)
+        try:
+            with opened(file) as contents:
                 trusted = not read_all_rows and contents.stated_rows is not None
                 rows = contents.stated_rows if trusted else sum(n for n, _ in contents.chunks)
-            except CONTENT_ERRORS as error:
-                return {"error": describe_fault(error)}
+        except BrokenFile as fault:
+            return {"error": str(fault)}
         return {
             "row_count": rows,
             "column_count": len(contents.columns),
             "schema": json.dumps(dict(contents.columns)),
-            "leaves": [[key.encode(errors="replace") for key in leaf] for leaf in contents.leaves],
+            "leaves": contents.leaves,
         }
 
     def inspect(file: dict) -> list[dict]:
@@ -94,33 +91,39 @@ def decode_files(
     and one row with the error of a broken one. See :func:`records` and :func:`rejections`.
     """
     names = schema.names
-    slots = [f"text_{index}" for index in range(len(names))]
-    layout = ["file_path", "file_format", "error", *slots]
+    values = StructType([field for field in schema if field.dataType in (WHOLE, NUMBER, TIME)])
+    # The columns travel under numbers, as their own names may be anything.
+    texts = {name: f"text_{index}" for index, name in enumerate(names)}
+    stored = {field.name: f"value_{index}" for index, field in enumerate(values)}
+    layout = record(
+        **dict.fromkeys(["file_path", "error", *texts.values()], TEXT),
+        **{stored[field.name]: field.dataType for field in values},
+    )
+    arrow_values, arrow_layout = to_arrow_schema(values), to_arrow_schema(layout)
 
     def decode(file: dict) -> Iterator[pa.RecordBatch]:
-        with open_file(file) as stream:
-            try:
-                contents = OPENERS[file["file_format"]](stream)
-                fault, chunks = None, list(text_columns(contents, names))
-            except CONTENT_ERRORS as error:
-                fault, chunks = describe_fault(error), [(1, [pa.nulls(1, "string")] * len(names))]
-        labels = [pa.scalar(v, "string") for v in (file["file_path"], file["file_format"], fault)]
-        for count, columns in chunks:
-            yield pa.record_batch([pa.repeat(label, count) for label in labels] + columns, layout)
+        try:
+            for count, columns in read_columns(file, names, arrow_values):
+                labels = [pa.repeat(file["file_path"], count), pa.nulls(count, pa.string())]
+                yield pa.record_batch([*labels, *columns], schema=arrow_layout)
+        except BrokenFile as fault:
+            report = {"file_path": file["file_path"], "error": str(fault)}
+            yield pa.RecordBatch.from_pylist([report], arrow_layout)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (rows for batch in batches for file in batch.to_pylist() for rows in decode(file))
 
-    texts = (
+    def typed(field: StructField) -> Column:
+        parsed = _parsed(F.col(texts[field.name]), field.dataType, parse_time)
+        value = F.coalesce(stored[field.name], parsed) if field.name in stored else parsed
+        return (nan_to_null(value) if field.dataType == NUMBER else value).alias(field.name)
+
+    return (
         files.withColumn("file_format", format_of())
         .where(F.col("file_format").isNotNull())
-        .mapInArrow(decode_all, record(**dict.fromkeys(layout, TEXT)))
-    )
-    fields = (
-        _typed(F.col(slot), field.dataType, parse_time).alias(field.name)
-        for slot, field in zip(slots, schema)
+        .mapInArrow(decode_all, layout)
+        .select("file_path", "error", F.struct(*map(typed, schema)).alias("record"))
     )
-    return texts.select("file_path", "error", F.struct(*fields).alias("record"))
 
 
 def records(decoded: DataFrame, path_column: str | None = "file_path") -> DataFrame:
@@ -198,14 +201,10 @@ def _schema_of(leaves: Iterable[Sequence[str]], declared: DataType) -> StructTyp
     return StructType([field(name) for name in ordered])
 
 
-def _typed(text: Column, wanted: DataType, parse_time: Callable[[Column], Column]) -> Column:
-    """Text from a file as the type ``wanted``. What Parquet held typed is restored unchanged."""
+def _parsed(text: Column, wanted: DataType, parse_time: Callable[[Column], Column]) -> Column:
+    """Text from a file as the type ``wanted``."""
     if wanted == TEXT:
         return text
     if isinstance(wanted, (StructType, ArrayType)):
         return F.from_json(text, wanted)
-    parsed = parse_time(text) if wanted == TIME else parsed_as(text, wanted)
-    if wanted not in _TYPED_SPELLINGS:
-        return parsed
-    was_typed = (F.col("file_format") == "parquet") & text.rlike(_TYPED_SPELLINGS[wanted])
-    return F.when(was_typed, text.try_cast(wanted)).otherwise(parsed)
+    return parse_time(text) if wanted == TIME else parsed_as(text, wanted)

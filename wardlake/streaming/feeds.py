@@ -1,16 +1,10 @@
-"""Streaming sources: folders that fill over time, and stored tables replayed as such."""
+"""Streaming sources: folders that fill over time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.functions.parsing import epoch_seconds
-from wardlake.scaling.frames import concurrently
-from wardlake.scaling.scratch import scratch_folder
 from wardlake.storage.paths import StoragePath
-from wardlake.streaming.sinks import LiveTable
-
-REPLAY_BATCHES = 3
 
 
 def read_feed(spark: SparkSession, folder: object, schema: StructType, **options: str) -> DataFrame:
@@ -36,54 +30,3 @@ def watch_folder(spark: SparkSession, folder: object, **options: str) -> DataFra
         in_utc.alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
-
-
-class Replay:
-    """A stored table, cut into equal spans of ``time_column`` and offered again as a ``feed``."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        schema: StructType,
-        time_column: str = "received_at",
-        batches: int = REPLAY_BATCHES,
-    ):
-        spark = rows.sparkSession
-        folder = scratch_folder(spark, "replay")
-        self.batches = batches
-        self._waiting, self._arrived = folder / "waiting", (folder / "arrived").make_folder()
-        extent = rows.agg(epoch_seconds(F.min(time_column)), epoch_seconds(F.max(time_column)))
-        first, last = (seconds or 0 for seconds in extent.first())
-        share = (epoch_seconds(time_column) - first) / (last - first + 1)
-        own_batch = F.zeroifnull(F.floor(share * batches))
-
-        def set_aside(batch: int) -> None:
-            rows.where(own_batch == batch).write.parquet(str(self._waiting / str(batch)))
-
-        concurrently(spark, set_aside, range(batches))
-        self.feed = read_feed(spark, self._arrived, schema)
-
-    def deliver(self, batch: int) -> None:
-        """Let one batch arrive in the feed."""
-        if batch < self.batches:
-            (self._waiting / str(batch)).move_to(self._arrived / str(batch))
-
-
-def backfill(live: LiveTable, *replays: Replay) -> DataFrame:
-    """Run replayed history through a live table, batch by batch, and return the table.
-
-    The stream is stopped halfway and resumed from its stored progress, as it would be for a
-    deployment, so every backfill also exercises recovery.
-    """
-    batches = range(max(replay.batches for replay in replays))
-    halfway = (len(batches) + 1) // 2
-    for sitting in (batches[:halfway], batches[halfway:]):
-        query = live.start()
-        try:
-            for batch in sitting:
-                for replay in replays:
-                    replay.deliver(batch)
-                query.processAllAvailable()
-        finally:
-            query.stop()
-    return live.read()

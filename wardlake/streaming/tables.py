@@ -4,9 +4,10 @@ Results arrive up to months late and none may be lost, so there are no watermark
 small instead: a digest per row or a fixed number of values per key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +34,13 @@ _LAB_FILE = record(
 
 def refined_labs(feed: DataFrame, lake: Lake) -> LiveTable:
     """The refined lab table, without repeats however far apart they arrive."""
-    unique = prepare(feed).withColumn("digest", _row_digest()).dropDuplicates(["digest"])
-    rows = gathered_by(labs.refine_labs(unique.drop("digest")), "test_name")
+    rows = gathered_by(labs.refine_labs(_first_arrivals(prepare(feed))), "test_name")
     return appended(rows, lake, REFINED, "live_lab_results", partition_by="test_name")
 
 
 def critical_alerts(feed: DataFrame, limits: DataFrame, lake: Lake) -> LiveTable:
     """One alert per critical result, in the batch that brings it. Only alerts are kept as state."""
-    alerts = labs.critical_alerts(labs.readings(prepare(feed)), limits)
+    alerts = _first_arrivals(labs.crossed_limits(labs.readings(prepare(feed)), limits))
     return appended(alerts, lake, CONSUMPTION, "critical_lab_alerts")
 
 
@@ -119,5 +119,21 @@ def rejected_lab_files(lake: Lake) -> DataFrame:
     return rejections(entries.where(F.col("status") == "unreadable"))
 
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    On a stream, Spark removes repeats only after the shuffle, so a flood of copies of one row
+    would land on a single task. They are thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    return thinned.withColumn("digest", _row_digest()).dropDuplicates(["digest"]).drop("digest")
+
+
 def _row_digest() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct("*"), {"timestampNTZFormat": _EXACT_TIME}), 256))
