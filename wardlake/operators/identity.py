@@ -66,7 +66,8 @@ def link_identities(registered: DataFrame) -> DataFrame:
 
     The ids that share a detail are each tied to the smallest of them, never to one another.
     """
-    details = checkpoint(comparable_details(registered).select("patient_id", *PERSON, "phone"))
+    details = comparable_details(registered).select("patient_id", *PERSON, "phone")
+    details = checkpoint(details.distinct())
     clues = (
         details.dropna(subset=list(PERSON))
         .select("patient_id", F.to_json(F.struct(*PERSON)).alias("clue"))

@@ -47,7 +47,7 @@ class MonthlyLabReport:
     """The report and the lab rows behind it, both partitioned by month of collection.
 
     Medians and distinct counts cannot be updated from totals, so a touched month is computed
-    from its stored rows. Repeats are removed on reading, which makes a refresh safe to run twice.
+    from its stored rows. A row is stored only once, which makes a refresh safe to run again.
     """
 
     def __init__(self, lake: Lake, limits: DataFrame):
@@ -65,11 +65,15 @@ class MonthlyLabReport:
         months = sorted(dated.agg(F.collect_set(MONTH)).first()[0])
         if not months:
             return months
-        gathered_by(where_parsed(dated, F.isnotnull(MONTH)), MONTH).write.parquet(
-            str(self._rows), mode="append", partitionBy=MONTH
-        )
-        touched = read_table(self._rows, dated.schema).where(F.col(MONTH).isin(months))
-        report = monthly_statistics(readings(distinct_rows(touched)), self._limits)
+
+        def stored() -> DataFrame:
+            return read_table(self._rows, dated.schema).where(F.col(MONTH).isin(months))
+
+        fresh = where_parsed(distinct_rows(labs).withColumn(MONTH, month), F.isnotnull(MONTH))
+        if self._rows.exists():
+            fresh = fresh.exceptAll(stored())
+        gathered_by(fresh, MONTH).write.parquet(str(self._rows), mode="append", partitionBy=MONTH)
+        report = monthly_statistics(readings(stored()), self._limits)
         by_month = report.repartition(len(months), MONTH).withColumn("refreshed_by", F.lit(run))
         by_month.write.option("partitionOverwriteMode", "dynamic").parquet(
             str(self._report), mode="overwrite", partitionBy=MONTH

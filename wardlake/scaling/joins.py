@@ -46,7 +46,8 @@ def join_hot_keys(
     """Inner or left join of many ``facts`` to few ``dimension`` rows per key, safe from hot keys.
 
     A dimension that proves small is broadcast. Otherwise the facts' keys are counted first; the
-    facts of a hot key are dealt over several tasks, and its dimension rows copied to each.
+    facts of a hot key are dealt over several tasks, and its dimension rows copied to each. They
+    are dealt by their content, so masses of identical rows should have been combined beforehand.
     """
     dimension = checkpoint(dimension)
     if _can_broadcast(dimension):

@@ -7,13 +7,13 @@ see :mod:`wardlake.sources.deliveries`.
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.functions.parsing import typed_column
 from wardlake.operators.cleaning import normalize_columns
-from wardlake.scaling.frames import empty_frame, stack
+from wardlake.scaling.frames import concurrently, empty_frame, stack
 from wardlake.scaling.scratch import checkpoint
 from wardlake.schemas import DATASET_SCHEMAS
 from wardlake.sources.decoding import CSV_NULLS
@@ -70,10 +70,15 @@ def load_folder(
             "error",
         )
     )
-    parts = defaultdict(list)
-    for entry in sorted(report.where(F.col("row_count").isNotNull()).collect()):
+
+    def read(entry: Row) -> DataFrame:
         rows = READERS[entry.file_format](spark, f"{folder}/{entry.file_path}")
-        parts[entry.dataset].append(with_declared_types(rows, entry.dataset))
+        return with_declared_types(rows, entry.dataset)
+
+    readable = sorted(report.where(F.col("row_count").isNotNull()).collect())
+    parts = defaultdict(list)
+    for entry, rows in concurrently(spark, read, readable).items():
+        parts[entry.dataset].append(rows)
     return LoadedDatasets({name: stack(frames) for name, frames in parts.items()}, report)
 
 

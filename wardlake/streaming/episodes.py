@@ -30,7 +30,7 @@ def live_episodes(feed: DataFrame, lake: Lake, gap_hours: int = EPISODE_GAP_HOUR
     def store(moments: DataFrame, batch: int) -> None:
         if batch <= episodes.last_batch():
             return
-        history.append(moments, batch)
+        history.append(moments.distinct(), batch)
         outdated, spans = _reached(history.read([batch]), episodes.read(), gap_hours)
         inside = F.col("collected_at").between(F.col("episode_start"), F.col("episode_end"))
         affected = join_hot_keys(history.read(), spans, ["patient_id"]).where(inside)
