@@ -15,6 +15,7 @@ from wardlake.scaling.joins import broadcast_if_small, join_hot_keys
 from wardlake.scaling.ordering import with_position, with_rank
 from wardlake.scaling.quantiles import quantiles, value_counts
 from wardlake.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from wardlake.scaling.settings import SMALL_GROUP_ROWS
 from wardlake.scaling.spans import merge_spans
 
 
@@ -43,6 +44,15 @@ def test_one_huge_group_is_sorted_by_many_tasks(uncoalesced):
     assert largest_task_share(with_position(rows, ["key"], ["value"])) < 0.35
 
 
+def test_thousands_of_slices_can_still_be_planned(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", 4000)
+    cluster.conf.set(SMALL_GROUP_ROWS, 10)
+    rows = cluster.range(100_000).withColumn("key", F.col("id") * 0)
+    placed = with_position(rows, ["key"], ["id"])
+    assert placed.where("preceding != id OR previous.id != id - 1").count() == 0
+
+
 def test_ranks_cover_all_rows_without_gaps(strained):
     rows = [(f"name {index:03d}", index % 7) for index in range(300)]
     ranked = with_rank(strained.createDataFrame(rows, ["name", "score"]), "rank", "score", "name")

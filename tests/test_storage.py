@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, values
 from wardlake.schemas import LANDING_FILE_SCHEMA, TEXT, WHOLE, record
-from wardlake.sources.files import file_checksums, list_files
+from wardlake.sources.files import file_checksums, list_files, only_paths
 from wardlake.storage.batches import KeyedTable
 from wardlake.storage.lake import REFINED
 from wardlake.storage.manifest import reconcile_tables, verify_zone, write_manifest
@@ -107,6 +107,12 @@ def test_landing_again_adds_only_what_changed(spark, lake, tmp_path):
     assert stored == {"a": b"2", "b": b"", "c": b"2"}
 
 
+@pytest.mark.parametrize("wanted", [2, 10, 18])
+def test_files_are_chosen_by_few_or_many_paths(strained, wanted):
+    files = strained.range(20).select(F.col("id").cast("string").alias("file_path"), "id")
+    assert values(only_paths(files, files.where(F.col("id") < wanted)), "id") == list(range(wanted))
+
+
 def test_files_from_a_folder_are_copied_exactly(lake, tmp_path):
     contents = {"empty.csv": b"", "_under 100%.txt": b"x", "deep/er/rows.csv.gz": bytes(range(256))}
     for name, content in contents.items():

@@ -34,3 +34,8 @@ def nulls_last(*columns: ColumnOrName) -> Column:
 def row_hash(rows: DataFrame) -> Column:
     """A hash by which to deal rows out. Unlike a random number, a retried task repeats it."""
     return F.hash(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
+
+
+def opaque(column: ColumnOrName) -> Column:
+    """The same value, as the output of a generator, through which the optimizer does not inline."""
+    return F.explode(F.array(column))

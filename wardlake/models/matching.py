@@ -28,8 +28,11 @@ _MAX_STEPS = 1000
 
 @dataclass(frozen=True)
 class MatchModel:
-    """How often each field agrees for one person (``m``) and for two (``u``), and the share of
-    all pairs that are one person."""
+    """What is learned about pairs of registrations.
+
+    ``m`` is how often each field agrees for one person, ``u`` how often for two, and ``prior`` is
+    the share of all pairs that are one person.
+    """
 
     m: np.ndarray
     u: np.ndarray

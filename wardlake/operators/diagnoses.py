@@ -164,7 +164,7 @@ def frequent_category_sets(
     )
     patients = max(baskets.count(), 1)
     needed = max(min_patients, -(-patients // one_in))
-    # The miner rounds its threshold up; aiming half a patient low is safe from float error.
+    # The miner takes the ceiling of its threshold; half a patient less is safe from float error.
     miner = FPGrowth(
         minSupport=min((needed - 0.5) / patients, 1.0),
         numPartitions=shuffle_width(diagnoses.sparkSession),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from wardlake.scaling.frames import concurrently, stack
-from wardlake.scaling.joins import broadcast_if_small
 from wardlake.scaling.scratch import checkpoint
 from wardlake.schemas import TEXT, TIME, WHOLE, record
 from wardlake.sources.deliveries import (
@@ -19,7 +18,7 @@ from wardlake.sources.deliveries import (
     rejections,
     warn_of,
 )
-from wardlake.sources.files import dataset_of
+from wardlake.sources.files import dataset_of, only_paths
 from wardlake.storage.batches import BatchLog
 from wardlake.storage.lake import OPERATIONS, REFINED, Lake
 
@@ -59,10 +58,11 @@ class FileIngest:
 
         They are recorded under ``run_no``; by default, the runs that found any file are counted.
         """
-        fresh = inspect_files(_by_path(files, self.ledger(), "left_anti"))
-        entries = checkpoint(fresh.withColumns({"dataset": dataset_of(), "status": load_status()}))
-        if entries.isEmpty():
+        unseen = checkpoint(files.select("file_path").join(self.ledger(), "file_path", "left_anti"))
+        if unseen.isEmpty():
             return
+        fresh = inspect_files(only_paths(files, unseen))
+        entries = checkpoint(fresh.withColumns({"dataset": dataset_of(), "status": load_status()}))
         if self._skip_resent:
             entries = checkpoint(self._with_resent_marked(entries))
         warn_of(rejections(entries))
@@ -70,7 +70,7 @@ class FileIngest:
         batch, load_id = len(self._ledger.batches()) + 1, uuid.uuid4().hex
         is_loaded = F.col("status") == "loaded"
         loaded = entries.where(is_loaded)
-        tables = dataset_tables(_by_path(files, loaded, "left_semi"), loaded, SOURCE_FILE)
+        tables = dataset_tables(only_paths(files, loaded), loaded, SOURCE_FILE)
         concurrently(
             self._spark,
             lambda dataset: tables[dataset].write.parquet(self._load_folder(dataset, load_id)),
@@ -115,8 +115,3 @@ class FileIngest:
         is_plain = re.fullmatch(r"[a-z0-9][a-z0-9_]{0,99}", dataset)
         folder = dataset if is_plain else f"dataset-{hashlib.sha256(dataset.encode()).hexdigest()}"
         return str(self._tables / folder / load_id)
-
-
-def _by_path(files: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """Choose files by a list of paths. While that is small, their bytes are not shuffled."""
-    return files.join(broadcast_if_small(listed.select("file_path")), "file_path", how)

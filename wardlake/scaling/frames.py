@@ -7,9 +7,10 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.functions.columns import opaque
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,7 +33,7 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     Pushing a filter down copies the expressions of its columns into it, so text would be parsed
     once per mention and again for the output. That pays only if the filter drops most rows.
     """
-    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+    return rows.withColumn("_keep", opaque(condition)).where("_keep").drop("_keep")
 
 
 def has_more_rows_than(rows: DataFrame, limit: int) -> bool:

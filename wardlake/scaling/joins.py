@@ -19,12 +19,14 @@ PIECE = "_piece"
 PIECES = "_pieces"
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast after checking its size; a larger one is joined by shuffle.
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame is small enough. This runs its plan, so pass a stored or checkpointed one."""
+    return not has_more_rows_than(rows, max_broadcast_rows(rows.sparkSession))
 
-    The check runs the lookup's plan, so pass a stored or checkpointed frame.
-    """
-    return F.broadcast(lookup) if _can_broadcast(lookup) else lookup
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast after checking its size; a larger one is joined by shuffle."""
+    return F.broadcast(lookup) if can_broadcast(lookup) else lookup
 
 
 def heaviest_keys(weights: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
@@ -50,7 +52,7 @@ def join_hot_keys(
     are dealt by their content, so masses of identical rows should have been combined beforehand.
     """
     dimension = checkpoint(dimension)
-    if _can_broadcast(dimension):
+    if can_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(heaviest_keys(counts, keys, F.col("_rows")).drop("_rows"))
@@ -62,7 +64,3 @@ def join_hot_keys(
     dealt = with_piece(facts, F.pmod(row_hash(facts), pieces))
     copied = with_piece(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, PIECE], how).drop(PIECE)
-
-
-def _can_broadcast(rows: DataFrame) -> bool:
-    return not has_more_rows_than(rows, max_broadcast_rows(rows.sparkSession))

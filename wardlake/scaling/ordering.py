@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import nulls_last
+from wardlake.functions.columns import nulls_last, opaque
 from wardlake.scaling.frames import has_more_rows_than
 from wardlake.scaling.scratch import checkpoint
 from wardlake.scaling.settings import most_pieces, small_group_rows
@@ -55,6 +55,7 @@ def with_position(
     if not most_cuts:
         return _positioned(rows, keys, order, size, F.struct(*order))
 
+    # Both broadcast frames have one entry per slice, and the slices are bounded by the session.
     def sliced(how: str) -> DataFrame:
         return _with_slice(rows.join(F.broadcast(cuts), list(keys), how), order, most_cuts)
 
@@ -131,4 +132,5 @@ def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFr
         ahead = F.col("_slice") + 2**power
         passed = F.get("_cuts", ahead - 2) <= F.col("_place")
         sliced = sliced.withColumn("_slice", F.when(passed, ahead).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts", "_place")
+    # Spark expands a join key down to the scan, which would triple its size with every step.
+    return sliced.drop("_cuts", "_place").withColumn("_slice", opaque("_slice"))

@@ -21,6 +21,8 @@ from pyspark.sql.types import BinaryType, StructType
 
 from wardlake.functions.columns import ColumnOrName
 from wardlake.functions.parsing import typed_column
+from wardlake.scaling.joins import broadcast_if_small, can_broadcast
+from wardlake.scaling.scratch import checkpoint
 from wardlake.schemas import TEXT, TIME, WHOLE, record
 from wardlake.storage.paths import StoragePath
 
@@ -62,6 +64,18 @@ def files_of(files: DataFrame, dataset: str, file_format: str) -> DataFrame:
     return top_level(files).where((dataset_of() == dataset) & (format_of() == file_format))
 
 
+def only_paths(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """The files whose paths are in a stored or checkpointed frame.
+
+    Usually either few files are wanted or few are not. Only if both are many are bytes shuffled.
+    """
+    wanted = listed.select("file_path")
+    if can_broadcast(wanted):
+        return files.join(F.broadcast(wanted), "file_path", "left_semi")
+    others = checkpoint(files.select("file_path").join(wanted, "file_path", "left_anti"))
+    return files.join(broadcast_if_small(others), "file_path", "left_anti")
+
+
 def with_both_contents(files: DataFrame) -> DataFrame:
     """A file table with all of ``size_bytes``, ``file_bytes`` and ``file_uri``."""
     content = typed_column(files, "file_bytes", BinaryType())

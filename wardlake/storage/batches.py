@@ -60,7 +60,7 @@ class KeyedTable:
         folder: StoragePath,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_every: int | None = 20,
+        snapshot_every: int = 20,
     ):
         fields = [StructField(field.name, field.dataType) for field in schema]
         bookkeeping = [StructField("_batch", LongType()), StructField("_removed", BooleanType())]
@@ -99,7 +99,7 @@ class KeyedTable:
         if removed is not None:
             changes.append(removed.select(*self.keys, F.lit(True).alias("_removed")))
         self._changes.append(stack(changes).withColumn("_batch", F.lit(batch)), batch)
-        if self._snapshot_every and (batch + 1) % self._snapshot_every == 0:
+        if (batch + 1) % self._snapshot_every == 0:
             self._snapshots.append(self.read(), self.last_batch())
 
     def merge(
