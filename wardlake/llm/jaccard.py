@@ -150,7 +150,7 @@ def _spanning_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table
     sets = [shingle_set(text, width) for text in text_bytes(tile)]
     sizes = np.array([len(shingles) for shingles in sets])
     nodes, components, pieces, reaches = (
-        np.array(tile[name]) for name in ("node", "component", "piece", "reach")
+        tile[name].to_numpy().copy() for name in ("node", "component", "piece", "reach")
     )
     points = count_vectors(sets)
     tree = CountTree(points)
