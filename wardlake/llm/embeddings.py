@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm import blocking
-from wardlake.llm.product_code import ProductCode, unit_rows, words_per_book
+from wardlake.llm.product_code import ProductCode, filters_per_vector, unit_rows, words_per_book
 from wardlake.llm.rows import once, scrambled
 from wardlake.llm.staging import store
 from wardlake.scaling.components import connected_components
@@ -32,7 +32,7 @@ _MIN_CORE_BLOCK = 16
 def embedding_duplicates(
     vectors: DataFrame,
     min_cosine: float = 0.95,
-    filters: int = 48,
+    filters: int | None = None,
     tile_vectors: int = 256,
     seed: int = 0,
 ) -> DataFrame:
@@ -43,7 +43,7 @@ def embedding_duplicates(
     whether that is the row's own.
 
     No pair below the limit is linked. Of pairs right at 0.95, the default ``filters`` per vector
-    find over 98%, and closer ones more surely; a lower limit needs more filters.
+    find about 99%, and closer ones more surely; a lower limit needs more filters.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Repeated rows link with each other. A
@@ -86,9 +86,11 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda part: part != 0)
 
 
-def _postings(nodes: DataFrame, filters: int, seed: int) -> DataFrame:
+def _postings(nodes: DataFrame, filters: int | None, seed: int) -> DataFrame:
     """One row per node and filter that it passes."""
-    words = words_per_book(nodes.count(), filters)
+    count = nodes.count()
+    filters = filters or filters_per_vector(count)
+    words = words_per_book(count, filters)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code_for = lru_cache(4)(lambda length: ProductCode(length, words, filters, seed))

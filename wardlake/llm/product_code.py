@@ -17,6 +17,11 @@ _MIN_BOOK_DIMENSIONS = 16
 _CALIBRATION_VECTORS = 128
 
 
+def filters_per_vector(vectors: int) -> int:
+    """How many filters keep the recall at a cosine of 0.95 near 99% as the caps get narrower."""
+    return max(48, math.ceil(24 * vectors**0.09))
+
+
 def words_per_book(vectors: int, filters: int) -> int:
     """The size of a book at which a vector meets about one stranger in all its filters."""
     return max(2 * filters, math.ceil((vectors * filters**2) ** (1 / _BOOKS)))
