@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import bpe, embeddings, jaccard, mixing, quality, repeats, rules, unigram, urls
+from wardlake.llm import (
+    bpe,
+    embeddings,
+    jaccard,
+    mixing,
+    quality,
+    repeats,
+    rules,
+    toxicity,
+    unigram,
+    urls,
+)
 from wardlake.llm.staging import store
 
 BPE_FILE = "word_bpe_49k.json"
@@ -77,6 +88,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without a fifth of the labels."""
+    held_out = _in_fold(0, folds=5)
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(texts, _labels(spark, data_dir, "toxic").where(~held_out))
+    scored = toxicity.score_toxicity(texts, model)
+    return scored.select("doc_id", held_out, "score", "predicted", "toxic_windows")
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
