@@ -21,12 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from wardlake.functions.text import WHITE_SPACE
 from wardlake.llm.rows import Step, map_batches, text_strings
 
-# The code points with Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0  -     　"
 # No token reaches from the end of a word into the white space after it.
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 _ID = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 400_000
 _GAP = -1

@@ -84,18 +84,20 @@ def map_batches(
     into one sequence of values per field.
     """
     added, types = StructType.fromDDL(fields), arrow_schema(fields).types
-    kept = rows.drop(*added.names).schema
+    names, kept = rows.columns, rows.drop(*added.names).schema
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None
-        for batch in bounded(batches, sized_by):
+        for batch in bounded((batch.rename_columns(names) for batch in batches), sized_by):
             step = step or prepare()
             results = [pa.array(values, kind) for values, kind in zip(step(batch), types)]
             yield pa.record_batch(
                 [*batch.select(kept.names).columns, *results], [*kept.names, *added.names]
             )
 
-    return rows.mapInArrow(extended, StructType([*kept.fields, *added.fields]))
+    # The columns travel under numbers, as Spark would read a dot in a name as a nested field.
+    numbered = rows.toDF(*(f"column_{at}" for at in range(len(names))))
+    return numbered.mapInArrow(extended, StructType([*kept.fields, *added.fields]))
 
 
 def bounded(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
