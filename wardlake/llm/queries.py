@@ -31,6 +31,21 @@ URL_RULES = (
     (urls.BLOCK, "net", "/es/"),
     (urls.BLOCK, "net", "/fr/"),
 )
+# What :func:`url_verdicts` returns, in DuckDB's SQL.
+URL_VERDICTS_SQL = f"""
+WITH rules (verdict, domain, prefix) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parsed
+LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
