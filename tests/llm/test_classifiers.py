@@ -47,9 +47,9 @@ def test_quality_without_two_labels_is_constant(spark, label, score):
 
 
 def test_fourier_features_approximate_a_gaussian_kernel():
-    random_numbers = np.random.default_rng(0)
-    points = random_numbers.normal(size=(20, 3))
-    features = quality.FourierFeatures(np.zeros(3), np.ones(3), random_numbers.normal(size=(3, 4000)))
+    chance = np.random.default_rng(0)
+    points = chance.normal(size=(20, 3))
+    features = quality.FourierFeatures(np.zeros(3), np.ones(3), chance.normal(size=(3, 4000)))
     kernel = np.exp(-np.square(points[:, None] - points).sum(axis=2) / 2)
     np.testing.assert_allclose(features(points) @ features(points).T, kernel, atol=0.05)
 
@@ -62,7 +62,7 @@ def test_calibration_pools_bins_that_descend():
 
 
 def test_toxicity_is_learned_from_a_sample_and_found_at_the_end_of_a_long_text(spark):
-    rows = [(at, prose(at, 120) if at % 5 else insulting(at), int(at % 5 == 0)) for at in range(600)]
+    rows = [(at, prose(at, 120) if at % 5 else insulting(at), int(not at % 5)) for at in range(600)]
     rows += [(700, f"{prose(700, 20_000)} {insulting(700).upper()}", 1)]
     docs = frame(spark, rows + [(doc_id, text, 0) for doc_id, text, _ in odd_rows()], LABELLED)
     labels = docs.where(~F.col("doc_id").between(400, 700))

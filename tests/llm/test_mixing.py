@@ -50,7 +50,8 @@ def test_each_source_gives_its_target_and_no_document_more_than_twice(mix):
         taken[row.source] += row.taken
     targets = reshared(sizes)
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 8
         assert row.target // row.source_size * row.size <= row.taken <= 2 * row.size
 

@@ -28,7 +28,10 @@ def texts(sample_dir):
 
 @pytest.mark.parametrize(
     ("job", "label", "folds", "fold", "accuracy"),
-    [(queries.quality_scores, "quality", 4, 2, 0.97), (queries.toxicity_scores, "toxic", 5, 0, 0.95)],
+    [
+        (queries.quality_scores, "quality", 4, 2, 0.97),
+        (queries.toxicity_scores, "toxic", 5, 0, 0.95),
+    ],
 )
 def test_classifiers_are_right_on_held_out_labels(
     spark, sample_dir, texts, job, label, folds, fold, accuracy

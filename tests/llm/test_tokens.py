@@ -15,8 +15,8 @@ from tests.support import bag, values
 from wardlake.llm import bpe, unigram
 from wardlake.llm.queries import BPE_FILE, PIECE_FILE, tokenizer_path
 
-FRAGMENTS = ["a", "the", "'s", " ", "\n", "\u00a0", "\x1f", "\u0301", "Σ", "<|endoftext|>", "▁", "!"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
+PARTS = ["a", "the", "'s", " ", "\n", "\u00a0", "\x1f", "\u0301", "Σ", "<|endoftext|>", "▁", "!"]
+TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module", params=[BPE_FILE, "byte_bpe_50k.json"])
@@ -100,7 +100,7 @@ def test_any_text_gets_the_unigram_count_of_the_library(counters, text):
 def test_ties_and_unknown_characters_follow_the_library(byte_fallback):
     chance = random.Random(1)
     for _ in range(40):
-        pieces = sorted({"".join(chance.choices("ab▁é", k=chance.randint(1, 4))) for _ in range(40)})
+        pieces = ["".join(chance.choices("ab▁é", k=chance.randint(1, 4))) for _ in range(40)]
         vocabulary = unigram.Vocabulary({each: -1.0 * len(each) for each in pieces}, byte_fallback)
         counter, library = unigram.PieceCounter(vocabulary), unigram_tokenizer(vocabulary)
         for _ in range(30):

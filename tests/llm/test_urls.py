@@ -51,7 +51,8 @@ def test_no_pages_and_no_rules(spark):
     rules = spark.createDataFrame(URL_RULES, RULES)
     assert filter_urls(frame(spark, [], PAGES), rules).collect() == []
     page = frame(spark, [(1, "http://a.com/", None)], PAGES)
-    assert bag(filter_urls(page, rules.limit(0), "block"), "rule", "verdict") == {(None, "block"): 1}
+    unruled = filter_urls(page, rules.limit(0), default="block")
+    assert bag(unruled, "rule", "verdict") == {(None, "block"): 1}
 
 
 def test_a_cascade_is_exact_and_small(spark):

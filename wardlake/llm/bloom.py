@@ -63,7 +63,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 16 <<
     """
     listed = store(listed.select("key", F.lit(True).alias("listed")).distinct())
     undecided = listed.union(universe.select("key", F.lit(False)))
-    counts = {True: listed.count(), False: universe.select(F.approx_count_distinct("key")).first()[0]}
+    others = universe.select(F.approx_count_distinct("key")).first()[0]
+    counts = {True: listed.count(), False: others}
     levels: list[BloomFilter] = []
     encoded = True
     while counts.get(encoded):

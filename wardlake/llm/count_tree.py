@@ -38,7 +38,7 @@ class CountTree:
             self._levels.append((lower, upper))
 
     def search(self, point: np.ndarray, threshold: Fraction, wanted: np.ndarray) -> np.ndarray:
-        """The numbers of the ``wanted`` points whose similarity to ``point`` may reach the limit."""
+        """Those ``wanted`` points whose similarity to ``point`` may reach the threshold."""
         boxes = np.zeros(1, np.intp)
         for height, (lower, upper) in reversed(list(enumerate(self._levels))):
             boxes = (boxes[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()

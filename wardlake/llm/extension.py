@@ -63,7 +63,7 @@ def repeated_windows(
 
 
 def runs_per_document(runs: DataFrame) -> DataFrame:
-    """One row per ``key`` with its sorted ``runs``, of which its text's length bounds the number."""
+    """One row per ``key`` with its sorted ``runs``, which are at most as many as its bytes."""
     listed = F.sort_array(F.collect_set(F.array("first", "last")))
     return runs.groupBy("key").agg(listed.alias("runs"))
 

@@ -52,7 +52,7 @@ class Mix:
     blocks: DataFrame
 
     def report(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each input row's ``size`` and words ``taken``, with its source's size and target."""
         taken = self._pieces().groupBy("key", "offset").agg(F.sum("length").alias("taken"))
         return self.layout.join(taken, ["key", "offset"], "left").select(
             F.col("key.id").alias("doc_id"),
@@ -212,7 +212,8 @@ def _end_to_end(sizes: DataFrame, seed: int) -> DataFrame:
 
     lane = ["source_no", "lane"]
     lanes = laned.groupBy(*lane).agg(F.sum("size").alias("size"))
-    starts = lanes.select(*lane, before(Window.partitionBy("source_no").orderBy("lane")).alias("at"))
+    in_earlier_lanes = before(Window.partitionBy("source_no").orderBy("lane"))
+    starts = lanes.select(*lane, in_earlier_lanes.alias("at"))
     within = before(Window.partitionBy(*lane).orderBy("order", "key"))
     return laned.join(starts, lane).select(*sizes.columns, (F.col("at") + within).alias("offset"))
 
