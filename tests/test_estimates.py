@@ -66,8 +66,8 @@ def test_normal_ranges(spark, data_dir):
     assert_trimmed_like_a_loop(ranges, numbers_by_test(data_dir))
 
 
-def test_normal_ranges_of_tests_too_large_for_a_task(spark, awkward_dir):
-    ranges = estimate_normal_ranges(Inputs(spark, awkward_dir).readings(), max_values_in_task=20)
+def test_normal_ranges_of_more_tests_than_can_be_broadcast(strained, awkward_dir):
+    ranges = estimate_normal_ranges(Inputs(strained, awkward_dir).readings())
     assert_trimmed_like_a_loop(ranges, numbers_by_test(awkward_dir))
 
 

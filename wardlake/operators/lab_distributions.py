@@ -5,13 +5,11 @@ The exact jobs read the readings once into counts per distinct value and work on
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.scaling.frames import stack
-from wardlake.scaling.joins import broadcast_if_small
+from wardlake.scaling.joins import broadcast_if_small, can_broadcast
 from wardlake.scaling.quantiles import quantiles, value_counts
 from wardlake.scaling.scratch import checkpoint
 
@@ -19,8 +17,6 @@ from wardlake.scaling.scratch import checkpoint
 MAD_SCALE = 0.6745
 OUTLIER_Z = 3.5
 PERCENTILES = (1, 25, 50, 75, 99)
-# A test with at most this many distinct values is trimmed to the end inside one task.
-MAX_VALUES_IN_TASK = 1_000_000
 
 _TEST = ["test_name"]
 
@@ -45,27 +41,54 @@ def robust_outliers(measured: DataFrame, threshold: float = OUTLIER_Z) -> DataFr
     )
 
 
-def estimate_normal_ranges(
-    measured: DataFrame, deviations: float = 3.0, max_values_in_task: int = MAX_VALUES_IN_TASK
-) -> DataFrame:
+def estimate_normal_ranges(measured: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Estimate each test's normal range as the central 95% of its values, after trimming.
 
     Values more than ``deviations`` standard deviations from the mean of those still kept are
     dropped, again and again, until none is. ``rounds`` counts the passes that dropped something.
+
+    The kept values are always an interval. So a pass carries one row per test, and aggregates the
+    stored counts of the tests that are still shrinking; the counts are never rewritten.
     """
     counts = value_counts(measured, _TEST, "test_value")
-    sizes = counts.groupBy(*_TEST).agg(
-        F.sum("occurrences").alias("value_count"),
-        (F.count("*") > max_values_in_task).alias("large"),
+    value, weight, mean = F.col("value"), F.col("occurrences"), F.col("mean")
+    average = F.sum(value * weight) / F.sum(weight)
+    extent = F.min(value).alias("low"), F.max(value).alias("high"), average.alias("mean")
+    tests = checkpoint(
+        counts.groupBy(*_TEST)
+        .agg(F.sum(weight).alias("value_count"), *extent, F.lit(0).alias("rounds"))
+        .withColumn("kept_count", F.col("value_count"))
+        .where(F.col("value_count") > 1)
+    )
+    hinted = F.broadcast if can_broadcast(tests) else lambda rows: rows
+
+    def kept(intervals: DataFrame) -> DataFrame:
+        inside = value.between(F.col("low"), F.col("high"))
+        return counts.join(hinted(intervals), _TEST).where(inside)
+
+    # The deviation is summed around the known mean, which avoids cancellation.
+    std = F.sqrt(F.try_divide(F.sum(weight * (value - mean) ** 2), F.sum(weight) - 1))
+    far = F.abs(value - mean) > deviations * F.zeroifnull("std")
+    settled = []
+    while not settled or not tests.isEmpty():
+        described = kept(tests).groupBy(*tests.columns).agg(std.alias("std"))
+        trimmed = checkpoint(
+            kept(described)
+            .where(~far)
+            .groupBy(*described.columns)
+            .agg(F.struct(*extent, F.sum(weight).alias("kept_count")).alias("next"))
+        )
+        shrank = F.col("next.kept_count") < F.col("kept_count")
+        settled.append(trimmed.where(~shrank).drop("next"))
+        tests = trimmed.where(shrank).select(
+            *_TEST, "value_count", (F.col("rounds") + 1).alias("rounds"), "next.*"
+        )
+    final = checkpoint(stack(settled))
+    wanted = {"range_low": 0.025, "range_high": 0.975}
+    ranges = quantiles(kept(final).select(*counts.columns), _TEST, wanted)
+    return final.join(ranges, _TEST).select(
+        *_TEST, "value_count", "kept_count", "rounds", "mean", "std", *wanted
     )
-    sizes = _per_test(sizes.where(F.col("value_count") > 1))
-    sized = counts.join(sizes, _TEST).withColumn("rounds", F.lit(0))
-    parts = [_trim_in_tasks(sized.where(~F.col("large")), deviations)]
-    if not sizes.where("large").isEmpty():
-        parts.append(_trim_across_tasks(sized.where("large"), deviations))
-    kept = checkpoint(stack(parts))
-    ranges = quantiles(kept, _TEST, {"range_low": 0.025, "range_high": 0.975})
-    return _moments(kept).join(ranges, _TEST)
 
 
 def approximate_quantiles(
@@ -84,55 +107,3 @@ def approximate_quantiles(
 
 def _per_test(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(summary))
-
-
-def _moments(kept: DataFrame) -> DataFrame:
-    """Size, mean and sample deviation of counted values. Two passes avoid cancellation."""
-    value, weight = F.col("value"), F.col("occurrences")
-    means = kept.groupBy(*_TEST).agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
-    squares = F.sum(weight * (value - F.col("mean")) ** 2)
-    return (
-        kept.join(_per_test(means), _TEST)
-        .groupBy(*_TEST)
-        .agg(
-            F.max("value_count").alias("value_count"),
-            F.sum(weight).alias("kept_count"),
-            F.max("rounds").alias("rounds"),
-            F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std"),
-        )
-    )
-
-
-def _trim_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    """Trim tests of a checked, small number of distinct values without a Spark job per pass."""
-
-    def trim(test: pa.Table) -> pa.Table:
-        kept, passes = test.sort_by("value"), 0
-        while True:
-            values, weights = kept["value"].to_numpy(), kept["occurrences"].to_numpy()
-            distance = np.abs(values - values @ weights / max(weights.sum(), 1))
-            far = distance > deviations * np.sqrt(distance**2 @ weights / max(weights.sum() - 1, 1))
-            if not far.any():
-                done = pa.array(np.full(len(kept), passes, np.int32))
-                return kept.drop_columns("rounds").append_column("rounds", done)
-            kept, passes = kept.filter(~far), passes + 1
-
-    return counts.groupBy(*_TEST).applyInArrow(trim, counts.schema)
-
-
-def _trim_across_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    """Trim tests of any size; each pass is an aggregation and a filter."""
-    far: Column = F.abs(F.col("value") - F.col("mean")) > deviations * F.zeroifnull("std")
-    kept = checkpoint(counts)
-    while True:
-        judged = kept.join(_per_test(_moments(kept).select(*_TEST, "mean", "std")), _TEST)
-        shrinking = _per_test(judged.where(far).groupBy(*_TEST).agg(F.lit(1).alias("shrinks")))
-        if shrinking.isEmpty():
-            return kept
-        kept = checkpoint(
-            judged.where(~far)
-            .join(shrinking, _TEST, "left")
-            .withColumn("rounds", F.col("rounds") + F.zeroifnull("shrinks"))
-            .select(*counts.columns)
-        )
