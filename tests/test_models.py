@@ -148,9 +148,13 @@ def test_matching_finds_the_ids_that_both_sites_share(spark, sample_dir):
         SELECT patient_id FROM site_alpha_patients JOIN site_beta_patients ON patient_id = patientid
     """
     shared = {row[0] for row in open_database(sample_dir).sql(both).fetchall()}
-    checkable = matches[matches.alpha_id.isin(shared) & matches.beta_id.isin(shared)]
-    right = (checkable.alpha_id == checkable.beta_id).sum()
-    assert right >= 0.95 * len(shared) and right >= 0.95 * len(checkable)
+    alpha, beta = (
+        matches[(matches.site == site) & matches.patient_id.isin(shared)]
+        for site in ("alpha", "beta")
+    )
+    pairs = alpha.merge(beta, on="group_id")[["patient_id_x", "patient_id_y"]].drop_duplicates()
+    right = (pairs.patient_id_x == pairs.patient_id_y).sum()
+    assert right >= 0.95 * len(shared) and right >= 0.95 * len(pairs)
 
 
 def test_matching_equals_comparing_every_pair(strained, awkward_dir):
@@ -160,25 +164,45 @@ def test_matching_equals_comparing_every_pair(strained, awkward_dir):
     alpha, beta = (profiles.where(F.col("site") == site).collect() for site in ("alpha", "beta"))
 
     def pattern(a, b):
-        return sum(2**bit for bit, f in enumerate(matching.FIELDS) if a[f] and a[f] == b[f])
-
-    pairs = [(pattern(a, b), a.patient_id, b.patient_id) for a in alpha for b in beta]
-    counts = np.bincount([mask for mask, _, _ in pairs], minlength=32)
-    assert list(matching.pattern_counts(matching.shared_groups(profiles))) == list(counts)
-
-    weights, best = matching.fit_match_model(counts).weights(), {}
-    for mask, *ids in sorted(pairs, key=lambda pair: (-weights[pair[0]], -pair[0], pair[1:])):
-        for side in enumerate(ids) if mask else ():
-            best.setdefault(side, tuple(ids))
-    found = matching.match_registrations(registered, min_probability=0).collect()
-    assert sorted(row[:2] for row in found) == sorted(set(best.values()))
+        compared = [(2**bit, f) for bit, f in enumerate(matching.FIELDS) if a[f] and b[f]]
+        return sum(bit for bit, _ in compared), sum(bit for bit, f in compared if a[f] == b[f])
+
+    pairs = [(pattern(a, b), (a.patient_id, b.patient_id)) for a in alpha for b in beta]
+    counts = np.zeros((32, 32))
+    for masks, _ in pairs:
+        counts[masks] += 1
+    np.testing.assert_equal(matching.pattern_counts(matching.shared_groups(profiles)), counts)
+
+    probabilities = matching.fit_match_model(counts).probabilities()
+    scored = sorted((probabilities[masks], ids) for masks, ids in pairs if masks[1])
+    found = matching.match_registrations(registered, min_probability=0).toPandas()
+    met = found[found.site == "alpha"].merge(found[found.site == "beta"], on="group_id")
+    best = met.groupby(["patient_id_x", "patient_id_y"]).match_probability_x.max()
+    assert best.to_dict() == pytest.approx({ids: probability for probability, ids in scored})
+
+
+def test_all_ids_of_one_person_are_scored_in_a_row_each(spark):
+    def registration(site, number, person, phone):
+        born = f"{1900 + person}-01-01"
+        return site, f"{site}{number:03d}", f"a{person}", f"b{person}", born, phone, f"c{person}"
+
+    sites = ("alpha", "beta")
+    rows = [registration(site, n, n, str(n + 1)) for site in sites for n in range(10, 110)]
+    rows += [registration(site, n, 0, "1") for site in sites for n in range(6)]
+    rows += [registration("beta", 6, 0, None)]
+    columns = "site patient_id first_name last_name birth_date phone city".split()
+    found = matching.match_registrations(spark.createDataFrame(rows, columns))
+    person = found.where("person_id = 'alpha000'").collect()
+    assert len({row.patient_id for row in person}) == 13
+    assert Counter(row.same_phone for row in person) == {True: 12, None: 7}
+    assert min(row.match_probability for row in person) > 0.99
 
 
 def test_the_match_model_recovers_known_rates():
     agrees = np.array([[mask >> bit & 1 for bit in range(5)] for mask in range(32)])
     m, u = np.array([0.95, 0.8, 0.9, 0.6, 0.7]), np.array([1e-2, 1e-3, 1e-4, 1e-6, 5e-2])
     counts = sum(n * np.where(agrees, p, 1 - p).prod(axis=1) for n, p in [(1e5, m), (1e11, u)])
-    model = matching.fit_match_model(counts)
+    model = matching.fit_match_model(np.vstack([np.zeros((31, 32)), counts]))
     assert (*model.m, *model.u, model.prior) == pytest.approx((*m, *u, 1e-6), rel=0.01)
 
 

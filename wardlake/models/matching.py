@@ -1,28 +1,31 @@
 """Probabilistic matching of registrations across two sites, after Fellegi and Sunter (1969).
 
-A pair of registrations has an agreement pattern: the set of fields on which the two agree, kept
-as a bit mask. The model needs to know how many of all pairs show each pattern, and yet no pairs
-are formed. Those that agree on at least a given set of fields are counted by grouping on that set
-and multiplying the sites' group sizes; inclusion-exclusion gives the exact patterns.
+A pair of registrations has a pattern: the fields that both have, and those of them on which they
+agree, each kept as a bit mask. The model needs to know how many of all pairs show each pattern,
+and yet no pairs are formed. Those that agree on at least a given set of fields are counted by
+grouping on that set and multiplying the sites' group sizes; inclusion-exclusion gives the rest.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.identity import comparable_details
 from wardlake.operators.patients import SITES
+from wardlake.scaling.components import connected_components
 from wardlake.scaling.joins import join_hot_keys
-from wardlake.scaling.ordering import first_per_key
+from wardlake.scaling.ordering import last_per_key
 from wardlake.scaling.scratch import checkpoint
 
 FIELDS = ("first_name", "last_name", "born_on", "phone", "city")
+MIN_PROBABILITY = 0.05
+SAME_PERSON_PROBABILITY = 0.5
 
-_PATTERNS = range(2 ** len(FIELDS))
-_AGREES = np.array([[mask >> bit & 1 for bit in range(len(FIELDS))] for mask in _PATTERNS], bool)
-_IDS = [f"{site}_id" for site in SITES]
+_MASKS = range(2 ** len(FIELDS))
+_BITS = np.array([[mask >> bit & 1 for bit in range(len(FIELDS))] for mask in _MASKS])
 _MAX_STEPS = 1000
 
 
@@ -30,29 +33,40 @@ _MAX_STEPS = 1000
 class MatchModel:
     """What is learned about pairs of registrations.
 
-    ``m`` is how often each field agrees for one person, ``u`` how often for two, and ``prior`` is
-    the share of all pairs that are one person.
+    Where both have a field, ``m`` is how often it agrees for one person and ``u`` how often for
+    two. ``prior`` is the share of all pairs that are one person.
     """
 
     m: np.ndarray
     u: np.ndarray
     prior: float
 
-    def weights(self) -> np.ndarray:
-        """The evidence of each pattern, in bits."""
-        return np.log2(np.where(_AGREES, self.m / self.u, (1 - self.m) / (1 - self.u))).sum(axis=1)
+    def field_weights(self) -> tuple[np.ndarray, np.ndarray]:
+        """The evidence of each field in bits, if it agrees and if it differs."""
+        return np.log2(self.m / self.u), np.log2((1 - self.m) / (1 - self.u))
 
     def probabilities(self) -> np.ndarray:
-        """For each pattern, the probability that a pair which shows it is one person."""
-        odds = self.prior / (1 - self.prior) * 2 ** self.weights()
+        """By compared and by agreeing fields, the probability that a pair is one person."""
+        agreeing, differing = self.field_weights()
+        weights = (_BITS @ differing)[:, None] + _BITS @ (agreeing - differing)
+        odds = self.prior / (1 - self.prior) * 2**weights
         return odds / (1 + odds)
 
 
-def match_registrations(registered: DataFrame, min_probability: float = 0.05) -> DataFrame:
-    """Pair every id with its best partner at the other site, if that is probable enough.
+def match_registrations(
+    registered: DataFrame,
+    min_probability: float = MIN_PROBABILITY,
+    same_person: float = SAME_PERSON_PROBABILITY,
+) -> DataFrame:
+    """List every id in each agreement group whose score is at least ``min_probability``.
 
-    The best partner is exact, among all registrations of the other site; equally good ones yield
-    to the smallest id. Ids are never evidence, and a missing value agrees with nothing.
+    Any two ids of a group from different sites match with at least its score, and the best group
+    that they share has their exact score. So all probable pairs are given, in a number of rows that
+    is linear in the ids. ``person_id`` is the smallest id that can be reached through groups of at
+    least ``same_person``.
+
+    Ids are never evidence. A field that either side lacks counts neither way, and its ``same_``
+    column is null.
     """
     profiles = checkpoint(
         comparable_details(registered.where(F.col("site").isin(*SITES)))
@@ -61,63 +75,89 @@ def match_registrations(registered: DataFrame, min_probability: float = 0.05) ->
     )
     groups = checkpoint(shared_groups(profiles))
     model = fit_match_model(pattern_counts(groups))
-    weight, probability = (
-        F.lit(values.tolist())[F.col("mask")] for values in (model.weights(), model.probabilities())
+    likely = [mask for mask in _MASKS[1:] if model.probabilities()[mask, mask] >= min_probability]
+    qualifying = _scored(groups.where(F.col("mask").isin(likely)), model).where(
+        F.col("match_probability") >= min_probability
     )
-    likely = [mask for mask in _PATTERNS[1:] if model.probabilities()[mask] >= min_probability]
-
-    group = ["mask", "key"]
-    promising = groups.where(F.col("mask").isin(likely)).select(*group)
-    members = checkpoint(join_hot_keys(_keyed(profiles, likely), promising, group))
-    own = F.col("patient_id")
-    at_site = {f"{site}_id": F.col("site") == site for site in SITES}
-    least_ids = (F.min(F.when(here, own)).alias(name) for name, here in at_site.items())
-    offers = join_hot_keys(members, members.groupBy(*group).agg(*least_ids), group).withColumns(
-        {name: F.when(here, own).otherwise(F.col(name)) for name, here in at_site.items()}
+    # Registrations that agree on many fields also form a group for each subset of them.
+    named = qualifying.withColumn("group_id", F.xxhash64(*(f"{site}.members" for site in SITES)))
+    strongest = last_per_key(named, ["group_id"], F.struct("match_weight", "mask"))
+
+    facts = [*(f"same_{field}" for field in FIELDS), "match_weight", "match_probability"]
+    first_id = F.least(*(f"{site}.first_id" for site in SITES)).alias("leader")
+    sides = strongest.select("mask", "key", "group_id", first_id, *facts, F.inline(F.array(*SITES)))
+    members = checkpoint(
+        join_hot_keys(_keyed(profiles, likely), sides, ["mask", "key", "site", "present"])
+        .select("site", "patient_id", "group_id", "leader", *facts)
+        .distinct()
     )
-    strongest = F.struct(-weight, -F.col("mask"), *_IDS)
-    best = first_per_key(first_per_key(offers, ["site", "patient_id"], strongest), _IDS, strongest)
-    return best.select(
-        *_IDS,
-        *((F.getbit("mask", F.lit(bit)) == 1).alias(f"same_{f}") for bit, f in enumerate(FIELDS)),
-        weight.alias("match_weight"),
-        probability.alias("match_probability"),
+    links = members.where(F.col("match_probability") >= same_person).select("patient_id", "leader")
+    persons = connected_components(links).toDF("patient_id", "person_id")
+    return join_hot_keys(members, persons, ["patient_id"], "left").select(
+        "site",
+        "patient_id",
+        F.coalesce("person_id", "patient_id").alias("person_id"),
+        "group_id",
+        *facts,
     )
 
 
 def shared_groups(profiles: DataFrame) -> DataFrame:
-    """For each set of fields, the values that both sites have, with their number of pairs."""
-    left, right = (F.count_if(F.col("site") == site).cast("decimal(18,0)") for site in SITES)
-    return (
-        _keyed(profiles, _PATTERNS)
-        .groupBy("mask", "key")
-        .agg((left * right).alias("pairs"))
-        .where(F.col("pairs") > 0)
+    """The groups of registrations of both sites that agree on the fields of ``mask``.
+
+    Those of one site in a group have the same fields ``present``, so all its ``pairs`` can be
+    ``compared`` on the same ones.
+    """
+    sides = (
+        _keyed(profiles, _MASKS)
+        .groupBy("mask", "key", "site", "present")
+        .agg(
+            F.count("*").cast("decimal(18,0)").alias("size"),
+            F.bit_xor("profile").alias("members"),
+            F.min("patient_id").alias("first_id"),
+        )
+    )
+    side = F.struct("site", "present", "size", "members", "first_id")
+    groups = sides.groupBy("mask", "key").agg(F.collect_list(side).alias("sides"))
+
+    def sides_at(site: str) -> Column:
+        return F.explode(F.filter("sides", lambda each: each["site"] == site))
+
+    for site in SITES:
+        groups = groups.withColumn(site, sides_at(site))
+    left, right = map(F.col, SITES)
+    return groups.drop("sides").withColumns(
+        {
+            "compared": left["present"].bitwiseAND(right["present"]),
+            "pairs": left["size"] * right["size"],
+        }
     )
 
 
 def pattern_counts(groups: DataFrame) -> np.ndarray:
-    """How many cross-site pairs show exactly each pattern."""
-    at_least = dict(groups.groupBy("mask").agg(F.sum("pairs")).collect())
-    counts = [int(at_least.get(mask, 0)) for mask in _PATTERNS]
+    """How many cross-site pairs show exactly each pattern, by compared and by agreeing fields."""
+    counts = np.zeros((len(_MASKS), len(_MASKS)), object)
+    for compared, mask, at_least in groups.groupBy("compared", "mask").sum("pairs").collect():
+        counts[compared, mask] = int(at_least)
     for bit in range(len(FIELDS)):
-        for mask in _PATTERNS:
+        for mask in _MASKS:
             if not mask >> bit & 1:
-                counts[mask] -= counts[mask | 1 << bit]
-    return np.array(counts, float).clip(0)
+                counts[:, mask] -= counts[:, mask | 1 << bit]
+    return counts.astype(float).clip(0)
 
 
 def fit_match_model(counts: np.ndarray) -> MatchModel:
     """Estimate the model from pattern counts alone, by expectation-maximisation."""
 
-    def estimate(matches: np.ndarray) -> MatchModel:
-        others = counts - matches
+    def agreement(pairs: np.ndarray) -> np.ndarray:
         # Half a pair is added to each outcome, so that no rate is ever exactly 0 or 1.
-        u = (others @ _AGREES + 0.5) / (others.sum() + 1)
-        m = (matches @ _AGREES + 0.5) / (matches.sum() + 1)
+        return (pairs.sum(axis=0) @ _BITS + 0.5) / (pairs.sum(axis=1) @ _BITS + 1)
+
+    def estimate(matches: np.ndarray) -> MatchModel:
+        m, u = agreement(matches), agreement(counts - matches)
         return MatchModel(np.maximum(m, u), u, (matches.sum() + 0.5) / (counts.sum() + 1))
 
-    model = estimate(counts * (_AGREES.mean(axis=1) > 0.5))
+    model = estimate(counts * (_BITS.mean(axis=1) > 0.5))
     for _ in range(_MAX_STEPS):
         model, before = estimate(counts * model.probabilities()), model
         if np.allclose(model.probabilities(), before.probabilities(), rtol=1e-6, atol=0):
@@ -125,14 +165,34 @@ def fit_match_model(counts: np.ndarray) -> MatchModel:
     return model
 
 
+def _scored(groups: DataFrame, model: MatchModel) -> DataFrame:
+    def has(mask: str, bit: int) -> Column:
+        return F.getbit(mask, F.lit(bit)) == 1
+
+    same = {
+        f"same_{field}": F.when(has("compared", bit), has("mask", bit))
+        for bit, field in enumerate(FIELDS)
+    }
+    weight = sum(
+        F.when(agrees, float(pro)).when(~agrees, float(contra)).otherwise(0.0)
+        for agrees, pro, contra in zip(same.values(), *model.field_weights())
+    )
+    odds_against = F.pow(2.0, math.log2((1 - model.prior) / model.prior) - weight)
+    return groups.withColumns(
+        same | {"match_weight": weight, "match_probability": 1 / (1 + odds_against)}
+    )
+
+
 def _keyed(profiles: DataFrame, masks: list[int] | range) -> DataFrame:
     """One row per profile and mask whose fields it has, with a hash ``key`` of their values."""
     present = sum(F.isnotnull(field).cast("int") * 2**bit for bit, field in enumerate(FIELDS))
+    profile = F.xxhash64("patient_id", present, *FIELDS).alias("profile")
     hashed = (F.xxhash64(field).alias(field) for field in FIELDS)
     chosen = (F.getbit("mask", F.lit(bit)) * F.col(field) for bit, field in enumerate(FIELDS))
     return (
-        profiles.select("site", "patient_id", present.alias("present"), *hashed)
+        profiles.select("site", "patient_id", profile, present.alias("present"), *hashed)
         .withColumn("mask", F.explode(F.lit(list(masks)).cast("array<int>")))
         .where(F.col("mask").bitwiseAND(F.col("present")) == F.col("mask"))
-        .select("site", "patient_id", "mask", F.xxhash64(*chosen).alias("key"))
+        .withColumn("key", F.xxhash64(*chosen))
+        .drop(*FIELDS)
     )
