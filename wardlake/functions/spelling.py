@@ -10,7 +10,7 @@ _SHORT_TEXT = 18
 _SEGMENTS = MAX_EDITS + 1
 
 
-def _deletions(text: Column) -> Column:
+def deletions(text: Column) -> Column:
     """The text with every choice of up to two characters left out."""
     end = F.length(text) + 1
 
@@ -54,6 +54,12 @@ def edit_signatures(text: Column) -> Column:
     """An array of keys such that any two texts within ``MAX_EDITS`` edits share at least one."""
     none = F.array().cast("array<string>")
     return F.array_union(
-        F.when(F.length(text) <= _SHORT_TEXT + MAX_EDITS, _deletions(text)).otherwise(none),
+        F.when(F.length(text) <= _SHORT_TEXT + MAX_EDITS, deletions(text)).otherwise(none),
         F.when(F.length(text) > _SHORT_TEXT, _segments(text)).otherwise(none),
     )
+
+
+def grams(text: Column, length: int) -> Column:
+    """The distinct stretches of ``length`` characters of a text that is at least as long."""
+    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
+    return F.array_distinct(F.transform(starts, lambda start: F.substr(text, start, F.lit(length))))

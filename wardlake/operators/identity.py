@@ -2,20 +2,28 @@
 
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import opaque
 from wardlake.functions.parsing import to_day
-from wardlake.functions.spelling import MAX_EDITS, edit_signatures
+from wardlake.functions.spelling import MAX_EDITS, deletions, edit_signatures, grams
 from wardlake.functions.text import UNKNOWN, informative, phone_digits
 from wardlake.scaling.components import connected_components
 from wardlake.scaling.joins import join_hot_keys
-from wardlake.scaling.scratch import checkpoint
+from wardlake.scaling.scratch import checkpoint, stage
+from wardlake.scaling.settings import shuffle_width
 
 NAMES = ("first_name", "last_name")
 PERSON = (*NAMES, "born_on")
 # So few spellings have fewer pairs than signatures, and all get the same one.
 _HANDFUL = 16
+# Spellings that share a signature with more than so many others get finer signatures.
+_CROWD = 32
+# Those are a text's deletions up to this length, and its rarest stretches beyond.
+_LONG_TEXT = 64
+_GRAM = 8
+_SPELLINGS_PER_PIECE = 256
 
 
 def comparable_details(registered: DataFrame) -> DataFrame:
@@ -96,10 +104,12 @@ def link_identities(registered: DataFrame) -> DataFrame:
     )
 
 
-def _near_spellings(spellings: DataFrame) -> DataFrame:
-    """``left``, ``right`` and ``name_distance`` of different spellings that match, each once.
+def candidate_pairs(spellings: DataFrame) -> DataFrame:
+    """``left`` and ``right``: each pair of different ``person`` values that may match, once.
 
-    Blocks and signatures are hashed to keep the shuffle narrow; every pair is then checked in full.
+    The first signatures of a long name are its thirds, which many names may have in common. The
+    names in such a crowd are signed again, by keys that only near names share. A pair either has a
+    small bucket in common or is in the crowd with both names, so no pair is lost.
     """
     views = (
         F.struct(
@@ -108,25 +118,76 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
         )
         for fixed, varied in permutations(NAMES)
     )
-    named = spellings.select("person", F.inline(F.array(*views)))
+    people = spellings.select("person", F.xxhash64("person").alias("spelling"))
+    named = people.select("spelling", F.inline(F.array(*views)))
     shared = named.groupBy("block").count().where(F.col("count") > 1)
+    blocked = checkpoint(join_hot_keys(named, shared, ["block"]))
     signatures = F.when(F.col("count") > _HANDFUL, edit_signatures(F.col("varied")))
-    signed = (
-        checkpoint(join_hot_keys(named, shared, ["block"]))
-        .withColumn("signature", F.explode_outer(signatures))
-        .select(F.xxhash64("block", "signature"), "person")
+    buckets = _buckets(blocked.withColumn("signature", F.explode_outer(signatures)))
+
+    crowded = buckets.where(F.col("size") > _CROWD)
+    if not crowded.isEmpty():
+        name, small = ["block", "spelling"], buckets.where(F.col("size") <= _CROWD)
+        with_outsider = small.join(small.join(crowded, name, "left_anti"), "key", "left_semi")
+        crowd = blocked.join(crowded, name, "left_semi")
+        spread = checkpoint(crowd.repartition(shuffle_width(crowd.sparkSession), "spelling"))
+        buckets = checkpoint(with_outsider).unionByName(_buckets(_finely_signed(spread)))
+
+    pieces = F.ceil(F.col("size") / _SPELLINGS_PER_PIECE)
+    dealt = buckets.select("key", "size", F.pmod("spelling", pieces), "spelling")
+    copied = buckets.select("key", "size", F.explode(F.sequence(F.lit(0), pieces - 1)), "spelling")
+    tile = ["key", "size", "piece"]
+    return (
+        dealt.toDF(*tile, "one")
+        .join(copied.toDF(*tile, "other").hint("shuffle_hash"), tile)
+        .where(F.col("one") < F.col("other"))
+        .select("one", "other")
+        .distinct()
+        .join(people.toDF("left", "one"), "one")
+        .join(people.toDF("right", "other"), "other")
+        .select("left", "right")
+    )
+
+
+def _buckets(signed: DataFrame) -> DataFrame:
+    """The spellings that share a signature in their block, with its hashed ``key`` and ``size``."""
+    keyed = stage(signed.select(F.xxhash64("block", "signature").alias("key"), "block", "spelling"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return checkpoint(join_hot_keys(keyed, sizes, ["key"]))
+
+
+def _finely_signed(crowd: DataFrame) -> DataFrame:
+    """Of a long text, take one more of its rarest stretches than two edits can spoil."""
+    varied, name = F.col("varied"), ["block", "spelling"]
+    short = crowd.where(F.length(varied) <= _LONG_TEXT + MAX_EDITS).select(
+        *name, F.explode(F.array_distinct(deletions(varied))).alias("signature")
     )
+    stretches = crowd.where(F.length(varied) > _LONG_TEXT).select(
+        *name, F.explode(grams(varied, _GRAM)).alias("signature")
+    )
+    stretch = ["block", "signature"]
+    rarity = F.row_number().over(Window.partitionBy(*name).orderBy("count", "signature"))
+    rarest = (
+        join_hot_keys(stretches, stretches.groupBy(*stretch).count(), stretch)
+        .withColumn("rarity", rarity)
+        .where(F.col("rarity") <= MAX_EDITS * _GRAM + 1)
+    )
+    return short.union(rarest.select(*short.columns))
+
+
+def _near_spellings(spellings: DataFrame) -> DataFrame:
+    """``left``, ``right`` and ``name_distance`` of different spellings that match, each once.
+
+    Blocks and signatures are hashed to keep the shuffle narrow, so every pair is checked in full.
+    """
     left, right = F.col("left"), F.col("right")
     first, last = (F.levenshtein(left[name], right[name], MAX_EDITS) for name in NAMES)
     distance = F.when(left.first_name == right.first_name, last).when(
         left.last_name == right.last_name, first
     )
-    # Merging on the key alone lets both sides read one and the same shuffle.
     return (
-        signed.toDF("key", "left")
-        .join(signed.toDF("key", "right").hint("merge"), "key")
-        .where((left < right) & (F.datediff(left.born_on, right.born_on) == 0))
-        .select(left, right, distance.alias("name_distance"))
+        candidate_pairs(spellings)
+        .where(F.datediff(left.born_on, right.born_on) == 0)
+        .withColumn("name_distance", opaque(distance))
         .where(F.col("name_distance") > 0)
-        .distinct()
     )
