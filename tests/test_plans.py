@@ -8,6 +8,8 @@ import pytest
 from tests.support import executed_plan
 from wardlake.jobs import cohorts, diagnoses, genomics, labs, medications, patients, quality
 from wardlake.jobs.inputs import Inputs
+from wardlake.operators.wide import join_events
+from wardlake.scaling.settings import SMALL_GROUP_ROWS
 
 
 def shuffles(plan):
@@ -67,3 +69,13 @@ def test_reports_are_stored_in_their_order(uncoalesced, sample_dir, tmp_path):
     counts = stored(genomics.variant_hotspots, "variant_count")
     assert len(ids) > 100 and ids == sorted(ids)
     assert len(counts) == 5 and counts == sorted(counts, reverse=True)
+
+
+@pytest.mark.parametrize(("small_group", "most"), [(10_000, 6), (1_000, 7)])
+def test_the_wide_join_removes_repeats_in_its_own_shuffles(spark, sample_dir, small_group, most):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(SMALL_GROUP_ROWS, small_group)
+    data = Inputs(session, sample_dir)
+    joined = join_events(data.patients, data.event_tables(keep_repeats=True), drop_repeats=True)
+    assert shuffles(joined._jdf.queryExecution().executedPlan().toString()) == most

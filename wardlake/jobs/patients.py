@@ -90,4 +90,4 @@ def link_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def _joined(data: Inputs, *datasets: str) -> DataFrame:
     with_repeats = {name: data.events(name, keep_repeats=True) for name in datasets}
     counts = wide.event_counts(data.registrations(), with_repeats)
-    return wide.join_events(data.patients, {name: data.events(name) for name in datasets}, counts)
+    return wide.join_events(data.patients, with_repeats, counts, drop_repeats=True)
