@@ -10,7 +10,7 @@ from wardlake.models.training import standard_scores
 from wardlake.operators.labs import TREND_TESTS
 from wardlake.operators.patients import with_age
 from wardlake.scaling.frames import stack
-from wardlake.scaling.joins import broadcast_if_small
+from wardlake.scaling.joins import broadcast_if_small, join_hot_keys
 from wardlake.scaling.ordering import with_rank
 from wardlake.scaling.scratch import checkpoint
 
@@ -100,7 +100,7 @@ def _history_features(
             for kind, (rows, item) in sources.items()
         ).distinct()
     )
-    prevalence = broadcast_if_small(checkpoint(items.groupBy("kind", "item").count()))
+    prevalence = items.groupBy("kind", "item").count()
 
     def summary(kind: str) -> list[Column]:
         rarity = F.when(F.col("kind") == kind, -F.log("count"))
@@ -108,7 +108,7 @@ def _history_features(
         return [volume.alias(f"{kind}_volume"), F.avg(rarity).alias(f"{kind}_rarity")]
 
     return (
-        items.join(prevalence, ["kind", "item"])
+        join_hot_keys(items, prevalence, ["kind", "item"])
         .groupBy("patient_id")
         .agg(*(column for kind in sources for column in summary(kind)))
     )

@@ -1,14 +1,16 @@
 """Joins whose strategy follows from measured sizes."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import row_hash
+from wardlake.functions.columns import exact_column, row_hash
 from wardlake.scaling.frames import has_more_rows_than
 from wardlake.scaling.scratch import checkpoint
 from wardlake.scaling.settings import (
+    max_broadcast_bytes,
     max_broadcast_rows,
     most_pieces,
     shuffle_width,
@@ -52,7 +54,7 @@ def join_hot_keys(
     are dealt by their content, so masses of identical rows should have been combined beforehand.
     """
     dimension = checkpoint(dimension)
-    if can_broadcast(dimension):
+    if can_broadcast(dimension) and not _has_too_much_text(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(heaviest_keys(counts, keys, F.col("_rows")).drop("_rows"))
@@ -64,3 +66,13 @@ def join_hot_keys(
     dealt = with_piece(facts, F.pmod(row_hash(facts), pieces))
     copied = with_piece(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, PIECE], how).drop(PIECE)
+
+
+def _has_too_much_text(rows: DataFrame) -> bool:
+    """Few rows can still be large, if they hold text or lists of any length."""
+    unbounded = [name for name, kind in rows.dtypes if re.search("string|binary|array|map", kind)]
+    if not unbounded:
+        return False
+    text = F.concat_ws("", *(exact_column(name).cast("string") for name in unbounded))
+    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return size > max_broadcast_bytes(rows.sparkSession)

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 SMALL_GROUP_ROWS = "spark.wardlake.smallGroupRows"
 MAX_BROADCAST_ROWS = "spark.wardlake.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.wardlake.maxBroadcastBytes"
 
 
 def small_group_rows(spark: SparkSession) -> int:
@@ -16,6 +17,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "200000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The bytes of text up to which a table that comes from the data is sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
