@@ -14,13 +14,16 @@ POSSIBLE_HBA1C = (2.0, 20.0)
 HALF_LIFE_DAYS = 180
 
 
-def forecast_next_hba1c(measured: DataFrame) -> DataFrame:
+def forecast_next_hba1c(
+    measured: DataFrame, possible: tuple[float, float] = POSSIBLE_HBA1C
+) -> DataFrame:
     """Forecast the last day's HbA1c of each patient with two or more reading days.
 
     A linear model, fitted to the training patients, weighs the latest, the median and a fading
     mean of the earlier days, and learns how far to pull a short history towards the population.
+    It sees values clamped to the ``possible`` range; ``actual`` is reported as it was measured.
     """
-    histories = checkpoint(_histories(measured))
+    histories = checkpoint(_histories(measured, possible))
     sparse, years = 1 / F.col("earlier_days"), F.col("gap_days") / 365
     features = {
         "sparse": sparse,
@@ -30,7 +33,7 @@ def forecast_next_hba1c(measured: DataFrame) -> DataFrame:
     }
     inputs = ["latest", "median", "fading_mean", *features]
     examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(
-        histories.withColumns({**features, "label": _possible(F.col("actual"))})
+        histories.withColumns({**features, "label": _clamped(F.col("actual"), *possible)})
     )
     training = examples.where(F.col("split") == TRAIN)
     if training.isEmpty():
@@ -41,7 +44,7 @@ def forecast_next_hba1c(measured: DataFrame) -> DataFrame:
     return scored.select("patient_id", "target_day", "actual", "split", "forecast")
 
 
-def _histories(measured: DataFrame) -> DataFrame:
+def _histories(measured: DataFrame, possible: tuple[float, float]) -> DataFrame:
     """Each patient's last day and a summary of those before. A patient's rows here are days."""
     days = (
         dated_numbers(select_test(measured, HBA1C))
@@ -50,7 +53,7 @@ def _histories(measured: DataFrame) -> DataFrame:
         .withColumn("target_day", F.max("day").over(Window.partitionBy("patient_id")))
     )
     days_before = F.when(F.col("day") < F.col("target_day"), F.datediff("target_day", "day"))
-    earlier = F.when(days_before.isNotNull(), _possible(F.col("value")))
+    earlier = F.when(days_before.isNotNull(), _clamped(F.col("value"), *possible))
     weight = 1 / (1 + days_before / HALF_LIFE_DAYS)
     return (
         days.groupBy("patient_id", "target_day")
@@ -67,6 +70,5 @@ def _histories(measured: DataFrame) -> DataFrame:
     )
 
 
-def _possible(value: Column) -> Column:
-    low, high = POSSIBLE_HBA1C
+def _clamped(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
