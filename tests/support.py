@@ -51,6 +51,30 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """The number of rows that running a frame writes to shuffles."""
+
+    def below(node: object) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, is_shuffle = node.children(), node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    """Fill a folder with files at any depth."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of a frame's rows that its busiest task produces."""
     tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, values
+from tests.support import bag, shuffled_rows, values
 from wardlake import schemas
 from wardlake.jobs.inputs import Inputs
 from wardlake.plans.file_ingest import FileIngest
@@ -14,7 +14,9 @@ from wardlake.plans.merges import CurrentLabResults, PatientMaster
 from wardlake.plans.monthly_report import MonthlyLabReport
 from wardlake.plans.quarantine import validate_and_quarantine
 from wardlake.storage.batches import BatchLog
-from wardlake.storage.lake import QUARANTINE, REFINED
+from wardlake.storage.lake import QUARANTINE, REFINED, Lake
+from wardlake.streaming.episodes import live_episodes
+from wardlake.streaming.feeds import read_feed
 
 LAB_ROW = (
     "record_id long, patient_id string, test_name string, test_value string,"
@@ -93,3 +95,48 @@ def test_accepted_and_quarantined_rows_are_the_raw_rows(spark, awkward_dir, lake
         accepted, rejected = lake.read(REFINED, f"accepted/{name}"), lake.read(QUARANTINE, name)
         assert bag(accepted) + bag(rejected.drop("outcome")) == bag(raw)
         assert set(values(rejected, "outcome")) == {"missing_id", "bad_date", "bad_value"}
+
+
+def merge_results(lake, rows):
+    CurrentLabResults(lake).merge(rows)
+
+
+def merge_registrations(lake, rows):
+    PatientMaster(lake).merge({schemas.ALPHA_PATIENTS: rows})
+
+
+def stream_episodes(lake, rows):
+    rows.write.parquet(str(lake.path("feed")), mode="append")
+    live = live_episodes(read_feed(lake.spark, lake.path("feed"), rows.schema), lake)
+    live.start(availableNow=True).awaitTermination()
+
+
+@pytest.mark.parametrize("take", [merge_results, merge_registrations, stream_episodes])
+def test_a_small_batch_shuffles_no_more_against_a_longer_history(
+    uncoalesced, tmp_path, monkeypatch, take
+):
+    def batch(size):
+        template = lab_rows(uncoalesced, (0, "5", "2024-01-31", 1))
+        numbered = template.withColumn("record_id", F.explode(F.sequence("record_id", F.lit(size))))
+        return numbered.withColumn("patient_id", F.col("record_id").cast("string"))
+
+    def shuffled_against(history):
+        lake, counts = Lake(uncoalesced, str(tmp_path / str(history))), []
+        take(lake, batch(history))
+        take(lake, batch(history + 50).withColumn("collection_date", F.lit("2024-02-01")))
+
+        def counting(action, position):
+            def counted(*arguments):
+                counts.append(shuffled_rows(arguments[position]))
+                return action(*arguments)
+
+            return counted
+
+        with monkeypatch.context() as patch:
+            frame = type(batch(0))
+            patch.setattr(frame, "checkpoint", counting(frame.checkpoint, 0))
+            patch.setattr(BatchLog, "append", counting(BatchLog.append, 1))
+            take(lake, batch(5))
+        return sum(counts)
+
+    assert 0 < shuffled_against(3000) <= 1.5 * shuffled_against(300)

@@ -3,6 +3,10 @@
 Each batch goes to a numbered folder of its own and counts only once Spark has marked the folder
 as complete. A stopped write is thus invisible and can be repeated, and a batch costs as much to
 write as it has rows, not as much as the table. A table has one writer at a time.
+
+Every 20 batches can be merged into one folder, every 20 of those again, and so on. A row is then
+rewritten only a logarithmic number of times, and a reader opens only a few dozen folders. Merged
+folders stay, as a reader may still be using them.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,80 +16,109 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from wardlake.scaling.frames import empty_frame, stack
+from wardlake.scaling.joins import broadcast_if_small
 from wardlake.scaling.ordering import last_per_key
+from wardlake.scaling.scratch import checkpoint
 from wardlake.storage.paths import StoragePath
 
+MERGE_EVERY = 20
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# The first and last batch in a folder.
+Part = tuple[int, int]
+
 
 class BatchLog:
     """An append-only table."""
 
-    def __init__(self, folder: StoragePath, schema: StructType):
+    def __init__(self, folder: StoragePath, schema: StructType, merge_every: int = MERGE_EVERY):
         self.folder = folder
         self.schema = schema
+        self._merge_every = merge_every
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return [int(marker.partition("/")[0]) for marker in self.folder.glob("[0-9]*/_SUCCESS")]
+        return [batch for first, last in self.parts() for batch in range(first, last + 1)]
+
+    def parts(self) -> list[Part]:
+        """The fewest complete folders that hold all batches, oldest first."""
+        markers = self.folder.glob("[0-9]*/_SUCCESS")
+        names = (marker.partition("/")[0].split("-") for marker in markers)
+        parts: list[Part] = []
+        for first, negated_last in sorted((int(name[0]), -int(name[-1])) for name in names):
+            if not parts or first > parts[-1][1]:
+                parts.append((first, -negated_last))
+        return parts
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store rows as batch number ``batch``, unless that is complete, and return the batch."""
+        self._write(rows, (batch, batch))
+        return self.read([(batch, batch)])
+
+    def merge_up_to(self, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the folders that ``batch`` completes a round of, if it does."""
+        size = 1
+        while (batch + 1) % (size * self._merge_every) == 0:
+            size *= self._merge_every
+        if size > 1:
+            first = batch + 1 - size
+            parts = [part for part in self.parts() if first <= part[0] <= batch]
+            self._write(combine(self.read(parts)), (first, batch))
+
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """The rows of the given parts, by default of all complete batches."""
+        chosen = self.parts() if parts is None else parts
+        if not chosen:
+            return empty_frame(self.folder.spark, self.schema)
+        folders = (str(self._part_folder(part)) for part in chosen)
+        return self.folder.spark.read.schema(self.schema).parquet(*folders)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store rows as batch number ``batch``, unless that batch is complete already."""
-        folder = self._batch_folder(batch)
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        folder = self._part_folder(part)
         if not (folder / "_SUCCESS").exists():
             writer = rows.to(self.schema).write.option(_MARK_SUCCESS, "true")
             writer.parquet(str(folder), mode="overwrite")
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all complete ones."""
-        chosen = self.batches() if batches is None else batches
-        if not chosen:
-            return empty_frame(self.folder.spark, self.schema)
-        folders = (str(self._batch_folder(batch)) for batch in chosen)
-        return self.folder.spark.read.schema(self.schema).parquet(*folders)
-
-    def _batch_folder(self, batch: int) -> StoragePath:
-        return self.folder / f"{batch:012d}"
+    def _part_folder(self, part: Part) -> StoragePath:
+        return self.folder / "-".join(f"{batch:012d}" for batch in sorted(set(part)))
 
 
 class KeyedTable:
-    """A table with one current row per non-null key, kept as a log of changed rows.
-
-    After every ``snapshot_every`` batches the current rows are stored in full, so that a reader
-    never needs more batches than that. Older folders stay, as a reader may still be using them.
-    """
+    """A table with one current row per non-null key, kept as a log of changed rows."""
 
     def __init__(
         self,
         folder: StoragePath,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_every: int = 20,
+        merge_every: int = MERGE_EVERY,
     ):
         fields = [StructField(field.name, field.dataType) for field in schema]
         bookkeeping = [StructField("_batch", LongType()), StructField("_removed", BooleanType())]
         self.keys = list(keys)
         self.columns = schema.names
-        self._snapshot_every = snapshot_every
-        self._snapshots = BatchLog(folder / "snapshots", StructType(fields))
-        self._changes = BatchLog(folder / "changes", StructType(fields + bookkeeping))
+        self._changes = BatchLog(folder / "changes", StructType(fields + bookkeeping), merge_every)
 
     def last_batch(self) -> int:
         """The number of the last complete batch; -1 for a table that has none."""
-        return max(self._changes.batches(), default=-1)
-
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them when further batches are stored."""
-        snapshot, later = self._since_snapshot()
-        if snapshot:
-            base = self._snapshots.read(snapshot)
-        else:
-            base, later = self._live(self._changes.read(later[:1])), later[1:]
-        if not later:
-            return base
-        changes = self._changes.read(later)
-        newest = last_per_key(changes, self.keys, F.col("_batch")) if later[1:] else changes
-        return self._live(newest).unionByName(base.join(changes, self.keys, "left_anti"))
+        return max((last for _, last in self._changes.parts()), default=-1)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. The frame keeps showing them when further batches are stored.
+
+        ``only`` is a stored frame with some of the key columns. If it is small, the rows with other
+        keys are dropped where they are scanned, and never shuffled.
+        """
+        parts = self._changes.parts()
+        base, changes = self._changes.read(parts[:1]), self._changes.read(parts[1:])
+        if only is not None and parts:
+            wanted = broadcast_if_small(only)
+            base, changes = (rows.join(wanted, only.columns, "semi") for rows in (base, changes))
+        if len(parts) < 2:
+            return self._live(base)
+        newest = self._newest(changes) if parts[2:] else changes
+        return self._live(newest.unionByName(base.join(changes, self.keys, "left_anti")))
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, removed: DataFrame | None = None
@@ -99,21 +132,21 @@ class KeyedTable:
         if removed is not None:
             changes.append(removed.select(*self.keys, F.lit(True).alias("_removed")))
         self._changes.append(stack(changes).withColumn("_batch", F.lit(batch)), batch)
-        if (batch + 1) % self._snapshot_every == 0:
-            self._snapshots.append(self.read(), self.last_batch())
+        self._changes.merge_up_to(batch, self._newest)
 
     def merge(
         self, rows: DataFrame, rank: Column, beats: Callable[[Column, Column], Column]
     ) -> None:
         """Upsert those ``rows`` whose key is new or whose ``rank`` beats the stored row's."""
-        stored = self.read().select(*self.keys, rank.alias("_stored_rank"))
-        wins = F.col("_stored_rank").isNull() | beats(rank, F.col("_stored_rank"))
-        self.upsert(rows.join(stored, self.keys, "left").where(wins).drop("_stored_rank"))
-
-    def _since_snapshot(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches()[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self._changes.batches() if batch > covered]
+        if self.last_batch() >= 0:
+            rows = checkpoint(rows)
+            stored = self.read(rows.select(*self.keys)).select(*self.keys, rank.alias("_stored"))
+            wins = F.col("_stored").isNull() | beats(rank, F.col("_stored"))
+            rows = rows.join(stored, self.keys, "left").where(wins).drop("_stored")
+        self.upsert(rows)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self.keys, F.col("_batch"))
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_removed")).select(*self.columns)

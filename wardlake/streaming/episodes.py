@@ -2,9 +2,12 @@
 
 Spark's session windows need a watermark, and so would drop the late reading that bridges two
 episodes. Instead each batch reworks the stored episodes that its readings can reach.
+
+All readings are kept, sorted by time. A batch scans only the months around its own readings, and
+shuffles only the stored rows of its own patients.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.cleaning import prepare
@@ -18,6 +21,7 @@ from wardlake.storage.lake import CONSUMPTION, REFINED, Lake
 from wardlake.streaming.sinks import LiveTable
 
 _NAME = "testing_episodes"
+_SEPARATE_MONTHS = 24
 _MOMENT = record(patient_id=TEXT, record_id=WHOLE, collected_at=TIME)
 _EPISODE = record(patient_id=TEXT, episode_start=TIME, episode_end=TIME, reading_count=WHOLE)
 
@@ -30,10 +34,12 @@ def live_episodes(feed: DataFrame, lake: Lake, gap_hours: int = EPISODE_GAP_HOUR
     def store(moments: DataFrame, batch: int) -> None:
         if batch <= episodes.last_batch():
             return
-        history.append(moments.distinct(), batch)
-        outdated, spans = _reached(history.read([batch]), episodes.read(), gap_hours)
+        arrived = checkpoint(_extents(history.append(_by_time(moments.distinct()), batch)))
+        history.merge_up_to(batch, _by_time)
+        outdated, spans = _reached(arrived, episodes.read(arrived.select("patient_id")), gap_hours)
         inside = F.col("collected_at").between(F.col("episode_start"), F.col("episode_end"))
-        affected = join_hot_keys(history.read(), spans, ["patient_id"]).where(inside)
+        nearby = history.read().where(_in_months_of(spans))
+        affected = join_hot_keys(nearby, spans, ["patient_id"]).where(inside)
         reworked = checkpoint(episodes_of_testing(affected, gap_hours))
         absorbed = outdated.join(reworked, episodes.keys, "left_anti")
         episodes.upsert(reworked, batch, removed=absorbed)
@@ -42,14 +48,35 @@ def live_episodes(feed: DataFrame, lake: Lake, gap_hours: int = EPISODE_GAP_HOUR
     return LiveTable(lake, _NAME, dated.writeStream.foreachBatch(store), episodes.read)
 
 
+def _by_time(moments: DataFrame) -> DataFrame:
+    return moments.sortWithinPartitions("collected_at")
+
+
+def _extents(moments: DataFrame) -> DataFrame:
+    return moments.groupBy("patient_id").agg(
+        F.min("collected_at").alias("earliest"), F.max("collected_at").alias("latest")
+    )
+
+
+def _in_months_of(spans: DataFrame) -> Column:
+    """A filter that covers all spans and reaches Parquet: a range per month in which some start.
+
+    The months before the latest ``_SEPARATE_MONTHS`` share one range.
+    """
+    start, end = F.min("episode_start").cast("string"), F.max("episode_end").cast("string")
+    by_month = spans.groupBy(F.trunc("episode_start", "month")).agg(start, end)
+    ranges = sorted(row[1:] for row in by_month.collect())
+    if older := ranges[:-_SEPARATE_MONTHS]:
+        ranges[:-_SEPARATE_MONTHS] = [(older[0][0], max(last for _, last in older))]
+    between = "collected_at BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
+    return F.expr(" OR ".join(between.format(*bounds) for bounds in ranges) or "false")
+
+
 def _reached(
-    moments: DataFrame, episodes: DataFrame, gap_hours: int
+    arrived: DataFrame, episodes: DataFrame, gap_hours: int
 ) -> tuple[DataFrame, DataFrame]:
     """The episodes that new readings may change, and per patient a span that covers both."""
     gap = F.make_dt_interval(hours=F.lit(gap_hours))
-    arrived = moments.groupBy("patient_id").agg(
-        F.min("collected_at").alias("earliest"), F.max("collected_at").alias("latest")
-    )
     near = (F.col("episode_end") + gap > F.col("earliest")) & (
         F.col("episode_start") - gap < F.col("latest")
     )
