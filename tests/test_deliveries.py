@@ -9,14 +9,15 @@ import pytest
 
 from tests.awkward_tables import parquet_bytes
 from tests.plain_reader import rows_of, top_level_files
-from tests.support import assert_same_table, bag, values
+from tests.support import assert_same_table, bag, values, write_files
 from wardlake import schemas
 from wardlake.jobs import deliveries, incremental, streams
 from wardlake.operators.cleaning import prepare
 from wardlake.operators.labs import readings
-from wardlake.plans.file_ingest import FileIngest
+from wardlake.plans.file_ingest import FileIngest, FileLoad
 from wardlake.sources.decoding import ROWS_PER_CHUNK
 from wardlake.sources.deliveries import load_deliveries
+from wardlake.sources.folder import load_folder
 from wardlake.sources.lookups import lab_limits_of
 
 
@@ -37,7 +38,7 @@ def test_load_datasets_reports_each_file_and_stores_each_dataset(spark, data_dir
         (file.path, file.dataset, file.format, file.status, file.row_count) for file in files
     )
     for dataset in {file.dataset for file in files if file.status == "loaded"}:
-        assert FileIngest(lake, "loaded").table(dataset).count() == len(rows_of(data_dir, dataset))
+        assert FileLoad(lake, "loaded").table(dataset).count() == len(rows_of(data_dir, dataset))
 
 
 def test_unreadable_files_come_with_their_errors(spark, data_dir):
@@ -188,3 +189,44 @@ def test_lab_limits_must_be_an_object_of_objects(spark):
     others += [good + b" trailing", good + good]
     files = file_table(spark, {"good": good} | {str(n): other for n, other in enumerate(others)})
     assert bag(lab_limits_of(files)) == Counter([("good", "hba1c", None, 4.0, 5.6, None, None)])
+
+
+def test_both_readers_split_hand_written_csv_alike(spark, tmp_path):
+    cases = {
+        b'a,b\n"Bob" ,Ray\n"x"y"z,"1\n2"3\n': [("Bob ", "Ray"), ('xy"z', "1\n23")],
+        b"a,b\nbare\rreturn,2\n": [("bare\rreturn", "2")],
+        b'a,b\r\n"one\r\ntwo",2\r\n': [("one\r\ntwo", "2")],
+        b'a,b\r\n"one\ntwo",2\r\n': [("one\ntwo", "2")],
+        b'a,b\n1,2\r\n"3\n",4\n': [("1", "2"), ("3\n", "4")],
+        b'\xef\xbb\xbfa,b\r\n\r\n5"4,"x ""y"""\r\na,b\r\n#\\': [
+            ('5"4', 'x "y"'),
+            ("a", "b"),
+            ("#\\", None),
+        ],
+        b'a,b\n \n""\n': [(" ", None), (None, None)],
+    }
+    contents = {f"case_{at}.csv": content for at, content in enumerate(cases)}
+    contents["open.csv"] = b'a,b\n"Bob" ,"never closed\n'
+    folder, delivered = write_files(tmp_path, contents), file_table(spark, contents)
+    for loaded in (load_folder(spark, folder), load_deliveries(delivered)):
+        assert {name: bag(rows) for name, rows in loaded.tables.items()} == {
+            f"case_{at}": Counter(rows) for at, rows in enumerate(cases.values())
+        }
+
+
+def test_loading_again_takes_a_repaired_file_and_replaces_the_tables(spark, lake):
+    load = FileLoad(lake, "loaded")
+    load.run(file_table(spark, {"a/t.csv": b'x\n"1', "b/t.csv": b"x\n2", "c/t.csv": b"x\n3"}))
+    load.run(file_table(spark, {"a/t.csv": b'x\n"1"', "b/t.csv": b"x\n2"}))
+    assert values(load.ledger(), "status") == ["loaded", "loaded"]
+    assert values(load.table("t"), "x") == ["1", "2"]
+
+
+def test_a_thousand_dataset_names_take_a_few_jobs(spark, lake):
+    files = file_table(spark, {f"d/labs_{day}.csv": b"x%d\n1" % day for day in range(1000)})
+    context, load = spark.sparkContext, FileLoad(lake, "loaded")
+    context.setLocalProperty("spark.jobGroup.id", "many datasets")
+    load.run(files)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("many datasets")) < 30
+    assert bag(load.table("labs_7"), "x7") == {("1",): 1}

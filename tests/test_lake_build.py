@@ -1,6 +1,8 @@
 """Whole builds: from tables, from mixed files, from deliveries, and after a stop."""
 
 import json
+import os
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,21 +10,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.awkward_tables import (
-    NOTE_WITH_CRLF,
-    csv_bytes,
-    json_bytes,
-    parquet_bytes,
-    quoted_csv_bytes,
-)
+from tests.awkward_tables import csv_bytes, json_bytes, parquet_bytes, quoted_csv_bytes
 from tests.plain_reader import rows_of, top_level_files
-from tests.support import assert_same_table, open_database
+from tests.support import assert_same_table, bag, open_database, values, write_files
 from wardlake import cli, schemas
 from wardlake.jobs.inputs import Inputs
 from wardlake.jobs.lake import refined_zone_manifest
 from wardlake.jobs.sql import statement
+from wardlake.operators.cleaning import ColumnClash
 from wardlake.plans import outputs
-from wardlake.plans.lake_build import KEPT, WRITTEN, build_lake, build_lake_from_deliveries
+from wardlake.plans.lake_build import (
+    KEPT,
+    WRITTEN,
+    ReadingRules,
+    build_lake,
+    build_lake_from_deliveries,
+)
 from wardlake.sources.deliveries import load_deliveries
 from wardlake.sources.files import list_files
 from wardlake.sources.folder import load_folder
@@ -156,13 +159,11 @@ def mixed_folder(awkward_dir, tmp_path):
     return tmp_path / "input"
 
 
-def test_both_readers_agree_but_for_quoted_carriage_returns(spark, mixed_folder):
+def test_both_readers_agree(spark, mixed_folder):
     natively = load_folder(spark, str(mixed_folder)).tables
     files = list_files(spark, mixed_folder, lambda name: name != "lookups")
     by_file = load_deliveries(files).tables
     assert set(natively) == set(by_file) == set(schemas.CLINICAL_DATASETS) - {schemas.VARIANTS}
-    line_feeds_only = {NOTE_WITH_CRLF: NOTE_WITH_CRLF.replace("\r", "")}
-    by_file[schemas.LABS] = by_file[schemas.LABS].replace(line_feeds_only)
     for dataset, rows in by_file.items():
         assert_same_table(natively[dataset].to(rows.schema).toArrow(), rows.toArrow())
 
@@ -213,3 +214,73 @@ def test_the_refined_manifest_adds_up_to_its_tables(spark, awkward_dir):
     )
     summed = refined_zone_manifest(spark, awkward_dir).drop("file_count")
     assert_same_table(summed.toArrow(), expected.to_arrow_table())
+
+
+def test_a_broken_part_loses_only_itself_and_drifting_parts_keep_their_columns(
+    spark, awkward_dir, lake, tmp_path
+):
+    call = {"patient_ref": ["P1"], "read_depth": [30], "allele_frequency": [0.5], "run": [1]}
+    judged = call | {"patient_ref": ["P2"], "Clinical Significance": ["pathogenic"], "run": ["x"]}
+    first, second = (parquet_bytes(pa.table(columns)) for columns in (call, judged))
+    # The last two parts are deliberately corrupted: one is empty, and one has a damaged page.
+    parts = {"0": first, "[1]": second, "2": b"", "3": second[:4] + bytes(60) + second[64:]}
+    entry = f"{schemas.VARIANTS}.parquet/gene=G"
+    folder = write_files(tmp_path / "input", {f"{entry}/{n}.parquet": p for n, p in parts.items()})
+    build_lake(folder, Inputs(spark, awkward_dir).lookups, lake)
+
+    retained = lake.read(REFINED, "genomics_filtered")
+    assert bag(retained, "patient_id", "gene", "run") == {("P2", "G", "x"): 1}
+    assert values(lake.read(CONSUMPTION, "data_quality_metrics"), "rows_in") == [2]
+    broken = lake.read(OPERATIONS, "load_report").where("status = 'unreadable'")
+    assert values(broken, "file_path") == [f"{entry}/2.parquet", f"{entry}/3.parquet"]
+
+
+def test_a_rebuild_follows_changed_content_and_rules_and_withdraws_stale_tables(
+    spark, awkward_dir, lake, tmp_path
+):
+    contents = {
+        "a_patients.csv": b"patient_id,birth_date\nP1,2000/01/31",
+        "diagnoses_icd10.json": b'{"patient_id": {"7": "P1"}, "icd10_code": {"7": "E11", "8": 1}}',
+    }
+    folder, lookups = write_files(tmp_path / "input", contents), Inputs(spark, awkward_dir).lookups
+    build_lake(folder, lookups, lake)
+    assert values(lake.read(REFINED, "final_dataset"), "icd10_code") == ["E11"]
+
+    patients = Path(folder, "a_patients.csv")
+    written = patients.stat().st_mtime_ns
+    patients.write_bytes(patients.read_bytes().replace(b"P1", b"P2"))
+    os.utime(patients, ns=(written, written))
+    build_lake(folder, lookups, lake, ["a_patients"], rules=ReadingRules(["yyyy/MM/dd"]))
+
+    assert (tmp_path / "lake/raw/files/a_patients.csv").read_bytes() == patients.read_bytes()
+    master, summary = lake.read(REFINED, "patients"), lake.read(CONSUMPTION, "patient_summary")
+    assert bag(master, "patient_id", "birth_date") == {("P2", "2000/01/31"): 1}
+    assert values(summary.where("category = 'age'"), "value") == [26, 26, 26]
+    assert not lake.is_complete(CONSUMPTION, "diagnosis_frequency")
+    listed = values(read_manifest(lake, CONSUMPTION), "file_path")
+    assert listed and not any("diagnosis" in path for path in listed)
+
+
+def test_a_caller_can_type_undeclared_columns(spark, tmp_path):
+    folder = write_files(tmp_path, {"visits.csv": b"Ward,cost,note\n3,1.5,007\nx,,"})
+    given = {"visits": schemas.record(ward=schemas.WHOLE, cost=schemas.NUMBER)}
+    visits = load_folder(spark, folder, schemas=given).tables["visits"]
+    assert bag(visits) == Counter([(3, 1.5, "007"), (None, None, None)])
+
+
+def test_flat_and_nested_names_clash_only_within_one_file(spark, awkward_dir, lake, tmp_path):
+    contents = {
+        "one/a_patients.json": b'[{"patientID": "P1", "name": {"given": "Al"}}]',
+        "two/a_patients.csv": b"patientID,name given\nP2,Bo",
+        "one/visits.json": b'[{"at": {"ward": 1, "bed": 2}}, {"at": null}, {"by": "unknown"}]',
+        "two/visits.json": b'[{"at": null}]',
+    }
+    folder, lookups = write_files(tmp_path / "in", contents), Inputs(spark, awkward_dir).lookups
+    build_lake_from_deliveries(folder, lookups, lake)
+    assert values(lake.read(REFINED, "patients"), "first_name") == ["Al", "Bo"]
+    assert bag(lake.read(CONSUMPTION, "data_quality_metrics")) == Counter(
+        [("a_patients", 2, 2, 0, 0, 0), ("visits", 4, 2, 9, 2, 0)]
+    )
+    write_files(tmp_path / "in", {"bad/x.json": b'[{"name": {"given": "A"}, "name given": "B"}]'})
+    with pytest.raises(ColumnClash, match="bad/x.json"):
+        build_lake_from_deliveries(folder, lookups, lake)

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, values
+from tests.support import bag, values, write_files
 from wardlake.schemas import LANDING_FILE_SCHEMA, TEXT, WHOLE, record
+from wardlake.sources import files as file_tables
 from wardlake.sources.files import file_checksums, list_files, only_paths
 from wardlake.storage.batches import KeyedTable
 from wardlake.storage.lake import REFINED
@@ -69,8 +70,8 @@ def test_a_zone_is_checked_against_its_manifest(spark, lake, tmp_path):
     assert [row.status for row in checked] == ["unlisted", "changed", "missing", "ok"]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, lake):
-    table = KeyedTable(lake.path("keyed"), PAIR, ["name"], snapshot_every=3)
+def test_a_keyed_table_follows_a_dictionary_through_merged_batches(spark, lake):
+    table = KeyedTable(lake.path("keyed"), PAIR, ["name"], merge_every=2)
     expected, states = {}, []
     for batch, (changed, removed) in enumerate(
         [("abc", ""), ("bd", "a"), ("a", "c"), ("", ""), ("ce", "b"), ("b", "e"), ("f", "d")]
@@ -127,3 +128,10 @@ def test_files_from_a_folder_are_copied_exactly(lake, tmp_path):
         (name, datetime(1970, 1, 2), len(content), hashlib.sha256(content).hexdigest())
         for name, content in contents.items()
     )
+
+
+def test_a_large_tree_is_listed_in_waves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tables, "_FOLDERS_PER_TASK", 2)
+    names = sorted(f"{top}/{inner}/rows.csv" for top in "abc" for inner in "xyz")
+    folder = write_files(tmp_path, dict.fromkeys([*names, "unwanted/rows.csv"], b""))
+    assert values(list_files(spark, folder, lambda name: name != "unwanted"), "file_path") == names

@@ -1,5 +1,6 @@
 """Lenient parsing of numbers and dates: anything malformed becomes null and nothing raises."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?"
 _ISO_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _US_DAY = "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DATE_FIELDS = {"yyyy": "((?!0000)[0-9]{4})", "MM": "([0-9]{2})", "dd": "([0-9]{2})"}
+# Ends a spelling whose dates may be followed by ``T`` or a space and a time.
+OPTIONAL_TIME = "[ HH:mm:ss]"
 
 
 def _spelled(text: ColumnOrName, pattern: str) -> Column:
@@ -53,6 +57,27 @@ def to_datetime(text: ColumnOrName, further_formats: Sequence[str] = ()) -> Colu
     return F.coalesce(*(parsed.try_cast("timestamp_ntz") for parsed in (iso, *further)))
 
 
+def spelled_date(text: ColumnOrName, spelling: str) -> Column:
+    """The stripped text as a timestamp without zone, if it is a real date in this very spelling.
+
+    A spelling has ``yyyy``, ``MM`` and ``dd`` between any fixed characters, as in ``dd.MM.yyyy``,
+    and may end in ``OPTIONAL_TIME``.
+    """
+    parts = re.split("(yyyy|MM|dd)", spelling.removesuffix(OPTIONAL_TIME))
+    fields = parts[1::2]
+    if sorted(fields) != sorted(_DATE_FIELDS):
+        raise ValueError(f"The spelling {spelling!r} must have each of yyyy, MM and dd once.")
+    pattern = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)
+    pattern += f"((?:[T ]{_CLOCK})?)" if spelling.endswith(OPTIONAL_TIME) else "()"
+    in_order = "-".join(f"${fields.index(field) + 1}" for field in _DATE_FIELDS) + "$4"
+    return F.regexp_replace(_spelled(text, pattern), pattern, in_order).try_cast("timestamp_ntz")
+
+
+def respelled_date(text: ColumnOrName, spellings: Sequence[str]) -> Column:
+    """Text that one of the spellings reads, as :func:`to_datetime` expects it; other text as is."""
+    return F.coalesce(*(spelled_date(text, each).cast("string") for each in spellings), text)
+
+
 def to_day(text: ColumnOrName) -> Column:
     """The calendar day of :func:`to_datetime`."""
     return to_datetime(text).cast("date")

@@ -9,8 +9,10 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
 from wardlake.functions.columns import quoted, standard_name
 from wardlake.functions.parsing import nan_to_null
-from wardlake.functions.text import UNKNOWN
+from wardlake.functions.text import UNKNOWN, or_unknown
 from wardlake.scaling.frames import stack
+from wardlake.scaling.joins import join_hot_keys
+from wardlake.scaling.scratch import checkpoint
 
 # The counters that ``clean_with_counters`` adds to each cleaned row.
 COPIES = "_copies"
@@ -35,14 +37,21 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
-def flatten_structs(rows: DataFrame) -> DataFrame:
-    """Replace nested records, at every depth, by ``parent_child`` columns after the plain ones."""
+def flatten_structs(rows: DataFrame, merge: bool = False) -> DataFrame:
+    """Replace nested records, at every depth, by ``parent_child`` columns after the plain ones.
+
+    With ``merge``, columns that get the same name become one, as when files nest it differently.
+    """
     fields = sorted(rows.schema, key=lambda field: isinstance(field.dataType, StructType))
     if not fields or not isinstance(fields[-1].dataType, StructType):
         return rows
     leaves = [leaf for f in fields for leaf in _leaves(f.name, quoted(f.name), f.dataType)]
-    unique_names(name for name, _ in leaves)
-    return rows.selectExpr(*(f"{path} AS {quoted(name)}" for name, path in leaves))
+    if not merge:
+        unique_names(name for name, _ in leaves)
+    values: dict[str, str] = {}
+    for name, path in leaves:
+        values[name] = f"coalesce({values[name]}, {path})" if name in values else path
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 
 def standardize(rows: DataFrame) -> DataFrame:
@@ -83,8 +92,40 @@ def clean_with_counters(rows: DataFrame) -> DataFrame:
     return _grouped_by_all(filled, flat.columns, F.sum(NULL_CELLS).alias(NULL_CELLS))
 
 
-def quality_metrics(counted: Mapping[str, DataFrame]) -> DataFrame:
-    """What cleaning did to each dataset, from the results of :func:`clean_with_counters`."""
+def count_cells(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The counters of :func:`clean_with_counters` for any number of datasets at once.
+
+    ``records`` has ``dataset`` and a map of ``cells``, nested ones as JSON. ``files`` has the
+    ``leaves`` of each file of each ``dataset``, which tell what a record lacks.
+    """
+
+    def is_innermost(path: Column) -> Column:
+        depth = F.size(path)
+        return ~F.exists("paths", lambda p: (F.size(p) > depth) & (F.slice(p, 1, depth) == path))
+
+    def value_at(path: Column) -> Column:
+        return F.aggregate(
+            F.slice(path, 2, F.size(path)),
+            F.col("cells")[path[0]],
+            lambda document, name: F.from_json(document, "map<string,string>")[name],
+        )
+
+    paths = F.array_distinct(F.flatten(F.collect_set("leaves"))).alias("paths")
+    layouts = checkpoint(
+        files.groupBy("dataset").agg(paths).withColumn("paths", F.filter("paths", is_innermost))
+    )
+    nulls = F.size("values") - F.size(F.array_compact("values"))
+    counted = (
+        join_hot_keys(records, layouts, ["dataset"])
+        .select("dataset", F.transform("paths", value_at).alias("values"))
+        .groupBy("dataset", F.transform("values", or_unknown))
+        .agg(F.count("*").alias(COPIES), F.sum(nulls).alias(NULL_CELLS))
+    )
+    return stack([layouts.select("dataset"), counted.select("dataset", COPIES, NULL_CELLS)])
+
+
+def quality_metrics(counted: Mapping[str, DataFrame], cells: DataFrame | None = None) -> DataFrame:
+    """What cleaning did to each dataset, from the counters of its rows or of its ``cells``."""
     rows_in, rows_out = F.zeroifnull(F.sum(COPIES)), F.count_if(F.col(COPIES) > 0)
     metrics = (
         rows_in.alias("rows_in"),
@@ -94,7 +135,8 @@ def quality_metrics(counted: Mapping[str, DataFrame]) -> DataFrame:
         # A file in another encoding is rejected as a whole; none is ever repaired.
         F.lit(0).cast("bigint").alias("encoding_fixed"),
     )
-    return stack(rows.agg(F.lit(name).alias("dataset"), *metrics) for name, rows in counted.items())
+    parts = [rows.agg(F.lit(name).alias("dataset"), *metrics) for name, rows in counted.items()]
+    return stack(parts if cells is None else [*parts, cells.groupBy("dataset").agg(*metrics)])
 
 
 def alias_patient_key(events: DataFrame) -> DataFrame:

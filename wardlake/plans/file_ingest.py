@@ -1,21 +1,22 @@
 """Ingesting only the deliveries that earlier runs have not seen."""
 
-import hashlib
-import re
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from wardlake.scaling.frames import concurrently, stack
 from wardlake.scaling.scratch import checkpoint
-from wardlake.schemas import TEXT, TIME, WHOLE, record
+from wardlake.schemas import DATASET_SCHEMAS, TEXT, TIME, WHOLE, record
 from wardlake.sources.deliveries import (
     dataset_tables,
+    decode_cells,
     inspect_files,
     load_status,
     rejections,
+    schema_of,
+    typed_cells,
     warn_of,
 )
 from wardlake.sources.files import dataset_of, only_paths
@@ -24,6 +25,7 @@ from wardlake.storage.lake import OPERATIONS, REFINED, Lake
 
 SOURCE_FILE = "_source_file"
 
+_UNDECLARED = "undeclared"
 _LEDGER = record(
     file_path=TEXT,
     modified_at=TIME,
@@ -31,6 +33,7 @@ _LEDGER = record(
     file_format=TEXT,
     sha256_checksum=TEXT,
     row_count=WHOLE,
+    leaves=ArrayType(ArrayType(TEXT)),
     error=TEXT,
     run_no=IntegerType(),
     load_id=TEXT,
@@ -45,6 +48,9 @@ class FileIngest:
     A run writes its rows to folders named after a fresh ``load_id`` and then appends to the
     ledger. Only loads in the ledger are ever read, so a run that stops before that adds nothing.
     With ``skip_resent``, a file adds no rows if its dataset already has one with the same bytes.
+
+    A declared dataset is stored in its types. Senders can name any number of others, so those are
+    written together, as cells of text sorted by dataset, and get their columns when read.
     """
 
     def __init__(self, lake: Lake, name: str, skip_resent: bool = True):
@@ -59,9 +65,11 @@ class FileIngest:
         They are recorded under ``run_no``; by default, the runs that found any file are counted.
         """
         unseen = checkpoint(files.select("file_path").join(self.ledger(), "file_path", "left_anti"))
-        if unseen.isEmpty():
-            return
-        fresh = inspect_files(only_paths(files, unseen))
+        if not unseen.isEmpty():
+            self._load(only_paths(files, unseen), run_no)
+
+    def _load(self, files: DataFrame, run_no: int | None) -> None:
+        fresh = inspect_files(files)
         entries = checkpoint(fresh.withColumns({"dataset": dataset_of(), "status": load_status()}))
         if self._skip_resent:
             entries = checkpoint(self._with_resent_marked(entries))
@@ -70,7 +78,10 @@ class FileIngest:
         batch, load_id = len(self._ledger.batches()) + 1, uuid.uuid4().hex
         is_loaded = F.col("status") == "loaded"
         loaded = entries.where(is_loaded)
-        tables = dataset_tables(only_paths(files, loaded), loaded, SOURCE_FILE)
+        is_declared = F.col("dataset").isin(*DATASET_SCHEMAS)
+        tables = dataset_tables(files, loaded.where(is_declared), SOURCE_FILE)
+        cells = decode_cells(only_paths(files, loaded.where(~is_declared)))
+        tables[_UNDECLARED] = cells.sortWithinPartitions("dataset")
         concurrently(
             self._spark,
             lambda dataset: tables[dataset].write.parquet(self._load_folder(dataset, load_id)),
@@ -93,8 +104,15 @@ class FileIngest:
         loads = entries.agg(F.collect_set("load_id")).first()[0]
         if not loads:
             raise KeyError(f"No file of the dataset {dataset!r} has been loaded")
-        folders = (self._load_folder(dataset, load_id) for load_id in loads)
-        return self._spark.read.parquet(*folders, mergeSchema=True)
+        stored = dataset if dataset in DATASET_SCHEMAS else _UNDECLARED
+        folders = (self._load_folder(stored, load_id) for load_id in loads)
+        rows = self._spark.read.parquet(*folders, mergeSchema=True)
+        if dataset in DATASET_SCHEMAS:
+            return rows
+        leaves = entries.select(F.explode("leaves")).agg(F.collect_set("col")).first()[0]
+        return rows.where(F.col("dataset") == dataset).select(
+            F.col("file_path").alias(SOURCE_FILE), *typed_cells(schema_of(leaves))
+        )
 
     def _with_resent_marked(self, entries: DataFrame) -> DataFrame:
         """Of readable files with equal content, all but the recorded or earliest are ``resent``."""
@@ -111,7 +129,19 @@ class FileIngest:
         )
 
     def _load_folder(self, dataset: str, load_id: str) -> str:
-        # The name comes from a delivered file, so only a plain one may become part of a path.
-        is_plain = re.fullmatch(r"[a-z0-9][a-z0-9_]{0,99}", dataset)
-        folder = dataset if is_plain else f"dataset-{hashlib.sha256(dataset.encode()).hexdigest()}"
-        return str(self._tables / folder / load_id)
+        return str(self._tables / dataset / load_id)
+
+
+class FileLoad(FileIngest):
+    """Tables that each run replaces by the readable files as they are now, re-sent or not."""
+
+    def __init__(self, lake: Lake, name: str):
+        super().__init__(lake, name, skip_resent=False)
+
+    def run(self, files: DataFrame, run_no: int | None = None) -> None:
+        """Handle all files of a file table. Until that is done, the earlier tables are read."""
+        self._load(files, run_no)
+
+    def ledger(self) -> DataFrame:
+        """The files of the last complete run."""
+        return self._ledger.read(self._ledger.parts()[-1:])

@@ -1,29 +1,30 @@
 """The tables of a lake: where each is kept, what it needs and how its rows are derived."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from wardlake.functions.parsing import typed_column
+from wardlake.functions.parsing import respelled_date, typed_column
 from wardlake.operators import anomalies, charts, cleaning, cohorts, diagnoses, genomics, labs
 from wardlake.operators.patients import is_patient_dataset, patient_summary, unify_patients
 from wardlake.operators.wide import join_events
 from wardlake.schemas import DIAGNOSES, EVENT_DATASETS, LABS, MEDICATIONS, TEXT, VARIANTS
 from wardlake.storage.lake import CONSUMPTION, REFINED, Lake
 
-# Stands for any patient dataset in what an output needs.
-ANY_SITE = "patients"
+# These stand for any patient dataset, and any dataset at all, in what an output needs.
+ANY_SITE, ANY_DATASET = "patients", "*"
 CHART_FOLDER = "charts/"
 
 # The text columns that reports read. If a feed lacks one, it is filled like a missing value.
 _REPORTED_TEXT = {
-    LABS: ("patient_id", "test_name"),
+    LABS: ("patient_id", "test_name", "test_value"),
     VARIANTS: ("patient_id", "gene", "clinical_significance"),
     DIAGNOSES: ("patient_id", "icd10_code"),
     MEDICATIONS: ("patient_id", "start_date", "end_date"),
 }
+_REPORTED_DATES = ("birth_date", "collection_date", "start_date", "end_date")
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,21 @@ class Lookups:
 
 @dataclass(frozen=True)
 class Sources:
-    """What outputs are derived from: cleaned datasets, lookups and the outputs stored so far."""
+    """What outputs are derived from: cleaned datasets, lookups and the outputs stored so far.
+
+    ``cells`` has the counters of further datasets, which are only reported on.
+    """
 
     counted: Mapping[str, DataFrame]
     lookups: Lookups
     lake: Lake
+    date_spellings: Sequence[str] = ()
+    cells: DataFrame | None = None
 
     def has(self, need: str) -> bool:
         """Whether a dataset, or for ``ANY_SITE`` any patient dataset, was loaded."""
+        if need == ANY_DATASET:
+            return bool(self.counted) or (self.cells is not None and not self.cells.isEmpty())
         if need == ANY_SITE:
             return any(map(is_patient_dataset, self.counted))
         return need in self.counted
@@ -59,6 +67,15 @@ class Sources:
         """An output of an earlier stage."""
         return self.lake.read(output.zone, output.table)
 
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Rows for a report: dates in the build's further spellings are put in the standard one."""
+        dates = [name for name, kind in rows.dtypes if name in _REPORTED_DATES and kind == "string"]
+        return rows.withColumns({name: respelled_date(name, self.date_spellings) for name in dates})
+
+    def reported(self, output: "Output") -> DataFrame:
+        """An output of an earlier stage, for a report."""
+        return self.dated(self.stored(output))
+
 
 @dataclass(frozen=True)
 class Output:
@@ -81,7 +98,7 @@ def _wide_table(sources: Sources) -> DataFrame:
 
 
 def _readings(sources: Sources) -> DataFrame:
-    return labs.readings(sources.stored(LAB_RESULTS))
+    return labs.readings(sources.reported(LAB_RESULTS))
 
 
 def _high_risk(sources: Sources) -> DataFrame:
@@ -91,9 +108,9 @@ def _high_risk(sources: Sources) -> DataFrame:
 
 def _anomalies(sources: Sources) -> DataFrame:
     return anomalies.anomaly_flags(
-        sources.stored(PATIENTS),
+        sources.reported(PATIENTS),
         _readings(sources),
-        sources.events(MEDICATIONS),
+        sources.dated(sources.events(MEDICATIONS)),
         sources.stored(GENOMICS),
         sources.lookups.limits,
     )
@@ -102,7 +119,7 @@ def _anomalies(sources: Sources) -> DataFrame:
 def _chart(draw: Callable[..., DataFrame], *tables: Output) -> Output:
     needs = tuple(need for table in tables for need in table.needs)
     name = CHART_FOLDER + draw.__name__
-    return Output(CONSUMPTION, name, needs, lambda sources: draw(*map(sources.stored, tables)))
+    return Output(CONSUMPTION, name, needs, lambda sources: draw(*map(sources.reported, tables)))
 
 
 PATIENTS = Output(REFINED, "patients", (ANY_SITE,), lambda s: unify_patients(s.counted))
@@ -117,7 +134,7 @@ LAB_RESULTS = Output(
 )
 WIDE_TABLE = Output(REFINED, "final_dataset", (ANY_SITE,), _wide_table)
 PATIENT_SUMMARY = Output(
-    CONSUMPTION, "patient_summary", (ANY_SITE,), lambda s: patient_summary(s.stored(PATIENTS))
+    CONSUMPTION, "patient_summary", (ANY_SITE,), lambda s: patient_summary(s.reported(PATIENTS))
 )
 LAB_STATISTICS = Output(
     CONSUMPTION,
@@ -142,7 +159,10 @@ ANOMALY_FLAGS = Output(
     CONSUMPTION, "anomaly_flags", (ANY_SITE, LABS, VARIANTS, MEDICATIONS), _anomalies
 )
 QUALITY_METRICS = Output(
-    CONSUMPTION, "data_quality_metrics", (), lambda s: cleaning.quality_metrics(s.counted)
+    CONSUMPTION,
+    "data_quality_metrics",
+    (ANY_DATASET,),
+    lambda s: cleaning.quality_metrics(s.counted, s.cells),
 )
 
 CORE_TABLES = (PATIENTS, GENOMICS, LAB_RESULTS)

@@ -22,6 +22,15 @@ PATIENT_DATASETS = (ALPHA_PATIENTS, BETA_PATIENTS)
 EVENT_DATASETS = (LABS, VARIANTS, DIAGNOSES, MEDICATIONS)
 CLINICAL_DATASETS = PATIENT_DATASETS + EVENT_DATASETS
 
+# The columns in which each dataset holds dates as text.
+DATE_COLUMNS = {
+    ALPHA_PATIENTS: ("date_of_birth",),
+    BETA_PATIENTS: ("birthdate",),
+    LABS: ("collection_date",),
+    DIAGNOSES: ("diagnosis_date",),
+    MEDICATIONS: ("start_date", "end_date"),
+}
+
 LANDING_FILES = "landing_files"
 LAB_LIMITS = "lab_test_ranges"
 CHAPTER_RANGES = "icd10_chapters"

@@ -5,11 +5,11 @@ A delivery is judged file by file, each with its own columns, and may exist only
 standard parsers split a file into columns here; reading text as values is left to Spark.
 """
 
-import csv
 import io
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import islice, zip_longest
 from typing import NamedTuple
 
@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from wardlake.functions.columns import standard_name
+from wardlake.sources.csv_records import IRREGULAR, csv_records
 from wardlake.sources.files import open_file
 
 # The CSV fields that mean "no value", quoted or not.
 CSV_NULLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 ROWS_PER_CHUNK = 20_000
-_LONGEST_FIELD = 2**31 - 1
 
 # A number of rows and their columns, which may be built only as they are consumed.
 Chunk = tuple[int, Iterable[pa.Array]]
@@ -39,52 +39,65 @@ class Contents(NamedTuple):
 
     ``columns`` pairs each name, as written, with its type. ``leaves`` are the innermost columns as
     paths of standard names. ``stated_rows`` is the size, if it is known without reading on.
+    ``quirks`` tell how Spark's own reader would fare, once all chunks have been consumed.
     """
 
     columns: list[tuple[str, str]]
     leaves: list[tuple[str, ...]]
     chunks: Iterable[Chunk]
     stated_rows: int | None = None
+    quirks: Collection[str] = ()
 
 
 @contextmanager
 def opened(file: dict) -> Iterator[Contents]:
     """The contents of a row of a file table, by its ``file_format``.
 
+    JSON is an array of records; if the row says ``by_column``, it may also be an object of columns.
     Bad content raises :class:`BrokenFile`. Trouble with storage or memory is not the file's fault
     and is raised as it is, for Spark to retry the task.
     """
+    json_opener = partial(_open_json, by_column=file.get("by_column", False))
+    openers = {"csv": _open_csv, "json": json_opener, "parquet": _open_parquet}
     with open_file(file) as stream:
         try:
-            yield _OPENERS[file["file_format"]](stream)
-        except (ValueError, RecursionError, OSError, csv.Error, pa.ArrowException) as error:
+            yield openers[file["file_format"]](stream)
+        except (ValueError, RecursionError, OSError, pa.ArrowException) as error:
             if isinstance(error, MemoryError) or getattr(error, "errno", None) is not None:
                 raise
             raise BrokenFile(f"{type(error).__name__}: {error}") from error
 
 
-def read_columns(file: dict, texts: list[str], values: pa.Schema) -> Iterator[Chunk]:
+def read_columns(file: dict, texts: list[str], values: pa.Schema, checked: bool) -> Iterator[Chunk]:
     """A file's columns by standard name: first all ``texts``, then all ``values``.
 
     A column that is stored with a type like the one in ``values`` is given there. Any other is
     given as text, a nested one as JSON. A broken file raises before it has given a single row, so
-    one with more than a chunk of them is checked to its end first rather than held in memory.
+    a long one is read to its end first, unless it has been ``checked`` already.
     """
     with opened(file) as contents:
         chunks = iter(contents.chunks)
+        if checked:
+            yield from (_picked(contents, chunk, texts, values) for chunk in chunks)
+            return
         first = [_picked(contents, chunk, texts, values) for chunk in islice(chunks, 1)]
         further = sum(1 for _ in chunks)
-    yield from first
-    if further:
-        with opened(file) as contents:
-            for chunk in islice(contents.chunks, 1, None):
-                yield _picked(contents, chunk, texts, values)
+    yield from read_columns(file, texts, values, checked=True) if further else first
+
+
+def read_cells(file: dict) -> Iterator[list[tuple[str, str]]]:
+    """Each record of a readable file as its standard column names and their non-null texts."""
+    with opened(file) as contents:
+        names = list({standard_name(name): None for name, _ in contents.columns})
+        for chunk in contents.chunks:
+            count, columns = _picked(contents, chunk, names, pa.schema([]))
+            for _, *texts in zip(range(count), *(column.to_pylist() for column in columns)):
+                yield [cell for cell in zip(names, texts) if cell[1] is not None]
 
 
 def _open_csv(stream: pa.NativeFile) -> Contents:
-    csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(stream, "utf-8-sig", newline="")
-    records = filter(None, csv.reader(text, strict=True))
+    quirks: set[str] = set()
+    records = csv_records(io.TextIOWrapper(stream, "utf-8-sig", newline="\n"), quirks)
     header = next(records, None)
     if header is None:
         raise ValueError("the file is empty")
@@ -97,11 +110,16 @@ def _open_csv(stream: pa.NativeFile) -> Contents:
             yield len(rows), (_csv_values(column[1:]) for column in columns)
 
     leaves = [(standard_name(name),) for name in header]
-    return Contents([(name, "string") for name in header], leaves, chunks())
+    return Contents([(name, "string") for name in header], leaves, chunks(), None, quirks)
 
 
-def _open_json(stream: pa.NativeFile) -> Contents:
+def _open_json(stream: pa.NativeFile, by_column: bool) -> Contents:
     rows = json.loads(stream.read().decode("utf-8-sig"), parse_constant=lambda name: None)
+    quirks = []
+    if by_column and isinstance(rows, dict) and all(isinstance(c, dict) for c in rows.values()):
+        labels = dict.fromkeys(label for cells in rows.values() for label in cells)
+        rows = [{name: cells.get(label) for name, cells in rows.items()} for label in labels]
+        quirks = [IRREGULAR]
     if not isinstance(rows, list) or not all(isinstance(row, dict) for row in rows):
         raise ValueError("the document is not an array of objects")
     columns = _json_columns(rows)
@@ -110,7 +128,7 @@ def _open_json(stream: pa.NativeFile) -> Contents:
         for values in columns.values()
     ]
     chunk = len(rows), map(_texts, columns.values())
-    return Contents(list(zip(columns, kinds)), _json_leaves(columns), [chunk], len(rows))
+    return Contents(list(zip(columns, kinds)), _json_leaves(columns), [chunk], len(rows), quirks)
 
 
 def _open_parquet(stream: pa.NativeFile) -> Contents:
@@ -125,9 +143,6 @@ def _open_parquet(stream: pa.NativeFile) -> Contents:
     )
 
 
-_OPENERS = {"csv": _open_csv, "json": _open_json, "parquet": _open_parquet}
-
-
 def _picked(contents: Contents, chunk: Chunk, texts: list[str], values: pa.Schema) -> Chunk:
     """The wanted columns of a chunk. Of two with one standard name, the first value counts."""
     count, arrays = chunk

@@ -10,17 +10,18 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StructField, StructType
 
 from wardlake.functions.parsing import nan_to_null, parsed_as, to_datetime
 from wardlake.scaling.scratch import checkpoint, stage
 from wardlake.schemas import DATASET_SCHEMAS, NUMBER, TEXT, TIME, WHOLE, record
-from wardlake.sources.decoding import BrokenFile, opened, read_columns
-from wardlake.sources.files import dataset_of, format_of, map_files, sha256_of
+from wardlake.sources.decoding import BrokenFile, opened, read_cells, read_columns
+from wardlake.sources.files import dataset_of, map_files, only_paths, sha256_of, with_format
 
 log = logging.getLogger(__name__)
 
@@ -33,23 +34,32 @@ _INSPECTION = record(
     column_count=IntegerType(),
     schema=TEXT,
     leaves=ArrayType(ArrayType(TEXT)),
+    quirks=ArrayType(TEXT),
     error=TEXT,
 )
+_CELLS = record(file_path=TEXT, cells=MapType(TEXT, TEXT))
 
 
 @dataclass(frozen=True)
 class LoadedDatasets:
-    """One table per dataset name, and a report with the ``status`` and ``error`` of each file."""
+    """One table per dataset name, and the inspected ``files`` with their dataset and status."""
 
     tables: dict[str, DataFrame]
-    report: DataFrame
+    files: DataFrame
+
+    @property
+    def report(self) -> DataFrame:
+        """What became of each file."""
+        columns = ("file_path", "dataset", "file_format", "status", "row_count", "error")
+        return self.files.select(*columns)
 
 
 def inspect_files(files: DataFrame, read_all_rows: bool = True) -> DataFrame:
     """Describe each file: its checksum, and either its rows and columns or its ``error``.
 
     ``leaves`` lists the innermost columns as paths of standard names. Without ``read_all_rows``
-    a Parquet footer is taken at its word, which is enough for files the lake wrote itself.
+    a Parquet footer is taken at its word, which is enough for files the lake wrote itself. A
+    ``sha256_checksum`` that the files come with is not computed again.
     """
 
     def describe_contents(file: dict) -> dict:
@@ -64,13 +74,15 @@ def inspect_files(files: DataFrame, read_all_rows: bool = True) -> DataFrame:
             "column_count": len(contents.columns),
             "schema": json.dumps(dict(contents.columns)),
             "leaves": contents.leaves,
+            "quirks": sorted(contents.quirks),
         }
 
     def inspect(file: dict) -> list[dict]:
         contents = describe_contents(file) if file["file_format"] else {}
-        return [{**file, **contents, "sha256_checksum": sha256_of(file)}]
+        checksum = file.get("sha256_checksum") or sha256_of(file)
+        return [{**file, **contents, "sha256_checksum": checksum}]
 
-    return map_files(files.withColumn("file_format", format_of()), inspect, _INSPECTION)
+    return map_files(with_format(files), inspect, _INSPECTION)
 
 
 def load_status() -> Column:
@@ -83,12 +95,16 @@ def load_status() -> Column:
 
 
 def decode_files(
-    files: DataFrame, schema: StructType, parse_time: Callable[[Column], Column] = to_datetime
+    files: DataFrame,
+    schema: StructType,
+    parse_time: Callable[[Column], Column] = to_datetime,
+    checked: bool = False,
 ) -> DataFrame:
     """Read files into a declared schema, matching columns by standard name. Works on streams.
 
-    Gives ``file_path``, ``error`` and a struct ``record``: one row per record of a readable file
-    and one row with the error of a broken one. See :func:`records` and :func:`rejections`.
+    Gives ``file_path``, ``error``, ``record_no`` and a struct ``record``: one row per record of a
+    readable file, counted from 1, and one row with the error of a broken one. See :func:`records`
+    and :func:`rejections`. ``checked`` spares a pass over files that are known to be readable.
     """
     names = schema.names
     values = StructType([field for field in schema if field.dataType in (WHOLE, NUMBER, TIME)])
@@ -96,17 +112,22 @@ def decode_files(
     texts = {name: f"text_{index}" for index, name in enumerate(names)}
     stored = {field.name: f"value_{index}" for index, field in enumerate(values)}
     layout = record(
+        record_no=WHOLE,
         **dict.fromkeys(["file_path", "error", *texts.values()], TEXT),
         **{stored[field.name]: field.dataType for field in values},
     )
     arrow_values, arrow_layout = to_arrow_schema(values), to_arrow_schema(layout)
 
     def decode(file: dict) -> Iterator[pa.RecordBatch]:
+        done = 0
         try:
-            for count, columns in read_columns(file, names, arrow_values):
+            for count, columns in read_columns(file, names, arrow_values, checked):
+                numbers, done = np.arange(count) + done + 1, done + count
                 labels = [pa.repeat(file["file_path"], count), pa.nulls(count, pa.string())]
-                yield pa.record_batch([*labels, *columns], schema=arrow_layout)
+                yield pa.record_batch([numbers, *labels, *columns], schema=arrow_layout)
         except BrokenFile as fault:
+            if checked:
+                raise
             report = {"file_path": file["file_path"], "error": str(fault)}
             yield pa.RecordBatch.from_pylist([report], arrow_layout)
 
@@ -119,13 +140,31 @@ def decode_files(
         return (nan_to_null(value) if field.dataType == NUMBER else value).alias(field.name)
 
     return (
-        files.withColumn("file_format", format_of())
+        with_format(files)
         .where(F.col("file_format").isNotNull())
         .mapInArrow(decode_all, layout)
-        .select("file_path", "error", F.struct(*map(typed, schema)).alias("record"))
+        .select("file_path", "error", "record_no", F.struct(*map(typed, schema)).alias("record"))
     )
 
 
+def decode_cells(files: DataFrame) -> DataFrame:
+    """``file_path``, ``cells`` and ``dataset`` of every record of readable files of any datasets.
+
+    ``cells`` maps standard column names to their non-null values as text, nested ones as JSON. No
+    schema is needed, so one job serves however many datasets the senders have named.
+    """
+
+    def split(file: dict) -> Iterator[dict]:
+        return ({"file_path": file["file_path"], "cells": cells} for cells in read_cells(file))
+
+    return map_files(with_format(files), split, _CELLS).withColumn("dataset", dataset_of())
+
+
+def typed_cells(schema: StructType) -> list[Column]:
+    """The columns of a schema, for rows of :func:`decode_cells`."""
+    return [_parsed(F.col("cells")[f.name], f.dataType, to_datetime).alias(f.name) for f in schema]
+
+
 def records(decoded: DataFrame, path_column: str | None = "file_path") -> DataFrame:
     """The records of :func:`decode_files` as plain columns, after their file's path if wanted."""
     source = [F.col("file_path").alias(path_column)] if path_column else []
@@ -144,23 +183,26 @@ def warn_of(rejected: DataFrame) -> None:
         log.warning("Skipped %d unreadable file(s), such as %s (%s)", count, *example)
 
 
-def load_deliveries(files: DataFrame, inspected: DataFrame | None = None) -> LoadedDatasets:
+def load_deliveries(
+    files: DataFrame, inspected: DataFrame | None = None, wanted: Column | None = None
+) -> LoadedDatasets:
     """Load every readable file into the table of its dataset.
 
     ``inspected`` saves a pass over the files if :func:`inspect_files` has run on them already.
+    Each table is a plan of its own. Where senders may name datasets at will, make ``wanted`` a
+    condition on ``dataset`` and read the others with :func:`decode_cells`.
     """
     inspected = checkpoint(inspect_files(files)) if inspected is None else inspected
-    report = inspected.withColumns({"dataset": dataset_of(), "status": load_status()})
-    return LoadedDatasets(
-        dataset_tables(files, report.where(F.col("status") == "loaded")),
-        report.select("file_path", "dataset", "file_format", "status", "row_count", "error"),
-    )
+    judged = inspected.withColumns({"dataset": dataset_of(), "status": load_status()})
+    loaded = judged.where(F.col("status") == "loaded")
+    chosen = loaded if wanted is None else loaded.where(wanted)
+    return LoadedDatasets(dataset_tables(files, chosen), judged)
 
 
 def dataset_tables(
     files: DataFrame, loaded: DataFrame, path_column: str | None = None
 ) -> dict[str, DataFrame]:
-    """Stack ``files`` by column name into one table for each dataset that ``loaded`` describes.
+    """Stack the ``files`` that inspection found ``loaded``, by column name, into their datasets.
 
     A table has every column that one of its files has. Those of a declared dataset take their
     declared types; all others are text.
@@ -171,20 +213,21 @@ def dataset_tables(
         leaves[dataset].append(leaf or [])
     names = sorted(leaves)
     position = F.array_position(F.lit(names).cast("array<string>"), dataset_of())
-    numbered = files.withColumn("part", position).where(F.col("part") > 0)
+    numbered = only_paths(files, loaded).withColumn("part", position)
     if "file_bytes" in files.columns and len(names) > 2:
         # Sorting the files out once is cheaper than scanning all their bytes for every dataset.
         numbered = stage(numbered, partition_by="part")
 
     def table(part: int, dataset: str) -> DataFrame:
         declared = DATASET_SCHEMAS.get(dataset, StructType())
-        schema = _schema_of(leaves[dataset], declared) or declared
-        return records(decode_files(numbered.where(F.col("part") == part), schema), path_column)
+        schema = schema_of(leaves[dataset], declared) or declared
+        own = numbered.where(F.col("part") == part)
+        return records(decode_files(own, schema, checked=True), path_column)
 
     return {dataset: table(part, dataset) for part, dataset in enumerate(names, 1)}
 
 
-def _schema_of(leaves: Iterable[Sequence[str]], declared: DataType) -> StructType:
+def schema_of(leaves: Iterable[Sequence[str]], declared: DataType | None = None) -> StructType:
     """The struct that has these innermost columns: declared fields first, then the rest by name."""
     known = {f.name: f.dataType for f in declared} if isinstance(declared, StructType) else {}
     below = defaultdict(list)
@@ -194,7 +237,7 @@ def _schema_of(leaves: Iterable[Sequence[str]], declared: DataType) -> StructTyp
     def field(name: str) -> StructField:
         kind = known.get(name)
         if kind is None or isinstance(kind, StructType):
-            kind = _schema_of(below[name], kind) or kind or TEXT
+            kind = schema_of(below[name], kind) or kind or TEXT
         return StructField(name, kind)
 
     ordered = [name for name in known if name in below] + sorted(below.keys() - known.keys())

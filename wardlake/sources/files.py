@@ -6,9 +6,10 @@ either in the row, as ``file_bytes``, or at ``file_uri``, from where tasks strea
 
 import hashlib
 import re
-import shutil
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import timezone
 from itertools import islice
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from wardlake.functions.columns import ColumnOrName
 from wardlake.functions.parsing import typed_column
+from wardlake.scaling.frames import stack
 from wardlake.scaling.joins import broadcast_if_small, can_broadcast
 from wardlake.scaling.scratch import checkpoint
 from wardlake.schemas import TEXT, TIME, WHOLE, record
@@ -32,6 +34,7 @@ _LISTING = record(file_path=TEXT, modified_at=TIME, size_bytes=WHOLE, file_uri=T
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHUNK_BYTES = 1 << 22
 _ROWS_PER_BATCH = 10_000
+_FOLDERS_PER_TASK = 500
 
 
 def file_name(path: ColumnOrName = "file_path") -> Column:
@@ -49,6 +52,11 @@ def format_of(path: ColumnOrName = "file_path") -> Column:
     return F.regexp_substr(path, F.lit(rf"(?<=\.)(?:{'|'.join(FORMATS)})\z"))
 
 
+def with_format(files: DataFrame) -> DataFrame:
+    """Add ``file_format`` by suffix, unless the files have been given one."""
+    return files if "file_format" in files.columns else files.withColumn("file_format", format_of())
+
+
 def is_hidden(path: ColumnOrName = "file_path") -> Column:
     """Whether a file, or a folder above it, is a marker or work area that readers leave out."""
     return F.rlike(path, F.lit(r"(?:^|/)(?:\.|_[^/=]*(?:/|\z))"))
@@ -107,35 +115,58 @@ def list_files(
 ) -> DataFrame:
     """A file table of everything below a folder, spread evenly over the cluster.
 
-    ``keep`` chooses among the folder's own entries by name; tasks list what lies below them.
+    ``keep`` chooses among the folder's own entries by name. A task lists a bounded number of
+    folders and hands the rest on, so a large tree is listed by many tasks, wave after wave.
     Unlike Spark's ``binaryFile`` source, this sees empty files and has no limit on file size.
     """
     root = str(StoragePath(spark, folder))
-    system, base = _locate(root)
-    names = [entry.base_name for entry in system.get_file_info(arrow_fs.FileSelector(base))]
 
-    def files_below(entry: dict) -> Iterator[dict]:
+    def below(start: dict) -> Iterator[dict]:
         system, base = _locate(root)
-        found = [system.get_file_info(f"{base}/{entry['name']}")]
-        if found[0].type == arrow_fs.FileType.Directory:
-            found = system.get_file_info(arrow_fs.FileSelector(found[0].path, recursive=True))
-        for info in found:
-            if info.is_file:
+        folders = deque([start["file_path"]])
+        for _ in range(_FOLDERS_PER_TASK):
+            if not folders:
+                break
+            selector = arrow_fs.FileSelector(f"{base}/{folders.popleft()}".rstrip("/"))
+            for info in system.get_file_info(selector):
                 relative = info.path[len(base) + 1 :]
-                yield {
-                    "file_path": relative,
-                    "modified_at": info.mtime.astimezone(timezone.utc).replace(tzinfo=None),
-                    "size_bytes": info.size,
-                    "file_uri": f"{root}/{relative}",
-                }
-
-    entries = spark.createDataFrame(pa.table({"name": pa.array(filter(keep, names), pa.string())}))
-    listing = map_files(entries, files_below, _LISTING)
-    return listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
+                if not keep(relative.partition("/")[0]):
+                    continue
+                if info.is_file:
+                    yield {
+                        "file_path": relative,
+                        "modified_at": info.mtime.astimezone(timezone.utc).replace(tzinfo=None),
+                        "size_bytes": info.size,
+                        "file_uri": f"{root}/{relative}",
+                    }
+                elif info.type == arrow_fs.FileType.Directory:
+                    folders.append(relative)
+        yield from ({"file_path": unlisted} for unlisted in folders)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.repartition(spark.sparkContext.defaultParallelism, "file_path")
+
+    waves, pending = [], spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    while True:
+        waves.append(checkpoint(map_files(pending, below, _LISTING)))
+        unlisted = waves[-1].where(F.isnull("file_uri"))
+        if unlisted.isEmpty():
+            return spread(stack(waves).dropna(subset="file_uri"))
+        pending = spread(unlisted)
 
 
 def file_checksums(files: DataFrame) -> DataFrame:
-    """``file_path``, ``modified_at``, ``size_bytes`` and the hex ``sha256_checksum`` per file."""
+    """``file_path``, ``modified_at``, ``size_bytes`` and the hex ``sha256_checksum`` per file.
+
+    A file that no longer exists gets no row.
+    """
+
+    def hashed(file: dict) -> list[dict]:
+        try:
+            return [{**file, "sha256_checksum": sha256_of(file)}]
+        except FileNotFoundError:
+            return []
+
     files = with_both_contents(files)
     facts = ["file_path", "modified_at", "size_bytes"]
     inline = files.where(F.col("file_bytes").isNotNull()).select(
@@ -143,7 +174,7 @@ def file_checksums(files: DataFrame) -> DataFrame:
     )
     streamed = map_files(
         files.where(F.col("file_bytes").isNull()).select(*facts, "file_uri"),
-        lambda file: [{**file, "sha256_checksum": sha256_of(file)}],
+        hashed,
         inline.schema,
     )
     return inline.unionByName(streamed)
@@ -157,26 +188,37 @@ def open_file(file: dict) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def sha256_of(file: dict) -> str:
-    """The hex SHA-256 of one file, in constant memory."""
+def sha256_of(file: dict, copy: pa.NativeFile | None = None) -> str:
+    """The hex SHA-256 of one file, in constant memory. The same pass can write a ``copy``."""
     digest = hashlib.sha256()
     with open_file(file) as stream:
         while chunk := stream.read_buffer(_CHUNK_BYTES):
             digest.update(chunk)
+            if copy is not None:
+                copy.write(chunk)
     return digest.hexdigest()
 
 
-def copy_file(file: dict, target_uri: str) -> None:
-    """Copy one file. It gets its name only when whole, so a lost task leaves no partial copy."""
+@contextmanager
+def writing(target_uri: str) -> Iterator[pa.NativeFile]:
+    """Write one file. It gets its name only when whole, so a lost task leaves no partial one."""
     system, target = _locate(target_uri)
     folder = target.rpartition("/")[0]
     unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
     system.create_dir(folder)
-    with open_file(file) as source, system.open_output_stream(unfinished, None) as copy:
-        shutil.copyfileobj(source, copy, _CHUNK_BYTES)
+    with system.open_output_stream(unfinished, None) as stream:
+        yield stream
     system.move(unfinished, target)
 
 
+def move_file(source_uri: str, target_uri: str) -> None:
+    """Move one file within a file system. Repeating a move that is done changes nothing."""
+    (system, source), (_, target) = _locate(source_uri), _locate(target_uri)
+    if system.get_file_info(source).is_file or not system.get_file_info(target).is_file:
+        system.create_dir(target.rpartition("/")[0])
+        system.move(source, target)
+
+
 def _locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path, which is not percent-encoded."""
     scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", uri).groups("")

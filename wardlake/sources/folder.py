@@ -6,94 +6,154 @@ see :mod:`wardlake.sources.deliveries`.
 """
 
 from collections import defaultdict
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from wardlake.functions.parsing import typed_column
 from wardlake.operators.cleaning import normalize_columns
 from wardlake.scaling.frames import concurrently, empty_frame, stack
 from wardlake.scaling.scratch import checkpoint
-from wardlake.schemas import DATASET_SCHEMAS
+from wardlake.schemas import DATASET_SCHEMAS, TEXT
+from wardlake.sources.csv_records import IRREGULAR, MULTI_LINE
 from wardlake.sources.decoding import CSV_NULLS
-from wardlake.sources.deliveries import LoadedDatasets, inspect_files, load_status
+from wardlake.sources.deliveries import (
+    LoadedDatasets,
+    decode_files,
+    inspect_files,
+    load_status,
+    records,
+    schema_of,
+)
 from wardlake.sources.files import dataset_of, format_of, is_hidden, list_files
+from wardlake.storage.paths import StoragePath, without_wildcards
 
+Paths = str | list[str]
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A headed CSV file as text columns, with the usual spellings of a missing value as null.
 
-    Spark reads a quoted line break like the file's own line end as a plain line feed. Turn
-    ``multi_line`` off if no field holds a line break: a large file is then read in splits.
+def read_csv(
+    spark: SparkSession, path: Paths, multi_line: bool = True, **options: str
+) -> DataFrame:
+    """Headed CSV as text columns, with the usual spellings of a missing value as null.
+
+    Turn ``multi_line`` off if no field holds a line break: a large file is then read in splits.
+    :func:`load_folder` finds that out by itself, and also keeps carriage returns within fields.
     """
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    rows = spark.read.options(**options).csv(
+        path, header=True, escape='"', multiLine=multi_line, enforceSchema=False
+    )
     return rows.replace(list(CSV_NULLS), None)
 
 
-def read_json(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+def read_json(spark: SparkSession, path: Paths, lines: bool = False, **options: str) -> DataFrame:
     """A JSON array of objects, or with ``lines`` one object per line, as nested text columns."""
-    return spark.read.json(path, multiLine=not lines, primitivesAsString=True, mode="FAILFAST")
+    reader = spark.read.options(**options)
+    return reader.json(path, multiLine=not lines, primitivesAsString=True, mode="FAILFAST")
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder, with its partition columns."""
-    return spark.read.parquet(path)
+    """A Parquet file or folder, with its partition columns and the columns of all its parts."""
+    return spark.read.parquet(path, mergeSchema=True)
+
+
+def entry_of() -> Column:
+    """The entry of the folder that a file is, or lies in."""
+    return F.substring_index("file_path", "/", 1)
 
 
-READERS = {"csv": read_csv, "json": read_json, "parquet": read_parquet}
+def is_dataset_file() -> Column:
+    """Whether a file lies in the folder itself, or in an entry that is named like a dataset."""
+    return (entry_of() == F.col("file_path")) | format_of(entry_of()).isNotNull()
+
+
+def inspect_entries(files: DataFrame, read_all_rows: bool = True) -> DataFrame:
+    """:func:`inspect_files` for a folder: a part has its entry's format, and JSON either layout."""
+    file_format = F.coalesce(format_of(entry_of()), format_of())
+    facts = {"file_format": file_format, "by_column": F.lit(True)}
+    return inspect_files(files.withColumns(facts), read_all_rows)
 
 
 def load_folder(
-    spark: SparkSession, folder: str, inspected: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    inspected: DataFrame | None = None,
+    schemas: Mapping[str, StructType] | None = None,
 ) -> LoadedDatasets:
-    """Load a folder as named datasets, by suffix, skipping entries that hold a broken file.
+    """Load a folder as named datasets, by suffix. A broken file is reported and loses only itself.
 
-    Entries with the same name up to the first dot are stacked. ``inspected`` saves a pass over
-    the files if :func:`inspect_files` has run already, and limits the load to those files.
+    Entries with the same name up to the first dot are stacked, with every column that one of
+    their files has. JSON may be an array of records, or an object of columns keyed by row label.
+    ``schemas`` gives columns of any dataset their types. ``inspected`` saves a pass over the files
+    if :func:`inspect_entries` has run already, and limits the load to those files.
     """
+    root = str(StoragePath(spark, folder))
     if inspected is None:
-        inspected = inspect_files(list_files(spark, folder))
-    entries = (
-        inspected.where(~is_hidden())
-        .groupBy(F.substring_index("file_path", "/", 1).alias("file_path"))
-        .agg(F.sum("row_count").alias("row_count"), F.min("error").alias("error"))
-        .withColumn("file_format", format_of())
-    )
-    report = checkpoint(
-        entries.select(
-            "file_path",
-            dataset_of().alias("dataset"),
-            "file_format",
-            load_status().alias("status"),
-            F.when(load_status() == "loaded", F.col("row_count")).alias("row_count"),
-            "error",
-        )
+        inspected = checkpoint(inspect_entries(list_files(spark, root)))
+    files = inspected.where(is_dataset_file() & ~is_hidden()).withColumns(
+        {"entry": entry_of(), "dataset": dataset_of(entry_of()), "status": load_status()}
     )
 
-    def read(entry: Row) -> DataFrame:
-        rows = READERS[entry.file_format](spark, f"{folder}/{entry.file_path}")
-        return with_declared_types(rows, entry.dataset)
-
-    readable = sorted(report.where(F.col("row_count").isNotNull()).collect())
+    def read(alike: Row) -> DataFrame:
+        if IRREGULAR in alike.quirks:
+            uri = F.concat(F.lit(f"{root}/"), "file_path")
+            located = files.withColumns({"file_uri": uri, "by_column": F.lit(True)})
+            chosen = located.where(F.col("file_path").isin(alike.paths))
+            return records(decode_files(chosen, schema_of(alike.leaves), checked=True), None)
+        paths = [without_wildcards(f"{root}/{path}") for path in alike.paths]
+        options = {} if alike.paths == [alike.entry] else {"basePath": f"{root}/{alike.entry}"}
+        if alike.file_format == "csv":
+            return read_csv(spark, paths, MULTI_LINE in alike.quirks, **options)
+        if alike.file_format == "json":
+            return read_json(spark, paths, **options)
+        return spark.read.options(**options).parquet(*paths)
+
+    groups = _alike_files(files.where(F.col("status") == "loaded"))
     parts = defaultdict(list)
-    for entry, rows in concurrently(spark, read, readable).items():
-        parts[entry.dataset].append(rows)
-    return LoadedDatasets({name: stack(frames) for name, frames in parts.items()}, report)
+    for at, rows in concurrently(spark, lambda at: read(groups[at]), range(len(groups))).items():
+        dataset = groups[at].dataset
+        parts[dataset].append(with_declared_types(rows, dataset, (schemas or {}).get(dataset)))
+    return LoadedDatasets({name: _stacked(frames) for name, frames in parts.items()}, files)
 
 
-def with_declared_types(rows: DataFrame, dataset: str) -> DataFrame:
-    """Standardise the column names, and give a declared dataset's plain columns their types."""
+def with_declared_types(
+    rows: DataFrame, dataset: str, given: StructType | None = None
+) -> DataFrame:
+    """Standardise the column names, and type plain columns as ``given`` or else as declared."""
     rows = normalize_columns(rows)
-    declared = DATASET_SCHEMAS.get(dataset)
-    if declared is None:
-        return rows
+    fields = {field.name: field for field in [*DATASET_SCHEMAS.get(dataset, []), *(given or [])]}
     if not rows.columns:
-        return stack([rows, empty_frame(rows.sparkSession, declared)])
+        return stack([rows, empty_frame(rows.sparkSession, StructType([*fields.values()]))])
     return rows.withColumns(
         {
-            field.name: typed_column(rows, field.name, field.dataType)
-            for field in declared
-            if field.name in rows.columns and not isinstance(field.dataType, StructType)
+            name: typed_column(rows, name, field.dataType)
+            for name, field in fields.items()
+            if name in rows.columns and not isinstance(field.dataType, StructType)
         }
     )
+
+
+def _alike_files(files: DataFrame) -> list[Row]:
+    """The paths of the files that one scan can read, which Spark needs in one place to plan it.
+
+    Spark merges the columns of JSON files, but takes those of CSV and Parquet from one file.
+    """
+    columns = F.when(F.col("file_format") != "json", F.col("schema"))
+    groups = files.groupBy("entry", "dataset", "file_format", "quirks", columns).agg(
+        F.sort_array(F.collect_list("file_path")).alias("paths"),
+        F.flatten(F.collect_set("leaves")).alias("leaves"),
+    )
+    return sorted(groups.collect(), key=lambda group: group.paths[0])
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    """All parts by column name. A column whose types cannot be reconciled becomes text."""
+    kinds = defaultdict(set)
+    for field in (field for part in parts for field in part.schema):
+        is_number = isinstance(field.dataType, NumericType)
+        kinds[field.name].add(NumericType if is_number else type(field.dataType))
+    mixed = [name for name, found in kinds.items() if len(found) > 1]
+    return stack(
+        part.withColumns({name: typed_column(part, name, TEXT) for name in mixed}) for part in parts
+    )

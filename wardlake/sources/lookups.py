@@ -4,24 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.functions.columns import opaque
 from wardlake.schemas import LAB_LIMIT_FIELDS
 from wardlake.sources.folder import read_csv
 
 
-def keyed_json(files: DataFrame, key: str, fields: StructType) -> DataFrame:
-    """One row per file and key of JSON documents shaped like ``{"KEY": {"field": ...}, ...}``.
-
-    A file that is not one UTF-8 object of objects gives no rows; a mistyped field is null.
-    """
+def with_objects(files: DataFrame) -> DataFrame:
+    """Add ``objects``: a file's JSON object of objects as nested maps, or null if it is not one."""
     utf8 = F.try_validate_utf8(F.col("file_bytes").cast("string"))
     text = F.regexp_replace(utf8, r"^\x{FEFF}", "")
     # Spark's parser overlooks text after a document, but not after an element of an array.
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", {}]")))
     entries = F.when(F.size("pair") == 2, F.get("pair", 0))
     all_objects = F.forall(F.map_values(entries), lambda entry: entry.isNotNull())
+    parsed = files.withColumn("pair", pair.try_cast("array<map<string,map<string,variant>>>"))
+    return parsed.withColumn("objects", opaque(F.when(all_objects, entries))).drop("pair")
+
+
+def keyed_json(files: DataFrame, key: str, fields: StructType) -> DataFrame:
+    """One row per file and key of JSON documents shaped like ``{"KEY": {"field": ...}, ...}``.
+
+    A file that is not one UTF-8 object of objects gives no rows; a mistyped field is null.
+    """
     return (
-        files.withColumn("pair", pair.try_cast("array<map<string,map<string,variant>>>"))
-        .select("file_path", F.explode(F.when(all_objects, entries)).alias(key, "entry"))
+        with_objects(files)
+        .select("file_path", F.explode("objects").alias(key, "entry"))
         .select(
             "file_path",
             key,

@@ -1,6 +1,7 @@
 """The lake: named Parquet tables in zones under one root."""
 
 import json
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ QUARANTINE = "quarantine"
 OPERATIONS = "operations"
 
 _TABLE_RECORD = "_table.json"
+_SUSPENDED_RECORD = "_suspended.json"
+_WITHDRAWN = "_withdrawn"
 
 
 class Lake:
@@ -55,25 +58,75 @@ class Lake:
             balanced.write.parquet(str(folder), mode="overwrite", partitionBy=partition_by)
             if not folder.has_subfolder():
                 rows.limit(0).write.parquet(str(folder), mode="append")
+        return self._record(folder, rows.schema, partition_by, built_from)
+
+    def append(self, zone: str, table: str, rows: DataFrame, partition_by: str) -> None:
+        """Add rows to a partitioned table, or start it. Each task adds a file to each partition."""
+        folder = self.path(zone, table)
+        if folder.exists():
+            rows = rows.to(self.read(zone, table).schema.toNullable())
+        rows.write.parquet(str(folder), mode="append", partitionBy=partition_by)
+        self._record(folder, rows.schema, partition_by, built_from=None)
+
+    def suspend(self, zone: str, table: str) -> None:
+        """Stop offering a table while its files are being exchanged."""
+        folder = self.path(zone, table)
+        if (folder / _TABLE_RECORD).exists():
+            (folder / _TABLE_RECORD).move_to(folder / _SUSPENDED_RECORD)
+
+    def reinstate(self, zone: str, table: str) -> None:
+        """Offer a suspended table again."""
+        folder = self.path(zone, table)
+        (folder / _SUSPENDED_RECORD).move_to(folder / _TABLE_RECORD)
+
+    def is_suspended(self, zone: str, table: str) -> bool:
+        """Whether a table was suspended, and neither reinstated nor replaced since."""
+        return self.path(zone, table, _SUSPENDED_RECORD).exists()
+
+    def withdraw(self, zone: str, table: str) -> None:
+        """Stop offering a table that is out of date. Its files stay until it is written again."""
+        if self.path(zone, table).exists():
+            self.path(zone, _WITHDRAWN, quote(table, safe="")).write_text("")
+            self.path(zone, table, _TABLE_RECORD).write_text("")
+
+    def withdrawn(self, zone: str) -> list[str]:
+        """The tables of a zone that were withdrawn and have not been written since."""
+        tables = map(unquote, self.path(zone, _WITHDRAWN).glob("*"))
+        return [table for table in tables if not self.is_complete(zone, table)]
+
+    def read(self, zone: str, table: str) -> DataFrame:
+        """A complete table, with the columns and types it was written with."""
+        return self._scan(self.path(zone, table), self._complete_facts(zone, table))
+
+    def partitioned_by(self, zone: str, table: str) -> str | None:
+        """The partition column of a complete table."""
+        return self._complete_facts(zone, table)["partition_by"]
+
+    def is_complete(self, zone: str, table: str, built_from: str | None = None) -> bool:
+        """Whether a table was written to its end and, if given, from these very inputs."""
+        facts = self._facts(zone, table)
+        return facts is not None and built_from in (None, facts["built_from"])
+
+    def _record(
+        self,
+        folder: StoragePath,
+        schema: StructType,
+        partition_by: str | None,
+        built_from: str | None,
+    ) -> DataFrame:
         facts = {
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "partition_by": partition_by,
             "built_from": built_from,
         }
-        record.write_text(json.dumps(facts))
+        (folder / _TABLE_RECORD).write_text(json.dumps(facts))
         return self._scan(folder, facts)
 
-    def read(self, zone: str, table: str) -> DataFrame:
-        """A complete table, with the columns and types it was written with."""
+    def _complete_facts(self, zone: str, table: str) -> dict:
         facts = self._facts(zone, table)
         if facts is None:
             raise FileNotFoundError(f"No complete table at {self.path(zone, table)}")
-        return self._scan(self.path(zone, table), facts)
-
-    def is_complete(self, zone: str, table: str, built_from: str | None = None) -> bool:
-        """Whether a table was written to its end and, if given, from these very inputs."""
-        facts = self._facts(zone, table)
-        return facts is not None and built_from in (None, facts["built_from"])
+        return facts
 
     def _facts(self, zone: str, table: str) -> dict | None:
         record = self.path(zone, table, _TABLE_RECORD)

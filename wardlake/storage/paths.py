@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import copy
+import re
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally rather than as a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 class StoragePath:
     """A fully qualified path, for the small bookkeeping files around tables."""
 
