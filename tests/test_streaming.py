@@ -1,9 +1,9 @@
 """Live tables under late rows, repeats across batches, and a crash in the middle of a batch."""
 
+import os
 from collections import Counter
 from datetime import datetime
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,10 +11,11 @@ from tests.support import assert_same_table, bag, open_database, values
 from wardlake.jobs import streams
 from wardlake.jobs.inputs import Inputs
 from wardlake.jobs.sql import statement
-from wardlake.schemas import DATASET_SCHEMAS, LABS, VARIANTS
+from wardlake.scaling.frames import concurrently
+from wardlake.schemas import DATASET_SCHEMAS, LAB_LIMITS, LABS, LANDING_FILES, VARIANTS
 from wardlake.streaming import tables
 from wardlake.streaming.episodes import live_episodes
-from wardlake.streaming.feeds import read_feed, watch_folder
+from wardlake.streaming.feeds import read_feed
 from wardlake.streaming.sinks import STATE_SETTINGS
 
 STREAMS = {
@@ -35,6 +36,11 @@ def catch_up(live):
     assert live.start(availableNow=True).awaitTermination(300)
 
 
+def backdate(path):
+    a_year_ago = path.stat().st_mtime - 365 * 86_400
+    os.utime(path, (a_year_ago, a_year_ago))
+
+
 def forget_commit(lake_folder, batch):
     """Leave things as a crash would that came after a batch was stored but before it was logged."""
     for path in lake_folder.glob(f"operations/streams/*/commits/*{batch}*"):
@@ -42,7 +48,7 @@ def forget_commit(lake_folder, batch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_arrival_order_repeats_and_a_replayed_batch_do_not_matter(
+def test_arrival_order_repeats_old_files_and_a_replayed_batch_do_not_matter(
     spark, awkward_dir, lake, tmp_path, name
 ):
     feeds = {}
@@ -55,6 +61,8 @@ def test_arrival_order_repeats_and_a_replayed_batch_do_not_matter(
         for dataset in feeds:
             rows = pq.read_table(f"{awkward_dir}/{dataset}.parquet")[part]
             pq.write_table(rows, tmp_path / dataset / f"{batch}.parquet")
+            if batch:
+                backdate(tmp_path / dataset / f"{batch}.parquet")
         catch_up(live)
     forget_commit(tmp_path / "lake", 1)
     catch_up(live)
@@ -64,14 +72,24 @@ def test_arrival_order_repeats_and_a_replayed_batch_do_not_matter(
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_a_second_backfill_adds_only_newer_rows(spark, awkward_dir, lake, tmp_path):
-    table = pq.read_table(f"{awkward_dir}/{LABS}.parquet")
-    older = table.filter(pc.field("received_at") < datetime(2025, 1, 1))
-    pq.write_table(older, tmp_path / f"{LABS}.parquet")
-    for data_dir in (tmp_path, awkward_dir, awkward_dir):
-        counters = streams.stream_feed_quality(spark, str(data_dir), str(lake.root))
-    expected = open_database(awkward_dir).sql(statement("stream_feed_quality")).to_arrow_table()
-    assert_same_table(counters.toArrow(), expected)
+def test_every_other_row_and_then_all_of_them_equal_one_full_run(spark, awkward_dir, tmp_path):
+    for name in (LABS, VARIANTS, LANDING_FILES, LAB_LIMITS):
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        pq.write_table(table if name == LAB_LIMITS else table[::2], tmp_path / f"{name}.parquet")
+
+    def check(name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", 2)
+        job = getattr(streams, name)
+        for data_dir in (tmp_path, awkward_dir, awkward_dir):
+            stored = job(session, str(data_dir), str(tmp_path / name))
+        if name in STREAMS:
+            expected = open_database(awkward_dir).sql(statement(name)).to_arrow_table()
+        else:
+            expected = job(session, awkward_dir).toArrow()
+        assert_same_table(stored.toArrow(), expected)
+
+    concurrently(spark, check, [*STREAMS, "stream_lab_files"])
 
 
 def test_a_late_reading_bridges_two_episodes(spark, lake, tmp_path):
@@ -96,13 +114,20 @@ def test_a_watched_folder_takes_lab_files_and_reports_broken_ones(spark, lake, t
     (delivery / f"{LABS}.csv").write_bytes(good)
     (delivery / "old" / f"{LABS}.csv").write_bytes(good)
     (delivery / f"{LABS}.v2.csv").write_bytes(good + b'"unclosed')
-    live = tables.delivered_labs(watch_folder(spark, delivery.parent), lake)
-    catch_up(live)
-    catch_up(live)
-    assert bag(live.read()) == Counter(
+    (delivery / f"{LABS}.v3.csv").write_bytes(b"")
+
+    def stored():
+        return streams.stream_lab_files(spark, "unused", str(lake.root), str(delivery.parent))
+
+    assert bag(stored()) == Counter(
         [
             (f"d 1/{LABS}.csv", 7, "unknown", "hba1c", 6.5, datetime(2024, 1, 2)),
             (f"d 1/{LABS}.csv", None, "unknown", "unknown", None, None),
         ]
     )
-    assert values(tables.rejected_lab_files(lake), "file_path") == [f"d 1/{LABS}.v2.csv"]
+    rejected = values(tables.rejected_lab_files(lake, delivery.parent), "file_path")
+    assert rejected == [f"d 1/{LABS}.v2.csv", f"d 1/{LABS}.v3.csv"]
+
+    (delivery / f"{LABS}.late.csv").write_bytes(b"record_id\n8")
+    backdate(delivery / f"{LABS}.late.csv")
+    assert values(stored(), "record_id") == values(stored(), "record_id") == [7, 8, None]

@@ -11,6 +11,7 @@ from wardlake.storage.lake import OPERATIONS, Lake
 from wardlake.streaming import tables
 from wardlake.streaming.backfill import Replay, backfill
 from wardlake.streaming.episodes import live_episodes
+from wardlake.streaming.feeds import watch_folder
 from wardlake.streaming.sinks import LiveTable
 
 
@@ -58,11 +59,21 @@ def stream_high_risk_patients(
     return _catch_up(tables.high_risk_cohort, data, Lake(spark, lake_root), LABS, VARIANTS)
 
 
-def stream_lab_files(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Append each lab CSV file that reaches the landing folder to a typed table, exactly once."""
+def stream_lab_files(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, watched: str | None = None
+) -> DataFrame:
+    """Append each lab CSV file that reaches the landing folder to a typed table, exactly once.
+
+    The files are the rows of ``landing_files`` or, if it is given, those of a ``watched`` folder.
+    """
     lake = Lake(spark, lake_root)
-    stored = _catch_up(tables.delivered_labs, Inputs(spark, data_dir), lake, LANDING_FILES)
-    warn_of(tables.rejected_lab_files(lake))
+    if watched is None:
+        stored = _catch_up(tables.delivered_labs, Inputs(spark, data_dir), lake, LANDING_FILES)
+    else:
+        live = tables.delivered_labs(watch_folder(spark, watched), lake)
+        live.start(availableNow=True).awaitTermination()
+        stored = live.read()
+    warn_of(tables.rejected_lab_files(lake, watched))
     return stored
 
 
@@ -78,7 +89,7 @@ def _catch_up(
     def replay(source: str) -> Replay:
         folder = lake.path(OPERATIONS, "replays", live_table.__name__, source)
         if source == LANDING_FILES:
-            return Replay(data.landing, LANDING_FILE_SCHEMA, folder, arrival="modified_at")
+            return Replay(data.landing, LANDING_FILE_SCHEMA, folder, identity="file_path")
         return Replay(data.raw(source), DATASET_SCHEMAS[source], folder)
 
     replays = [replay(source) for source in sources]

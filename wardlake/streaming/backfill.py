@@ -1,11 +1,11 @@
 """Running the rows of a stored table through a live table."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.functions.parsing import epoch_seconds
-from wardlake.scaling.frames import concurrently
 from wardlake.storage.paths import StoragePath
 from wardlake.streaming.feeds import read_feed
 from wardlake.streaming.sinks import LiveTable
@@ -14,10 +14,11 @@ BACKFILL_BATCHES = 3
 
 
 class Replay:
-    """A stored table, cut into equal spans of its time of arrival and offered again as a ``feed``.
+    """A stored table, dealt into batches and offered again as a ``feed``.
 
-    A batch is kept in ``folder`` under the last second that it covers. A later replay into the
-    same folder therefore offers only the rows that arrived after those already delivered.
+    The delivered batches stay in ``folder``, and a later replay offers only what they lack: rows
+    as often as the table has them more, or with ``identity`` those whose value in that column is
+    new. Time plays no part, so a row that turns up late is not lost.
     """
 
     def __init__(
@@ -25,29 +26,27 @@ class Replay:
         rows: DataFrame,
         schema: StructType,
         folder: StoragePath,
-        arrival: str = "received_at",
+        identity: str | None = None,
         batches: int = BACKFILL_BATCHES,
     ):
-        self._waiting, self._delivered = folder / "waiting", (folder / "delivered").make_folder()
+        self._name = uuid.uuid4().hex
+        self._waiting = folder / "waiting" / self._name
+        self._delivered = (folder / "delivered").make_folder()
         self.feed = read_feed(rows.sparkSession, self._delivered, schema)
 
-        second = F.zeroifnull(epoch_seconds(arrival))
-        if earlier := self._delivered.glob("*"):
-            rows = rows.where(second > max(map(int, earlier)))
-        spans = _equal_spans(*rows.agg(F.min(second), F.max(second)).first(), batches)
-
-        def set_aside(span: tuple[int, int]) -> None:
-            target = self._waiting / str(span[1])
-            rows.where(second.between(*span)).write.parquet(str(target), mode="overwrite")
-
-        concurrently(rows.sparkSession, set_aside, spans)
-        self.pending = [str(last) for _, last in spans]
+        if self._delivered.has_subfolder():
+            reader = rows.sparkSession.read.schema(rows.schema)
+            earlier = reader.parquet(str(self._delivered), recursiveFileLookup=True)
+            rows = rows.join(earlier, identity, "anti") if identity else rows.exceptAll(earlier)
+        dealt = rows.withColumn("batch", F.monotonically_increasing_id() % batches)
+        dealt.write.parquet(str(self._waiting), partitionBy="batch")
+        self.pending = self._waiting.glob("batch=*")
 
     def deliver_next(self) -> None:
-        """Let the oldest pending batch, if there is one, arrive in the feed."""
+        """Let the next pending batch, if there is one, arrive in the feed."""
         if self.pending:
-            batch = self.pending.pop(0)
-            (self._waiting / batch).move_to(self._delivered / batch)
+            arrival = self._delivered / f"{self._name}-{len(self.pending)}"
+            (self._waiting / self.pending.pop(0)).move_to(arrival)
 
 
 def backfill(live: LiveTable, *replays: Replay) -> DataFrame:
@@ -68,11 +67,3 @@ def backfill(live: LiveTable, *replays: Replay) -> DataFrame:
         finally:
             query.stop()
     return live.read()
-
-
-def _equal_spans(first: int | None, last: int | None, count: int) -> list[tuple[int, int]]:
-    """Up to ``count`` adjacent, inclusive ranges that cover ``first`` to ``last``."""
-    if first is None:
-        return []
-    starts = sorted({first + (last - first + 1) * index // count for index in range(count)})
-    return [(start, following - 1) for start, following in zip(starts, [*starts[1:], last + 1])]

@@ -4,25 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.sources.files import list_files
 from wardlake.storage.paths import StoragePath
 
+# By default Spark ignores a file that is a week older than the newest one it has seen, and a late
+# delivery often keeps its old time. The price is that a stream remembers every path.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
+
 
 def read_feed(spark: SparkSession, folder: object, schema: StructType, **options: str) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below a folder, in a declared schema."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(str(folder))
+    return spark.readStream.schema(schema).options(**_EVERY_FILE | options).parquet(str(folder))
 
 
 def watch_folder(spark: SparkSession, folder: object, **options: str) -> DataFrame:
     """The files that arrive in a landing folder, as a streaming file table.
 
-    Spark's file source passes over files without any byte, so those are not reported as broken.
+    Spark's file source passes over files without any byte, which :func:`empty_files` lists.
     """
     root = str(StoragePath(spark, folder))
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(root, recursiveFileLookup=True, **options)
+        .load(root, **_EVERY_FILE | options)
     )
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return arrivals.select(
@@ -30,3 +34,8 @@ def watch_folder(spark: SparkSession, folder: object, **options: str) -> DataFra
         in_utc.alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
+
+
+def empty_files(spark: SparkSession, folder: object) -> DataFrame:
+    """The file table of those files of a watched folder that never reach its stream."""
+    return list_files(spark, folder).where(F.col("size_bytes") == 0)

@@ -20,9 +20,10 @@ from wardlake.operators.quality import feed_quality
 from wardlake.scaling.frames import stack
 from wardlake.scaling.layout import gathered_by
 from wardlake.schemas import LABS, NUMBER, TEXT, TIME, WHOLE, record
-from wardlake.sources.deliveries import decode_files, rejections
+from wardlake.sources.deliveries import decode_files, inspect_files, rejections
 from wardlake.sources.files import files_of
 from wardlake.storage.lake import CONSUMPTION, REFINED, Lake, read_table
+from wardlake.streaming.feeds import empty_files
 from wardlake.streaming.sinks import LiveTable, appended, upserted
 
 _DELIVERED_LABS = "delivered_lab_results"
@@ -112,11 +113,17 @@ def delivered_labs(files: DataFrame, lake: Lake) -> LiveTable:
     return replace(live, read=lambda: live.read().where(loaded).drop("error", "status"))
 
 
-def rejected_lab_files(lake: Lake) -> DataFrame:
-    """The files that :func:`delivered_labs` has skipped so far, with their errors."""
+def rejected_lab_files(lake: Lake, watched: object | None = None) -> DataFrame:
+    """The files that :func:`delivered_labs` has skipped so far, with their errors.
+
+    If its files come from a ``watched`` folder, name that to have its empty ones listed too.
+    """
     schema = record(file_path=TEXT, error=TEXT, status=TEXT)
     entries = read_table(lake.path(REFINED, _DELIVERED_LABS), schema)
-    return rejections(entries.where(F.col("status") == "unreadable"))
+    outcomes = [entries.where(F.col("status") == "unreadable")]
+    if watched is not None:
+        outcomes.append(inspect_files(files_of(empty_files(lake.spark, watched), LABS, "csv")))
+    return stack(map(rejections, outcomes))
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
