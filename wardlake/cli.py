@@ -1,4 +1,4 @@
-"""Build a clinical data lake, check it, or run a single job."""
+"""Build a clinical data lake, check and maintain it, or run a single job."""
 
 import argparse
 import inspect
@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from wardlake.jobs.catalog import JOBS
-from wardlake.plans.lake_build import build_lake, build_lake_from_deliveries
+from wardlake.plans.comparison import compare_lakes
+from wardlake.plans.erasure import erase_patients
+from wardlake.plans.lab_compaction import compact_lab_results
+from wardlake.plans.lake_build import ReadingRules, build_lake, build_lake_from_deliveries
 from wardlake.plans.outputs import Lookups
 from wardlake.scaling.scratch import checkpoint
 from wardlake.session import open_session
@@ -31,10 +34,19 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", help="build the raw, refined and consumption zones")
     build.add_argument("input", help="folder with one CSV, JSON or Parquet entry per dataset")
     build.add_argument("lake", help="root of the lake")
-    build.add_argument("--lab-limits", required=True, help="JSON keyed by test name, or Parquet")
-    build.add_argument("--chapters", help="CSV or Parquet by code_prefix, icd10_code or code_range")
     build.add_argument("--deliveries", action="store_true", help="input holds DELIVERY/NAME files")
     build.add_argument("--resume", action="store_true", help="keep what a stopped build finished")
+    build.add_argument(
+        "--date-spelling", action="append", default=[], help="such as dd.MM.yyyy; may be repeated"
+    )
+    build.add_argument(
+        "--schema",
+        action="append",
+        nargs=2,
+        default=[],
+        metavar=("DATASET", "COLUMNS"),
+        help='types for a dataset, such as: visits "ward int, cost double"; may be repeated',
+    )
     build.set_defaults(command=_build)
 
     verify = commands.add_parser("verify", help="check a zone's files against its manifest")
@@ -42,6 +54,25 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("zone", choices=(RAW, REFINED, CONSUMPTION))
     verify.set_defaults(command=_verify)
 
+    compact = commands.add_parser("compact", help="merge the small files of the refined lab table")
+    compact.add_argument("lake", help="root of the lake")
+    compact.set_defaults(command=_compact)
+
+    compare = commands.add_parser("compare", help="find the rows in which two builds differ")
+    compare.add_argument("old", help="root of the earlier lake")
+    compare.add_argument("new", help="root of the later lake")
+    compare.add_argument("--report", help="folder in which to keep the differing rows")
+    compare.set_defaults(command=_compare)
+
+    erase = commands.add_parser("erase", help="erase patients from all zones of a lake")
+    erase.add_argument("lake", help="root of the lake")
+    erase.add_argument("requests", help="Parquet table with the column patient_id")
+    erase.set_defaults(command=_erase)
+
+    for each in (build, erase):
+        each.add_argument("--lab-limits", required=True, help="JSON keyed by test name, or Parquet")
+        each.add_argument("--chapters", help="CSV or Parquet by prefix, code or range of codes")
+
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the command jobs")
     run.add_argument("data", help="folder with each table as NAME.parquet")
@@ -53,12 +84,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _build(options: argparse.Namespace) -> None:
+def _lookups(options: argparse.Namespace) -> Lookups:
     spark = open_session()
     chapters = read_chapters(spark, options.chapters) if options.chapters else None
-    lookups = Lookups(read_lab_limits(spark, options.lab_limits), chapters)
+    return Lookups(read_lab_limits(spark, options.lab_limits), chapters)
+
+
+def _build(options: argparse.Namespace) -> None:
     build = build_lake_from_deliveries if options.deliveries else build_lake
-    built = build(options.input, lookups, Lake(spark, options.lake), resume=options.resume)
+    rules = ReadingRules(options.date_spelling, dict(options.schema))
+    lake = Lake(open_session(), options.lake)
+    built = build(options.input, _lookups(options), lake, resume=options.resume, rules=rules)
     built.inventory().show(truncate=False)
 
 
@@ -71,6 +107,21 @@ def _verify(options: argparse.Namespace) -> int:
     return int(count > 0)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    compact_lab_results(Lake(open_session(), options.lake)).show(truncate=False)
+
+
+def _compare(options: argparse.Namespace) -> None:
+    lakes = (Lake(open_session(), root) for root in (options.old, options.new, options.report))
+    compare_lakes(*lakes).show(truncate=False)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    lake = Lake(open_session(), options.lake)
+    requests = lake.spark.read.parquet(options.requests)
+    erase_patients(lake, _lookups(options), requests).show(truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     if options.lake and "lake_root" not in inspect.signature(job).parameters:

@@ -11,6 +11,7 @@ from wardlake.jobs import (
     deliveries,
     diagnoses,
     genomics,
+    governance,
     incremental,
     labs,
     lake,
@@ -32,6 +33,7 @@ _MODULES = (
     medications,
     cohorts,
     charts,
+    governance,
     incremental,
     streams,
     models,
