@@ -5,6 +5,7 @@ import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.llm.corpus import frame, odd_rows
 from tests.support import bag, values
 from wardlake.llm import bpe, unigram
+from wardlake.llm.pair_index import GAP, Merges
 from wardlake.llm.queries import BPE_FILE, PIECE_FILE, tokenizer_path
 
 PARTS = ["a", "the", "'s", " ", "\n", "\u00a0", "\x1f", "\u0301", "Σ", "<|endoftext|>", "▁", "!"]
@@ -49,6 +51,9 @@ def test_any_text_gets_the_ids_of_the_library(codecs, text):
 
 
 def test_merges_in_any_order_of_rank_follow_the_library():
+    def with_gaps(words):
+        return [GAP, *(symbol for word in words for symbol in (*word, GAP))]
+
     chance = random.Random(0)
     names = ["a", "b", "aa", "ab", "ba", "bb", "aba", "aab", "bab", "aaa", "abab"]
     ids = {name: number for number, name in enumerate(names)}
@@ -56,9 +61,10 @@ def test_merges_in_any_order_of_rank_follow_the_library():
     for _ in range(40):
         chance.shuffle(pairs)
         words = ["".join(chance.choices("ab", k=chance.randint(1, 12))) for _ in range(30)]
-        merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        expected = [[t.id for t in models.BPE(ids, pairs).tokenize(word)] for word in words]
-        assert bpe.merge_pairs([[ids[c] for c in word] for word in words], merges) == expected
+        merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        expected = ([token.id for token in models.BPE(ids, pairs).tokenize(w)] for w in words)
+        merged = merges.apply(np.array(with_gaps(map(ids.get, word) for word in words)))
+        assert merged.tolist() == with_gaps(expected)
 
 
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, codecs):

@@ -1,18 +1,17 @@
 """Byte-pair encoding by an index of pair occurrences, and decoding.
 
-The distinct new words of a batch are laid out as one linked list of symbols. An index maps every
-mergeable pair to all its positions there. Ranks are applied in ascending order, each to the whole
-batch at once, and a merge updates only the lists of its two neighbours.
+A partition is taken a few megabytes at a time. Its words that are new are merged together
+(:mod:`.pair_index`), and the ids of each text are then put together from those of its words.
 
 The vocabulary is a JSON file of the ``tokenizers`` library. That library supplies the file's
 normaliser, pre-tokeniser and decoder, whose Unicode tables must match exactly, but merges nothing.
 """
 
-import heapq
 import json
 import re
-from collections.abc import Iterable, Sequence
-from itertools import chain, islice
+import sys
+from collections.abc import Iterable
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,13 +21,16 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wardlake.functions.text import WHITE_SPACE
+from wardlake.llm.pair_index import GAP, Merges
 from wardlake.llm.rows import Step, map_batches, text_strings
 
 # No token reaches from the end of a word into the white space after it.
 _CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 _ID = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 400_000
-_GAP = -1
+# Every active rank costs a fixed time per batch, so batches are larger than elsewhere.
+_BATCH_BYTES = 6 << 20
+_UNKNOWN = -2
 # Options of a tokenizer file that would change the ids in ways that are not built here.
 _UNSUPPORTED = (
     "dropout",
@@ -57,7 +59,7 @@ def encode(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFr
         codec = BytePairCodec(definition)
         return lambda batch: _id_columns(codec.encode(text_strings(batch)), packed)
 
-    return map_batches(docs, prepare, _id_fields(packed))
+    return map_batches(docs, prepare, _id_fields(packed), batch_size=_BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -87,54 +89,8 @@ def round_trip(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> Da
 
         return both_ways
 
-    return map_batches(docs, prepare, f"{_id_fields(packed)}, decoded string")
-
-
-def merge_pairs(
-    words: Iterable[Sequence[int]], merges: dict[tuple[int, int], tuple[int, int]]
-) -> list[list[int]]:
-    """Apply ``merges``, from a pair of ids to its rank and merged id, to many words at once.
-
-    Within a word the lowest rank goes first, and among equal ranks the leftmost position.
-    """
-    symbols, starts = [_GAP], []
-    for word in words:
-        starts.append(len(symbols))
-        symbols += word
-        symbols.append(_GAP)
-    following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    positions: dict[tuple[int, int], list[int]] = {}
-    active: list[tuple[int, tuple[int, int]]] = []
-
-    def note(pair: tuple[int, int], at: int) -> None:
-        if pair in positions:
-            positions[pair].append(at)
-        elif pair in merges:
-            positions[pair] = [at]
-            heapq.heappush(active, (merges[pair][0], pair))
-
-    for at, pair in enumerate(zip(symbols, symbols[1:])):
-        note(pair, at)
-    while active:
-        rank, pair = heapq.heappop(active)
-        (left, right), merged = pair, merges[pair][1]
-        for at in sorted(positions.pop(pair)):
-            partner = following[at]
-            if symbols[at] != left or symbols[partner] != right:
-                continue
-            if active and active[0][0] <= rank:
-                # A merge has formed a pair of lower rank, which has to go first.
-                note(pair, at)
-                continue
-            before, after = preceding[at], following[partner]
-            symbols[at], symbols[partner] = merged, None
-            following[at], preceding[after] = after, at
-            note((symbols[before], merged), before)
-            note((merged, symbols[after]), at)
-    return [
-        [symbol for symbol in symbols[start : end - 1] if symbol is not None]
-        for start, end in zip(starts, [*starts[1:], len(symbols)])
-    ]
+    fields = f"{_id_fields(packed)}, decoded string"
+    return map_batches(docs, prepare, fields, batch_size=_BATCH_BYTES)
 
 
 class BytePairCodec:
@@ -143,16 +99,14 @@ class BytePairCodec:
     def __init__(self, definition: str):
         parts = json.loads(definition)
         model = parts["model"]
-        self._ids, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        self._inner_ids, self._final_ids = _character_ids(ids, ""), _character_ids(ids, suffix)
         self._special = {token["content"]: token["id"] for token in parts["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        names = {number: name for name, number in (self._ids | self._special).items()}
+        names = {number: name for name, number in (ids | self._special).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 1)])
 
         steps = Tokenizer.from_str(
@@ -168,12 +122,7 @@ class BytePairCodec:
             # The chunks that came first are mostly the frequent ones.
             self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
         chunked = [_CHUNK.findall(text) for text in texts]
-        new = set(chain.from_iterable(chunked)).difference(self._known)
-        words = {chunk: self._words(chunk) for chunk in new}
-        merged = iter(merge_pairs(chain.from_iterable(words.values()), self._merges))
-        for chunk, own in words.items():
-            ids = list(chain.from_iterable(islice(merged, len(own))))
-            self._known[chunk] = np.array(ids, _ID).tobytes()
+        self._learn(set(chain.from_iterable(chunked)).difference(self._known))
         return pa.array([b"".join(map(self._known.get, chunks)) for chunks in chunked], pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -190,18 +139,44 @@ class BytePairCodec:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
-    def _words(self, chunk: str) -> list[list[int]]:
-        """The ids of the single characters of each word. Unknown characters are left out."""
+    def _learn(self, chunks: set[str]) -> None:
+        split = list(map(self._words, chunks))
+        packed = {number: np.array(number, _ID).tobytes() for number in self._special.values()}
+        words = list(set(chain.from_iterable(split)).difference(packed))
+        packed.update(zip(words, self._merged(words)))
+        self._known.update(zip(chunks, (b"".join(map(packed.get, own)) for own in split)))
+
+    def _words(self, chunk: str) -> tuple[str | int, ...]:
+        """The normalised words of a chunk, and the ids of any special tokens between them."""
         words = []
         for part in self._at_special.split(chunk):
             if part in self._special:
-                words.append([self._special[part]])
-                continue
-            normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                ids = map(self._ids.get, [*word[:-1], word[-1] + self._suffix])
-                words.append([number for number in ids if number is not None])
-        return words
+                words.append(self._special[part])
+            else:
+                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+        return tuple(words)
+
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word. Characters that the vocabulary lacks are left out."""
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        bounds = np.cumsum([0, *map(len, words)])
+        symbols = self._inner_ids[characters]
+        symbols[bounds[1:] - 1] = self._final_ids[characters[bounds[1:] - 1]]
+        symbols = np.insert(symbols, bounds, GAP)
+        merged = self._merges.apply(symbols[symbols != _UNKNOWN])
+        packed = merged.astype(_ID).tobytes()
+        gaps = (np.flatnonzero(merged == GAP) * _ID.itemsize).tolist()
+        return [packed[start + _ID.itemsize : end] for start, end in pairwise(gaps)]
+
+
+def _character_ids(ids: dict[str, int], suffix: str) -> np.ndarray:
+    """By code point, the id of the token that is that character with ``suffix``."""
+    table = np.full(sys.maxunicode + 1, _UNKNOWN, np.int32)
+    for token, number in ids.items():
+        if token and token[1:] == suffix:
+            table[ord(token[0])] = number
+    return table
 
 
 def _read_definition(tokenizer_file: str) -> str:

@@ -76,9 +76,13 @@ def _unpacked(rows: DataFrame, record: str) -> DataFrame:
 
 
 def map_batches(
-    rows: DataFrame, prepare: Callable[[], Step], fields: str, sized_by: str = "text"
+    rows: DataFrame,
+    prepare: Callable[[], Step],
+    fields: str,
+    sized_by: str = "text",
+    batch_size: int = _BATCH_BYTES,
 ) -> DataFrame:
-    """Add ``fields``, computed in Python for about a megabyte of ``sized_by`` at a time.
+    """Add ``fields``, computed in Python for about ``batch_size`` of ``sized_by`` at a time.
 
     ``prepare`` runs once in each task that has rows. It returns the function that turns a batch
     into one sequence of values per field.
@@ -88,7 +92,8 @@ def map_batches(
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = None
-        for batch in bounded((batch.rename_columns(names) for batch in batches), sized_by):
+        named = (batch.rename_columns(names) for batch in batches)
+        for batch in bounded(named, sized_by, batch_size):
             step = step or prepare()
             results = [pa.array(values, kind) for values, kind in zip(step(batch), types)]
             yield pa.record_batch(
@@ -100,13 +105,15 @@ def map_batches(
     return numbered.mapInArrow(extended, StructType([*kept.fields, *added.fields]))
 
 
-def bounded(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
+def bounded(
+    batches: Iterable[pa.RecordBatch], sized_by: str, size: int = _BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the length of a column's values. A long value is never cut."""
     for batch in batches:
         values = batch[sized_by]
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         filled = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(filled // _BATCH_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(filled // size, prepend=-1))
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
