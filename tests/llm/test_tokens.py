@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tests.llm.corpus import frame, odd_rows
+from tests.llm.corpus import frame, odd_rows, prose
 from tests.support import bag, values
 from wardlake.llm import bpe, unigram
 from wardlake.llm.pair_index import GAP, Merges
@@ -50,6 +51,15 @@ def test_any_text_gets_the_ids_of_the_library(codecs, text):
     assert codec.encode([text])[0].as_py() == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_forgetting_chunks_changes_no_id(codecs, monkeypatch):
+    _, codec, library = codecs
+    monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 10)
+    for text in (prose(seed, 50) + "a" * 5001 for seed in range(3)):
+        assert np.frombuffer(codec.encode([text])[0].as_py(), "<u4").tolist() == (
+            library.encode(text, add_special_tokens=False).ids
+        )
+
+
 def test_merges_in_any_order_of_rank_follow_the_library():
     def with_gaps(words):
         return [GAP, *(symbol for word in words for symbol in (*word, GAP))]
@@ -114,6 +124,11 @@ def test_ties_and_unknown_characters_follow_the_library(byte_fallback):
             assert counter.count(text) == len(library.encode(text))
 
 
+def test_counts_from_merge_ranks_come_near_those_of_the_merges(counters):
+    merged = SentencePieceProcessor(model_file=tokenizer_path(PIECE_FILE)).encode(prose(0, 2000))
+    assert counters[1].count(prose(0, 2000)) == pytest.approx(len(merged), rel=0.05)
+
+
 def test_odd_rows_are_counted_and_summed(spark, counters):
     vocabulary, _, library = counters
     totals = {}

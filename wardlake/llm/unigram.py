@@ -32,10 +32,10 @@ class Vocabulary:
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
-    """The ordinary pieces of a SentencePiece model, with the scores that the file gives them.
+    """The ordinary pieces of a SentencePiece model, with their log probabilities as scores.
 
-    They are used as a unigram model however they were trained. For a file that was trained by
-    pair merging, the counts can therefore differ from those of its own merges.
+    A model that was trained by pair merging has whole-numbered ranks instead. Those are turned
+    into probabilities by Zipf's law, and the counts then only estimate those of its own merges.
     """
     model = SentencePieceProcessor(model_file=model_file)
     reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
@@ -45,6 +45,10 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         for number in numbers
         if not any(is_reserved(number) for is_reserved in reserved)
     }
+    if all(score.is_integer() for score in scores.values()):
+        ranked = list(enumerate(sorted(scores, key=scores.get, reverse=True), 1))
+        total = sum(1 / rank for rank, _ in ranked)
+        scores = {piece: -math.log(rank * total) for rank, piece in ranked}
     return Vocabulary(scores, byte_fallback=any(map(model.is_byte, numbers)))
 
 
