@@ -7,8 +7,9 @@ from itertools import groupby
 import pytest
 
 from tests.llm.corpus import edited, frame, odd_rows, prose
+from tests.support import executed_plan
 from wardlake.llm.repeats import remove_indexed_repeats, remove_repeats
-from wardlake.llm.suffix_index import SuffixIndex
+from wardlake.llm.suffix_index import SuffixIndex, merge_levels, merge_scan
 from wardlake.llm.suffixes import anchored_runs
 
 
@@ -68,6 +69,9 @@ def test_a_reopened_index_matches_across_levels_and_merges_equal_ones(spark, tmp
     result = remove_indexed_repeats(frame(spark, rows), index, group_spans=30)
     assert outcome(result) == all_windows_result(rows, 13)
     assert not spark.catalog.listTables()
+    oldest, newest = index.levels()
+    for work in (merge_scan(newest, [oldest]), merge_levels([oldest, newest], buckets=3)):
+        assert "Exchange" not in executed_plan(work)
     with pytest.raises(ValueError, match="13 bytes"):
         SuffixIndex(spark, str(tmp_path / "it's an index"))
 

@@ -55,6 +55,10 @@ class SuffixIndex:
         """The number of batches in each level, oldest first."""
         return [level["batches"] for level in self._state["levels"]]
 
+    def levels(self) -> list[DataFrame]:
+        """The suffixes of each level, oldest first."""
+        return [*map(self._read_level, self._state["levels"])]
+
     def add(self, docs: DataFrame) -> None:
         """Index a batch, and record where it matches itself or any earlier batch."""
         with overridden(self.spark, COMPACT_WRITES | _SORTED_SCANS):
@@ -79,13 +83,9 @@ class SuffixIndex:
         return self.spark.read.schema(RUN_FIELDS).parquet(*paths)
 
     def _merged(self, levels: list[dict]) -> list[dict]:
-        """Merge levels of equal size. This waits for the next batch, the first to gain by it.
-
-        Equal suffixes were reported when they met, so one of them is enough from here on.
-        """
+        """Merge levels of equal size. This waits for the next batch, the first to gain."""
         while len(levels) > 1 and levels[-1]["batches"] == levels[-2]["batches"]:
-            both = stack(map(self._read_level, levels[-2:]))
-            together = both.repartition(self._state["buckets"], "head").dropDuplicates(["head"])
+            together = merge_levels([*map(self._read_level, levels[-2:])], self._state["buckets"])
             levels = [*levels[:-2], self._write_level(together, 2 * levels[-1]["batches"])]
         return levels
 
@@ -128,6 +128,11 @@ def merge_scan(newest: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return stack(suffixes.select(*RUN) for suffixes in matched)
 
 
+def merge_levels(levels: list[DataFrame], buckets: int) -> DataFrame:
+    """The suffixes of all levels. Equal ones were reported when they met, so one is enough."""
+    return stack(levels).repartition(buckets, "head").dropDuplicates(["head"])
+
+
 def _anchored_suffixes(docs: DataFrame, window: int) -> DataFrame:
     """The leading bytes at every anchor. Rows without ``head`` are runs that matched at once."""
     schema, depth = arrow_schema(_SUFFIX_FIELDS), sort_depth(window)
