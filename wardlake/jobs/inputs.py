@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake import schemas
 from wardlake.operators.cleaning import distinct_rows, prepare
@@ -15,6 +16,8 @@ from wardlake.plans.outputs import Lookups
 from wardlake.scaling.frames import concurrently
 from wardlake.sources.folder import read_parquet
 
+_DIGEST_LENGTH = 64
+
 
 class Inputs:
     """A folder that holds each table as ``NAME.parquet``. A table is opened when first needed."""
@@ -45,8 +48,15 @@ class Inputs:
         return {name: self.events(name, keep_repeats) for name in opened}
 
     def readings(self, keep_repeats: bool = False) -> DataFrame:
-        """The lab results, parsed for analysis."""
-        return readings(self.events(schemas.LABS, keep_repeats))
+        """The lab results, parsed for analysis and without their notes.
+
+        A note only tells two rows apart here, so a long one is shuffled as its digest.
+        """
+        rows = self.events(schemas.LABS, keep_repeats=True)
+        if "note" in rows.columns:
+            digest = F.when(F.octet_length("note") >= _DIGEST_LENGTH, F.sha2("note", 256))
+            rows = rows.withColumn("note", F.coalesce(digest, "note"))
+        return readings((rows if keep_repeats else distinct_rows(rows)).drop("note"))
 
     def retained(self, keep_repeats: bool = False) -> DataFrame:
         """The reliable pathogenic variant calls."""
