@@ -15,7 +15,7 @@ from wardlake.scaling.joins import broadcast_if_small, join_hot_keys
 from wardlake.scaling.ordering import with_position, with_rank
 from wardlake.scaling.quantiles import quantiles, value_counts
 from wardlake.scaling.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from wardlake.scaling.settings import SMALL_GROUP_ROWS
+from wardlake.scaling.settings import MAX_BROADCAST_BYTES, SMALL_GROUP_ROWS
 from wardlake.scaling.spans import merge_spans
 
 
@@ -148,3 +148,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_dimension_with_long_texts_is_not_broadcast(spark, length, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(MAX_BROADCAST_BYTES, 1000)
+    dimension = session.range(3).withColumn("name", F.repeat(F.lit("x"), length))
+    plan = executed_plan(join_hot_keys(session.range(9), dimension, ["id"]))
+    assert ("SortMergeJoin" not in plan) == is_broadcast

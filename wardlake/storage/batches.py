@@ -57,7 +57,7 @@ class BatchLog:
         return self.read([(batch, batch)])
 
     def merge_up_to(self, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge the folders that ``batch`` completes a round of, if it does."""
+        """If ``batch`` is the last of 20, 400 or more, store those batches in one folder."""
         size = 1
         while (batch + 1) % (size * self._merge_every) == 0:
             size *= self._merge_every
