@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, edited, frame, odd_rows, prose, smallest
 from tests.support import bag
-from wardlake.llm import blocking
+from wardlake.llm import blocking, jaccard
 from wardlake.llm.count_tree import CountTree, count_vectors
 from wardlake.llm.jaccard import near_duplicates
-from wardlake.llm.shingles import shingle_set
+from wardlake.llm.shingles import shingle_profiles, shingle_set
 
 
 def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
@@ -62,6 +62,18 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent, tile):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_a_flood_of_one_row_is_profiled_once_and_reported_each_time(strained, monkeypatch):
+    def counted(texts, *settings):
+        profiled.append(texts.count())
+        return shingle_profiles(texts, *settings)
+
+    profiled = []
+    monkeypatch.setattr(jaccard, "shingle_profiles", counted)
+    rows = [(None, prose(1, 200), "a")] * 50 + [(7, edited(prose(1, 200), 0, 1), "a")]
+    found = near_duplicates(frame(strained, rows)).drop("kept")
+    assert bag(found) == all_pairs_result(rows) and profiled == [2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", None)]])
 def test_a_corpus_without_words_has_no_links(spark, rows):
     found = near_duplicates(frame(spark, rows))

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from wardlake.functions.columns import row_hash
 from wardlake.llm import blocking
 from wardlake.llm.count_tree import CountTree, count_vectors
-from wardlake.llm.rows import document_key, spare_name, text_bytes
+from wardlake.llm.rows import document_key, spare_name, text_bytes, whole_text
 from wardlake.llm.shingles import shingle_profiles, shingle_set
 from wardlake.llm.staging import store
 from wardlake.scaling.components import connected_components
+from wardlake.scaling.joins import heaviest_keys
 
 # In sizing tiles, a document counts once for every so many shingles or part of them.
 _SHINGLES_PER_WEIGHT = 4096
@@ -69,10 +70,34 @@ def drop_near_duplicates(
 
 
 def _grouped(docs: DataFrame, width: int, threshold: Fraction, capacity: int) -> DataFrame:
-    """Each row's ``key`` and ``size``, and the key of the ``first`` document of its group."""
+    """Each row's ``key`` and ``size``, and the key of the ``first`` document of its group.
+
+    Rows that agree in id and text cannot be dealt apart, so a flood of them is represented by one.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1].")
-    profiles = store(shingle_profiles(docs, width, threshold))
+    texts = docs.select(document_key().alias("key"), "text")
+    rows = store(texts.select("key", F.octet_length(whole_text()).alias("bytes")))
+    corpus_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
+
+    def groups_of(chosen: DataFrame) -> DataFrame:
+        profiles = store(shingle_profiles(chosen, corpus_bytes, width, threshold))
+        return _grouped_profiles(profiles, width, threshold, capacity)
+
+    repeated = rows.groupBy("key", "bytes").count().where(F.col("count") > 1)
+    kilobytes = F.col("count") * (F.col("bytes") / 1024 + 1)
+    floods = F.broadcast(store(heaviest_keys(repeated, ["key"], kilobytes).select("key")))
+    if floods.isEmpty():
+        return groups_of(texts)
+    stand_ins = texts.join(floods, "key", "left_semi").distinct()
+    grouped = store(groups_of(texts.join(floods, "key", "left_anti").union(stand_ins)))
+    copies = rows.select("key").join(F.broadcast(grouped.join(floods, "key", "left_semi")), "key")
+    return grouped.join(floods, "key", "left_anti").union(copies)
+
+
+def _grouped_profiles(
+    profiles: DataFrame, width: int, threshold: Fraction, capacity: int
+) -> DataFrame:
     sets = store(
         profiles.where(F.col("size") > 0)
         .groupBy("digest")

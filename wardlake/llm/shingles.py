@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.rows import KEY_FIELD, arrow_schema, document_key, scrambled, text_bytes
+from wardlake.llm.rows import KEY_FIELD, arrow_schema, scrambled, text_bytes
 
 _PARCEL_BYTES = 4 << 20
 _COUNTS = "parcel int, shard int, slots array<int>, counts array<int>"
@@ -44,17 +44,17 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
 
 
-def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """One row per document: its ``key``, and the ``size`` and ``digest`` of its shingle set.
+def shingle_profiles(
+    texts: DataFrame, corpus_bytes: int, width: int, threshold: Fraction
+) -> DataFrame:
+    """For each row of ``key`` and ``text``, the ``size`` and ``digest`` of its shingle set.
 
     ``shared`` counts the shingles that others may hold too, and ``prefix`` lists those of them
     that lie in the prefix, rarest first. Only a document with such shingles keeps its ``text``.
     An empty set has no digest.
     """
-    corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(
-        docs.sparkSession.sparkContext.defaultParallelism, math.ceil(corpus_bytes / _PARCEL_BYTES)
-    )
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(corpus_bytes / _PARCEL_BYTES))
     counts_schema, profile_schema = arrow_schema(_COUNTS), arrow_schema(_PROFILE)
 
     def count_parcel(parcel: pa.Table) -> pa.Table:
@@ -65,11 +65,7 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
         profiles = [_profile(text, width, threshold, frequency_of) for text in text_bytes(parcel)]
         return pa.table([parcel["key"], *zip(*profiles)], schema=profile_schema)
 
-    parcels = (
-        docs.select(document_key().alias("key"), "text")
-        .withColumn("parcel", F.pmod(F.hash("key"), F.lit(shards)))
-        .repartition("parcel")
-    )
+    parcels = texts.withColumn("parcel", F.pmod(F.hash("key"), F.lit(shards))).repartition("parcel")
     counts = parcels.groupBy("parcel").applyInArrow(count_parcel, _COUNTS)
     totals = counts.groupBy("shard").applyInArrow(_shared_totals, _COUNTS)
     answered = parcels.groupBy("parcel").cogroup(totals.groupBy("parcel"))
