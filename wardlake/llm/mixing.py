@@ -144,7 +144,9 @@ def mix_sources(
     layout = store(_end_to_end(numbered, seed))
     quotas = [_quota(target, size, block_words) for target, size in zip(targets, words)]
     slots = _slots(spark, quotas, words, block_words, shard_blocks, seed)
-    return Mix(docs, layout, slots.join(_packed(layout, block_words), ["source_no", "block"]))
+    # Spark would take the slots to be as few as the tasks that draw them, and broadcast them.
+    filled = slots.hint("merge").join(_packed(layout, block_words), ["source_no", "block"])
+    return Mix(docs, layout, filled)
 
 
 def capped_targets(
