@@ -11,7 +11,7 @@ import json
 import re
 import sys
 from collections.abc import Iterable
-from itertools import chain, islice, pairwise
+from itertools import chain, filterfalse, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -121,8 +121,10 @@ class BytePairCodec:
         if len(self._known) > _REMEMBERED_CHUNKS:
             # The chunks that came first are mostly the frequent ones.
             self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
-        chunked = [_CHUNK.findall(text) for text in texts]
-        self._learn(set(chain.from_iterable(chunked)).difference(self._known))
+        # Equal chunks share one object, so a batch holds little more than a pointer for each.
+        distinct: dict[str, str] = {}
+        chunked = [[*map(distinct.setdefault, own, own)] for own in map(_CHUNK.findall, texts)]
+        self._learn([*filterfalse(self._known.__contains__, distinct)])
         return pa.array([b"".join(map(self._known.get, chunks)) for chunks in chunked], pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -139,7 +141,7 @@ class BytePairCodec:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
-    def _learn(self, chunks: set[str]) -> None:
+    def _learn(self, chunks: list[str]) -> None:
         split = list(map(self._words, chunks))
         packed = {number: np.array(number, _ID).tobytes() for number in self._special.values()}
         words = list(set(chain.from_iterable(split)).difference(packed))

@@ -14,6 +14,7 @@ import numpy as np
 # What stands before, between and after the words.
 GAP = -1
 _ABSORBED = -2
+_INDEXED_AT_ONCE = 1 << 17
 
 
 class Merges:
@@ -45,7 +46,8 @@ class Merges:
                     heapq.heappush(active, rank)
                 positions.setdefault(rank, []).append(found)
 
-        index(places[:-1])
+        for start in range(0, len(symbols) - 1, _INDEXED_AT_ONCE):
+            index(places[:-1][start : start + _INDEXED_AT_ONCE])
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self._rules[rank]

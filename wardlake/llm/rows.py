@@ -15,7 +15,8 @@ from wardlake.functions.columns import ColumnOrName, opaque
 
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split`` finds.
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_FIELD = "key struct<id: bigint, print: bigint>"
+_KEY_TYPE = "struct<id: bigint, print: bigint>"
+KEY_FIELD = f"key {_KEY_TYPE}"
 
 _BATCH_BYTES = 1 << 20
 
@@ -25,7 +26,8 @@ Step = Callable[[pa.RecordBatch], Sequence[object]]
 def document_key(*further: ColumnOrName) -> Column:
     """What tells rows apart even if ids repeat or are null: the id and a hash of the content."""
     content = F.xxhash64(*(F.coalesce(column, F.lit("\0")) for column in ("text", *further)))
-    return F.struct(F.col("doc_id").cast("bigint").alias("id"), content.alias("print"))
+    # A stored key has nullable fields. A join with any other type would cast, and shuffle again.
+    return F.struct("doc_id", content).cast(_KEY_TYPE)
 
 
 def whole_text() -> Column:
