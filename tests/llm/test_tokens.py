@@ -19,6 +19,7 @@ from wardlake.llm.pair_index import GAP, Merges
 from wardlake.llm.queries import BPE_FILE, PIECE_FILE, tokenizer_path
 
 PARTS = ["a", "the", "'s", " ", "\n", "\u00a0", "\x1f", "\u0301", "Σ", "<|endoftext|>", "▁", "!"]
+PARTS += ["The", "'", "re", ".", "é", "à", "7", "\u2028", "\r"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=30).map("".join)
 
 
@@ -51,6 +52,18 @@ def test_any_text_gets_the_ids_of_the_library(codecs, text):
     assert codec.encode([text])[0].as_py() == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_a_tokenizer_that_keeps_marks_in_words_gets_its_own_ids():
+    ids = {name: number for number, name in enumerate(["a", "b", ".", "b.", "ab"])}
+    library = Tokenizer(models.BPE(ids, [("b", "."), ("a", "b")]))
+    library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    library.add_special_tokens(["bba"])
+    texts = ["ab. ab abbab", "", ".ab.ab\n"]
+    encoded = bpe.BytePairCodec(library.to_str()).encode(texts).to_pylist()
+    assert [np.frombuffer(own, "<u4").tolist() for own in encoded] == [
+        library.encode(text).ids for text in texts
+    ]
+
+
 def test_forgetting_chunks_changes_no_id(codecs, monkeypatch):
     _, codec, library = codecs
     monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 10)

@@ -1,14 +1,14 @@
 """Byte-pair encoding by an index of pair occurrences, and decoding.
 
-A partition is taken a few megabytes at a time. Its words that are new are merged together
-(:mod:`.pair_index`), and the ids of each text are then put together from those of its words.
+A partition is taken a few megabytes at a time and cut into chunks (:mod:`.chunks`). The words of
+all new chunks are merged together (:mod:`.pair_index`), and the ids of each text are then put
+together from those of its chunks.
 
 The vocabulary is a JSON file of the ``tokenizers`` library. That library supplies the file's
 normaliser, pre-tokeniser and decoder, whose Unicode tables must match exactly, but merges nothing.
 """
 
 import json
-import re
 import sys
 from collections.abc import Iterable
 from itertools import chain, filterfalse, islice, pairwise
@@ -20,12 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wardlake.functions.text import WHITE_SPACE
+from wardlake.llm.chunks import Chunker
 from wardlake.llm.pair_index import GAP, Merges
 from wardlake.llm.rows import Step, map_batches, text_strings
 
-# No token reaches from the end of a word into the white space after it.
-_CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 _ID = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 400_000
 # Every active rank costs a fixed time per batch, so batches are larger than elsewhere.
@@ -104,16 +102,13 @@ class BytePairCodec:
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
         self._inner_ids, self._final_ids = _character_ids(ids, ""), _character_ids(ids, suffix)
         self._special = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         names = {number: name for name, number in (ids | self._special).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 1)])
 
         steps = Tokenizer.from_str(
             json.dumps(parts | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
         )
-        self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self._decoder = steps.decoder
+        self._chunker, self._decoder = Chunker(steps, self._special), steps.decoder
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> pa.BinaryArray:
@@ -121,11 +116,12 @@ class BytePairCodec:
         if len(self._known) > _REMEMBERED_CHUNKS:
             # The chunks that came first are mostly the frequent ones.
             self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
-        # Equal chunks share one object, so a batch holds little more than a pointer for each.
-        distinct: dict[str, str] = {}
-        chunked = [[*map(distinct.setdefault, own, own)] for own in map(_CHUNK.findall, texts)]
+        chunks, bounds = self._chunker.cut(texts)
+        numbered = chunks.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([*filterfalse(self._known.__contains__, distinct)])
-        return pa.array([b"".join(map(self._known.get, chunks)) for chunks in chunked], pa.binary())
+        ids = pa.array([*map(self._known.get, distinct)], pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"")
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
@@ -142,23 +138,12 @@ class BytePairCodec:
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
     def _learn(self, chunks: list[str]) -> None:
-        split = list(map(self._words, chunks))
+        split = list(map(self._chunker.words, chunks))
         packed = {number: np.array(number, _ID).tobytes() for number in self._special.values()}
         words = list(set(chain.from_iterable(split)).difference(packed))
         packed.update(zip(words, self._merged(words)))
         self._known.update(zip(chunks, (b"".join(map(packed.get, own)) for own in split)))
 
-    def _words(self, chunk: str) -> tuple[str | int, ...]:
-        """The normalised words of a chunk, and the ids of any special tokens between them."""
-        words = []
-        for part in self._at_special.split(chunk):
-            if part in self._special:
-                words.append(self._special[part])
-            else:
-                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
-        return tuple(words)
-
     def _merged(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word. Characters that the vocabulary lacks are left out."""
         characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
