@@ -60,5 +60,11 @@ def test_a_line_must_also_exceed_a_share_of_its_host(spark):
         assert result.where("n_removed_words > 0").count() == expected
 
 
+def test_repeated_rows_lose_their_words_once_and_old_results_are_replaced(spark):
+    rows = [(at, f"a footer\n{prose(at, 25)}\na footer", "a") for at in (*range(8), 0, 0)]
+    judged_before = apply_rules(frame(spark, rows), limits=Limits(max_line_documents=99))
+    assert bag(apply_rules(judged_before), "n_removed_words") == {(4,): 10}
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert apply_rules(frame(spark, [])).collect() == []

@@ -55,20 +55,20 @@ def apply_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()
     - ``kept_text``, the other lines;
     - ``kept``, false if the base failed or if too few words, or too small a share, remain.
 
-    Null and empty texts measure 0 and are rejected. Null is a host like any other.
+    Null and empty texts measure 0 and are rejected, and a long text is measured whole. Null is a
+    host and an id like any other. Repeated rows get the same result, an empty table stays empty,
+    and columns that bear a result's name are replaced. No text is shuffled unless it is selected.
     """
     host_name = exact_column(host).cast("string")
     measured = with_fields(docs, _measures(whole_text(), limits))
     marked = with_results(measured, document_key(host_name), boilerplate_lines(docs, host, limits))
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    lines = F.split(whole_text(), "\n")
 
-    def picked(positions: Column) -> Column:
-        chosen = once(lines, lambda every: F.transform(positions, lambda at: every[at]))
-        return F.array_join(chosen, "\n")
+    def others(lines: Column) -> Column:
+        positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(positions, lambda at: lines[at]), "\n")
 
-    others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    untouched = F.size(removed) == 0
+    shortened = once(F.split(whole_text(), "\n"), others)
     remaining = F.col("n_words") - F.col("n_removed_words")
     depleted = (remaining < limits.min_words) | (
         100 * remaining < limits.min_remaining_percent * F.col("n_words")
@@ -76,14 +76,14 @@ def apply_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()
     return marked.withColumns(
         {
             "removed_lines": removed,
-            "n_removed_words": F.when(untouched, 0).otherwise(word_count(picked(removed))),
-            "kept_text": F.when(untouched, whole_text()).otherwise(picked(others)),
+            "n_removed_words": F.coalesce("n_removed_words", F.lit(0)),
+            "kept_text": F.when(F.size(removed) == 0, whole_text()).otherwise(shortened),
         }
     ).withColumn("kept", ~F.col("base_failed") & ~depleted)
 
 
 def boilerplate_lines(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
-    """The ``key`` of each document with lines that are too frequent on its host, and which ones.
+    """The ``key``, ``removed_lines`` and ``n_removed_words`` of each text with frequent lines.
 
     Lines are compared by a hash of their letters in lower case, so dates, counters and punctuation
     make no difference, and a line without letters is never boilerplate. Copies of one text count
@@ -96,7 +96,7 @@ def boilerplate_lines(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
     )
     lines = store(
         keyed.select("key", "host", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .withColumn("line", F.xxhash64(letters))
+        .withColumns({"line": F.xxhash64(letters), "words": word_count(F.col("line"))})
     ).where(F.col("line") != F.xxhash64(F.lit("")))
 
     texts = F.count_distinct("key.print")
@@ -112,7 +112,12 @@ def boilerplate_lines(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
     return (
         lines.join(broadcast_if_small(frequent), ["host", "line"], "left_semi")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set("position")).alias("removed_lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("position", "words"))).alias("found"))
+        .select(
+            "key",
+            F.col("found.position").alias("removed_lines"),
+            F.aggregate("found.words", F.lit(0).cast("bigint"), _plus).alias("n_removed_words"),
+        )
     )
 
 
@@ -143,6 +148,10 @@ def _measures(text: Column, limits: Limits) -> Column:
     return once(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
 
 
+def _plus(total: Column, term: Column) -> Column:
+    return total + term
+
+
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
@@ -180,7 +189,7 @@ def _repeated_words(words: Column, window: int) -> Column:
         gains = F.transform(
             starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(window))
         )
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        return F.aggregate(gains, F.lit(0), _plus)
 
     windows = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), window_at)
     return once(once(F.sort_array(windows), repeated_starts), covered)
