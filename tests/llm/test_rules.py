@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from tests.llm.corpus import frame, odd_rows, prose
+from tests.llm.corpus import edited, frame, odd_rows, prose
 from tests.support import bag, executed_plan
 from wardlake.llm.rules import Limits, apply_rules
 
@@ -53,11 +53,35 @@ def test_frequent_lines_go_per_host_and_depleted_documents_with_them(spark):
     assert [at for at in found if not found[at].kept] == [7]
 
 
-def test_a_line_must_also_exceed_a_share_of_its_host(spark):
-    rows = [(at, prose(at, 25) + "\nfooter" * (at < 10), "a") for at in range(20)]
-    for percent, expected in ((49, 10), (50, 0)):
-        result = apply_rules(frame(spark, rows), limits=Limits(max_line_percent=percent))
-        assert result.where("n_removed_words > 0").count() == expected
+def test_the_same_footer_goes_in_a_small_and_in_a_hot_host(spark):
+    footer = prose(5000, 30)
+    rows = [
+        (at, prose(at, 40 if at else 10) + f"\n{footer}" * (at < 6), host)
+        for host, size in (("small", 20), ("hot", 1000))
+        for at in range(size)
+    ]
+    result = apply_rules(frame(spark, rows)).where("n_removed_words > 0 OR NOT kept")
+    assert bag(result, "source", "doc_id", "n_removed_words", "kept") == Counter(
+        (host, at, 30, at > 0) for host in ("small", "hot") for at in range(6)
+    )
+
+
+def test_the_first_of_near_copies_loses_only_its_footer(spark):
+    def copy(seed: int, count: int, changed: set[int], edit: int) -> str:
+        lines = [prose(seed + at, 60) for at in range(count)]
+        return "\n".join(edited(line, edit, at in changed) for at, line in enumerate(lines))
+
+    bodies = {at: copy(100, 10, {at % 10}, at) for at in range(12)} | {12: copy(100, 10, set(), 0)}
+    # The last of this group has so many lines of its own that it would be kept as a fragment.
+    bodies |= {at: copy(200, 4, {0}, at) for at in range(20, 28)} | {28: copy(200, 4, {0, 1, 2}, 1)}
+    bodies |= {at: prose(at, 600) for at in range(30, 36)}
+    # These share a template, but too little to be near copies.
+    bodies |= {at: f"{prose(300, 60)}\n{prose(at, 25)}" for at in range(40, 48)}
+    rows = [(at, f"{body}\nAll rights reserved", "a") for at, body in bodies.items()]
+    kept = apply_rules(frame(spark, rows)).where("kept")
+    assert bag(kept, "doc_id", "kept_text") == Counter(
+        (at, bodies[at]) for at in (0, 20, 28, *range(30, 36))
+    )
 
 
 def test_repeated_rows_lose_their_words_once_and_old_results_are_replaced(spark):

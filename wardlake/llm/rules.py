@@ -4,6 +4,7 @@ Everything here runs in Spark's own functions.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from wardlake.llm.rows import (
     word_count,
 )
 from wardlake.llm.staging import store
-from wardlake.scaling.joins import broadcast_if_small
+from wardlake.scaling.joins import broadcast_if_small, join_hot_keys
 
+_LINE = ["host", "line"]
 _SYMBOL = "[#*$%&|<>]"
 # Whatever lies between letters, unless it is a single space already.
 _SEPARATOR = r"[^\p{L}\p{M}]{2,}|[^\p{L}\p{M} ]"
@@ -33,10 +35,12 @@ class Limits:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    # A line is boilerplate if it is in more of its host's documents than both of these.
+    # A line is boilerplate if it is in more of its host's documents, however large the host is.
     max_line_documents: int = 5
-    max_line_percent: float = 1.0
     min_remaining_percent: int = 50
+    # Near copies have this Jaccard similarity on shingles of so many words, as in deduplication.
+    min_copy_percent: int = 80
+    shingle_words: int = 5
 
 
 def apply_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
@@ -57,7 +61,8 @@ def apply_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()
 
     Null and empty texts measure 0 and are rejected, and a long text is measured whole. Null is a
     host and an id like any other. Repeated rows get the same result, an empty table stays empty,
-    and columns that bear a result's name are replaced. No text is shuffled unless it is selected.
+    and columns that bear a result's name are replaced. No text is shuffled unless it is selected,
+    or the possible near copies are too many to broadcast their keys.
     """
     host_name = exact_column(host).cast("string")
     measured = with_fields(docs, _measures(whole_text(), limits))
@@ -69,10 +74,7 @@ def apply_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()
         return F.array_join(F.transform(positions, lambda at: lines[at]), "\n")
 
     shortened = once(F.split(whole_text(), "\n"), others)
-    remaining = F.col("n_words") - F.col("n_removed_words")
-    depleted = (remaining < limits.min_words) | (
-        100 * remaining < limits.min_remaining_percent * F.col("n_words")
-    )
+    depleted = _is_depleted(F.col("n_words"), F.col("n_removed_words"), limits)
     return marked.withColumns(
         {
             "removed_lines": removed,
@@ -87,38 +89,145 @@ def boilerplate_lines(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
 
     Lines are compared by a hash of their letters in lower case, so dates, counters and punctuation
     make no difference, and a line without letters is never boilerplate. Copies of one text count
-    as one document: they are a case for deduplication, which keeps one of them.
+    as one document: they are a case for deduplication, which keeps one of them. Near copies make
+    each other's lines frequent, so :func:`_spared_lines` leaves one of them whole for it.
     """
     host_name = exact_column(host).cast("string")
     letters = F.trim(F.regexp_replace(F.lower("line"), _SEPARATOR, " "))
     keyed = docs.select(
-        document_key(host_name).alias("key"), F.xxhash64(host_name).alias("host"), "text"
+        document_key(host_name).alias("key"),
+        F.xxhash64(host_name).alias("host"),
+        word_count(F.col("text")).alias("total"),
+        "text",
     )
     lines = store(
-        keyed.select("key", "host", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        keyed.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .withColumns({"line": F.xxhash64(letters), "words": word_count(F.col("line"))})
+        .drop("text")
     ).where(F.col("line") != F.xxhash64(F.lit("")))
 
-    texts = F.count_distinct("key.print")
-    hosts = store(lines.groupBy("host").agg(texts.alias("all")))
     frequent = store(
-        lines.groupBy("host", "line")
-        .agg(texts.alias("holders"))
+        lines.groupBy(*_LINE)
+        .agg(F.count_distinct("key.print").alias("holders"))
         .where(F.col("holders") > limits.max_line_documents)
-        .join(hosts, "host")
-        .where(100 * F.col("holders") > limits.max_line_percent * F.col("all"))
-        .select("host", "line")
+        .select(*_LINE)
     )
+    losses = store(_by_text(lines.join(broadcast_if_small(frequent), _LINE, "left_semi")))
+    suspects = _possibly_copied_lines(losses, limits)
+    if not suspects.isEmpty():
+        spared = _spared_lines(suspects, keyed, limits)
+        found = losses.select("key", "host", "total", F.inline("found"))
+        losses = store(_by_text(found.join(spared, ["key", "line"], "left_anti")))
+    return losses.selectExpr("key", "found.position AS removed_lines", "lost AS n_removed_words")
+
+
+def _by_text(lines: DataFrame) -> DataFrame:
+    """For each text, the lines ``found`` in it and the number of words ``lost`` with them."""
     return (
-        lines.join(broadcast_if_small(frequent), ["host", "line"], "left_semi")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "words"))).alias("found"))
+        lines.groupBy("key", "host", "total")
+        .agg(F.sort_array(F.collect_set(F.struct("position", "words", "line"))).alias("found"))
+        .withColumn("lost", F.aggregate("found.words", F.lit(0).cast("bigint"), _plus))
+    )
+
+
+def _possibly_copied_lines(losses: DataFrame, limits: Limits) -> DataFrame:
+    """The holders of each frequent line that may be the content of near copies, and its ``centre``.
+
+    The centre is the depleted holder that loses most words, as the original of near copies does.
+    A footer is in texts of any length, so most are ruled out here without comparing texts.
+    """
+    depleted = _is_depleted(F.col("total"), F.col("lost"), limits).alias("depleted")
+    held = losses.select("*", depleted, F.explode(F.array_distinct("found.line")).alias("line"))
+    centres = store(
+        held.where(F.col("depleted") & (F.col("total") >= limits.min_words))
+        .groupBy(*_LINE)
+        .agg(F.min(F.struct(-F.col("lost"), F.isnull("key.id"), "key", "total")).alias("centre"))
+        .select(*_LINE, F.col("centre.key").alias("centre"), F.col("centre.total").alias("usual"))
+    )
+    held = held.join(broadcast_if_small(centres), _LINE)
+    other_length = F.greatest("total", "usual") > 2 * F.least("total", "usual")
+    confined = store(_confined_lines(held, other_length, limits))
+    return store(
+        held.join(broadcast_if_small(confined), _LINE, "left_semi").select(
+            *_LINE, "key", "centre", "depleted"
+        )
+    )
+
+
+def _spared_lines(suspects: DataFrame, texts: DataFrame, limits: Limits) -> DataFrame:
+    """The ``key`` and ``line`` of the frequent lines that near copies keep.
+
+    Of a centre and its near copies, the sound one with the smallest id is spared, and so is any
+    that would otherwise live on as a fragment. They still lose the lines that are frequent among
+    unrelated texts, whose similarity to the centre is below a half.
+    """
+    pairs = _compared(suspects.select("key", "centre", "depleted").distinct(), texts, limits)
+    near = pairs.where(100 * F.col("common") >= limits.min_copy_percent * F.col("all"))
+    rank = F.when(F.col("sound"), F.struct(F.isnull("key.id"), "key"))
+    firsts = (
+        near.groupBy("centre")
+        .agg(
+            F.min(rank)["key"].alias("key"),
+            F.bool_or(F.col("key.print") != F.col("centre.print")).alias("has_copies"),
+        )
+        .where("has_copies")
+    )
+    spared = firsts.select("key").union(near.where(~F.col("depleted")).select("key"))
+    unrelated = 2 * F.col("common") < F.col("all")
+    own = store(_confined_lines(suspects.join(pairs, ["key", "centre"]), unrelated, limits))
+    return (
+        suspects.join(broadcast_if_small(own), _LINE, "left_semi")
+        .join(spared, "key", "left_semi")
+        .select("key", "line")
+    )
+
+
+def _confined_lines(held: DataFrame, unrelated: Column, limits: Limits) -> DataFrame:
+    """The lines that are not frequent if all but their ``unrelated`` holders count as one."""
+    return (
+        held.groupBy(*_LINE)
+        .agg(F.count_distinct(F.when(unrelated, F.col("key.print"))).alias("others"))
+        .where(F.col("others") + 1 <= limits.max_line_documents)
+        .select(*_LINE)
+    )
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, limits: Limits) -> DataFrame:
+    """Count the ``common`` and ``all`` shingles of each pair. A ``sound`` key passes the base."""
+
+    def shingles(words: Column) -> Column:
+        width = limits.shingle_words
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+        return F.array_distinct(hashes)
+
+    pairs = store(pairs)
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    sets = store(
+        texts.select("key", "text")
+        .join(broadcast_if_small(pairs.select("key")), "key", "left_semi")
         .select(
             "key",
-            F.col("found.position").alias("removed_lines"),
-            F.aggregate("found.words", F.lit(0).cast("bigint"), _plus).alias("n_removed_words"),
+            once(words, shingles).alias("own"),
+            (~_measures(F.col("text"), limits)["base_failed"]).alias("sound"),
         )
+        .dropDuplicates(["key"])
+    )
+    centres = sets.select(F.col("key").alias("centre"), F.col("own").alias("central")).join(
+        pairs.select("centre").distinct(), "centre", "left_semi"
     )
+    return store(
+        join_hot_keys(pairs.join(sets, "key"), centres, ["centre"])
+        .withColumn("common", F.size(F.array_intersect("own", "central")).cast("bigint"))
+        .withColumn("all", F.size("own") + F.size("central") - F.col("common"))
+        .drop("own", "central")
+    )
+
+
+def _is_depleted(words: Column, removed: Column, limits: Limits) -> Column:
+    remaining = words - removed
+    return (remaining < limits.min_words) | (100 * remaining < limits.min_remaining_percent * words)
 
 
 def _measures(text: Column, limits: Limits) -> Column:
