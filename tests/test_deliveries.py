@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import parquet_bytes
 from tests.plain_reader import rows_of, top_level_files
@@ -15,6 +16,7 @@ from wardlake.jobs import deliveries, incremental, streams
 from wardlake.operators.cleaning import prepare
 from wardlake.operators.labs import readings
 from wardlake.plans.file_ingest import FileIngest, FileLoad
+from wardlake.scaling.settings import PART_BYTES
 from wardlake.sources.decoding import ROWS_PER_CHUNK
 from wardlake.sources.deliveries import load_deliveries
 from wardlake.sources.folder import load_folder
@@ -214,6 +216,44 @@ def test_both_readers_split_hand_written_csv_alike(spark, tmp_path):
         }
 
 
+def test_an_irregular_csv_is_read_by_many_tasks(spark, tmp_path):
+    # Malformed records, made up for the test.
+    block = '"Zoë" ,1\n\nbare\rreturn,2\r\n"one\r\nx,y\n",3\n \n\ufeffmark,4\n'
+    rows = [("Zoë ", "1"), ("bare\rreturn", "2"), ("one\r\nx,y\n", "3"), (" ", None)]
+    rows += [("\ufeffmark", "4")]
+    folder = write_files(tmp_path, {"t.csv": f"\ufeff\na,b\n{block * 40}last,5".encode()})
+    session = spark.newSession()
+    for size in (1, 100):
+        session.conf.set(PART_BYTES, size)
+        table = load_folder(session, folder).tables["t"]
+        assert bag(table, "a", "b") == Counter([*rows * 40, ("last", "5")])
+        assert len(bag(table.select(F.spark_partition_id().alias("task")))) > 4
+
+
+def test_json_in_parts_is_read_like_the_whole_file(spark, tmp_path):
+    columns = {
+        "Id": {f"é{at}": at for at in range(60)},
+        "none": {},
+        "a.b": {f"é{at}": ['"},', 1.5e-7, None, [1]][at % 4] for at in range(70, 0, -3)},
+        "at": {"é1": None, "é2": {"Ward": "x" * 50}, "é3": {"bed": {"no": 2}}},
+        "id ": {"é5": "second", "new": "only"},
+    }
+    text = json.dumps(columns, ensure_ascii=False).replace('"é59": 59', '"é0": null').encode()
+    # The damaged documents are made up for the test.
+    contents = {"t.json": b"\xef\xbb\xbf" + text, "cut.json": text[:-1], "more.json": text + b"1"}
+    contents["rows.json"] = json.dumps([{"at": each} for each in columns["at"].values()]).encode()
+    folder, session = write_files(tmp_path, contents), spark.newSession()
+    session.conf.set(PART_BYTES, 40)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    whole, cut = load_folder(spark, folder), load_folder(session, folder)
+
+    facts = [sorted(each.files.drop("spans").toJSON().collect()) for each in (whole, cut)]
+    assert facts[0] == facts[1] and set(cut.tables) == {"t", "rows"}
+    rows = [sorted(each.tables["t"].toJSON().collect()) for each in (whole, cut)]
+    assert rows[0] == rows[1] and len(rows[0]) == 64
+    assert len(bag(cut.tables["t"].select(F.spark_partition_id().alias("task")))) > 4
+
+
 def test_loading_again_takes_a_repaired_file_and_replaces_the_tables(spark, lake):
     load = FileLoad(lake, "loaded")
     load.run(file_table(spark, {"a/t.csv": b'x\n"1', "b/t.csv": b"x\n2", "c/t.csv": b"x\n3"}))

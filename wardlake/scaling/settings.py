@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 SMALL_GROUP_ROWS = "spark.wardlake.smallGroupRows"
 MAX_BROADCAST_ROWS = "spark.wardlake.maxBroadcastRows"
 MAX_BROADCAST_BYTES = "spark.wardlake.maxBroadcastBytes"
+PART_BYTES = "spark.wardlake.partBytes"
 
 
 def small_group_rows(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
 
 
+def part_bytes(spark: SparkSession) -> int:
+    """The bytes after which a file is cut, where Spark's readers cannot do the splitting."""
+    return int(spark.conf.get(PART_BYTES, str(16 << 20)))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -5,11 +5,9 @@ A delivery is judged file by file, each with its own columns, and may exist only
 standard parsers split a file into columns here; reading text as values is left to Spark.
 """
 
-import io
 import json
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from itertools import islice, zip_longest
 from typing import NamedTuple
 
@@ -18,8 +16,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from wardlake.functions.columns import standard_name
-from wardlake.sources.csv_records import IRREGULAR, csv_records
-from wardlake.sources.files import open_file
+from wardlake.sources.csv_records import IRREGULAR
+from wardlake.sources.parts import Span, cut_csv, open_part, parquet_spans, row_groups
 
 # The CSV fields that mean "no value", quoted or not.
 CSV_NULLS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -39,7 +37,8 @@ class Contents(NamedTuple):
 
     ``columns`` pairs each name, as written, with its type. ``leaves`` are the innermost columns as
     paths of standard names. ``stated_rows`` is the size, if it is known without reading on.
-    ``quirks`` tell how Spark's own reader would fare, once all chunks have been consumed.
+    ``quirks`` tell how Spark's own reader would fare, and ``spans`` where the file's parts lie,
+    once all chunks have been consumed.
     """
 
     columns: list[tuple[str, str]]
@@ -47,6 +46,7 @@ class Contents(NamedTuple):
     chunks: Iterable[Chunk]
     stated_rows: int | None = None
     quirks: Collection[str] = ()
+    spans: Sequence[Span] = ()
 
 
 @contextmanager
@@ -57,11 +57,10 @@ def opened(file: dict) -> Iterator[Contents]:
     Bad content raises :class:`BrokenFile`. Trouble with storage or memory is not the file's fault
     and is raised as it is, for Spark to retry the task.
     """
-    json_opener = partial(_open_json, by_column=file.get("by_column", False))
-    openers = {"csv": _open_csv, "json": json_opener, "parquet": _open_parquet}
-    with open_file(file) as stream:
+    openers = {"csv": _open_csv, "json": _open_json, "parquet": _open_parquet}
+    with open_part(file) as stream:
         try:
-            yield openers[file["file_format"]](stream)
+            yield openers[file["file_format"]](stream, file)
         except (ValueError, RecursionError, OSError, pa.ArrowException) as error:
             if isinstance(error, MemoryError) or getattr(error, "errno", None) is not None:
                 raise
@@ -95,9 +94,10 @@ def read_cells(file: dict) -> Iterator[list[tuple[str, str]]]:
                 yield [cell for cell in zip(names, texts) if cell[1] is not None]
 
 
-def _open_csv(stream: pa.NativeFile) -> Contents:
+def _open_csv(stream: pa.NativeFile, file: dict) -> Contents:
     quirks: set[str] = set()
-    records = csv_records(io.TextIOWrapper(stream, "utf-8-sig", newline="\n"), quirks)
+    spans: list[Span] = []
+    records = cut_csv(stream, file, quirks, spans)
     header = next(records, None)
     if header is None:
         raise ValueError("the file is empty")
@@ -110,12 +110,12 @@ def _open_csv(stream: pa.NativeFile) -> Contents:
             yield len(rows), (_csv_values(column[1:]) for column in columns)
 
     leaves = [(standard_name(name),) for name in header]
-    return Contents([(name, "string") for name in header], leaves, chunks(), None, quirks)
+    return Contents([(name, "string") for name in header], leaves, chunks(), None, quirks, spans)
 
 
-def _open_json(stream: pa.NativeFile, by_column: bool) -> Contents:
+def _open_json(stream: pa.NativeFile, file: dict) -> Contents:
     rows = json.loads(stream.read().decode("utf-8-sig"), parse_constant=lambda name: None)
-    quirks = []
+    quirks, by_column = [], file.get("by_column", False)
     if by_column and isinstance(rows, dict) and all(isinstance(c, dict) for c in rows.values()):
         labels = dict.fromkeys(label for cells in rows.values() for label in cells)
         rows = [{name: cells.get(label) for name, cells in rows.items()} for label in labels]
@@ -127,19 +127,20 @@ def _open_json(stream: pa.NativeFile, by_column: bool) -> Contents:
         "|".join(sorted({type(value).__name__ for value in values if value is not None})) or "null"
         for values in columns.values()
     ]
-    chunk = len(rows), map(_texts, columns.values())
+    chunk = len(rows), map(json_texts, columns.values())
     return Contents(list(zip(columns, kinds)), _json_leaves(columns), [chunk], len(rows), quirks)
 
 
-def _open_parquet(stream: pa.NativeFile) -> Contents:
+def _open_parquet(stream: pa.NativeFile, file: dict) -> Contents:
     parquet = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
     fields = list(parquet.schema_arrow)
-    batches = parquet.iter_batches(ROWS_PER_CHUNK, use_threads=False)
+    batches = parquet.iter_batches(ROWS_PER_CHUNK, row_groups(file), use_threads=False)
     return Contents(
         [(field.name, str(field.type)) for field in fields],
         _arrow_leaves(fields),
         ((batch.num_rows, batch.columns) for batch in batches),
         parquet.metadata.num_rows,
+        spans=parquet_spans(parquet, file),
     )
 
 
@@ -171,10 +172,10 @@ def _as_text(array: pa.Array) -> pa.Array:
     try:
         return array.cast(pa.string())
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return _texts(array.to_pylist())
+        return json_texts(array.to_pylist())
 
 
-def _texts(values: list) -> pa.Array:
+def json_texts(values: list) -> pa.Array:
     def text(value: object) -> str:
         if isinstance(value, str):
             return _well_formed(value)

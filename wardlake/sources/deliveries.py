@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StructField, StructType
 
+from wardlake.functions.columns import standard_name
 from wardlake.functions.parsing import nan_to_null, parsed_as, to_datetime
 from wardlake.scaling.scratch import checkpoint, stage
 from wardlake.schemas import DATASET_SCHEMAS, NUMBER, TEXT, TIME, WHOLE, record
-from wardlake.sources.decoding import BrokenFile, opened, read_cells, read_columns
+from wardlake.sources.csv_records import IRREGULAR
+from wardlake.sources.decoding import BrokenFile, json_texts, opened, read_cells, read_columns
 from wardlake.sources.files import dataset_of, map_files, only_paths, sha256_of, with_format
+from wardlake.sources.json_parts import json_part, outline_json
+from wardlake.sources.parts import Span
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +42,9 @@ _INSPECTION = record(
     error=TEXT,
 )
 _CELLS = record(file_path=TEXT, cells=MapType(TEXT, TEXT))
+_LABELLED = record(
+    file_path=TEXT, part=WHOLE, record_no=WHOLE, head=WHOLE, name=TEXT, label=TEXT, text=TEXT
+)
 
 
 @dataclass(frozen=True)
@@ -59,10 +66,17 @@ def inspect_files(files: DataFrame, read_all_rows: bool = True) -> DataFrame:
 
     ``leaves`` lists the innermost columns as paths of standard names. Without ``read_all_rows``
     a Parquet footer is taken at its word, which is enough for files the lake wrote itself. A
-    ``sha256_checksum`` that the files come with is not computed again.
+    ``sha256_checksum`` that the files come with is not computed again. Files that come with
+    ``part_bytes`` also get their ``spans``; see :mod:`wardlake.sources.parts`.
     """
 
     def describe_contents(file: dict) -> dict:
+        if outline := outline_json(file):
+            return describe_contents({"file_format": "json", "file_bytes": outline.sample}) | {
+                "row_count": outline.rows,
+                "quirks": [IRREGULAR] if outline.by_column else [],
+                "spans": outline.spans,
+            }
         try:
             with opened(file) as contents:
                 trusted = not read_all_rows and contents.stated_rows is not None
@@ -75,6 +89,7 @@ def inspect_files(files: DataFrame, read_all_rows: bool = True) -> DataFrame:
             "schema": json.dumps(dict(contents.columns)),
             "leaves": contents.leaves,
             "quirks": sorted(contents.quirks),
+            "spans": contents.spans,
         }
 
     def inspect(file: dict) -> list[dict]:
@@ -82,7 +97,8 @@ def inspect_files(files: DataFrame, read_all_rows: bool = True) -> DataFrame:
         checksum = file.get("sha256_checksum") or sha256_of(file)
         return [{**file, **contents, "sha256_checksum": checksum}]
 
-    return map_files(with_format(files), inspect, _INSPECTION)
+    spans = record(spans=ArrayType(ArrayType(WHOLE))) if "part_bytes" in files.columns else []
+    return map_files(with_format(files), inspect, StructType([*_INSPECTION, *spans]))
 
 
 def load_status() -> Column:
@@ -165,6 +181,49 @@ def typed_cells(schema: StructType) -> list[Column]:
     return [_parsed(F.col("cells")[f.name], f.dataType, to_datetime).alias(f.name) for f in schema]
 
 
+def labelled_cells(parts: DataFrame) -> DataFrame:
+    """The cells in parts of JSON objects of columns, each with its ``record_no`` in its part."""
+    layout = to_arrow_schema(_LABELLED)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            [(name, cells)] = json_part(part).items()
+            shared = {
+                "file_path": part["file_path"],
+                "part": part["part"],
+                "head": Span(*part["span"]).head_start,
+                "name": json_texts([standard_name(name)])[0],
+            }
+            columns = {key: pa.repeat(value, len(cells)) for key, value in shared.items()} | {
+                "record_no": np.arange(len(cells)) + 1,
+                "label": list(map(json.dumps, cells)),
+                "text": json_texts(list(cells.values())),
+            }
+            yield pa.RecordBatch.from_pydict(columns, layout)
+
+    return parts.mapInArrow(split, _LABELLED)
+
+
+def labelled_records(cells: DataFrame, schema: StructType) -> DataFrame:
+    """``file_path``, ``label`` and a struct ``record`` for each row of :func:`labelled_cells`.
+
+    As in a whole file, the last cell of a label counts, and the first value of a standard name.
+    """
+
+    def typed(field: StructField) -> Column:
+        own = (F.col("name") == field.name) & F.isnotnull("text")
+        text = F.min_by("text", F.when(own, F.col("head")))
+        return _parsed(text, field.dataType, to_datetime).alias(field.name)
+
+    return (
+        cells.repartition("file_path", "label")
+        .groupBy("file_path", "label", "head", "name")
+        .agg(F.max_by("text", "part").alias("text"))
+        .groupBy("file_path", "label")
+        .agg(F.struct(*map(typed, schema)).alias("record"))
+    )
+
+
 def records(decoded: DataFrame, path_column: str | None = "file_path") -> DataFrame:
     """The records of :func:`decode_files` as plain columns, after their file's path if wanted."""
     source = [F.col("file_path").alias(path_column)] if path_column else []

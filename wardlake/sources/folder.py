@@ -16,6 +16,7 @@ from wardlake.functions.parsing import typed_column
 from wardlake.operators.cleaning import normalize_columns
 from wardlake.scaling.frames import concurrently, empty_frame, stack
 from wardlake.scaling.scratch import checkpoint
+from wardlake.scaling.settings import part_bytes
 from wardlake.schemas import DATASET_SCHEMAS, TEXT
 from wardlake.sources.csv_records import IRREGULAR, MULTI_LINE
 from wardlake.sources.decoding import CSV_NULLS
@@ -23,11 +24,14 @@ from wardlake.sources.deliveries import (
     LoadedDatasets,
     decode_files,
     inspect_files,
+    labelled_cells,
+    labelled_records,
     load_status,
     records,
     schema_of,
 )
 from wardlake.sources.files import dataset_of, format_of, is_hidden, list_files
+from wardlake.sources.parts import file_parts, is_cut_by_column
 from wardlake.storage.paths import StoragePath, without_wildcards
 
 Paths = str | list[str]
@@ -71,7 +75,8 @@ def is_dataset_file() -> Column:
 def inspect_entries(files: DataFrame, read_all_rows: bool = True) -> DataFrame:
     """:func:`inspect_files` for a folder: a part has its entry's format, and JSON either layout."""
     file_format = F.coalesce(format_of(entry_of()), format_of())
-    facts = {"file_format": file_format, "by_column": F.lit(True)}
+    size = F.lit(part_bytes(files.sparkSession))
+    facts = {"file_format": file_format, "by_column": F.lit(True), "part_bytes": size}
     return inspect_files(files.withColumns(facts), read_all_rows)
 
 
@@ -98,9 +103,12 @@ def load_folder(
     def read(alike: Row) -> DataFrame:
         if IRREGULAR in alike.quirks:
             uri = F.concat(F.lit(f"{root}/"), "file_path")
-            located = files.withColumns({"file_uri": uri, "by_column": F.lit(True)})
-            chosen = located.where(F.col("file_path").isin(alike.paths))
-            return records(decode_files(chosen, schema_of(alike.leaves), checked=True), None)
+            located = files.withColumn("file_uri", uri)
+            chosen = file_parts(located.where(F.col("file_path").isin(alike.paths)))
+            schema = schema_of(alike.leaves)
+            if alike.in_cells:
+                return labelled_records(labelled_cells(chosen), schema).select("record.*")
+            return records(decode_files(chosen, schema, checked=True), None)
         paths = [without_wildcards(f"{root}/{path}") for path in alike.paths]
         options = {} if alike.paths == [alike.entry] else {"basePath": f"{root}/{alike.entry}"}
         if alike.file_format == "csv":
@@ -140,7 +148,8 @@ def _alike_files(files: DataFrame) -> list[Row]:
     Spark merges the columns of JSON files, but takes those of CSV and Parquet from one file.
     """
     columns = F.when(F.col("file_format") != "json", F.col("schema"))
-    groups = files.groupBy("entry", "dataset", "file_format", "quirks", columns).agg(
+    in_cells = is_cut_by_column().alias("in_cells")
+    groups = files.groupBy("entry", "dataset", "file_format", "quirks", columns, in_cells).agg(
         F.sort_array(F.collect_list("file_path")).alias("paths"),
         F.flatten(F.collect_set("leaves")).alias("leaves"),
     )
