@@ -1,6 +1,7 @@
 """Typing, tracing, comparing, compacting and erasing, on files and rows made up for the tests."""
 
 import hashlib
+import json
 from collections import Counter
 from datetime import datetime
 
@@ -16,14 +17,18 @@ from wardlake.functions.parsing import OPTIONAL_TIME
 from wardlake.jobs.governance import publish_research_extract
 from wardlake.jobs.inputs import Inputs
 from wardlake.operators.cleaning import ColumnClash
+from wardlake.plans import erasure
 from wardlake.plans.comparison import DIFFERENCES, compare_lakes
 from wardlake.plans.dates import standardize_dates
 from wardlake.plans.erasure import IncompleteErasure, erase_patients
 from wardlake.plans.inference import store_typed_datasets, typed_table
 from wardlake.plans.lake_build import build_lake
 from wardlake.plans.lineage import store_lineage, trace_flags
+from wardlake.scaling.settings import PART_BYTES
 from wardlake.schemas import LABS, MEDICATIONS, TEXT, TIME, VARIANTS, WHOLE, record
 from wardlake.sources.column_json import broken_column_json, column_json_records
+from wardlake.sources.files import list_files, map_files
+from wardlake.sources.folder import inspect_entries
 from wardlake.storage.compaction import compact_table
 from wardlake.storage.lake import CONSUMPTION, QUARANTINE, RAW, REFINED, Lake
 from wardlake.storage.manifest import verify_zone
@@ -181,3 +186,38 @@ def test_an_erased_patient_is_in_no_file_of_the_lake(spark, awkward_dir, lake, t
     lake.write(QUARANTINE, "rows", requests)
     with pytest.raises(IncompleteErasure, match="quarantine/rows"):
         erase_patients(lake, lookups, requests)
+
+
+def test_large_files_are_erased_from_part_by_part(spark, tmp_path, monkeypatch):
+    def lines(ids):
+        return ("patient_id,note\r\n" + "".join(f'{each},"a\nb"\r\n' for each in ids)).encode()
+
+    def documents(ids):
+        cells = {f"row {each}": each for each in ids}
+        columns = {"note": dict(reversed(cells.items())), "none": {}, "patientID": cells}
+        layouts = {"d.json": [{"patient_id": each} for each in ids], "e.json": columns}
+        return {name: json.dumps(layout).encode() for name, layout in layouts.items()}
+
+    def watched(rows, *arguments):
+        sizes.extend(len(row.numbers or ()) for row in rows.collect())
+        return map_files(rows, *arguments)
+
+    ids, sizes = [f"P{at}" for at in range(300)], []
+    gone = {*ids[:60], *ids[::3]}
+    left = [each for each in ids if each not in gone]
+    untouched = b"patient_id\n" + b"Q\n" * 300
+    folder = write_files(tmp_path, {"a.csv": lines(ids), "b.csv": untouched} | documents(ids))
+    pq.write_table(pa.table({"patient_ref": ids}), tmp_path / "c.parquet", row_group_size=25)
+    session = spark.newSession()
+    session.conf.set(PART_BYTES, 200)
+    listed = list_files(session, folder)
+    files = inspect_entries(listed).join(listed.select("file_path", "file_uri"), "file_path")
+    requests = session.createDataFrame([(each,) for each in gone], "patient_id string")
+    monkeypatch.setattr(erasure, "map_files", watched)
+    erasure._drop_requested(files.checkpoint(), requests)
+
+    assert (tmp_path / "a.csv").read_bytes() == lines(left)
+    assert (tmp_path / "b.csv").read_bytes() == untouched
+    assert pq.read_table(tmp_path / "c.parquet") == pa.table({"patient_ref": left})
+    assert {name: (tmp_path / name).read_bytes() for name in documents(ids)} == documents(left)
+    assert 0 < max(sizes) <= 50

@@ -1,5 +1,7 @@
 """Erasing patients who withdrew their consent from a stored lake."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from wardlake.plans.lake_build import READING_RULES, ReadingRules, build_from_ra
 from wardlake.plans.outputs import OUTPUTS, TABLES, Lookups
 from wardlake.scaling.frames import stack
 from wardlake.scaling.joins import broadcast_if_small
-from wardlake.scaling.scratch import checkpoint
+from wardlake.scaling.scratch import checkpoint, scratch_folder
 from wardlake.schemas import TEXT, record
-from wardlake.sources.deliveries import decode_files, load_status
+from wardlake.sources.deliveries import decode_files, labelled_cells, labelled_records, load_status
 from wardlake.sources.files import is_hidden, map_files, sha256_of
 from wardlake.sources.folder import inspect_entries, load_folder
-from wardlake.sources.rewriting import drop_records
+from wardlake.sources.parts import dealt, file_parts, is_cut_by_column
+from wardlake.sources.rewriting import drop_records, filter_part, join_parts
 from wardlake.storage.lake import OPERATIONS, RAW, Lake
 from wardlake.storage.manifest import MANIFEST
 from wardlake.storage.raw import RawZone
@@ -73,31 +76,73 @@ def _comparable(patient_id: ColumnOrName) -> Column:
 
 
 def _drop_requested(files: DataFrame, requests: DataFrame) -> None:
-    """Spark finds the records, and each affected file is then rewritten by one task."""
+    """Search and filter a large file part by part, in many tasks, and rewrite a small one whole.
+
+    Either way the copy is replaced in one step, so a stopped erasure loses and repeats no row.
+    """
+    scratch = str(scratch_folder(files.sparkSession, "erasure"))
+
+    def part_uri(file: dict, part: int) -> str:
+        return f"{scratch}/{file['file_path']}/{part}"
+
+    def filter_one(part: dict) -> list[dict]:
+        filter_part(part, set(part["numbers"] or ()), part_uri(part, part["part"]))
+        return []
 
     def rewrite(file: dict) -> list[dict]:
         # A repeated task must not apply the record numbers to a file that is already done.
-        if sha256_of(file) == file["sha256_checksum"]:
+        if sha256_of(file) != file["sha256_checksum"]:
+            return []
+        if file["parts"] > 1:
+            join_parts(file, [part_uri(file, part) for part in range(file["parts"])])
+        else:
             drop_records(file, set(file["numbers"]))
         return []
 
-    def spread(rows: DataFrame) -> DataFrame:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "file_path")
+    def run(action: Callable[[dict], list[dict]], rows: DataFrame) -> None:
+        done = map_files(checkpoint(dealt(rows)), action, record(file_path=TEXT))
+        done.write.save(format="noop", mode="append")
 
-    wanted = checkpoint(requests.select(_comparable("patient_id")).distinct())
-    described = files.select("file_path", "file_uri", "file_format", "sha256_checksum")
+    parts = file_parts(files).withColumn("name", _part_name())
+    marked = checkpoint(parts.join(_requested_records(files, requests), "name", "left"))
+    affected = marked.where(F.isnotnull("numbers")).select("file_path")
+    run(filter_one, marked.where(F.isnotnull("span")).join(affected, "file_path", "left_semi"))
+
+    described = files.select(
+        "file_path", "file_uri", "file_format", "sha256_checksum", F.size("spans").alias("parts")
+    ).join(affected, "file_path", "left_semi")
+    uncut = marked.where(F.isnull("span")).select("file_path", "numbers")
+    run(rewrite, described.join(uncut, "file_path", "left"))
+
+
+def _part_name() -> Column:
+    return F.to_json(F.struct("file_path", "part"))
+
+
+def _requested_records(files: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``name`` of each part that has requested records, and their ``numbers`` within it."""
+    wanted = broadcast_if_small(checkpoint(requests.select(_comparable("patient_id")).distinct()))
     ids = record(**dict.fromkeys(ID_COLUMNS, TEXT))
-    numbers = (
-        decode_files(spread(described).withColumn("by_column", F.lit(True)), ids, checked=True)
-        .select("file_path", "record_no", F.explode(F.array("record.*")).alias("id"))
-        .where(F.col("id") != UNKNOWN)
-        .withColumn("id", _comparable("id"))
-        .join(broadcast_if_small(wanted), "id", "left_semi")
-        .groupBy("file_path")
+
+    def requested(rows: DataFrame, place: str) -> DataFrame:
+        return (
+            rows.select("file_path", place, F.explode(F.array("record.*")).alias("id"))
+            .where(F.col("id") != UNKNOWN)
+            .withColumn("id", _comparable("id"))
+            .join(wanted, "id", "left_semi")
+            .select("file_path", place)
+        )
+
+    parts = file_parts(files.where(~is_cut_by_column())).withColumn("file_path", _part_name())
+    numbered = requested(decode_files(parts, ids, checked=True), "record_no")
+    cells = labelled_cells(file_parts(files.where(is_cut_by_column())))
+    labels = requested(labelled_records(cells.where(F.col("name").isin(*ID_COLUMNS)), ids), "label")
+    labelled = cells.join(labels, labels.columns, "left_semi").select(_part_name(), "record_no")
+    return (
+        numbered.union(labelled)
+        .groupBy(F.col("file_path").alias("name"))
         .agg(F.collect_set("record_no").alias("numbers"))
     )
-    affected = checkpoint(spread(described.join(numbers, "file_path")))
-    map_files(affected, rewrite, described.schema).write.save(format="noop", mode="append")
 
 
 def _census(lake: Lake, built_from: DataFrame) -> DataFrame:

@@ -3,13 +3,16 @@
 import csv
 import io
 import json
-from collections.abc import Container
+from collections.abc import Container, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from shutil import copyfileobj
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wardlake.sources.csv_records import csv_records
 from wardlake.sources.files import open_file, writing
+from wardlake.sources.parts import open_part, row_groups
 
 
 def drop_records(file: dict, numbers: Container[int]) -> None:
@@ -19,6 +22,62 @@ def drop_records(file: dict, numbers: Container[int]) -> None:
         copy(source, target, numbers)
 
 
+def filter_part(part: dict, numbers: set[int], target_uri: str) -> None:
+    """Write a part of a file without its records of these numbers, from 1."""
+    with writing(target_uri) as target, open_part(part) as source:
+        if part["file_format"] == "csv":
+            # Record 0 is the header, which only the first part keeps.
+            _copy_csv(source, target, numbers | {0} if part["part"] else numbers)
+        elif part["file_format"] == "json":
+            _copy_json(source, target, numbers)
+        else:
+            _copy_parquet(source, target, numbers, part)
+
+
+def join_parts(file: dict, part_uris: Sequence[str]) -> None:
+    """Replace the file at ``file_uri`` by what :func:`filter_part` has left of its parts."""
+
+    def sources() -> Iterator[pa.NativeFile]:
+        for uri in part_uris:
+            with open_file({"file_uri": uri}) as source:
+                yield source
+
+    join = {"csv": _join_csv, "json": _join_json, "parquet": _join_parquet}[file["file_format"]]
+    with writing(file["file_uri"]) as target:
+        join(sources(), target)
+
+
+def _join_csv(sources: Iterator[pa.NativeFile], target: pa.NativeFile) -> None:
+    for source in sources:
+        copyfileobj(source, target)
+
+
+def _join_json(sources: Iterator[pa.NativeFile], target: pa.NativeFile) -> None:
+    def write_members(opening: str, pieces: Iterable[list | dict], closing: str) -> None:
+        target.write(opening.encode())
+        for at, piece in enumerate(filter(None, pieces)):
+            target.write(f"{', ' if at else ''}{json.dumps(piece)[1:-1]}".encode())
+        target.write(closing.encode())
+
+    first = json.loads(next(sources).read())
+    documents = chain([first], (json.loads(source.read()) for source in sources))
+    if isinstance(first, list):
+        write_members("[", documents, "]")
+        return
+    for at, ((name,), column) in enumerate(groupby(documents, list)):
+        opening = (", " if at else "{") + json.dumps(name) + ": {"
+        write_members(opening, (document[name] for document in column), "}")
+    target.write(b"}")
+
+
+def _join_parquet(sources: Iterator[pa.NativeFile], target: pa.NativeFile) -> None:
+    first = pq.ParquetFile(next(sources))
+    with pq.ParquetWriter(target, first.schema_arrow) as writer:
+        for parquet in chain([first], map(pq.ParquetFile, sources)):
+            for batch in parquet.iter_batches(use_threads=False):
+                writer.write(batch)
+
+
 def _copy_csv(source: pa.NativeFile, target: pa.NativeFile, dropped: Container[int]) -> None:
     records = csv_records(io.TextIOWrapper(source, "utf-8-sig", newline="\n"), set())
     with io.TextIOWrapper(target, "utf-8", newline="") as text:
@@ -37,9 +96,12 @@ def _copy_json(source: pa.NativeFile, target: pa.NativeFile, dropped: Container[
     target.write(json.dumps(document).encode())
 
 
-def _copy_parquet(source: pa.NativeFile, target: pa.NativeFile, dropped: Container[int]) -> None:
+def _copy_parquet(
+    source: pa.NativeFile, target: pa.NativeFile, dropped: Container[int], part: dict | None = None
+) -> None:
     parquet, first = pq.ParquetFile(source, coerce_int96_timestamp_unit="us"), 1
+    groups = row_groups(part or {})
     with pq.ParquetWriter(target, parquet.schema_arrow) as writer:
-        for batch in parquet.iter_batches(use_threads=False):
+        for batch in parquet.iter_batches(row_groups=groups, use_threads=False):
             writer.write(batch.filter([first + at not in dropped for at in range(len(batch))]))
             first += len(batch)
