@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import parquet_bytes
-from tests.support import bag, values, write_files
+from tests.support import bag, executed_plan, values, write_files
 from tests.test_deliveries import file_table
 from tests.test_storage import NAMES, PAIR
 from wardlake.functions.parsing import OPTIONAL_TIME
@@ -18,7 +18,7 @@ from wardlake.jobs.governance import publish_research_extract
 from wardlake.jobs.inputs import Inputs
 from wardlake.operators.cleaning import ColumnClash
 from wardlake.plans import erasure
-from wardlake.plans.comparison import DIFFERENCES, compare_lakes
+from wardlake.plans.comparison import DIFFERENCES, compare_lakes, differences, stored_differences
 from wardlake.plans.dates import standardize_dates
 from wardlake.plans.erasure import IncompleteErasure, erase_patients
 from wardlake.plans.inference import store_typed_datasets, typed_table
@@ -135,6 +135,40 @@ def test_builds_are_compared_by_key_or_row_by_row(spark):
     assert bag(stored, "old.value", "new.value") == {(1.0, None): 1}
 
 
+def test_stored_rows_are_compared_in_parts_without_being_shuffled(strained):
+    lake, schema = Lake(strained), "kind string, left string, right string, value double"
+    shared = [("ab"[at % 2], str(at), None, 1.0) for at in range(9000)]
+    twice, moved = ("a", "x", "y", None), [("", "x", None, 1.0), ("", None, "x", 1.0)]
+    versions = (
+        shared[:6000] + [twice] * 3 + [moved[0], ("b", None, None, 0.0)],
+        shared[1000:] + [twice, moved[1], moved[1], ("b", None, None, -0.0)],
+    )
+    old, new = (
+        lake.write(REFINED, name, strained.createDataFrame(rows, schema), "kind")
+        for name, rows in zip(("old", "new"), versions)
+    )
+    parts = list(stored_differences(old, new))
+    assert len(parts) == 4 and sum(map(bag, parts), Counter()) == bag(differences(old, new))
+    plan = executed_plan(parts[-1])
+    assert plan.count("Exchange hashpartitioning") == plan.count("hashpartitioning(_group") == 1
+    assert all(part.isEmpty() for part in stored_differences(new, new))
+
+
+def test_a_bulky_table_may_be_absent_empty_or_of_other_columns(spark):
+    def built(rows, schema):
+        lake = Lake(spark)
+        lake.write(REFINED, "final_dataset", spark.createDataFrame(rows, schema))
+        return lake
+
+    def counts(old, new):
+        return compare_lakes(old, new, Lake(spark)).first()[2:]
+
+    narrow, empty = built([(1,), (2,)], "a int"), built([], "a int")
+    assert counts(narrow, built([(1, None), (2, "x")], "a long, b string")) == (1, 1, 0, 1)
+    assert counts(Lake(spark), narrow) == (2, 0, 0, 0)
+    assert counts(empty, empty) == (0, 0, 0, 0)
+
+
 def test_a_stopped_compaction_is_finished_by_the_next(spark, lake, tmp_path, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
