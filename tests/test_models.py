@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import open_database
+from tests.support import open_database, shuffled_rows
 from wardlake.jobs import models
 from wardlake.jobs.inputs import Inputs
 from wardlake.jobs.sql import statement
@@ -198,6 +198,14 @@ def test_all_ids_of_one_person_are_scored_in_a_row_each(spark):
     assert min(row.match_probability for row in person) > 0.99
 
 
+def test_matching_shuffles_a_registration_per_field_and_not_per_set_of_fields(spark):
+    details = (F.col("id").cast("string").alias(name) for name in ("patient_id", *matching.FIELDS))
+    site = F.explode(F.lit(["alpha", "beta"])).alias("site")
+    groups = matching.shared_groups(spark.range(500).select(site, *details))
+    assert shuffled_rows(groups) <= 1000 * (len(matching.FIELDS) + 2)
+    assert groups.count() == 500 * 31 + 1
+
+
 def test_the_match_model_recovers_known_rates():
     agrees = np.array([[mask >> bit & 1 for bit in range(5)] for mask in range(32)])
     m, u = np.array([0.95, 0.8, 0.9, 0.6, 0.7]), np.array([1e-2, 1e-3, 1e-4, 1e-6, 5e-2])

@@ -4,21 +4,25 @@ A pair of registrations has a pattern: the fields that both have, and those of t
 agree, each kept as a bit mask. The model needs to know how many of all pairs show each pattern,
 and yet no pairs are formed. Those that agree on at least a given set of fields are counted by
 grouping on that set and multiplying the sites' group sizes; inclusion-exclusion gives the rest.
+
+All registrations of a group share the value of its most selective field, the group's anchor. So a
+registration is shuffled once per field rather than once per set, and its groups form in that task.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.identity import comparable_details
 from wardlake.operators.patients import SITES
 from wardlake.scaling.components import connected_components
-from wardlake.scaling.joins import join_hot_keys
+from wardlake.scaling.joins import heaviest_keys, join_hot_keys
 from wardlake.scaling.ordering import last_per_key
-from wardlake.scaling.scratch import checkpoint
+from wardlake.scaling.scratch import checkpoint, stage
+from wardlake.scaling.settings import shuffle_width
 
 FIELDS = ("first_name", "last_name", "born_on", "phone", "city")
 MIN_PROBABILITY = 0.05
@@ -27,6 +31,8 @@ SAME_PERSON_PROBABILITY = 0.5
 _MASKS = range(2 ** len(FIELDS))
 _BITS = np.array([[mask >> bit & 1 for bit in range(len(FIELDS))] for mask in _MASKS])
 _MAX_STEPS = 1000
+_BY_SELECTIVITY = ("phone", "born_on", "last_name", "first_name", "city")
+_ANCHORED_ROWS_PER_TASK = 150_000
 
 
 @dataclass(frozen=True)
@@ -68,12 +74,12 @@ def match_registrations(
     Ids are never evidence. A field that either side lacks counts neither way, and its ``same_``
     column is null.
     """
-    profiles = checkpoint(
+    profiles = stage(
         comparable_details(registered.where(F.col("site").isin(*SITES)))
         .select("site", "patient_id", *FIELDS)
         .distinct()
     )
-    groups = checkpoint(shared_groups(profiles))
+    groups = stage(shared_groups(profiles))
     model = fit_match_model(pattern_counts(groups))
     likely = [mask for mask in _MASKS[1:] if model.probabilities()[mask, mask] >= min_probability]
     qualifying = _scored(groups.where(F.col("mask").isin(likely)), model).where(
@@ -85,9 +91,11 @@ def match_registrations(
 
     facts = [*(f"same_{field}" for field in FIELDS), "match_weight", "match_probability"]
     first_id = F.least(*(f"{site}.first_id" for site in SITES)).alias("leader")
-    sides = strongest.select("mask", "key", "group_id", first_id, *facts, F.inline(F.array(*SITES)))
-    members = checkpoint(
-        join_hot_keys(_keyed(profiles, likely), sides, ["mask", "key", "site", "present"])
+    sides = strongest.select(
+        "anchor", "mask", "key", "group_id", first_id, *facts, F.inline(F.array(*SITES))
+    )
+    members = stage(
+        _members(stage(sides), profiles, likely)
         .select("site", "patient_id", "group_id", "leader", *facts)
         .distinct()
     )
@@ -108,9 +116,27 @@ def shared_groups(profiles: DataFrame) -> DataFrame:
     Those of one site in a group have the same fields ``present``, so all its ``pairs`` can be
     ``compared`` on the same ones.
     """
+    spark, anchored = profiles.sparkSession, _anchored(profiles, _MASKS)
+    heaviest = heaviest_keys(anchored.groupBy("anchor").count(), ["anchor"], F.col("count"))
+    common = F.broadcast(checkpoint(heaviest.select("anchor")))
+    tasks = max(shuffle_width(spark), profiles.count() * len(FIELDS) // _ANCHORED_ROWS_PER_TASK)
+    at_left, at_right = (
+        F.bool_or(F.col("site") == site).over(Window.partitionBy("anchor")) for site in SITES
+    )
+    gathered = (
+        anchored.join(common, "anchor", "left_anti")
+        .repartition(tasks, "anchor")
+        .withColumn("at_both", at_left & at_right)
+        .where("at_both")
+    )
+    # A very common anchor would overload its task, so its groups are combined where they are read.
+    return _grouped(gathered).union(_grouped(anchored.join(common, "anchor", "left_semi")))
+
+
+def _grouped(anchored: DataFrame) -> DataFrame:
     sides = (
-        _keyed(profiles, _MASKS)
-        .groupBy("mask", "key", "site", "present")
+        _keyed(anchored, _MASKS)
+        .groupBy("anchor", "mask", "key", "site", "present")
         .agg(
             F.count("*").cast("decimal(18,0)").alias("size"),
             F.bit_xor("profile").alias("members"),
@@ -118,7 +144,7 @@ def shared_groups(profiles: DataFrame) -> DataFrame:
         )
     )
     side = F.struct("site", "present", "size", "members", "first_id")
-    groups = sides.groupBy("mask", "key").agg(F.collect_list(side).alias("sides"))
+    groups = sides.groupBy("anchor", "mask", "key").agg(F.collect_list(side).alias("sides"))
 
     def sides_at(site: str) -> Column:
         return F.explode(F.filter("sides", lambda each: each["site"] == site))
@@ -183,16 +209,49 @@ def _scored(groups: DataFrame, model: MatchModel) -> DataFrame:
     )
 
 
-def _keyed(profiles: DataFrame, masks: list[int] | range) -> DataFrame:
+def _members(sides: DataFrame, profiles: DataFrame, masks: list[int]) -> DataFrame:
+    """Each side of a group once per ``patient_id``. Only sides of several are looked up."""
+    alone = sides.where(F.col("size") == 1).withColumn("patient_id", F.col("first_id"))
+    several = sides.where(F.col("size") > 1)
+    anchors = several.select("anchor").distinct()
+    candidates = stage(join_hot_keys(_anchored(profiles, masks), anchors, ["anchor"]))
+    keys = ["mask", "key", "site", "present"]
+    found = join_hot_keys(_keyed(candidates, masks).select(*keys, "patient_id"), several, keys)
+    return alone.unionByName(found)
+
+
+def _lead(mask: int) -> int:
+    """The rank of the most selective field of a mask. The empty mask comes last."""
+    has = [mask >> FIELDS.index(field) & 1 for field in _BY_SELECTIVITY]
+    return [*has, 1].index(1)
+
+
+def _anchored(profiles: DataFrame, masks: list[int] | range) -> DataFrame:
+    """One row per profile and ``lead`` of the masks that it has, with its hash as ``anchor``."""
+    values = [*map(F.col, _BY_SELECTIVITY), F.lit("")]
+    anchors = (F.when(F.isnotnull(value), F.xxhash64("lead", value)) for value in values)
+    anchor = F.coalesce(*(F.when(F.col("lead") == at, each) for at, each in enumerate(anchors)))
+    leads = F.lit(sorted(set(map(_lead, masks)))).cast("array<int>")
+    led = profiles.withColumn("lead", F.explode(leads))
+    return led.withColumn("anchor", anchor).where(F.isnotnull("anchor"))
+
+
+def _keyed(anchored: DataFrame, masks: list[int] | range) -> DataFrame:
     """One row per profile and mask whose fields it has, with a hash ``key`` of their values."""
+    by_lead = (
+        F.lit([mask for mask in masks if _lead(mask) == lead]).cast("array<int>")
+        for lead in range(len(FIELDS) + 1)
+    )
     present = sum(F.isnotnull(field).cast("int") * 2**bit for bit, field in enumerate(FIELDS))
     profile = F.xxhash64("patient_id", present, *FIELDS).alias("profile")
     hashed = (F.xxhash64(field).alias(field) for field in FIELDS)
     chosen = (F.getbit("mask", F.lit(bit)) * F.col(field) for bit, field in enumerate(FIELDS))
     return (
-        profiles.select("site", "patient_id", profile, present.alias("present"), *hashed)
-        .withColumn("mask", F.explode(F.lit(list(masks)).cast("array<int>")))
+        anchored.select(
+            "lead", "anchor", "site", "patient_id", profile, present.alias("present"), *hashed
+        )
+        .withColumn("mask", F.explode(F.get(F.array(*by_lead), "lead")))
         .where(F.col("mask").bitwiseAND(F.col("present")) == F.col("mask"))
         .withColumn("key", F.xxhash64(*chosen))
-        .drop(*FIELDS)
+        .drop("lead", *FIELDS)
     )
