@@ -1,10 +1,12 @@
 """What bulk rows cost to clean and store. All rows are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, shuffled_rows
 from wardlake.operators.cleaning import clean_with_counters
+from wardlake.plans import outputs
 from wardlake.scaling.layout import gathered_if_rare
 
 
@@ -30,3 +32,12 @@ def test_only_rare_partitions_are_gathered_for_writing(uncoalesced):
     rows = uncoalesced.range(2000).withColumn("name", name)
     gathered = gathered_if_rare(rows, "name")
     assert shuffled_rows(gathered) == 50 and bag(gathered) == bag(rows)
+
+
+def test_the_wide_table_is_stored_without_work_for_every_cell(spark, lake, tmp_path):
+    rows = spark.range(0, 100, 1, 1).select(F.col("id").alias("patient_id"), F.lit("x").alias("a"))
+    assert bag(outputs.WIDE_TABLE.store(lake, rows)) == bag(rows)
+    [path] = tmp_path.glob("lake/refined/final_dataset/*.parquet")
+    patient, other = map(pq.read_metadata(path).row_group(0).column, range(2))
+    assert (other.compression, other.has_dictionary_page) == ("ZSTD", False)
+    assert patient.statistics.max == 99 and not other.is_stats_set
