@@ -107,6 +107,19 @@ def test_a_late_reading_bridges_two_episodes(spark, lake, tmp_path):
     assert deliver((5, 1), (6, 17)) == [(1, 6, 4), (17, 17, 1), (20, 20, 1)]
 
 
+def test_a_batch_stores_only_the_episodes_that_it_changes(spark, lake, tmp_path):
+    schema = "record_id long, patient_ref string, test_name string, collection_date string"
+    for days in ([5, 10, 15, 20], [1, 11, 30]):
+        rows = [(day, "P", "hba1c", f"2024-01-{day:02d}") for day in days]
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "feed"), mode="append")
+        live = live_episodes(read_feed(spark, tmp_path / "feed", schema), lake)
+        catch_up(live)
+    latest = max(tmp_path.glob("lake/consumption/testing_episodes/changes/*"))
+    starts = pq.read_table(latest)["episode_start"].to_pylist()
+    assert sorted(start.day for start in starts) == [1, 10, 30]
+    assert values(live.read(), "reading_count") == [1, 1, 1, 1, 1, 2]
+
+
 def test_a_watched_folder_takes_lab_files_and_reports_broken_ones(spark, lake, tmp_path):
     delivery = tmp_path / "land ing" / "d 1"
     (delivery / "old").mkdir(parents=True)

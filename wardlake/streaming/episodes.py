@@ -4,7 +4,7 @@ Spark's session windows need a watermark, and so would drop the late reading tha
 episodes. Instead each batch reworks the stored episodes that its readings can reach.
 
 All readings are kept, sorted by time. A batch scans only the months around its own readings, and
-shuffles only the stored rows of its own patients.
+shuffles only the stored rows of its own patients. It stores only the episodes that it changes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wardlake.operators.cleaning import prepare
 from wardlake.operators.labs import EPISODE_GAP_HOURS, episodes_of_testing, readings
 from wardlake.scaling.frames import where_parsed
-from wardlake.scaling.joins import join_hot_keys
-from wardlake.scaling.scratch import checkpoint
+from wardlake.scaling.joins import can_broadcast, heaviest_keys
+from wardlake.scaling.scratch import checkpoint, stage
 from wardlake.schemas import TEXT, TIME, WHOLE, record
 from wardlake.storage.batches import BatchLog, KeyedTable
 from wardlake.storage.lake import CONSUMPTION, REFINED, Lake
@@ -34,15 +34,14 @@ def live_episodes(feed: DataFrame, lake: Lake, gap_hours: int = EPISODE_GAP_HOUR
     def store(moments: DataFrame, batch: int) -> None:
         if batch <= episodes.last_batch():
             return
-        arrived = checkpoint(_extents(history.append(_by_time(moments.distinct()), batch)))
+        arrived = stage(_extents(history.append(_by_time(moments.distinct()), batch)))
         history.merge_up_to(batch, _by_time)
-        outdated, spans = _reached(arrived, episodes.read(arrived.select("patient_id")), gap_hours)
-        inside = F.col("collected_at").between(F.col("episode_start"), F.col("episode_end"))
+        patients = arrived.select("patient_id") if can_broadcast(arrived) else None
+        outdated, spans = _reached(arrived, episodes.read(patients), gap_hours)
         nearby = history.read().where(_in_months_of(spans))
-        affected = join_hot_keys(nearby, spans, ["patient_id"]).where(inside)
-        reworked = checkpoint(episodes_of_testing(affected, gap_hours))
-        absorbed = outdated.join(reworked, episodes.keys, "left_anti")
-        episodes.upsert(reworked, batch, removed=absorbed)
+        changes = stage(_changes(outdated, _reworked(nearby, spans, gap_hours)))
+        is_absorbed = F.isnull("episode_end")
+        episodes.upsert(changes.where(~is_absorbed), batch, removed=changes.where(is_absorbed))
 
     dated = where_parsed(readings(prepare(feed)), F.isnotnull("collected_at")).select(_MOMENT.names)
     return LiveTable(lake, _NAME, dated.writeStream.foreachBatch(store), episodes.read)
@@ -54,7 +53,9 @@ def _by_time(moments: DataFrame) -> DataFrame:
 
 def _extents(moments: DataFrame) -> DataFrame:
     return moments.groupBy("patient_id").agg(
-        F.min("collected_at").alias("earliest"), F.max("collected_at").alias("latest")
+        F.min("collected_at").alias("earliest"),
+        F.max("collected_at").alias("latest"),
+        F.count("*").alias("arrivals"),
     )
 
 
@@ -81,9 +82,37 @@ def _reached(
         F.col("episode_start") - gap < F.col("latest")
     )
     stored = episodes.withColumnRenamed("patient_id", "owner")
-    met = checkpoint(arrived.join(stored, (F.col("patient_id") == F.col("owner")) & near, "left"))
+    met = stage(arrived.join(stored, (F.col("patient_id") == F.col("owner")) & near, "left"))
     spans = met.groupBy("patient_id").agg(
         F.min(F.least("episode_start", "earliest")).alias("episode_start"),
         F.max(F.greatest("episode_end", "latest")).alias("episode_end"),
+        (F.max("arrivals") + F.zeroifnull(F.sum("reading_count"))).alias("readings"),
     )
-    return met.dropna(subset="owner"), spans
+    return met.dropna(subset="owner"), stage(spans)
+
+
+def _reworked(moments: DataFrame, spans: DataFrame, gap_hours: int) -> DataFrame:
+    """The episodes within each patient's span.
+
+    One shuffle by patient serves the join and every step after it. The few patients with too many
+    readings for one task stay where they are read, and are reduced step by step.
+    """
+    busiest = heaviest_keys(spans, ["patient_id"], F.col("readings"))
+    busiest = F.broadcast(checkpoint(busiest.select(spans.columns)))
+    others = moments.join(busiest, "patient_id", "left_anti")
+    inside = F.col("collected_at").between(F.col("episode_start"), F.col("episode_end"))
+    if can_broadcast(spans):
+        others = others.join(F.broadcast(spans), "patient_id").where(inside)
+        others = others.repartition("patient_id")
+    else:
+        others = others.join(spans.hint("shuffle_hash"), "patient_id").where(inside)
+    busy = moments.join(busiest, "patient_id").where(inside)
+    return episodes_of_testing(others, gap_hours).union(episodes_of_testing(busy, gap_hours))
+
+
+def _changes(outdated: DataFrame, reworked: DataFrame) -> DataFrame:
+    """The episodes that are new or differ, and without an end those that were absorbed."""
+    facts = F.struct("episode_end", "reading_count")
+    before = outdated.select("patient_id", "episode_start", facts.alias("before"))
+    paired = reworked.join(before, ["patient_id", "episode_start"], "full")
+    return paired.where(~facts.eqNullSafe(F.col("before"))).drop("before")
