@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, shuffled_rows
 from wardlake.operators.cleaning import clean_with_counters
+from wardlake.operators.wide import join_events
 from wardlake.plans import outputs
 from wardlake.scaling.layout import gathered_if_rare
+from wardlake.schemas import DIAGNOSES, EVENT_DATASETS, LABS, MEDICATIONS
+from wardlake.storage import unpacking
 
 
 def test_cleaning_shuffles_only_the_rows_that_may_repeat(spark):
@@ -41,3 +44,40 @@ def test_the_wide_table_is_stored_without_work_for_every_cell(spark, lake, tmp_p
     patient, other = map(pq.read_metadata(path).row_group(0).column, range(2))
     assert (other.compression, other.has_dictionary_page) == ("ZSTD", False)
     assert patient.statistics.max == 99 and not other.is_stats_set
+
+
+def test_a_build_multiplies_events_only_as_it_stores_them(spark, lake):
+    events = spark.range(10).select(F.lit("P").alias("patient_id"), F.col("id").alias("record_id"))
+    outputs.PATIENTS.store(lake, events.select("patient_id").distinct())
+    joined = outputs.WIDE_TABLE.derive(
+        outputs.Sources(dict.fromkeys(EVENT_DATASETS, events), None, lake)
+    )
+    assert joined.count() == 1
+    stored = outputs.WIDE_TABLE.store(lake, joined)
+    assert stored.count() == stored.distinct().count() == 10_000
+
+
+@pytest.mark.parametrize(("value", "is_plain"), [("unhex(hex(id))", True), ("array(id)", False)])
+def test_packed_events_are_stored_as_the_plain_join(strained, lake, monkeypatch, value, is_plain):
+    def events(ids, *values):
+        listed = F.posexplode(F.array(*map(F.lit, ids))).alias("id", "patient_id")
+        return strained.range(1).select(listed).selectExpr("patient_id", *values)
+
+    master = events(["many", "few", "few", "alone", None], "id")
+    times = ["timestamp(id) AS at", "timestamp_ntz '0001-01-01' AS old", "date '1500-01-01' AS day"]
+    numbers = ["id / 3 AS share", "decimal(id) AS cost", "tinyint(id) AS tiny", "id > 1 AS late"]
+    tables = {
+        LABS: events(["many"] * 5000 + ["orphan", None], "string(nullif(id % 50, 0)) AS `a.b`"),
+        DIAGNOSES: events(["many", "many", "few", "few", None], f"{value} AS id", *numbers),
+        MEDICATIONS: events(["few"] * 300, *times),
+    }
+    monkeypatch.setattr(unpacking, "_ROWS_PER_GROUP", 70)
+    plain, packed = join_events(master, tables), join_events(master, tables, packed=True)
+    assert unpacking.can_unpack_in_arrow(packed, str(lake.root)) == is_plain
+    assert not unpacking.can_unpack_in_arrow(packed, "madeup://bucket/lake")
+    assert packed.agg(F.max(F.size(f"_{LABS}"))).first()[0] <= 128
+    outputs.WIDE_TABLE.store(lake, master)
+    stored = outputs.WIDE_TABLE.store(lake, packed)
+    assert stored.dtypes == plain.dtypes
+    as_text = F.to_json(F.struct("*"), {"timeZone": "UTC"})
+    assert bag(stored.select(as_text)) == bag(plain.select(as_text))

@@ -29,7 +29,7 @@ def patient_wide_table(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Store every combination of each patient's labs, variants, diagnoses and medications."""
-    joined = _joined(Inputs(spark, data_dir), *EVENT_DATASETS)
+    joined = _joined(Inputs(spark, data_dir), *EVENT_DATASETS, packed=True)
     return outputs.WIDE_TABLE.store(Lake(spark, lake_root), joined)
 
 
@@ -87,7 +87,7 @@ def link_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.link_identities(Inputs(spark, data_dir).registrations("phone"))
 
 
-def _joined(data: Inputs, *datasets: str) -> DataFrame:
+def _joined(data: Inputs, *datasets: str, packed: bool = False) -> DataFrame:
     with_repeats = {name: data.events(name, keep_repeats=True) for name in datasets}
     counts = wide.event_counts(data.registrations(), with_repeats)
-    return wide.join_events(data.patients, with_repeats, counts, drop_repeats=True)
+    return wide.join_events(data.patients, with_repeats, counts, drop_repeats=True, packed=packed)
