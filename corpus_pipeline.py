@@ -15,6 +15,9 @@ from wardlake.llm.queries import BPE_FILE, MIX_RECIPE, read_table, tokenizer_pat
 from wardlake.llm.rows import WORD
 from wardlake.llm.staging import store
 
+# More than 50 equal words in a row are a copy, also where short words keep them under 400 bytes.
+PASSAGE_WORDS = 51
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines, and drop short, repetitive and depleted documents.
@@ -33,12 +36,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes that occur twice, and drop documents that lose all words.
+    """Cut out all repeats of 400 bytes or of over 50 words, and drop texts that lose all words.
 
     Shorter texts stay as they are. Longer ones in repeated rows repeat each other, and go.
     """
     has_content = (F.size("removed") == 0) | F.col("kept_text").rlike(WORD)
-    return _rewritten(docs, lambda texts: repeats.remove_repeats(texts).where(has_content))
+
+    def without_passages(texts: DataFrame) -> DataFrame:
+        return repeats.remove_repeats(texts, word_window=PASSAGE_WORDS).where(has_content)
+
+    return _rewritten(docs, without_passages)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sorted(row.token_ids for row in after["bpe_tokens"]) == expected
 
 
+def test_a_repeat_of_over_fifty_words_goes_however_short_they_are(spark):
+    long, short = prose(600, 51), prose(601, 50)
+    assert len(long.encode()) < 390
+    rows = [(at, f"{at}a{at} {long} {at}b{at} {short} {at}c{at}", "a") for at in (1, 2)]
+    kept = corpus_pipeline.remove_repeated_passages(spark, frame(spark, rows), "unused").collect()
+    assert {row.doc_id: row.text for row in kept} == {
+        at: f"{at}a{at}  {at}b{at} {short} {at}c{at}" for at in (1, 2)
+    }
+
+
 def test_later_stages_take_the_odd_rows_that_the_first_one_drops(spark):
     docs = frame(spark, odd_rows())
     assert corpus_pipeline.drop_near_duplicates(spark, docs, "unused").count() == 11

@@ -1,6 +1,7 @@
 """Removal of repeated passages, against a count of all windows."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -11,6 +12,7 @@ from tests.support import executed_plan
 from wardlake.llm.repeats import remove_indexed_repeats, remove_repeats
 from wardlake.llm.suffix_index import SuffixIndex, merge_levels, merge_scan
 from wardlake.llm.suffixes import anchored_runs
+from wardlake.llm.word_repeats import repeated_word_spans
 
 
 def all_windows_result(rows: list[tuple], window: int) -> Counter:
@@ -57,6 +59,19 @@ def test_exactly_the_repeated_windows_go(spark, batches, group_spans):
     assert outcome(result) == all_windows_result(rows, 400)
 
 
+def test_exactly_the_repeated_runs_of_words_are_found(spark):
+    rows = [*corpus(), (100, prose(7, 51), "a"), (101, prose(7, 51).replace(" ", "\r\n"), "a")]
+    windows = []
+    for doc_id, text, _ in rows:
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        for run in (words[at : at + 51] for at in range(len(words) - 50)):
+            passage = b" ".join(word[0] for word in run)
+            windows.append((passage, doc_id, run[0].start(), run[-1].end()))
+    seen = Counter(window[0] for window in windows)
+    found = repeated_word_spans(frame(spark, rows), 51).select("key.id", "start", "end").collect()
+    assert Counter(map(tuple, found)) == Counter(each[1:] for each in windows if seen[each[0]] > 1)
+
+
 def test_a_reopened_index_matches_across_levels_and_merges_equal_ones(spark, tmp_path):
     chance = random.Random(0)
     rows = [(at, "".join(chance.choices("abé", k=at * 3)), "a") for at in range(60)]
