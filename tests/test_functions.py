@@ -48,6 +48,15 @@ def test_expression(strained, function):
     assert dict(inputs.select("value", function("value")).collect()) == CASES[function]
 
 
+@pytest.mark.parametrize("parse", [parsing.to_number, parsing.to_whole_number, parsing.to_datetime])
+def test_malformed_text_costs_no_failed_cast(spark, monkeypatch, parse):
+    # A strict cast raises the error that a lenient one would build and discard for each row.
+    column = type(F.col("value"))
+    monkeypatch.setattr(column, "try_cast", column.cast)
+    inputs = spark.createDataFrame([("unknown",), ("",), ("n/a",), (None,)], ["value"])
+    assert inputs.select(parse("value")).collect() == [(None,)] * 4
+
+
 def test_further_date_formats_are_tried_last(spark):
     inputs = spark.createDataFrame([("01/05/2024",), ("31/12/2024",)], ["value"])
     parsed = inputs.select(parsing.to_datetime("value", ["dd/MM/yyyy"])).collect()

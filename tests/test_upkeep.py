@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import parquet_bytes
-from tests.support import bag, executed_plan, values, write_files
+from tests.support import bag, executed_plan, shuffled_rows, values, write_files
 from tests.test_deliveries import file_table
 from tests.test_storage import NAMES, PAIR
 from wardlake.functions.parsing import OPTIONAL_TIME
@@ -255,3 +255,16 @@ def test_large_files_are_erased_from_part_by_part(spark, tmp_path, monkeypatch):
     assert pq.read_table(tmp_path / "c.parquet") == pa.table({"patient_ref": left})
     assert {name: (tmp_path / name).read_bytes() for name in documents(ids)} == documents(left)
     assert 0 < max(sizes) <= 50
+
+
+def test_many_requests_are_found_without_shuffling_the_other_records(strained, tmp_path):
+    ids = [*(f"P{at}" for at in range(5000)), " p0", None, "unknown"]
+    pq.write_table(pa.table({"patient_ref": ids}), tmp_path / "a.parquet")
+    listed = list_files(strained, str(tmp_path))
+    files = inspect_entries(listed).join(listed.select("file_path", "file_uri"), "file_path")
+    wanted = [(each,) for each in [*ids[::100], "absent", None, "unknown"]]
+    requests = strained.createDataFrame(wanted, "patient_id string")
+    found = erasure._requested_records(files.checkpoint(), requests)
+
+    assert shuffled_rows(found) < 500
+    assert [sorted(row.numbers) for row in found.collect()] == [list(range(1, 5002, 100))]

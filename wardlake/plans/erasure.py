@@ -10,7 +10,7 @@ from wardlake.functions.text import UNKNOWN, stripped
 from wardlake.plans.lake_build import READING_RULES, ReadingRules, build_from_raw
 from wardlake.plans.outputs import OUTPUTS, TABLES, Lookups
 from wardlake.scaling.frames import stack
-from wardlake.scaling.joins import broadcast_if_small
+from wardlake.scaling.joins import key_filter
 from wardlake.scaling.scratch import checkpoint, scratch_folder
 from wardlake.schemas import TEXT, record
 from wardlake.sources.deliveries import decode_files, labelled_cells, labelled_records, load_status
@@ -121,7 +121,7 @@ def _part_name() -> Column:
 
 def _requested_records(files: DataFrame, requests: DataFrame) -> DataFrame:
     """The ``name`` of each part that has requested records, and their ``numbers`` within it."""
-    wanted = broadcast_if_small(checkpoint(requests.select(_comparable("patient_id")).distinct()))
+    only_wanted = key_filter(checkpoint(requests.select(_comparable("patient_id")).distinct()))
     ids = record(**dict.fromkeys(ID_COLUMNS, TEXT))
 
     def requested(rows: DataFrame, place: str) -> DataFrame:
@@ -129,7 +129,7 @@ def _requested_records(files: DataFrame, requests: DataFrame) -> DataFrame:
             rows.select("file_path", place, F.explode(F.array("record.*")).alias("id"))
             .where(F.col("id") != UNKNOWN)
             .withColumn("id", _comparable("id"))
-            .join(wanted, "id", "left_semi")
+            .transform(only_wanted)
             .select("file_path", place)
         )
 
